@@ -56,8 +56,11 @@ def _text(cell: str) -> str:
 
 
 def _double(cell: str) -> str:
-    lone_digit = f"octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '9'"
-    return f"CASE WHEN {lone_digit} OR {cell} RLIKE r'{_NUMBER}' THEN try_cast({cell} AS DOUBLE) END"
+    # Most scores are a single digit, which needs no pattern.
+    return (
+        f"CASE WHEN octet_length({cell}) = 1 THEN nullif(instr('0123456789', {cell}), 0) - 1D"
+        f" WHEN {cell} RLIKE r'{_NUMBER}' THEN try_cast({cell} AS DOUBLE) END"
+    )
 
 
 def _number_in(*ranges: tuple[float, float, float]) -> Callable[[str], str]:

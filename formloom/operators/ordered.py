@@ -17,8 +17,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from formloom.functions.cells import quoted
 from formloom.operators import skew
@@ -47,13 +48,13 @@ def scan_in_order(
     if cuts is None:
         return _scan_windows(df, by, order_by, number_into, fill)
 
-    sliced = df.withColumn("_slice", cuts.slice_of_row())
-    inherited = _inherited(sliced.where(cuts.may_be_cut), cuts, fill)
-    merged = {name: F.coalesce(quoted(name), f"_last_{i}") for i, name in enumerate(fill)}
+    sliced = cuts.assign(df)
+    inherited = _inherited(sliced, cuts, fill)
+    merged = {name: F.expr(f"coalesce({quoted(name)}, _last_{i})") for i, name in enumerate(fill)}
     if number_into:
-        merged[number_into] = F.col(number_into) + F.coalesce("_rows", F.lit(0))
+        merged[number_into] = F.expr(f"{quoted(number_into)} + coalesce(_rows, 0L)")
     return (
-        _scan_windows(sliced, [*by, "_slice"], order_by, number_into, fill)
+        _scan_windows(sliced.drop("_position"), [*by, "_slice"], order_by, number_into, fill)
         .join(F.broadcast(inherited), "_slice", "left")
         .withColumns(merged)
         .drop(*inherited.columns)
@@ -63,33 +64,29 @@ def scan_in_order(
 def _scan_windows(
     df: DataFrame, by: Sequence[str], order_by: Sequence[str], number_into: str | None, fill: Sequence[str]
 ) -> DataFrame:
-    so_far = (
-        Window.partitionBy(*by)
-        .orderBy(*map(F.asc_nulls_last, order_by))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    columns = {name: F.last(quoted(name), ignorenulls=True).over(so_far) for name in fill}
+    groups = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
+    order = ", ".join(f"{quoted(name)} NULLS LAST" for name in order_by)
+    so_far = f"OVER ({groups} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    columns = {name: F.expr(f"last({quoted(name)}, true) {so_far}") for name in fill}
     if number_into:
-        columns[number_into] = F.row_number().over(so_far).cast("bigint")
+        columns[number_into] = F.expr(f"bigint(row_number() {so_far})")
     return df.withColumns(columns)
 
 
 def _inherited(sliced: DataFrame, cuts: _Cuts, fill: Sequence[str]) -> DataFrame:
-    """One row per slice, so about ``skew.MAX_SLICES`` at most: what its group's earlier slices hand on."""
-    tails = {f"_last_{i}": quoted(name) for i, name in enumerate(fill)}
-    per_slice = (
-        sliced.withColumn("_rank", cuts.position["rank"])
-        .groupBy("_slice")
-        .agg(
-            F.expr("count(*) AS _rows"),
-            *(F.expr(f"max_by({cell}, IF({cell} IS NULL, NULL, _rank)) AS {tail}") for tail, cell in tails.items()),
-        )
-    )
-    earlier = (
-        Window.partitionBy(cuts.group_of(F.col("_slice"))).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    """What its group's earlier slices hand on to each slice. Its rows are bounded by ``skew.MAX_SLICES``."""
+    last_values = (f"max_by({cell}, IF({cell} IS NULL, NULL, _position.rank))" for cell in map(quoted, fill))
+    slices = sliced.where(cuts.may_be_cut).groupBy("_slice")
+    per_slice = slices.agg(
+        F.get(cuts.starts, "_slice")["group"].alias("_group"),
+        F.expr("count(*) AS _rows"),
+        *(F.expr(f"{value} AS _last_{i}") for i, value in enumerate(last_values)),
     )
-    return per_slice.withColumns(
-        {"_rows": F.sum("_rows").over(earlier)} | {tail: F.last(tail, ignorenulls=True).over(earlier) for tail in tails}
+    earlier = "OVER (PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return per_slice.selectExpr(
+        "_slice",
+        f"sum(_rows) {earlier} AS _rows",
+        *(f"last(_last_{i}, true) {earlier} AS _last_{i}" for i in range(len(fill))),
     )
 
 
@@ -114,42 +111,42 @@ class _Cuts:
         rank = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in order_by)
         position = F.expr(f"named_struct('group', struct({group}), 'rank', struct({rank}))")
 
-        positions = df.select(position.alias("position"), skew.key_hash(by).alias("hash"))
-        step = skew.SAMPLES_PER_SLICE
+        sampled = skew.bounded_sample(df).select(position.alias("position"), skew.key_hash(by).alias("hash"))
         large_groups = (
-            skew.bounded_sample(positions)
-            .groupBy("hash", "position.group")
-            .agg(F.expr("sort_array(collect_list(position)) AS sampled"))
-            .where(f"size(sampled) >= {skew.HOT_GROUP_SAMPLES if by else 1}")
+            sampled.groupBy("hash", "position.group")
+            .agg(F.expr("sort_array(collect_list(position)) AS positions"))
+            .where(f"size(positions) >= {skew.HOT_GROUP_SAMPLES if by else 1}")
             .selectExpr(
                 "hash",
-                f"transform(sequence(0, size(sampled) - 1, {step}),"
-                " i -> to_json(struct(`group`, IF(i = 0, NULL, sampled[i].rank) AS rank))) AS starts",
+                f"transform(sequence(0, size(positions) - 1, {skew.SAMPLES_PER_SLICE}),"
+                " i -> to_json(struct(`group`, IF(i = 0, NULL, positions[i].rank) AS rank))) AS starts",
             )
             .collect()
         )
         if not large_groups:
             return None
         starts = [start for row in large_groups for start in row.starts]
-        array_type = positions.select(F.array("position")).schema[0].dataType
+        literal = F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(sampled.schema["position"].dataType))
         return cls(
-            position,
-            F.sort_array(F.from_json(F.lit(f"[{','.join(starts)}]"), array_type)),
-            len(starts),
-            skew.hash_is_among(by, [row.hash for row in large_groups]),
+            position, F.sort_array(literal), len(starts), skew.hash_is_among(by, [row.hash for row in large_groups])
         )
 
-    def group_of(self, slice_no: Column) -> Column:
-        return F.get(self.starts, slice_no)["group"]
-
-    def slice_of_row(self) -> Column:
-        """The last start at or before the row, by binary search; null for a row of a group that isn't cut."""
-        strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(self.slice_count.bit_length()))))
-
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.get(self.starts, found + stride) <= self.position, found + stride).otherwise(found)
-
-        def if_own_group(found: Column) -> Column:
-            return F.when(self.group_of(found) == self.position["group"], found)
-
-        return F.when(self.may_be_cut, F.aggregate(strides, F.lit(-1), advance, if_own_group))
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add ``_slice``: the last start at or before the row, or null in a group that isn't cut.
+
+        The binary search is unrolled into one column per step, which keeps it in generated code.
+        """
+        steps, found = {}, "-1"
+        for bit in reversed(range(self.slice_count.bit_length())):
+            further = f"{found} + {1 << bit}"
+            steps[f"_step_{bit}"] = f"IF(get(_starts, {further}) <= _position, {further}, {found})"
+            found = f"_step_{bit}"
+        return (
+            df.withColumns({"_starts": self.starts, "_position": F.when(self.may_be_cut, self.position)})
+            .selectExpr(
+                "*",
+                *(f"{step} AS {name}" for name, step in steps.items()),
+                f"IF(get(_starts, {found}).group = _position.group, {found}, NULL) AS _slice",
+            )
+            .drop("_starts", *steps)
+        )

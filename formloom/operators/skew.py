@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formloom.functions.cells import quoted
+
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 MIN_SLICE_ROWS = 128
@@ -29,12 +31,16 @@ def bounded_sample(df: DataFrame) -> DataFrame:
     return df.sample(fraction=SAMPLES_PER_SLICE / slice_rows, seed=0)
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys)) or 0})"
+
+
 def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    return F.expr(_key_hash(keys))
 
 
 def hash_is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    return key_hash(keys).isin(*hashes)
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -42,7 +48,7 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
 
     At most one key for every two slices can qualify, which bounds what is collected here.
     """
-    counts = bounded_sample(df.select(*keys)).groupBy(key_hash(keys).alias("hash")).count()
+    counts = bounded_sample(df).groupBy(key_hash(keys).alias("hash")).count()
     hashes = [row.hash for row in counts.where(F.col("count") >= HOT_GROUP_SAMPLES).collect()]
     return hash_is_among(keys, hashes) if hashes else None
 
