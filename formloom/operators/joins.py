@@ -123,13 +123,14 @@ def join_all(frames: Iterable[DataFrame], on: Sequence[str], how: str = "full")
     return reduce(lambda joined, frame: fan_out_join(joined, frame, on, how), frames)
 
 
-def contested_keys(owners: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def contested_keys(owners: DataFrame, rows: DataFrame, on: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """The keys that break a one-to-many join: several owners have them and so does some row.
 
-    Gives the key, ``owner_count`` and ``row_count``. Both sides are counted before they meet.
+    Gives the key, ``owner_count`` and ``row_count``, the latter for each value of the rows' columns
+    ``per``. Both sides are counted before they meet.
     """
     shared = owners.groupBy(*on).agg(F.count("*").alias("owner_count")).where("owner_count > 1")
-    return shared.join(rows.groupBy(*on).agg(F.count("*").alias("row_count")), list(on))
+    return shared.join(rows.groupBy(*on, *per).agg(F.count("*").alias("row_count")), list(on))
 
 
 def one_to_many_join(owners: DataFrame, rows: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
