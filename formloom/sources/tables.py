@@ -6,11 +6,13 @@ stop changes nothing, and a reader sees complete batches only. Each table has a
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formloom.errors import RegistryError
 from formloom.storage import Folder
@@ -19,13 +21,16 @@ INITIAL_LOAD = -1
 """The batch number of rows that a table starts with; streams number their batches from 0."""
 
 _PREFIX = "batch_id="
+# An empty batch may have no Parquet file to tell its columns.
+_SCHEMA_FILE = "_schema.json"
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Rows that are only ever added."""
+    """Rows that are only ever added. Within a batch they lie in folders by the columns ``partition_by``."""
 
     folder: Folder
+    partition_by: Sequence[str] = ()
 
     def batch_ids(self) -> list[int]:
         return sorted(int(name.removeprefix(_PREFIX)) for name in self.folder.children() if name.startswith(_PREFIX))
@@ -37,14 +42,17 @@ class AppendTable:
         """Add a batch, unless it is there already."""
         if not self.has(batch_id):
             with self.folder.publish(f"{_PREFIX}{batch_id}", replace=False) as staging:
-                rows.write.parquet(staging.path)
+                rows.write.parquet(staging.path, partitionBy=list(self.partition_by))
+                (staging / _SCHEMA_FILE).write_text(rows.schema.json())
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches, with a last column ``batch_id``."""
         if not batch_ids:
             raise RegistryError(f"nothing has been stored in {self.folder.path} yet")
-        paths = [(self.folder / f"{_PREFIX}{batch_id}").path for batch_id in batch_ids]
-        return self.folder.spark.read.option("basePath", self.folder.path).parquet(*paths)
+        batches = [self.folder / f"{_PREFIX}{batch_id}" for batch_id in batch_ids]
+        schema = StructType.fromJson(json.loads((batches[-1] / _SCHEMA_FILE).read_text())).add("batch_id", "long")
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(batch.path for batch in batches)).select(*schema.names)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batch_ids()).drop("batch_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system().listStatus(self._hadoop_path()))
 
+    def write_text(self, text: str) -> None:
+        """Make this path a small new file."""
+        with closing(self._file_system().create(self._hadoop_path(), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._file_system().open(self._hadoop_path())) as file:
+            return bytes(file.readAllBytes()).decode()
+
     @contextmanager
     def publish(self, name: str, *, replace: bool = True) -> Iterator[Folder]:
         """Yield a staging folder that becomes the child ``name`` once the block has finished.
