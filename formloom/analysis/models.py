@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from formloom.storage import materialize
 
 DEATH_HORIZON_DAYS = 730
 PLAUSIBLE_CAPACITY = (10, 200)
+MIN_ROWS_FOR_PRESSURES = 1000
 PROFILE_COUNT = 4
 
 
@@ -30,7 +31,17 @@ def _first_visits(scale_visits: DataFrame, needed: Sequence[str]) -> DataFrame:
 
 
 def _features(*values: Column) -> Column:
-    return array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features")
+    return F.array(*values).cast("array<double>").alias("features")
+
+
+def _for_fitting(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("features")))
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model as plain arithmetic, so that scoring needs no vectors and ships no model to the tasks."""
+    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients.toArray()))
+    return total(terms) + model.intercept
 
 
 def _bounded(value: Column, low: float, high: float, typical: float) -> Column:
@@ -71,15 +82,16 @@ def two_year_risk(
     death_rate = train.agg(F.avg("died")).first()[0]
     if death_rate in (None, 0, 1):
         return cohort.withColumn("risk", F.lit(0.5 if death_rate is None else death_rate)).drop("features")
-    model = LogisticRegression(labelCol="died", regParam=0.01, maxIter=50, tol=1e-4).fit(train)
-    return model.transform(cohort).select(*cohort.columns[:-1], vector_to_array(F.col("probability"))[1].alias("risk"))
+    model = LogisticRegression(labelCol="died", regParam=0.01, maxIter=50, tol=1e-4).fit(_for_fitting(train))
+    return cohort.withColumn("risk", 1 / (1 + F.exp(-_linear_score(model)))).drop("features")
 
 
 def lying_capacity(respiratory_visits: DataFrame, test_from: date) -> DataFrame:
     """An estimate of lying vital capacity for every visit with a plausible seated one, by linear regression.
 
     A weak diaphragm shows as a larger drop on lying down, so the breathing pressures join in where
-    they were measured. Each enters with a flag for its absence.
+    they were measured. Each enters with a flag for its absence. With few rows to learn from they would
+    only add noise, and are left out.
     """
     seated, lying = F.col("fvc_sentado"), F.col("fvc_estirado")
     observed = F.when(lying.between(*PLAUSIBLE_CAPACITY), lying)
@@ -93,11 +105,13 @@ def lying_capacity(respiratory_visits: DataFrame, test_from: date) -> DataFrame:
     visits = keep_rows(respiratory_visits, F.isnotnull("fecha_visita") & seated.between(*PLAUSIBLE_CAPACITY))
     visits = materialize(visits.select("id", observed.alias("observed"), split.alias("split_name"), features), "capacities")
     train = visits.where("split_name = 'train'")
-    least, most = train.agg(F.min("observed"), F.max("observed")).first()
+    least, most, train_rows = train.agg(F.min("observed"), F.max("observed"), F.count("*")).first()
     if least == most:
         return visits.withColumn("predicted", F.lit(least).cast("double")).drop("features")
-    model = LinearRegression(labelCol="observed", predictionCol="predicted", regParam=0.01, solver="normal").fit(train)
-    return model.transform(visits).drop("features")
+    if train_rows < MIN_ROWS_FOR_PRESSURES:
+        train = train.withColumn("features", F.slice("features", 1, 1))
+    model = LinearRegression(labelCol="observed", regParam=0.01, solver="normal").fit(_for_fitting(train))
+    return visits.withColumn("predicted", _linear_score(model)).drop("features")
 
 
 def onset_profiles(scale_visits: DataFrame) -> DataFrame:
@@ -109,7 +123,7 @@ def onset_profiles(scale_visits: DataFrame) -> DataFrame:
     domains = list(SCALE_DOMAINS)
     patients = materialize(_first_visits(scale_visits, domains).select("pid", *domains), "onset-points")
     points = patients.groupBy(*domains).agg(F.count("*").alias("patients"), _features(*map(F.col, domains)))
-    points = materialize(points, "distinct-points")
+    points = _for_fitting(materialize(points, "distinct-points"))
     if points.isEmpty():
         return patients.selectExpr("*", "0 AS cluster_no", "0D AS distance")
 

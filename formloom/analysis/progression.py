@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formloom.functions.logic import all_known
 from formloom.operators.ordered import scan_in_order
 from formloom.operators.rows import complete_rows, keep_rows, stack_labelled
 
@@ -23,16 +24,18 @@ _TIMELINE_MEASURES = {
 def timeline(visit_tables: Mapping[str, DataFrame]) -> DataFrame:
     """All dated visits in order per patient, each with the last known score, capacity and weight."""
     steps = {
-        source: complete_rows(
-            visit_tables[source].selectExpr("row_id", "pid", "fecha_visita", f"{measure} AS {carried}"),
-            "pid",
-            "fecha_visita",
-        )
+        source: visit_tables[source].selectExpr("row_id", "pid", "fecha_visita", f"{measure} AS {carried}")
         for source, (measure, carried) in _TIMELINE_MEASURES.items()
     }
     carried = [name for _, name in _TIMELINE_MEASURES.values()]
-    order = ["fecha_visita", "source_name", "row_id"]
-    scanned = scan_in_order(stack_labelled(steps, "source_name"), order, ["pid"], number_into="step_no", fill=carried)
+    scanned = scan_in_order(
+        stack_labelled(steps, "source_name"),
+        order_by=["fecha_visita", "source_name", "row_id"],
+        by=["pid"],
+        number_into="step_no",
+        fill=carried,
+        where=all_known(["pid", "fecha_visita"]),
+    )
     return scanned.select("source_name", "row_id", "pid", "fecha_visita", "step_no", *carried)
 
 

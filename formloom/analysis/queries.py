@@ -40,7 +40,7 @@ def scale_visit_near_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """The study's samples and donors by material and diagnosis, and how many consent allows to share."""
-    return samples.inventory(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(samples.inventory)
 
 
 def approx_active_patients(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from formloom.storage import output_folder
 
 
 def _export(build: Callable[[Registry], Form], registry: Registry, output_dir: str | None) -> DataFrame:
-    form, name = build(registry), build.__name__
+    form, name = registry.while_allocating(build), build.__name__
     with output_folder(registry.spark, output_dir, "form").publish(f"{registry.settings.run_name}-{name}") as folder:
         write_form(form, folder, name)
     return form.rows
@@ -26,37 +26,37 @@ def _export(build: Callable[[Registry], Form], registry: Registry, output_dir: s
 
 def form_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline form's section on vital and follow-up status."""
-    return baseline.status(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(baseline.status)
 
 
 def form_consent(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline form's section on informed consent and its options."""
-    return baseline.consent(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(baseline.consent)
 
 
 def form_personal_information(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline form's section on contact details."""
-    return baseline.personal_information(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(baseline.personal_information)
 
 
 def form_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline form's section on sex, smoking, education, work and family history."""
-    return baseline.demographics(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(baseline.demographics)
 
 
 def form_clinical_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline form's section on onset, weight at diagnosis and milestones."""
-    return baseline.clinical_data(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(baseline.clinical_data)
 
 
 def form_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline form's section on initial and final diagnosis."""
-    return baseline.diagnosis(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(baseline.diagnosis)
 
 
 def form_treatment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline form's section on drug, ventilation and feeding."""
-    return baseline.treatment(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(baseline.treatment)
 
 
 def export_baseline_form(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from formloom.forms.fields import Fields, lay_out
 from formloom.operators.joins import lookup_join
-from formloom.operators.ordered import number_rows
-from formloom.operators.rows import complete_rows
+from formloom.operators.ordered import scan_in_order
 from formloom.plans.registry import Registry
 from formloom.storage import materialize
 
@@ -37,15 +36,22 @@ class Instrument:
 
 
 def form_from_entries(
-    registry: Registry, instrument: Instrument, entries: DataFrame, key: str, order_by: Sequence[str], fields: Fields
+    registry: Registry,
+    instrument: Instrument,
+    entries: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    fields: Fields,
+    due: Column | None = None,
 ) -> Form:
-    """A form with a row for each entry whose ``key`` belongs to exactly one record.
+    """A form with a row for each entry that is ``due`` and whose ``key`` belongs to exactly one record.
 
     An entry that several records claim is set aside and reported, or stops a strict run: exporting
     it under each of them would count one measurement twice. Since key and record correspond one to
     one in what remains, entries are numbered by key, before any join. ``order_by`` must be unique.
     """
-    numbered = number_rows(complete_rows(entries, key), "repeat_instance", order_by, by=[key])
+    counted = F.isnotnull(key) if due is None else F.isnotnull(key) & due
+    numbered = scan_in_order(entries, order_by, [key], number_into="repeat_instance", where=counted)
     claims = registry.records.groupBy(key).agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS claims"))
     claimed = lookup_join(numbered, claims, [key], "inner", spread_by=order_by)
 

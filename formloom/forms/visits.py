@@ -32,9 +32,9 @@ def _measurements(
     registry: Registry, instrument: str, update_field: str, visits: DataFrame, sources: Mapping[str, str], due: Column
 ) -> Form:
     """A form that copies columns from the visits for which it is ``due``."""
-    entries = keep_rows(visits.select("pid", "row_id", *sources.values()), due)
+    entries = visits.select("pid", "row_id", *sources.values())
     fields = copied(**sources) | _closing(registry, update_field, instrument)
-    return form_from_entries(registry, Instrument(VISITS_EVENT, instrument), entries, "pid", _VISIT_ORDER, fields)
+    return form_from_entries(registry, Instrument(VISITS_EVENT, instrument), entries, "pid", _VISIT_ORDER, fields, due)
 
 
 def kings_stage(registry: Registry) -> Form:

@@ -9,7 +9,6 @@ exception on each cell they reject.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 _PAD = r"[ \t\r\n]*+"
 _NUMBER = rf"\A{_PAD}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PAD}\z"
 _FULL_YEAR = "[1-9][0-9]{3}"
+_DAY_FIRST = rf"\A{_PAD}([0-9][0-9]?)[-/. ]([0-9][0-9]?)[-/. ]({_FULL_YEAR}|[0-9][0-9]){_PAD}\z"
 _TIMESTAMP = rf"\A{_PAD}{_FULL_YEAR}-[0-9][0-9]-[0-9][0-9] [0-9][0-9]:[0-9][0-9]:[0-9][0-9]{_PAD}\z"
 
-# Two-digit years up to 68 are in this century; spreadsheets count days from this date.
-_YEAR_OF_THIS_CENTURY = "[0-5][0-9]|6[0-8]"
+# Two-digit years below this one are in the 2000s; spreadsheets count days from this date.
+_FIRST_YEAR_19XX = 69
 _SHEET_EPOCH = "1899-12-30"
 _SHEET_DAYS_LIMIT = 100_000
 
@@ -55,58 +55,41 @@ def _text(cell: str) -> str:
     return rf"nullif(btrim({cell}, ' \t\r\n'), '')"
 
 
-def _double(cell: str) -> str:
+def _numeric(cell: str, sql_type: str = "DOUBLE") -> str:
     # Most scores are a single digit, which needs no pattern.
     return (
-        f"CASE WHEN octet_length({cell}) = 1 THEN nullif(instr('0123456789', {cell}), 0) - 1D"
-        f" WHEN {cell} RLIKE r'{_NUMBER}' THEN try_cast({cell} AS DOUBLE) END"
+        f"CASE WHEN octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '9' THEN try_cast({cell} AS {sql_type})"
+        f" WHEN {cell} RLIKE r'{_NUMBER}' THEN try_cast(try_cast({cell} AS DOUBLE) AS {sql_type}) END"
     )
 
 
-def _number_in(*ranges: tuple[float, float, float]) -> Callable[[str], str]:
+def _between(low: float, high: float, sql_type: str, or_times: float | None = None) -> Callable[[str], str]:
     def read(cell: str) -> str:
-        value = _double(cell)
-        branches = (
-            f"WHEN {value} >= {low}D AND {value} <= {high}D THEN {value}" + (f" / {divisor}D" if divisor != 1 else "")
-            for low, high, divisor in ranges
-        )
-        return f"CASE {' '.join(branches)} END"
+        # Spark computes the repeated value once, in a method of its own. With BETWEEN it would inline
+        # it, and the one method for a table's many columns would be too long for the JVM to compile.
+        value = _numeric(cell, sql_type)
+        branches = f"WHEN {value} >= {low} AND {value} <= {high} THEN {value}"
+        if or_times:
+            branches += f" WHEN {value} >= {low * or_times} AND {value} <= {high * or_times} THEN {value} / {or_times}"
+        return f"CASE {branches} END"
 
     return read
 
 
-def _whole_in(low: int, high: int, sql_type: str) -> Callable[[str], str]:
-    # The bounds hold for the value after truncation toward zero, so 4.9 is within 0 to 4.
-    above = f">= {low}D" if low > 0 else f"> {low - 1}D"
-    below = f"<= {high}D" if high < 0 else f"< {high + 1}D"
-
-    def read(cell: str) -> str:
-        value = _double(cell)
-        return f"CAST(CASE WHEN {value} {above} AND {value} {below} THEN {value} END AS {sql_type})"
-
-    return read
-
-
-def _day_first(year: str) -> str:
-    return rf"r'\A{_PAD}([0-9][0-9]?)[-/. ]([0-9][0-9]?)[-/. ]({year}){_PAD}\z'"
+def _finite(cell: str) -> str:
+    # Infinity times zero is not a number.
+    return f"nanvl({_numeric(cell)} * 0D + {_numeric(cell)}, NULL)"
 
 
 def _date(cell: str) -> str:
-    century = (
-        f"CASE WHEN {cell} RLIKE {_day_first(_FULL_YEAR)} THEN ''"
-        f" WHEN {cell} RLIKE {_day_first(_YEAR_OF_THIS_CENTURY)} THEN '20'"
-        f" WHEN {cell} RLIKE {_day_first('[0-9][0-9]')} THEN '19' END"
-    )
-    year_first = (
-        rf"CASE WHEN {cell} RLIKE r'\A[0-9][0-9]-[0-9][0-9]-{_FULL_YEAR}\z'"
-        f" THEN concat(substr({cell}, 7), substr({cell}, 3, 4), substr({cell}, 1, 2))"
-        f" WHEN {cell} != '' THEN concat({century}, regexp_replace({cell}, {_day_first('[0-9]+')}, '$3-$2-$1')) END"
-    )
-    return f"try_cast({year_first} AS DATE)"
+    # One pass turns a date round, and any other text into "--". The first hyphen tells the year's length.
+    turned = f"regexp_replace({cell}, r'(?s){_DAY_FIRST}|.+', '$3-$2-$1')"
+    century = f"CASE instr({turned}, '-') WHEN 5 THEN '' WHEN 3 THEN IF({turned} < '{_FIRST_YEAR_19XX}', '20', '19') END"
+    return f"try_cast(concat({century}, {turned}) AS DATE)"
 
 
 def _sheet_date(cell: str) -> str:
-    serial = _whole_in(1, _SHEET_DAYS_LIMIT - 1, "INT")(cell)
+    serial = _between(1, _SHEET_DAYS_LIMIT - 1, "INT")(cell)
     return f"coalesce(date_add(DATE '{_SHEET_EPOCH}', {serial}), {_date(cell)})"
 
 
@@ -115,7 +98,7 @@ def _timestamp(cell: str) -> str:
 
 
 def _time_of_day(cell: str) -> str:
-    fraction = _double(cell)
+    fraction = _numeric(cell)
     seconds = f"CASE WHEN {fraction} >= 0 AND {fraction} < 1 THEN int(rint({fraction} * 86400)) END"
     return f"{seconds} * INTERVAL '1' SECOND"
 
@@ -123,13 +106,13 @@ def _time_of_day(cell: str) -> str:
 TEXT = CellKind(_text)
 """Text without outer spaces, tabs and line ends; null if nothing else is there."""
 
-NUMBER = CellKind(_number_in((-sys.float_info.max, sys.float_info.max, 1)))
+NUMBER = CellKind(_finite)
 """A finite decimal number with a point, not a comma, and an optional exponent."""
 
-WHOLE = CellKind(_whole_in(-_LARGEST_WHOLE, _LARGEST_WHOLE, "BIGINT"))
+WHOLE = CellKind(_between(-_LARGEST_WHOLE, _LARGEST_WHOLE, "BIGINT"))
 """A number truncated toward zero, as far as a double holds it exactly. Suits identifiers."""
 
-INTEGER = CellKind(_whole_in(-(2**31), 2**31 - 1, "INT"))
+INTEGER = CellKind(_between(-(2**31), 2**31 - 1, "INT"))
 """A number truncated toward zero that fits 32 bits. Suits scores and measures."""
 
 DATE = CellKind(_date)
@@ -153,7 +136,7 @@ IS_BLANK = CellKind(lambda cell: f"{_text(cell)} IS NULL")
 
 def integer_between(low: int, high: int) -> CellKind:
     """An ``INTEGER`` that is null outside the inclusive bounds."""
-    return CellKind(INTEGER.readable, _whole_in(low, high, "INT"))
+    return CellKind(INTEGER.readable, _between(low, high, "INT"))
 
 
 def number_between(low: float, high: float, *, or_times: float | None = None) -> CellKind:
@@ -161,8 +144,7 @@ def number_between(low: float, high: float, *, or_times: float | None = None) ->
 
     With ``or_times``, a value that many times too large (a lost decimal point) is scaled back.
     """
-    repaired = [(low * or_times, high * or_times, or_times)] if or_times else []
-    return CellKind(NUMBER.readable, _number_in((low, high, 1), *repaired))
+    return CellKind(NUMBER.readable, _between(low, high, "DOUBLE", or_times))
 
 
 def read_cells(df: DataFrame, kinds: Mapping[str, Callable[[str], Column]]) -> DataFrame:

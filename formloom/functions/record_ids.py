@@ -30,5 +30,5 @@ def record_id(site: int, number: Column) -> Column:
 
 
 def natural_order(column: str = "record_id") -> list[Column]:
-    """Sort keys that put ``730-9`` before ``730-10``, and malformed ids last."""
-    return [site_of(column).asc_nulls_last(), number_of(column).asc_nulls_last(), F.asc(column)]
+    """Sort keys that put ``730-9`` before ``730-10``. Sorted with nulls last, malformed ids come last."""
+    return [site_of(column), number_of(column), F.col(column)]

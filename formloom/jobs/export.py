@@ -11,6 +11,7 @@ from formloom.forms import baseline, laboratory, visits
 from formloom.forms.files import write_form
 from formloom.forms.repeating import Form
 from formloom.jobs.correct import quarantine_rejected
+from formloom.jobs.ledger import LedgerStore
 from formloom.operators.rows import stack_labelled
 from formloom.plans.registry import Registry
 from formloom.session import run_together
@@ -44,23 +45,30 @@ _SHARED = (
     "listed_samples",
     "histories",
     "patients",
+    "records",
 )
 
 
-def export_registry(registry: Registry, output: Folder) -> DataFrame:
+def export_registry(registry: Registry, output: Folder, ledger: LedgerStore | None = None) -> DataFrame:
     """Publish all ``OUTPUTS`` under ``<run date>-<mode>``; return a row that describes each.
 
     Every check runs before the first form is written, and the folder appears only when the last one
-    is. A stopped run therefore leaves nothing to clean up: start it again.
+    is. A stopped run therefore leaves nothing to clean up: start it again. With a ``ledger``, ids
+    are allocated on top of its latest copy and stored there before any form that uses them appears.
     """
     spark, run_name = registry.spark, registry.settings.run_name
     registry.snapshot.verify(SOURCE_TABLES)
+    if ledger:
+        run = ledger.last_run()
+        registry = registry.with_datasets(ledger=ledger.read(run)) if run else registry
     with output.publish(run_name) as staging:
         run_together(
             spark, {"clean": lambda: registry.keep(*_SHARED), "check": partial(quarantine_rejected, registry, staging)}
         )
         forms = run_together(spark, {name: partial(build, registry) for name, build in OUTPUTS.items()})
         run_together(spark, {name: partial(write_form, form, staging, name) for name, form in forms.items()})
+        if ledger:
+            ledger.store(registry.records, run + 1)
 
     def describe(name: str, columns: list[str]) -> DataFrame:
         instance = "repeat_instance" if "repeat_instance" in columns else "NULL"

@@ -1,0 +1,47 @@
+"""Landing workbooks as the tables of a snapshot."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formloom.functions.cells import INTEGER, NUMBER, SHEET_DATE, read_cells
+from formloom.operators.ordered import number_rows
+from formloom.operators.sheets import columns_by_header
+from formloom.sources.schemas import WORKBOOK_TABLES
+from formloom.sources.workbooks import read_workbooks
+from formloom.storage import Folder, materialize
+
+# The row that holds the headers in each kind of workbook. Sample lists land with theirs, as plain rows.
+HEADER_ROWS = {"consents": 1, "cohort_book": 1, "biobank_log": 3}
+
+_TYPED_CELLS = {"date": SHEET_DATE, "double": NUMBER, "int": INTEGER}
+_NOT_FROM_CELLS = ("row_id", "file_name", "hoja")
+
+
+def landed_table(sheet_rows: DataFrame, table: str, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """The rows of ``read_workbooks`` in the schema of the landed ``table``, numbered in file and row order.
+
+    A column is found under the header that normalises to its name, or to its entry in ``headers``.
+    Each sheet counts as a file of its own, named ``<file>#<sheet>``.
+    """
+    schema = WORKBOOK_TABLES[table]
+    sheets = sheet_rows.selectExpr("concat(file_name, '#', sheet) AS file_name", "sheet AS hoja", "row_no", "cells")
+    rows = number_rows(sheets, "row_id", ["file_name", "row_no"])
+    if table in HEADER_ROWS:
+        fields = [field for field in schema if field.name not in _NOT_FROM_CELLS]
+        wanted = {field.name: (headers or {}).get(field.name, field.name) for field in fields}
+        kinds = {field.name: kind for field in fields if (kind := _TYPED_CELLS.get(field.dataType.simpleString()))}
+        rows = read_cells(columns_by_header(rows, wanted, HEADER_ROWS[table]), kinds)
+    return rows.select(*schema.names)
+
+
+def land_workbooks(path: str, table: str, snapshot: Folder, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Publish the workbooks under ``path`` as the snapshot's ``table``; return its number of rows."""
+    spark = snapshot.spark
+    with snapshot.publish(f"{table}.parquet") as staging:
+        landed_table(materialize(read_workbooks(spark, path), "sheet-rows"), table, headers).write.parquet(staging.path)
+    landed = spark.read.parquet((snapshot / f"{table}.parquet").path)
+    return landed.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))

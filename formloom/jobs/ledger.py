@@ -35,11 +35,15 @@ class LedgerStore:
         # An id is never null, so an empty field can only have been an empty id.
         return study_ids.ledger(stored.fillna({"record_id": ""}))
 
+    def store(self, records: DataFrame, run: int) -> None:
+        """Add a copy. It is an error if another run got there first, as the two may have given out the same ids."""
+        with self.folder.publish(f"{_PREFIX}{run:06d}", replace=False) as staging:
+            write_in_record_order(records, staging)
+
     def extend(self, registry: Registry) -> study_ids.Allocation:
         """Allocate ids on top of the latest copy, or at first of the snapshot's ledger, and store the result."""
         run = self.last_run()
         ledger = self.read(run) if run else registry.ledger
         allocation = study_ids.allocate(ledger, registry.patients, registry.histories, registry.consents, registry.settings)
-        with self.folder.publish(f"{_PREFIX}{run + 1:06d}", replace=False) as staging:
-            write_in_record_order(allocation.records, staging)
+        self.store(allocation.records, run + 1)
         return allocation

@@ -26,36 +26,36 @@ def asof_join(
     left_time: str,
     right_time: str,
     *,
-    spread_by: Sequence[str],
+    left_id: str,
+    right_id: str,
     direction: Literal["backward", "forward"] = "backward",
-    first_by: str | None = None,
+    ties: Literal["first", "all"] = "first",
 ) -> DataFrame:
     """Add to each left row the right row with the same key that is closest in time, or nulls.
 
     ``backward`` looks at or before ``left_time``, ``forward`` at or after it. Of right rows tied on
-    that time, the one with the lowest integer ``first_by`` is taken; without it, all of them are,
-    each in a row of its own. A null key or time matches nothing. ``spread_by`` tells apart left rows
-    with one key and time, so that they need not share a task. Only ``by`` may name a column of both sides.
+    that time, ``first`` takes the one with the lowest ``right_id``, an integer; ``all`` takes each, in a
+    row of its own. A null key or time matches nothing. The ids tell apart rows with one key and time,
+    so that those need not share a task. Only ``by`` may name a column of both sides.
     """
-    if direction not in ("backward", "forward"):
-        raise ValueError(f"unknown direction {direction}")
+    if direction not in ("backward", "forward") or ties not in ("first", "all"):
+        raise ValueError(f"unknown direction {direction!r} or tie rule {ties!r}")
     if left.schema[left_time].dataType != right.schema[right_time].dataType:
         raise TypeError(f"{left_time} and {right_time} must have one type")
 
     def clock(side: DataFrame, time: str) -> Column:
         return _ticks(side, time) if direction == "backward" else F.bitwise_not(_ticks(side, time))
 
-    offers = complete_rows(right, *by, right_time)
-    carried = [name for name in right.columns if name not in by] if first_by else [right_time]
-    # At one time, offers come before the rows that ask, and the preferred offer comes last.
+    carried = [name for name in right.columns if name not in by] if ties == "first" else [right_time]
+    # At one time, right rows come before the left rows that ask for them, and the preferred one comes last.
     timeline = stack(
         [
-            left.withColumns({"_clock": clock(left, left_time), "_asks": F.lit(True), "_tie": F.xxhash64(*spread_by)}),
-            offers.select(
+            left.withColumns({"_clock": clock(left, left_time), "_asks": F.lit(True), "_tie": F.xxhash64(left_id)}),
+            right.select(
                 *by,
                 clock(right, right_time).alias("_clock"),
                 F.lit(False).alias("_asks"),
-                (F.bitwise_not(first_by) if first_by else F.xxhash64(*right.columns)).alias("_tie"),
+                F.bitwise_not(right_id).alias("_tie"),
                 F.struct(*carried).alias("_match"),
             ),
         ]
@@ -63,12 +63,12 @@ def asof_join(
     matched = (
         fill_down(timeline, ["_match"], ["_clock", "_asks", "_tie"], by)
         .where("_asks")
-        .withColumn("_match", F.when(F.isnotnull("_clock"), F.col("_match")))
+        .withColumn("_match", F.when(all_known([*by, "_clock"]), F.col("_match")))
         .select(*left.columns, "_match.*")
     )
-    if first_by:
+    if ties == "first":
         return matched
-    with_ties = fan_out_join(matched, offers, [*by, right_time])
+    with_ties = fan_out_join(matched, complete_rows(right, *by, right_time), [*by, right_time])
     return with_ties.select(*left.columns, *(name for name in right.columns if name not in by))
 
 

@@ -1,8 +1,9 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows.
 
-No side is ever hinted for broadcast. Where Spark's own size check allows a broadcast, the join is
-a plain one. Otherwise the hot keys are found by sampling and salted. Adaptive execution alone would
-not do: it splits neither a join against an aggregate nor the optional side of an outer join.
+The right side is broadcast only if the files behind it are within Spark's broadcast threshold, so
+materialize a right side whose own joins multiply rows. Beyond that size the hot keys are found by
+sampling and salted. Adaptive execution alone would not do: it splits neither a join against an
+aggregate nor the optional side of an outer join.
 
 Keys have the same name on both sides and appear once in the result. A null key matches nothing,
 unless ``nulls_match`` is set.
@@ -49,12 +50,12 @@ def lookup_join(
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    small = skew.fits_broadcast(lookup)
-    if not small:
-        # An aggregate is estimated by its input. Its true size may spare shuffling the rows at all.
+    if not skew.fits_broadcast(lookup):
+        # A lookup is often far smaller than its sources. Its true size may spare shuffling the rows at all.
         lookup = materialize(lookup, "lookup")
-        small = skew.fits_broadcast(lookup)
-    is_hot = None if small else skew.hot_key_test(rows, on)
+    if skew.fits_broadcast(lookup):
+        return equi_join(rows, F.broadcast(lookup), on, how, nulls_match=nulls_match)
+    is_hot = skew.hot_key_test(rows, on)
     if is_hot is None:
         return equi_join(rows, lookup, on, how, nulls_match=nulls_match)
 
@@ -74,8 +75,8 @@ def fan_out_join(
     """
     if how not in ("left", "inner", "full"):
         raise ValueError(f"unsupported join type {how}")
-    if skew.fits_broadcast(right) and (how != "full" or skew.fits_broadcast(left)):
-        return equi_join(left, right, on, how, nulls_match=nulls_match)
+    if how != "full" and skew.fits_broadcast(right):
+        return equi_join(left, F.broadcast(right), on, how, nulls_match=nulls_match)
 
     left, left_salts = _spread_hot_keys(left, on, "_left_salt")
     right, right_salts = _spread_hot_keys(right, on, "_right_salt")
@@ -102,7 +103,7 @@ def _require_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str
 
 def _spread_hot_keys(side: DataFrame, on: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame | None]:
     """``side`` with a salt dealt out over its hot keys' rows, and the salts that each hot key got."""
-    is_hot = None if skew.fits_broadcast(side) else skew.hot_key_test(side, on)
+    is_hot = skew.hot_key_test(side, on)
     if is_hot is None:
         return side, None
     dealt = _salt(is_hot, F.xxhash64(F.monotonically_increasing_id()), skew.slice_count(side.sparkSession))

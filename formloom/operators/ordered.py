@@ -16,18 +16,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from formloom.functions.cells import quoted
+from formloom.functions.logic import any_known
 from formloom.operators import skew
+from formloom.operators.rows import keep_rows, stack
+from formloom.storage import materialize
+
+# A monotonically increasing id holds a row's place in its partition in this many low bits.
+_PLACE_BITS = 33
 
 
 def number_rows(df: DataFrame, into: str, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``into``: each row's place in its group, or in the whole table, from 1 without gaps."""
-    return scan_in_order(df, order_by, by, number_into=into)
+    return scan_in_order(df, order_by, by, number_into=into) if by else _number_whole_table(df, into, order_by)
+
+
+def _number_whole_table(df: DataFrame, into: str, order_by: Sequence[str]) -> DataFrame:
+    """Without groups, the ranges of Spark's own sort serve as slices, and ``df`` is computed only once.
+
+    Spark samples those ranges afresh for every sort, so the sorted rows are written down with their
+    range and their place in it before the ranges are counted. Only those counts are collected.
+    """
+    in_order = df.orderBy(*map(F.asc_nulls_last, order_by))
+    placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()), "sorted")
+    range_no = f"int(shiftright(_place, {_PLACE_BITS}))"
+    sizes = dict(placed.groupBy(F.expr(range_no)).count().collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    number = f"array({', '.join(f'{first}L' for first in firsts)})[{range_no}] + _place % {1 << _PLACE_BITS}"
+    return placed.withColumn(into, F.expr(number)).drop("_place")
 
 
 def fill_down(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -42,19 +64,25 @@ def scan_in_order(
     *,
     number_into: str | None = None,
     fill: Sequence[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
-    """``number_rows`` and ``fill_down`` over one shuffle."""
-    cuts = _Cuts.sample(df, by, order_by)
+    """``number_rows`` and ``fill_down`` over one shuffle, on the rows ``where`` a condition holds.
+
+    Giving the condition here rather than filtering first spares the sampling passes from evaluating it.
+    """
+    cuts = None if by and skew.fits_one_task(df) else _Cuts.sample(df, by, order_by)
+    if where is not None:
+        df = keep_rows(df, where)
     if cuts is None:
         return _scan_windows(df, by, order_by, number_into, fill)
 
-    sliced = cuts.assign(df)
-    inherited = _inherited(sliced, cuts, fill)
+    in_cut_groups = df.where(cuts.may_be_cut)
+    inherited = _inherited(in_cut_groups if number_into else _with_values(in_cut_groups, fill), cuts, fill)
     merged = {name: F.expr(f"coalesce({quoted(name)}, _last_{i})") for i, name in enumerate(fill)}
     if number_into:
         merged[number_into] = F.expr(f"{quoted(number_into)} + coalesce(_rows, 0L)")
     return (
-        _scan_windows(sliced.drop("_position"), [*by, "_slice"], order_by, number_into, fill)
+        _scan_windows(cuts.assign(df).drop("_position"), [*by, "_slice"], order_by, number_into, fill)
         .join(F.broadcast(inherited), "_slice", "left")
         .withColumns(merged)
         .drop(*inherited.columns)
@@ -73,20 +101,34 @@ def _scan_windows(
     return df.withColumns(columns)
 
 
-def _inherited(sliced: DataFrame, cuts: _Cuts, fill: Sequence[str]) -> DataFrame:
+def _with_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # From a filter on many columns the optimizer derives a constraint for every subset of them.
+    has_value = any_known(map(quoted, columns))
+    return df.where(has_value) if len(columns) == 1 else keep_rows(df, has_value)
+
+
+def _inherited(rows: DataFrame, cuts: _Cuts, fill: Sequence[str]) -> DataFrame:
     """What its group's earlier slices hand on to each slice. Its rows are bounded by ``skew.MAX_SLICES``."""
     last_values = (f"max_by({cell}, IF({cell} IS NULL, NULL, _position.rank))" for cell in map(quoted, fill))
-    slices = sliced.where(cuts.may_be_cut).groupBy("_slice")
-    per_slice = slices.agg(
-        F.get(cuts.starts, "_slice")["group"].alias("_group"),
-        F.expr("count(*) AS _rows"),
-        *(F.expr(f"{value} AS _last_{i}") for i, value in enumerate(last_values)),
+    handed_on = (
+        cuts.assign(rows)
+        .groupBy("_slice")
+        .agg(F.expr("count(*) AS _rows"), *(F.expr(f"{value} AS _last_{i}") for i, value in enumerate(last_values)))
     )
-    earlier = "OVER (PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return per_slice.selectExpr(
-        "_slice",
-        f"sum(_rows) {earlier} AS _rows",
-        *(f"last(_last_{i}, true) {earlier} AS _last_{i}" for i in range(len(fill))),
+    # Every slice asks, even one with nothing of its own to hand on.
+    asking = rows.sparkSession.range(cuts.slice_count, numPartitions=1).selectExpr("int(id) AS _slice", "true AS _asks")
+    earlier = "OVER (PARTITION BY _group ORDER BY _slice, _asks NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    return (
+        stack([handed_on, asking])
+        .withColumn("_group", F.get(cuts.starts, "_slice")["group"])
+        .selectExpr(
+            "_slice",
+            "_asks",
+            f"sum(_rows) {earlier} AS _rows",
+            *(f"last(_last_{i}, true) {earlier} AS _last_{i}" for i in range(len(fill))),
+        )
+        .where("_asks")
+        .drop("_asks")
     )
 
 

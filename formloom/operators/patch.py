@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from formloom.functions.cells import quoted
 
 
-def fix_column(column: str) -> str:
-    """The name under which ``winning_fixes`` holds the fix to ``column``."""
-    return f"_fix_{column}"
+def fix_id(column: str) -> str:
+    """The name under which ``winning_fixes`` holds the ``row_id`` of the fix to ``column``."""
+    return f"_id_{column}"
+
+
+def _fix_value(column: str) -> str:
+    return f"_value_{column}"
 
 
 def _string(text: str) -> str:
@@ -25,26 +29,25 @@ def _string(text: str) -> str:
 
 
 def winning_fixes(fixes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key, holding for each column its winning fix as ``struct(row_id, new_value)``, or null."""
-    winners = (
-        f"max(struct(row_id, new_value)) FILTER (WHERE target_column = {_string(name)}) AS {quoted(fix_column(name))}"
-        for name in columns
+    """One row per key, holding for each column the id and the value of its winning fix, if it has one."""
+    winners = (f"max(struct(row_id, new_value)) FILTER (WHERE target_column = {_string(name)})" for name in columns)
+    per_key = fixes.groupBy("target_key").agg(*(F.expr(f"{winner} AS _{i}") for i, winner in enumerate(winners)))
+    return per_key.selectExpr(
+        f"target_key AS {quoted(key)}",
+        *(f"_{i}.row_id AS {quoted(fix_id(name))}" for i, name in enumerate(columns)),
+        *(f"_{i}.new_value AS {quoted(_fix_value(name))}" for i, name in enumerate(columns)),
     )
-    return fixes.groupBy(F.col("target_key").alias(key)).agg(*map(F.expr, winners))
 
 
-def overwrite_cells(with_fixes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Apply the ``winning_fixes`` that stand beside a table's cells. A fix to null clears its cell."""
-    fixes = {name: quoted(fix_column(name)) for name in columns}
-    return with_fixes.withColumns(
-        {name: F.expr(f"IF({fix} IS NULL, {quoted(name)}, {fix}.new_value)") for name, fix in fixes.items()}
-    )
+def fixed_cell(column: str) -> str:
+    """SQL for a cell once the ``winning_fixes`` beside it are applied. A fix to null clears the cell."""
+    return f"IF({quoted(fix_id(column))} IS NULL, {quoted(column)}, {quoted(_fix_value(column))}) AS {quoted(column)}"
 
 
 def patch_cells(table: DataFrame, fixes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """``table`` with the fixes to ``columns`` applied. Fixes to other columns or unknown keys do nothing."""
     with_fixes = table.join(winning_fixes(fixes, key, columns), key, "left")
-    return overwrite_cells(with_fixes, columns).select(*table.columns)
+    return with_fixes.selectExpr(*(fixed_cell(name) if name in columns else quoted(name) for name in table.columns))
 
 
 def cell_named_by(name: str, columns: Sequence[str]) -> Column:

@@ -5,7 +5,7 @@ Every file has its own header row, with its own spelling and order of columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,14 @@ def header_cells(sheet_rows: DataFrame, header_row: int) -> DataFrame:
     return headers.selectExpr("file_name", "index + 1 AS column_no", "cells[index] AS raw_header", "clean_name")
 
 
-def columns_by_header(sheet_rows: DataFrame, names: Sequence[str], header_row: int) -> DataFrame:
-    """The rows below the header, with ``cells`` replaced by the text under each of the clean ``names``.
+def columns_by_header(sheet_rows: DataFrame, headers: Mapping[str, str], header_row: int) -> DataFrame:
+    """The rows below the header, with ``cells`` replaced by a text column for each entry of ``headers``.
 
-    A file that lacks the header, or a row that ends before it, gives null.
+    Each entry maps a column to the clean name of its header. A file that lacks the header, or a row that
+    ends before it, gives null.
     """
-    leftmost = (F.min(F.when(F.col("clean_name") == name, F.col("column_no"))) for name in names)
+    leftmost = (F.min(F.when(F.col("clean_name") == name, F.col("column_no"))) for name in headers.values())
     layouts = header_cells(sheet_rows, header_row).groupBy("file_name").agg(F.array(*leftmost).alias("_columns"))
     rows = lookup_join(sheet_rows.where(F.col("row_no") > header_row), layouts, ["file_name"], spread_by=["row_no"])
-    picked = {name: F.expr(f"try_element_at(cells, _columns[{i}])") for i, name in enumerate(names)}
+    picked = {name: F.expr(f"try_element_at(cells, _columns[{i}])") for i, name in enumerate(headers)}
     return rows.withColumns(picked).drop("cells", "_columns")

@@ -48,15 +48,28 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
 
     At most one key for every two slices can qualify, which bounds what is collected here.
     """
+    if fits_one_task(df):
+        return None
     counts = bounded_sample(df).groupBy(key_hash(keys).alias("hash")).count()
     hashes = [row.hash for row in counts.where(F.col("count") >= HOT_GROUP_SAMPLES).collect()]
     return hash_is_among(keys, hashes) if hashes else None
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _input_bytes(df) <= _sql_conf(df).autoBroadcastJoinThreshold()
 
-    This is the test that Spark applies itself when it plans a join, so no hint is needed.
-    """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is within ``spark.sql.files.openCostInBytes``, below which Spark splits no file."""
+    return _input_bytes(df) <= _sql_conf(df).filesOpenCostInBytes()
+
+
+def _sql_conf(df: DataFrame):
+    return df.sparkSession._jsparkSession.sessionState().conf()
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the files behind ``df``, from their listing. A source of unknown size counts as huge."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

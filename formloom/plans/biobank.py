@@ -50,7 +50,7 @@ DAYS_PER_HALF_YEAR = 182.625
 
 def listed_samples(biobank_list: DataFrame) -> DataFrame:
     """The sample rows of all lists that name a patient, each read by its own file's header."""
-    cells = columns_by_header(biobank_list, list(LIST_CELLS), LIST_HEADER_ROW)
+    cells = columns_by_header(biobank_list, {name: name for name in LIST_CELLS}, LIST_HEADER_ROW)
     return complete_rows(read_cells(cells, LIST_CELLS), "nhc").select("row_id", "file_name", *LIST_CELLS)
 
 

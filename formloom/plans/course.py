@@ -46,9 +46,16 @@ def weight_at_diagnosis(histories: DataFrame, nutrition_visits: DataFrame) -> Da
         "peso_premorbido AS weight_reference",
         "fecha_peso_premorbido AS weight_reference_date",
     )
-    diagnoses = histories.select("pid", "fecha_diagnostico_ela")
     return asof_join(
-        diagnoses, measured, ["pid"], "fecha_diagnostico_ela", "nutrition_date", direction="forward", spread_by=["pid"]
+        histories.select("pid", "fecha_diagnostico_ela"),
+        measured,
+        ["pid"],
+        "fecha_diagnostico_ela",
+        "nutrition_date",
+        left_id="pid",
+        right_id="nutrition_row_id",
+        direction="forward",
+        ties="all",
     )
 
 
@@ -58,7 +65,7 @@ def with_latest_nutrition(visits: DataFrame, nutrition_visits: DataFrame) -> Dat
         "pid", "row_id AS nutrition_row_id", "fecha_visita AS nutrition_date", "fecha_colocacion_peg"
     )
     return asof_join(
-        visits, tube_dates, ["pid"], "fecha_visita", "nutrition_date", first_by="nutrition_row_id", spread_by=["row_id"]
+        visits, tube_dates, ["pid"], "fecha_visita", "nutrition_date", left_id="row_id", right_id="nutrition_row_id"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from threading import RLock
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -17,6 +17,8 @@ from formloom.storage import materialize
 
 log = logging.getLogger("formloom")
 
+T = TypeVar("T")
+
 
 class dataset:
     """A property whose DataFrame is built at first use, and once only, even if several threads ask."""
@@ -48,11 +50,16 @@ class Registry:
         self.spark = spark
         self.snapshot = Snapshot(spark, source_dir)
         self.settings = settings or RunSettings()
+        self._given = given
         self._datasets = dict(given)
         self._kept: set[str] = set()
         self._locks: dict[str, RLock] = {}
         self._require_datasets(*given)
 
+    def with_datasets(self, **given: DataFrame) -> Registry:
+        """A registry over the same snapshot in which these datasets are given, and the rest follow from them."""
+        return Registry(self.spark, self.snapshot.folder, self.settings, **self._given | given)
+
     def keep(self, *names: str) -> Registry:
         """Compute these datasets now, side by side, and store them: for a job that uses them many times."""
         self._require_datasets(*names)
@@ -60,6 +67,10 @@ class Registry:
         run_together(self.spark, {name: lambda name=name: getattr(self, name) for name in names})
         return self
 
+    def while_allocating(self, build: Callable[[Registry], T]) -> T:
+        """``build(self)``, with the study ``records`` that it will need being allocated in the meantime."""
+        return run_together(self.spark, {"records": lambda: self.records, "built": lambda: build(self)})["built"]
+
     def _require_datasets(self, *names: str) -> None:
         unknown = [name for name in names if not isinstance(getattr(Registry, name, None), dataset)]
         if unknown:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from formloom.operators.rows import complete_rows, stack
 from formloom.plans.phenotypes import AT_DIAGNOSIS, OTHER
 from formloom.session import run_together
 from formloom.settings import RunSettings
-from formloom.storage import materialize
 
 RECORD_COLUMNS = ("record_id", "nhc", "cip", "pid")
 
@@ -83,11 +83,10 @@ def eligible(patients: DataFrame, histories: DataFrame, consents: DataFrame) ->
     return _eligible(_evidence(patients, histories, consents))
 
 
-def number_on(newcomers: DataFrame, order_by: Sequence[str], last_number: int, site: int) -> DataFrame:
-    """Add ``record_number`` and ``record_id``, counting on from ``last_number`` without gaps."""
-    number = F.col("record_number") + last_number
-    numbered = number_rows(newcomers, "record_number", order_by)
-    return numbered.withColumns({"record_number": number, "record_id": record_id(site, number)})
+def with_new_ids(queue: DataFrame, last_number: int, site: int) -> DataFrame:
+    """Add ``record_number`` and ``record_id`` to rows whose ``place`` counts from 1, going on from ``last_number``."""
+    number = F.col("place") + last_number
+    return queue.withColumns({"record_number": number, "record_id": record_id(site, number)})
 
 
 def allocate(
@@ -100,10 +99,10 @@ def allocate(
         .where("listings = 0")
         .select("nhc", "first.cip", "first.pid", "first.created_datetime")
     )
-    last_number, newcomers = run_together(
-        records.sparkSession,
-        {"ledger": lambda: check_ledger(records, settings), "newcomers": lambda: materialize(newcomers, "newcomers")},
-    ).values()
-    added = number_on(newcomers, ["created_datetime", "nhc"], last_number, settings.site)
-    extended = records.select(*RECORD_COLUMNS).unionByName(added.select(*RECORD_COLUMNS))
-    return Allocation(materialize(extended, "records"), last_number)
+    steps = {
+        "last_number": partial(check_ledger, records, settings),
+        "queue": partial(number_rows, newcomers, "place", ["created_datetime", "nhc"]),
+    }
+    last_number, queue = run_together(records.sparkSession, steps).values()
+    added = with_new_ids(queue, last_number, settings.site)
+    return Allocation(records.select(*RECORD_COLUMNS).unionByName(added.select(*RECORD_COLUMNS)), last_number)

@@ -55,12 +55,12 @@ def source_coverage_by_patient(spark: SparkSession, source_dir: str) -> DataFram
 
 def join_cardinality_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keys by which a source row would belong to more than one study record."""
-    return keys.cardinality_violations(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(keys.cardinality_violations)
 
 
 def join_fan_out_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The records that get several baseline rows, and the repeated source rows behind them."""
-    return keys.fan_out(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(keys.fan_out)
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,9 +85,9 @@ def same_day_visit_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def form_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site and baseline section, the records that are complete and those still to be verified."""
-    return records.completeness(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(records.completeness)
 
 
 def overdue_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
     """The records counted as alive and followed that have had no visit for over half a year."""
-    return records.overdue(Registry(spark, source_dir))
+    return Registry(spark, source_dir).while_allocating(records.overdue)

@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from formloom.functions.cells import quoted
+from formloom.functions.logic import as_column
 from formloom.functions.selectors import of_type
 from formloom.storage import Folder
 
@@ -62,8 +63,10 @@ _FORMATS = (
 
 
 def write_import_csv(df: DataFrame, folder: Folder, order_by: Sequence[Column | str] = ()) -> None:
-    """Write ``df`` into a new folder. With ``order_by``, the files hold that order when read by name."""
-    ordered = df.orderBy(*order_by) if order_by else df
+    """Write ``df`` into a new folder. Read by name, its files are in the order ``order_by``, with nulls last."""
+    # A computed sort key is made a column first, or Spark would compute it again at every comparison.
+    keys = {f"_key_{i}": as_column(key) for i, key in enumerate(order_by)}
+    ordered = df.withColumns(keys).orderBy(*map(F.asc_nulls_last, keys)).drop(*keys) if keys else df
     as_text = ordered.withColumns({name: to_text(name) for chosen, to_text in _FORMATS for name in chosen(df)})
     as_text.write.options(**_DIALECT, nullValue="", emptyValue="").csv(folder.path)
 

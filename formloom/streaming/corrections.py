@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from formloom.functions.logic import any_known
 from formloom.operators.joins import lookup_join
-from formloom.operators.patch import fix_column, overwrite_cells, winning_fixes
+from formloom.operators.patch import fix_id, fixed_cell, winning_fixes
 from formloom.plans.corrections import TARGET_KEYS, correctable_columns, fixes_to
 from formloom.session import run_together
 from formloom.sources.tables import AppendTable, KeyedTable
@@ -56,15 +57,12 @@ class CorrectedTable:
 
     def _changed_rows(self, stored: DataFrame, fixes: DataFrame) -> DataFrame:
         key, columns = TARGET_KEYS[self.name], correctable_columns(self.name)
-        fix_of = {name: fix_column(name) for name in columns}
-        if_newer = {fix: F.expr(f"IF({fix}.row_id <= set_by['{name}'], NULL, {fix})") for name, fix in fix_of.items()}
-        setters = ", ".join(f"'{name}', coalesce({fix}.row_id, set_by['{name}'])" for name, fix in fix_of.items())
+        ids = {name: fix_id(name) for name in columns}
+        if_newer = {fix: F.expr(f"IF({fix} <= set_by['{name}'], NULL, {fix})") for name, fix in ids.items()}
+        setters = ", ".join(f"'{name}', coalesce({fix}, set_by['{name}'])" for name, fix in ids.items())
+        cells = {name: fixed_cell(name) for name in columns} | {"set_by": f"map({setters}) AS set_by"}
         touched = stored.join(winning_fixes(fixes, key, columns), key).withColumns(if_newer)
-        return (
-            overwrite_cells(touched.where(F.isnotnull(F.coalesce(*if_newer))), columns)
-            .withColumn("set_by", F.expr(f"map({setters})"))
-            .select(*stored.columns)
-        )
+        return touched.where(any_known(if_newer)).selectExpr(*(cells.get(name, name) for name in stored.columns))
 
     def _rejected(self, stored: DataFrame, fixes: DataFrame) -> DataFrame:
         keys = stored.selectExpr(f"{TARGET_KEYS[self.name]} AS target_key", "true AS known")

@@ -14,11 +14,8 @@ from formloom.storage import Folder
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``path``, with the declared schema of the landed ``table``."""
-    return spark.readStream.schema(SOURCE_TABLES[table]).options(**_limit(files_per_batch)).parquet(path)
-
-
-def _limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SOURCE_TABLES[table]).options(**pace).parquet(path)
 
 
 def start_batches(

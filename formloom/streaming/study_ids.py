@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formloom.functions.cells import WHOLE
 from formloom.functions.record_ids import number_of, site_of
+from formloom.operators.ordered import number_rows
 from formloom.operators.rows import complete_rows
-from formloom.plans.study_ids import number_on
+from formloom.plans.study_ids import with_new_ids
+from formloom.session import run_together
 from formloom.sources.tables import INITIAL_LOAD, AppendTable
-from formloom.storage import Folder, materialize
+from formloom.storage import Folder
 from formloom.streaming.runtime import start_batches
 
 _COLUMNS = ("nhc", "site_id", "record_number", "record_id")
@@ -48,7 +50,11 @@ class LiveLedger:
         if self.table.has(batch_id):
             return
         stored = self.table.read()
-        last_number = stored.agg(F.max("record_number")).first()[0] or 0
-        newcomers = materialize(signed.distinct().join(stored.select("nhc").distinct(), "nhc", "anti"), "newcomers")
-        added = number_on(newcomers, ["nhc"], last_number, self.site).withColumn("site_id", site_of())
+        newcomers = signed.distinct().join(stored.select("nhc").distinct(), "nhc", "anti")
+        steps = {
+            "last_number": lambda: stored.agg(F.max("record_number")).first()[0] or 0,
+            "queue": lambda: number_rows(newcomers, "place", ["nhc"]),
+        }
+        last_number, queue = run_together(self.folder.spark, steps).values()
+        added = with_new_ids(queue, last_number, self.site).withColumn("site_id", site_of())
         self.table.append(added.select(*_COLUMNS), batch_id)
