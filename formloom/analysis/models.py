@@ -123,10 +123,11 @@ def onset_profiles(scale_visits: DataFrame) -> DataFrame:
     domains = list(SCALE_DOMAINS)
     patients = materialize(_first_visits(scale_visits, domains).select("pid", *domains), "onset-points")
     points = patients.groupBy(*domains).agg(F.count("*").alias("patients"), _features(*map(F.col, domains)))
-    points = _for_fitting(materialize(points, "distinct-points"))
-    if points.isEmpty():
+    points = materialize(points, "distinct-points")
+    if points.count() < 2:
         return patients.selectExpr("*", "0 AS cluster_no", "0D AS distance")
 
+    points = _for_fitting(points)
     means = KMeans(k=PROFILE_COUNT, weightCol="patients", predictionCol="cluster_no", seed=1, maxIter=100, tol=1e-2)
     cluster = Window.partitionBy("cluster_no")
     offsets = (

@@ -6,7 +6,7 @@ class RegistryError(Exception):
 
 
 class SourceSchemaError(RegistryError):
-    """A landed table lacks a declared column, or holds it with another type."""
+    """A source doesn't have the columns or the layout that are declared for it."""
 
 
 class CheckFailed(RegistryError):

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.forms.fields import Fields, lay_out
 from formloom.operators.joins import lookup_join
 from formloom.operators.ordered import scan_in_order
 from formloom.plans.registry import Registry
-from formloom.storage import materialize
+from formloom.storage import materialize, materialize_observing
 
 
 @dataclass(frozen=True)
@@ -55,10 +55,8 @@ def form_from_entries(
     claims = registry.records.groupBy(key).agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS claims"))
     claimed = lookup_join(numbered, claims, [key], "inner", spread_by=order_by)
 
-    observation = Observation()
     laid_out = lay_out(claimed, instrument.fields(fields), keep=(key, "claims", "record_id"))
-    stored = materialize(laid_out.observe(observation, F.expr("count_if(claims > 1) AS disputed")), instrument.name)
-    disputed = observation.get["disputed"]
+    stored, disputed = materialize_observing(laid_out, instrument.name, F.expr("count_if(claims > 1)"))
     registry.settings.check(disputed, f"entries of {instrument.name} belong to several study records")
     return Form(
         stored.where("claims = 1").drop(key, "claims"),

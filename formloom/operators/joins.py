@@ -97,7 +97,7 @@ def _salt(is_hot: Column, spread: Column, salts: int) -> Column:
 def _require_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     """Hot keys are recognised by their hash, which differs between an int and the same bigint."""
     for key in on:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"cast the join key {key} to one type on both sides")
 
 

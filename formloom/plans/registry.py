@@ -7,13 +7,13 @@ from collections.abc import Callable
 from threading import RLock
 from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from formloom.plans import biobank, clinic, cohort, corrections, course, genetics, study_ids
 from formloom.session import run_together
 from formloom.settings import RunSettings
 from formloom.sources.snapshot import Snapshot
-from formloom.storage import materialize
+from formloom.storage import materialize, materialize_observing
 
 log = logging.getLogger("formloom")
 
@@ -177,10 +177,9 @@ class Registry:
     @dataset
     def typed_log(self) -> DataFrame:
         """The whole clean laboratory log. Building it reports how many of its dates can't be read."""
-        dates = Observation()
-        filled = materialize(self.filled_log.observe(dates, biobank.unreadable_log_dates().alias("unreadable")), "log")
-        if dates.get["unreadable"]:
-            log.warning("%d dates in the laboratory logs could not be read", dates.get["unreadable"])
+        filled, unreadable = materialize_observing(self.filled_log, "filled-log", biobank.unreadable_log_dates())
+        if unreadable:
+            log.warning("%d dates in the laboratory logs could not be read", unreadable)
         return biobank.typed_log(filled)
 
     @dataset

@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formloom.errors import SourceSchemaError
 from formloom.functions.cells import TEXT, quoted
 from formloom.functions.logic import without_tokens
 from formloom.operators.joins import lookup_join
-from formloom.storage import materialize
+from formloom.storage import materialize, materialize_observing
 
 
 def read_banner_csv(
@@ -87,13 +88,14 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy("file_path", "split").agg(
         F.expr("count_if(odd) % 2 = 1 AS odd"), F.expr("count(*) AS lines"), F.expr("max(even_lines) AS even_lines")
     )
-    return splits.selectExpr(
-        "*",
-        "IF(count_if(odd) OVER (PARTITION BY file_path) % 2 = 1, raise_error('unclosed quote in ' || file_path),"
-        f" count_if(odd) {earlier} % 2 = 1) AS starts_in_quotes",
-    ).selectExpr(
+    starts = splits.withColumn("starts_in_quotes", F.expr(f"count_if(odd) {earlier} % 2 = 1")).selectExpr(
         "file_path",
         "split",
         "starts_in_quotes",
         f"coalesce(sum(IF(starts_in_quotes, lines - even_lines, even_lines)) {earlier}, 0) AS rows_before",
+        "count_if(odd) OVER (PARTITION BY file_path) % 2 = 1 AS unclosed",
     )
+    stored, broken_file = materialize_observing(starts, "splits", F.expr("min(IF(unclosed, file_path, NULL))"))
+    if broken_file:
+        raise SourceSchemaError(f"unclosed quote in {broken_file}")
+    return stored.drop("unclosed")

@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from formloom.errors import RegistryError
 
@@ -104,3 +105,10 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(folder.path)
     folder._file_system().deleteOnExit(folder._hadoop_path())
     return spark.read.schema(df.schema).parquet(folder.path)
+
+
+def materialize_observing(df: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of an aggregate over the rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, aggregate.alias("value")), label)
+    return stored, observation.get["value"]

@@ -5,7 +5,8 @@ import pytest
 
 from formloom import build_session
 from formloom.storage import Folder
-from tests.support import spark_conf
+from tests.messy import messy_snapshot
+from tests.support import AS_IF_LARGE, spark_conf, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -28,13 +29,23 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_dir(data_dir, tmp_path_factory) -> str:
+    return messy_snapshot(data_dir / "sf0.001", tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def as_if_large(spark):
     """Makes small tables take the paths that are meant for large ones."""
-    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with spark_conf(spark, AS_IF_LARGE):
         yield

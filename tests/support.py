@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import contextlib
+import csv
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from formloom import sql_twins
 from formloom.sources.schemas import SOURCE_TABLES
 
+# Under these settings no table counts as small, so operators slice and salt as they would on a cluster.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "0"}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -62,6 +67,12 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder's CSV files in name order, as Python's own reader sees them."""
+    texts = (file.read_bytes().decode() for file in sorted(folder.glob("*.csv")))
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         return tuple((cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row)
@@ -95,3 +106,26 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)
     return printed.getvalue()
+
+
+def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in conf.items():
+        session.conf.set(key, value)
+    return session
+
+
+@contextlib.contextmanager
+def started_together(request, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for every selected test that uses the requesting fixture; give the futures by test name.
+
+    Queries on small tables mostly wait for Spark's planner, so several at a time finish much sooner.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            test.name: pool.submit(check, **test.callspec.params)
+            for test in tests
+            if request.fixturename in test.fixturenames
+        }
+        pool.shutdown(cancel_futures=True)
