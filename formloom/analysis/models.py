@@ -124,11 +124,12 @@ def onset_profiles(scale_visits: DataFrame) -> DataFrame:
     patients = materialize(_first_visits(scale_visits, domains).select("pid", *domains), "onset-points")
     points = patients.groupBy(*domains).agg(F.count("*").alias("patients"), _features(*map(F.col, domains)))
     points = materialize(points, "distinct-points")
-    if points.count() < 2:
+    clusters = min(PROFILE_COUNT, points.count())
+    if clusters < 2:
         return patients.selectExpr("*", "0 AS cluster_no", "0D AS distance")
 
     points = _for_fitting(points)
-    means = KMeans(k=PROFILE_COUNT, weightCol="patients", predictionCol="cluster_no", seed=1, maxIter=100, tol=1e-2)
+    means = KMeans(k=clusters, weightCol="patients", predictionCol="cluster_no", seed=1, maxIter=100, tol=1e-2)
     cluster = Window.partitionBy("cluster_no")
     offsets = (
         F.col(name) - F.sum(F.col(name) * F.col("patients")).over(cluster) / F.sum("patients").over(cluster)

@@ -18,7 +18,7 @@ from formloom.forms import queries as form_queries
 from formloom.jobs import queries as job_queries
 from formloom.jobs.export import export_registry
 from formloom.jobs.extract import extract_clinic
-from formloom.jobs.land_workbooks import land_workbooks
+from formloom.jobs.land import SHEET_TABLES, csv_sheet_rows, land_sheets
 from formloom.jobs.ledger import LedgerStore
 from formloom.plans import queries as table_queries
 from formloom.plans.corrections import TARGET_KEYS
@@ -28,7 +28,7 @@ from formloom.session import build_session
 from formloom.settings import RunSettings
 from formloom.sources.database import JdbcDatabase, SqliteDatabase
 from formloom.sources.import_csv import write_import_csv
-from formloom.sources.schemas import WORKBOOK_TABLES
+from formloom.sources.workbooks import read_workbooks
 from formloom.storage import Folder
 from formloom.streaming.corrections import CorrectedTable
 from formloom.streaming.intake import ScaleIntake
@@ -97,9 +97,10 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add a folder of workbooks to a snapshot as one of its tables."""
+    """Add workbooks or CSV files to a snapshot as one of its tables."""
     headers = dict(pair.split("=", 1) for pair in args.header)
-    return land_workbooks(args.workbooks, args.table, Folder(spark, args.snapshot), headers)
+    sheet_rows = (csv_sheet_rows if args.csv else read_workbooks)(spark, args.files)
+    return land_sheets(sheet_rows, args.table, Folder(spark, args.snapshot), headers)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -164,9 +165,10 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--jdbc", metavar="URL")
 
     land = command("land", _land)
-    land.add_argument("table", choices=WORKBOOK_TABLES)
-    land.add_argument("workbooks", help="an .xlsx file, or a folder of them")
+    land.add_argument("table", choices=SHEET_TABLES)
+    land.add_argument("files", help="an .xlsx file, or a folder of them")
     land.add_argument("snapshot", help="snapshot folder")
+    land.add_argument("--csv", action="store_true", help="the files are CSV")
     land.add_argument("--header", action="append", default=[], metavar="COLUMN=HEADER", help="where the two differ")
 
     query = command("query", _query)

@@ -73,7 +73,9 @@ def export_registry(registry: Registry, output: Folder, ledger: LedgerStore | No
     def describe(name: str, columns: list[str]) -> DataFrame:
         instance = "repeat_instance" if "repeat_instance" in columns else "NULL"
         return read_import_csv(output / run_name / name, columns).selectExpr(
-            "count(*) AS row_count", "count(DISTINCT record_id) AS record_count", f"max(int({instance})) AS max_instance"
+            "count(*) AS row_count",
+            "count(DISTINCT coalesce(record_id, '')) AS record_count",
+            f"max(int({instance})) AS max_instance",
         )
 
     return stack_labelled({name: describe(name, form.rows.columns) for name, form in forms.items()}, "output_name")

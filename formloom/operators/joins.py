@@ -50,7 +50,7 @@ def lookup_join(
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if not skew.fits_broadcast(lookup):
+    if not (skew.fits_broadcast(lookup) or skew.is_plain_scan(lookup)):
         # A lookup is often far smaller than its sources. Its true size may spare shuffling the rows at all.
         lookup = materialize(lookup, "lookup")
     if skew.fits_broadcast(lookup):

@@ -60,6 +60,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return _input_bytes(df) <= _sql_conf(df).autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether ``df`` is some files just as they are, so that their size is its size."""
+    return df._jdf.queryExecution().analyzed().children().isEmpty() and bool(df.inputFiles())
+
+
 def fits_one_task(df: DataFrame) -> bool:
     """Whether all that ``df`` reads is within ``spark.sql.files.openCostInBytes``, below which Spark splits no file."""
     return _input_bytes(df) <= _sql_conf(df).filesOpenCostInBytes()

@@ -136,20 +136,16 @@ def scale_visits(esc_val_ela: DataFrame) -> DataFrame:
     """Validated scale entries with domain subtotals, total and stage. The reported total is a fallback only."""
     return (
         read_cells(esc_val_ela, SCALE_CELLS)
-        .withColumnRenamed("fecha_visita_esc_val_ela", "fecha_visita")
+        .withColumnsRenamed({"fecha_visita_esc_val_ela": "fecha_visita", "total": "_reported"})
         .withColumn("cortar", _cutting_item())
         .withColumns({domain: total(items) for domain, items in SCALE_DOMAINS.items()})
-        .select(
-            "row_id",
-            "pid",
-            "fecha_visita",
-            *SCALE_ITEMS,
-            "kings",
-            "cortar",
-            *SCALE_DOMAINS,
-            F.coalesce(total(SCALE_DOMAINS), "total").alias("total"),
-            count_true(map(F.expr, LOST_FUNCTIONS.values())).alias("mitos"),
+        .withColumns(
+            {
+                "total": F.coalesce(total(SCALE_DOMAINS), "_reported"),
+                "mitos": count_true(map(F.expr, LOST_FUNCTIONS.values())),
+            }
         )
+        .drop("_reported", "created_datetime")
     )
 
 

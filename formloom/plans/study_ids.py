@@ -54,8 +54,9 @@ def in_natural_order(records: DataFrame) -> DataFrame:
 
 def check_ledger(records: DataFrame, settings: RunSettings) -> int:
     """Check for malformed ids, and return the highest number given so far at any site, or 0."""
-    last_number, malformed = records.agg(F.max(number_of()), F.count_if(F.isnull(number_of()))).first()
-    settings.check(malformed, "record ids in the ledger are malformed")
+    malformed = F.when(F.isnull(number_of()), F.col("record_id"))
+    last_number, count, example = records.agg(F.max(number_of()), F.count(malformed), F.min(malformed)).first()
+    settings.check(count, f"record ids in the ledger are malformed, such as {example!r}")
     return last_number or 0
 
 

@@ -7,10 +7,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import CellKind
+from formloom.functions.cells import INTEGER, CellKind
+from formloom.functions.logic import total
 from formloom.operators.codes import label_in
-from formloom.operators.rows import stack
-from formloom.plans import phenotypes
+from formloom.operators.rows import keep_rows, stack
+from formloom.plans import clinic, phenotypes
 from formloom.plans.registry import Registry
 
 
@@ -42,6 +43,14 @@ def cell_classes(table: DataFrame, kinds: Mapping[str, CellKind]) -> DataFrame:
     )
 
 
+def misadded_totals(esc_val_ela: DataFrame) -> DataFrame:
+    """The complete scale entries whose reported total isn't the sum of their items, which is what gets exported."""
+    visits = clinic.scale_visits(esc_val_ela.withColumn("reported_total", INTEGER("total")))
+    compared = visits.withColumn("item_total", total(clinic.SCALE_DOMAINS))
+    differing = keep_rows(compared, F.col("reported_total") != F.col("item_total"))
+    return differing.select("row_id", "pid", "fecha_visita", "reported_total", "item_total")
+
+
 def unlisted_labels(registry: Registry) -> DataFrame:
     """The non-empty labels that their code list doesn't know, with the number of cells that hold each."""
     labels_by_table = (

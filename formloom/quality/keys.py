@@ -96,6 +96,20 @@ def orphans(registry: Registry) -> DataFrame:
     return per_patient.join(registry.raw("pacientes"), "pid", "anti").select(*per_patient.columns)
 
 
+def repeated_codes(registry: Registry) -> DataFrame:
+    """The sample codes on several rows of the lists and logs, which the samples form would export as many tubes."""
+    tubes = stack(
+        [
+            registry.listed_samples.selectExpr("codigo_muestra AS biobank_code", "nhc"),
+            registry.logged_samples.selectExpr("codi_mostra AS biobank_code", "nhc_dni AS nhc"),
+        ]
+    )
+    codes = tubes.groupBy("biobank_code").agg(
+        F.expr("count(*) AS row_count"), F.expr("coalesce(min(nhc) != max(nhc), false) AS donors_differ")
+    )
+    return codes.where("biobank_code IS NOT NULL AND row_count > 1")
+
+
 def same_person(patients: DataFrame) -> DataFrame:
     """Each registration with the person it belongs to, through any chain of shared hospital numbers or cards."""
     identifiers = patients.select("pid", "nhc", TEXT("cip").alias("cip"))

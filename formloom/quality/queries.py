@@ -36,6 +36,11 @@ def cell_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack_labelled({name: cells.cell_classes(snapshot.read(name), kinds[name]) for name in kinds}, "source_table")
 
 
+def scale_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scale entries whose total was added up wrongly, or one of whose items was mistyped."""
+    return cells.misadded_totals(Snapshot(spark, source_dir).read("esc_val_ela"))
+
+
 def unmapped_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The labels that no code list knows, which the forms would export as blank or "other"."""
     return cells.unlisted_labels(Registry(spark, source_dir))
@@ -68,6 +73,11 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return keys.orphans(Registry(spark, source_dir))
 
 
+def repeated_sample_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sample codes that occur more than once, and whether they are even given to different donors."""
+    return keys.repeated_codes(Registry(spark, source_dir))
+
+
 def link_patient_identities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The registrations grouped into people, by shared hospital numbers and health cards."""
     return keys.same_person(Registry(spark, source_dir).patients)
@@ -83,6 +93,11 @@ def same_day_visit_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.same_day_entries(Registry(spark, source_dir).scale_visits)
 
 
+def consent_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The people whose consent forms disagree, are out of order, or were never signed."""
+    return records.doubtful_consents(Registry(spark, source_dir).consents)
+
+
 def form_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site and baseline section, the records that are complete and those still to be verified."""
     return Registry(spark, source_dir).while_allocating(records.completeness)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formloom.forms import baseline
-from formloom.functions.aggregates import ever
+from formloom.functions.aggregates import ever, ever_known
 from formloom.functions.logic import any_known
 from formloom.functions.record_ids import site_of
 from formloom.operators.joins import lookup_join
 from formloom.operators.rows import complete_rows, keep_rows, stack
 from formloom.plans import phenotypes
 from formloom.plans.clinic import SCALE_ITEMS
+from formloom.plans.cohort import OPT_OUT_BOXES
 from formloom.plans.registry import Registry
 
 # Each rule names two dates; it is broken if the first comes before the second.
@@ -58,6 +59,21 @@ def same_day_entries(scale_visits: DataFrame) -> DataFrame:
     return days.where("entry_count > 1")
 
 
+def doubtful_consents(consents: DataFrame) -> DataFrame:
+    """The people whose consent forms don't tell plainly what they agree to, with a flag for each doubt."""
+    signed = F.isnotnull("fecha_ci")
+    choices = F.when(signed, F.struct(*OPT_OUT_BOXES(consents)))
+    doubts = {
+        "choices_differ": F.min(choices) != F.max(choices),
+        "withdrawn_before_signing": F.bool_or(F.col("fecha_retirada_ci") < F.col("fecha_ci")),
+        "withdrawn_on_some_forms": F.bool_or(signed & F.isnull("fecha_retirada_ci")) & ever_known("fecha_retirada_ci"),
+        "never_signed": ~F.bool_or(signed),
+    }
+    flags = (F.coalesce(doubt, F.lit(False)).alias(name) for name, doubt in doubts.items())
+    people = complete_rows(consents, "nhc").groupBy("nhc").agg(F.count("*").alias("form_count"), *flags)
+    return people.where(F.greatest(*doubts))
+
+
 def completeness(registry: Registry) -> DataFrame:
     """Per site and baseline section, how many released records have a row that needs verifying.
 

@@ -23,25 +23,26 @@ from formloom.storage import materialize, materialize_observing
 def read_banner_csv(
     spark: SparkSession, path: str, columns: Sequence[str], *, skip: int = 0, null_tokens: Sequence[str] = ()
 ) -> DataFrame:
-    """The data rows of all UTF-8 files under ``path``, which have ``skip`` banner rows and then a header.
+    """The data rows of all files under ``path``, which have ``skip`` banner rows and then a header.
 
-    Gives ``file_path``, ``row_no`` (from 1 in each file), and the declared ``columns`` by position, as
-    trimmed text that is null if empty or one of the ``null_tokens``. Quoting must follow RFC 4180, as
-    spreadsheets write it; a file with an unclosed quote is an error.
+    Gives ``file_name``, ``row_no`` (from 1 in each file), and the declared ``columns`` by position, as
+    trimmed text that is null if empty or one of the ``null_tokens``.
     """
-    schema = ", ".join(f"{quoted(name)} STRING" for name in columns)
-    line = F.regexp_replace("text", r"\r\z", "")
-    rows = (
-        _records(spark, path)
-        .where(F.col("record_no") > skip + 1)
-        .select(
-            "file_path",
-            (F.col("record_no") - (skip + 1)).alias("row_no"),
-            F.from_csv(line, schema, {"escape": '"'}).alias("cells"),
-        )
-        .select("file_path", "row_no", "cells.*")
-    )
-    return rows.withColumns({name: without_tokens(TEXT(name), *null_tokens) for name in columns})
+    rows = read_csv_sheets(spark, path, len(columns)).where(F.col("row_no") > skip + 1)
+    cells = (f"cells[{i}] AS {quoted(name)}" for i, name in enumerate(columns))
+    named = rows.selectExpr("file_name", f"row_no - {skip + 1} AS row_no", *cells)
+    return named.withColumns({name: without_tokens(TEXT(name), *null_tokens) for name in columns})
+
+
+def read_csv_sheets(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Every row of the UTF-8 files under ``path``: ``file_name``, ``row_no``, and ``width`` ``cells``.
+
+    Quoting must follow RFC 4180, as spreadsheets write it; a file with an unclosed quote is an error.
+    """
+    schema = ", ".join(f"_{i} STRING" for i in range(width))
+    fields = F.from_csv(F.regexp_replace("text", r"\r\z", ""), schema, {"escape": '"'})
+    parsed = _records(spark, path).withColumn("fields", fields)
+    return parsed.selectExpr("file_path AS file_name", "record_no AS row_no", "array(fields.*) AS cells")
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -93,17 +94,36 @@ def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
     return Folder(spark, path) if path else new_folder(spark, label)
 
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within the block once it ends, so that a stream piles none up."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder._file_system().delete(folder._hadoop_path(), True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into Parquet in the shared folder, and return a scan of it.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint it lets
     later steps prune columns, and tells Spark the true size when it picks a join strategy. The
-    folder made here is removed when the application ends.
+    folder made here is removed when the application ends, or with the enclosing ``scratch_scope``.
     """
     spark = df.sparkSession
     folder = new_folder(spark, label)
     df.write.parquet(folder.path)
-    folder._file_system().deleteOnExit(folder._hadoop_path())
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    else:
+        folder._file_system().deleteOnExit(folder._hadoop_path())
     return spark.read.schema(df.schema).parquet(folder.path)
 
 

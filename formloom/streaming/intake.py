@@ -12,13 +12,13 @@ from formloom.functions.logic import any_known
 from formloom.operators.joins import lookup_join
 from formloom.plans import clinic
 from formloom.sources.tables import AppendTable
-from formloom.storage import Folder
+from formloom.storage import Folder, materialize
 from formloom.streaming.runtime import start_batches
 
 ACCEPTED = "accepted"
 
 
-def triage(scale_visits: DataFrame, patients: DataFrame) -> DataFrame:
+def _triage(scale_visits: DataFrame, registered: DataFrame) -> DataFrame:
     """Add ``outcome``: ``accepted``, or the first reason why a clean entry can't be used."""
     outcome = (
         F.when(F.isnull("registered"), "unknown_patient")
@@ -26,7 +26,7 @@ def triage(scale_visits: DataFrame, patients: DataFrame) -> DataFrame:
         .when(any_known([*clinic.SCALE_ITEMS, "kings", "total"]), ACCEPTED)
         .otherwise("no_scores")
     )
-    matched = lookup_join(scale_visits, patients.selectExpr("pid", "true AS registered"), ["pid"], spread_by=["row_id"])
+    matched = lookup_join(scale_visits, registered, ["pid"], spread_by=["row_id"])
     return matched.select(*scale_visits.columns, outcome.alias("outcome"))
 
 
@@ -51,9 +51,10 @@ class ScaleIntake:
         return self._entries.read().where("destination = 'quarantine'").drop("destination")
 
     def start(self, entries: DataFrame, patients: DataFrame, every: str | None = None) -> StreamingQuery:
+        registered = materialize(patients.selectExpr("pid", "true AS registered"), "registered")
         destination = F.when(F.col("outcome") == ACCEPTED, "accepted").otherwise("quarantine")
 
         def take(scale_visits: DataFrame, batch_id: int) -> None:
-            self._entries.append(triage(scale_visits, patients).withColumn("destination", destination), batch_id)
+            self._entries.append(_triage(scale_visits, registered).withColumn("destination", destination), batch_id)
 
         return start_batches(clinic.scale_visits(entries), take, self.folder, every)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formloom.sources.schemas import SOURCE_TABLES
 from formloom.sources.tables import KeyedTable
-from formloom.storage import Folder
+from formloom.storage import Folder, scratch_scope
 
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def start_batches(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", (folder / "checkpoint").path)
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(scratch_scope()(handle)).trigger(**trigger).start()
 
 
 def start_upserts(aggregate: DataFrame, table: KeyedTable, folder: Folder, every: str | None) -> StreamingQuery:

@@ -10,11 +10,12 @@ import pytest
 
 from formloom.errors import RegistryError, SourceSchemaError
 from formloom.forms.files import write_in_record_order
+from formloom.session import run_together
 from formloom.sources.import_csv import read_import_csv, write_import_csv
 from formloom.sources.sheets import read_banner_csv
 from formloom.sources.snapshot import Snapshot
 from formloom.sources.tables import AppendTable, KeyedTable
-from formloom.storage import materialize, shared_folder
+from formloom.storage import Folder, materialize, scratch_scope, shared_folder
 from tests.messy import ODD_TEXTS
 from tests.support import csv_rows, in_order, rows_of, spark_conf
 
@@ -125,6 +126,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    outside = materialize(spark.range(3), "test")
+    with scratch_scope():
+        inside = run_together(spark, {"job": lambda: materialize(outside, "test")})["job"].inputFiles()
+    assert inside and not any(Folder(spark, file).exists() for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RegistryError, match="spark.checkpoint.dir"):

@@ -9,10 +9,10 @@ from xml.sax.saxutils import escape
 import pyarrow.parquet as pq
 import pytest
 
-from formloom import Registry
+from formloom import Registry, cli
 from formloom.errors import CheckFailed, SourceSchemaError
 from formloom.jobs.extract import extract_clinic
-from formloom.jobs.land_workbooks import land_workbooks
+from formloom.jobs.land import SHEET_TABLES, land_sheets
 from formloom.sources.database import JdbcDatabase, SqliteDatabase
 from formloom.sources.schemas import CLINIC_TABLES
 from formloom.sources.snapshot import Snapshot
@@ -125,7 +125,9 @@ def test_workbook_cells_keep_their_places(spark, tmp_path):
 
 
 def test_landed_workbooks_feed_the_cleaners(spark, folder, tmp_path):
-    log_header = ["NHC/DNI", "Data obtenció", "Estat mostra", "Codi mostra", *[None] * 9, "Ubicació", None, None, "Ubicació"]
+    place = [*[None] * 9, "Ubicació", None, None, "Ubicació"]
+    log = [["Banner"], [], ["NHC/DNI", "Data obtenció", "Estat mostra", "Codi mostra", *place]]
+    log += [[7, 45000, "OK", "T1", *[None] * 9, "F", "B", 1], [None, None, None, "T2"]]
     books = {
         "consents": {"Hoja1": [["NHC", "Fecha CI", "Comparte con grupos", "Side study"], [7, 45000, "X", "S-1"]]},
         "cohort_book": {
@@ -133,19 +135,28 @@ def test_landed_workbooks_feed_the_cleaners(spark, folder, tmp_path):
             "EQ-5D-5L": [["EVA", "NHC"], [80, 7]],
         },
         "biobank_list": {"Hoja1": [["Banner"], ["Código muestra", "NHC"], ["M1", 7]]},
-        "biobank_log": {
-            "Log": [["Banner"], [], log_header, [7, 45000, "OK", "T1", *[None] * 9, "F", "B", 1], [None] * 3 + ["T2"]]
-        },
+        "biobank_log": {"Log": log},
     }
     for table, sheets in books.items():
-        path = write_workbook(tmp_path / table / "book.xlsx", sheets)
-        land_workbooks(path, table, folder / "snapshot", headers={"subestudio": "side_study"})
+        template = [[]] * (2 if table == "biobank_log" else 0) + [SHEET_TABLES[table].names]
+        path = write_workbook(tmp_path / table / "book.xlsx", sheets | {"Template": template})
+        land_sheets(read_workbooks(spark, path), table, folder / "snapshot", headers={"subestudio": "side_study"})
 
     registry, day = Registry(spark, f"{tmp_path}/snapshot"), date(2023, 3, 15)
     registry.snapshot.verify(books)
-    assert rows_of(registry.consents.select("nhc", "fecha_ci", "comparte_con_grupos", "subestudio")) == [(7, day, False, "S-1")]
+    consents = registry.consents.select("nhc", "fecha_ci", "comparte_con_grupos", "subestudio")
+    assert rows_of(consents) == [(7, day, False, "S-1")]
     assert rows_of(registry.cognitive_screens.select("nhc", "fecha", "escolaridad", "total")) == [(7, day, 12, None)]
     assert rows_of(registry.questionnaires.select("nhc", "eva")) == [(7, 80)]
     assert rows_of(registry.listed_samples.select("nhc", "codigo_muestra")) == [(7, "M1")]
     tubes = registry.typed_log.select("codi_mostra", "nhc_dni", "data_obtencio", "ubicacio_1", "ubicacio_2")
     assert rows_of(tubes) == [("T1", 7, day, "F", "B"), ("T2", 7, day, "F", None)]
+
+
+def test_a_csv_ledger_lands_by_its_headers(spark, tmp_path, capsys):
+    (tmp_path / "ids.csv").write_text("NHC,Record ID,pid\n007,730-9,p\n")
+    arguments = ["land", "study_ids", f"{tmp_path}/ids.csv", f"{tmp_path}/snapshot", "--csv"]
+    assert cli.main(arguments) == 1
+    assert "no sheet has the headers cip" in capsys.readouterr().err
+    assert cli.main([*arguments, "--header", "cip="]) == 0
+    assert rows_of(Registry(spark, f"{tmp_path}/snapshot").ledger) == [("730-9", 7, None, "p")]
