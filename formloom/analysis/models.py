@@ -27,7 +27,8 @@ PROFILE_COUNT = 4
 def _first_visits(scale_visits: DataFrame, needed: Sequence[str]) -> DataFrame:
     """Each patient's earliest dated visit that has all the ``needed`` scores."""
     earliest = F.min(F.struct("fecha_visita", "row_id", *needed)).alias("first")
-    return complete_rows(scale_visits, "pid", "fecha_visita", *needed).groupBy("pid").agg(earliest).select("pid", "first.*")
+    scored = complete_rows(scale_visits, "pid", "fecha_visita", *needed)
+    return scored.groupBy("pid").agg(earliest).select("pid", "first.*")
 
 
 def _features(*values: Column) -> Column:
@@ -103,7 +104,8 @@ def lying_capacity(respiratory_visits: DataFrame, test_from: date) -> DataFrame:
         *(tick(pressure.between(0, 300)) for pressure in pressures),
     )
     visits = keep_rows(respiratory_visits, F.isnotnull("fecha_visita") & seated.between(*PLAUSIBLE_CAPACITY))
-    visits = materialize(visits.select("id", observed.alias("observed"), split.alias("split_name"), features), "capacities")
+    labelled = visits.select("id", observed.alias("observed"), split.alias("split_name"), features)
+    visits = materialize(labelled, "capacities")
     train = visits.where("split_name = 'train'")
     least, most, train_rows = train.agg(F.min("observed"), F.max("observed"), F.count("*")).first()
     if least == most:

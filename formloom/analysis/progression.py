@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formloom.functions.logic import all_known
 from formloom.operators.ordered import scan_in_order
 from formloom.operators.rows import complete_rows, keep_rows, stack_labelled
+from formloom.storage import materialize
 
 DAYS_PER_MONTH = 30.4375
 
@@ -28,14 +28,9 @@ def timeline(visit_tables: Mapping[str, DataFrame]) -> DataFrame:
         for source, (measure, carried) in _TIMELINE_MEASURES.items()
     }
     carried = [name for _, name in _TIMELINE_MEASURES.values()]
-    scanned = scan_in_order(
-        stack_labelled(steps, "source_name"),
-        order_by=["fecha_visita", "source_name", "row_id"],
-        by=["pid"],
-        number_into="step_no",
-        fill=carried,
-        where=all_known(["pid", "fecha_visita"]),
-    )
+    dated = materialize(complete_rows(stack_labelled(steps, "source_name"), "pid", "fecha_visita"), "dated-visits")
+    order = ["fecha_visita", "source_name", "row_id"]
+    scanned = scan_in_order(dated, order, by=["pid"], number_into="step_no", fill=carried)
     return scanned.select("source_name", "row_id", "pid", "fecha_visita", "step_no", *carried)
 
 
@@ -70,7 +65,9 @@ def transitions(scale_visits: DataFrame) -> DataFrame:
             "days": F.datediff("fecha_visita", F.lag("fecha_visita").over(by_day)),
         }
     ).where(F.isnotnull("from_stage"))
-    per_patient = moves.groupBy("from_stage", "to_stage", "pid").agg(F.count("*").alias("moves"), F.sum("days").alias("days"))
+    per_patient = moves.groupBy("from_stage", "to_stage", "pid").agg(
+        F.count("*").alias("moves"), F.sum("days").alias("days")
+    )
     counts = per_patient.groupBy("from_stage", "to_stage").agg(
         F.sum("moves").alias("transition_count"),
         F.count("*").alias("patient_count"),

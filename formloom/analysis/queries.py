@@ -64,7 +64,9 @@ def predict_two_year_death(spark: SparkSession, source_dir: str, test_from: date
     """Each patient's risk of death within two years of the first scale visit, learnt before ``test_from``."""
     registry = Registry(spark, source_dir)
     last_index_date = registry.settings.run_date - timedelta(models.DEATH_HORIZON_DAYS + 1)
-    return models.two_year_risk(registry.patients, registry.histories, registry.scale_visits, last_index_date, test_from)
+    return models.two_year_risk(
+        registry.patients, registry.histories, registry.scale_visits, last_index_date, test_from
+    )
 
 
 def impute_vital_capacity(spark: SparkSession, source_dir: str, test_from: date = date(2022, 1, 1)) -> DataFrame:

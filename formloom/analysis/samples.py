@@ -29,7 +29,9 @@ def draws_with_scores(registry: Registry) -> DataFrame:
     patient_days = first_of_day(complete_rows(registry.scale_visits, "fecha_visita", "total"), "pid")
     donors = registry.patients.selectExpr("pid", "nhc AS nhc_dni")
     donor_days = first_of_day(patient_days.join(donors, "pid"), "nhc_dni")
-    matched = nearest_day_join(draws, donor_days, ["nhc_dni"], "data_obtencio", "fecha_visita", max_days=MAX_DAYS_FROM_DRAW)
+    matched = nearest_day_join(
+        draws, donor_days, ["nhc_dni"], "data_obtencio", "fecha_visita", max_days=MAX_DAYS_FROM_DRAW
+    )
     return matched.selectExpr(
         *draws.columns, "row_id AS scale_row_id", "total", "datediff(fecha_visita, data_obtencio) AS gap_days"
     )

@@ -7,7 +7,7 @@ in ``formloom.quality`` shows where that happens.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from formloom.forms.repeating import Form
 from formloom.functions.aggregates import ever, ever_known, first_time
 from formloom.functions.logic import answer, any_known, band, tick
 from formloom.operators.codes import label_in, with_codes
-from formloom.operators.joins import fan_out_join, join_all, lookup_join
+from formloom.operators.joins import fan_out_join, join_all, with_lookups
 from formloom.operators.rows import stack
 from formloom.plans import cohort, course, phenotypes
 from formloom.plans.phenotypes import ALS, FACIAL_ONSET, LOWER_MOTOR_NEURON, UPPER_MOTOR_NEURON
@@ -37,11 +37,9 @@ EARLY_DEATH_DAYS = 1461
 CONSENT_VERSION = 6
 
 
-def _with(rows: DataFrame, key: str, *facts: DataFrame) -> DataFrame:
-    """Add to a record's rows the columns of tables that have one row per ``key``."""
-    for table in facts:
-        rows = lookup_join(rows, table, [key], spread_by=["record_id"])
-    return rows
+def _records_with(registry: Registry, **facts: Sequence[DataFrame]) -> DataFrame:
+    """The study records with the columns of tables that have one row per ``pid``, or per ``nhc``."""
+    return with_lookups(registry.records, facts, spread_by=["record_id"])
 
 
 def _summary(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
@@ -85,7 +83,8 @@ def status(registry: Registry) -> DataFrame:
 def consent(registry: Registry) -> DataFrame:
     """Each signed consent with its option boxes. A record without one has no row here."""
     signed = registry.consents.where(F.isnotnull("fecha_ci"))
-    may_contact, has_email, wants_trials = F.col("consiente_contacto"), F.isnotnull("email"), F.col("interesado_ensayos")
+    may_contact, has_email = F.col("consiente_contacto"), F.isnotnull("email")
+    wants_trials = F.col("interesado_ensayos")
     fields = {
         "ci": 1,
         "ci_type": 1,
@@ -132,11 +131,12 @@ def demographics(registry: Registry) -> DataFrame:
         "education": label_in("education", "estudios"),
         "employment": label_in("employment", "situacion_laboral_actual"),
     }
-    people = _with(
-        registry.records,
-        "pid",
-        registry.patients.drop("nhc", "cip", "fecha_nacimiento", "exitus", "fecha_exitus", "created_datetime"),
-        registry.histories.select("pid", "fumador", "historia_familiar_motoneurona"),
+    people = _records_with(
+        registry,
+        pid=[
+            registry.patients.drop("nhc", "cip", "fecha_nacimiento", "exitus", "fecha_exitus", "created_datetime"),
+            registry.histories.select("pid", "fumador", "historia_familiar_motoneurona"),
+        ],
     )
     coded = with_codes(people, registry.code_lists, labels, spread_by=["record_id"])
     listings = registry.roster.selectExpr("nhc", "visita_inclusion IS NOT NULL AS in_cohort")
@@ -186,21 +186,21 @@ def demographics(registry: Registry) -> DataFrame:
 def clinical_data(registry: Registry) -> DataFrame:
     """Onset, weight at diagnosis, milestones, and which repeating forms the record has data for."""
     coded = phenotypes.with_phenotype_codes(registry.histories, registry.code_lists, final=False)
-    people = _with(
-        registry.records,
-        "pid",
+    per_patient = [
         coded.select("pid", "fecha_inicio_clinica", phenotypes.AT_DIAGNOSIS, "initial_code"),
         registry.milestones,
         _summary(registry.respiratory_visits, "pid", niv_indicated_date=F.min("fecha_indicacion_vmni")),
         _summary(registry.nutrition_visits, "pid", gast_ind_date=F.min("fecha_indicacion_peg")),
-    )
+    ]
     tests_taken = _summary(
         registry.cohort_rows.where(F.isnotnull("fecha")),
         "nhc",
         has_screen=ever(F.col("hoja") == cohort.COGNITIVE_SCREEN),
         has_quality_of_life=ever(F.col("hoja") == cohort.QUALITY_OF_LIFE),
     )
-    rows = fan_out_join(_with(people, "nhc", tests_taken), registry.weight_at_diagnosis, ["pid"])
+    weights = registry.weight_at_diagnosis
+    people = _records_with(registry, pid=per_patient, nhc=[tests_taken])
+    rows = fan_out_join(people, weights, ["pid"], keys_like=registry.records)
 
     *site_boxes, other_box = phenotypes.onset_boxes().items()
     fields = {
@@ -250,21 +250,23 @@ def diagnosis(registry: Registry) -> DataFrame:
     """Initial and final diagnosis, and which tests and samples exist. Always one row per record."""
     coded = phenotypes.with_phenotype_codes(registry.histories, registry.code_lists)
     has_gene_result = any_known(["resultado_estudio_c9", "resultado_estudio_sod1"]).alias("has_gene_result")
-    people = _with(
-        registry.records,
-        "pid",
-        registry.patients.select("pid", "exitus", "fecha_exitus"),
-        coded.select("pid", "fecha_inicio_clinica", "fecha_diagnostico_ela", "initial_code", "final_code", has_gene_result),
-        _summary(registry.respiratory_visits, "pid", has_capacity=ever_known("fvc_sentado")),
+    histories = coded.select(
+        "pid", "fecha_inicio_clinica", "fecha_diagnostico_ela", "initial_code", "final_code", has_gene_result
     )
+    breathing = _summary(registry.respiratory_visits, "pid", has_capacity=ever_known("fvc_sentado"))
     donors = stack([registry.listed_samples.select("nhc"), registry.logged_samples.selectExpr("nhc_dni AS nhc")])
-    rows = _with(people, "nhc", _summary(donors, "nhc", is_donor=F.lit(True)))
+    rows = _records_with(
+        registry,
+        pid=[registry.patients.select("pid", "exitus", "fecha_exitus"), histories, breathing],
+        nhc=[_summary(donors, "nhc", is_donor=F.lit(True))],
+    )
 
     initial = F.col("initial_code")
-    revised = F.when(_died_early(), ALS).when(~_died_early(), F.col("final_code"))
+    one_neuron_only = initial.isin(UPPER_MOTOR_NEURON, LOWER_MOTOR_NEURON)
+    revised = answer(_died_early(), yes=ALS, no=F.col("final_code"))
     fields = {
         **copied(initial_diagnosis="initial_code", date_diagnosis="fecha_diagnostico_ela"),
-        "final_diagnosis": F.when(initial.isin(UPPER_MOTOR_NEURON, LOWER_MOTOR_NEURON), revised).when(initial == ALS, ALS),
+        "final_diagnosis": F.when(one_neuron_only, revised).when(initial == ALS, ALS),
         **blank("eer_category"),
         "gold_coast_crit_yn": F.when(initial.isin(ALS, LOWER_MOTOR_NEURON), 1),
         "fvc_dic": tick("has_capacity"),
@@ -284,15 +286,15 @@ def diagnosis(registry: Registry) -> DataFrame:
 def treatment(registry: Registry) -> DataFrame:
     """Drug, ventilation, tracheostomy, feeding tube and supplements."""
     supplemented = F.col("suplementacion_nutricional_oral") | F.col("suplementacion_nutricional_entera")
-    people = _with(
-        registry.records,
-        "pid",
+    invasive = F.col(course.BREATHING) == 0
+    per_patient = [
         registry.histories.select("pid", "riluzol"),
-        _summary(registry.scale_visits, "pid", first_invasive=first_time(F.col(course.BREATHING) == 0, "fecha_visita")),
+        _summary(registry.scale_visits, "pid", first_invasive=first_time(invasive, "fecha_visita")),
         _summary(registry.respiratory_visits, "pid", ventilated=ever("portador_vmni")),
         _summary(registry.nutrition_visits, "pid", supplemented=ever(supplemented)),
-    )
-    rows = fan_out_join(people, registry.first_tube_visits.select("pid", "fecha_colocacion_peg"), ["pid"])
+    ]
+    tubes = registry.first_tube_visits.select("pid", "fecha_colocacion_peg")
+    rows = fan_out_join(_records_with(registry, pid=per_patient), tubes, ["pid"], keys_like=registry.records)
     fields = {
         "treatment_dic": answer("riluzol", unknown=UNKNOWN),
         "other_treatment_dic": UNKNOWN,

@@ -53,7 +53,7 @@ def form_from_entries(
     counted = F.isnotnull(key) if due is None else F.isnotnull(key) & due
     numbered = scan_in_order(entries, order_by, [key], number_into="repeat_instance", where=counted)
     claims = registry.records.groupBy(key).agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS claims"))
-    claimed = lookup_join(numbered, claims, [key], "inner", spread_by=order_by)
+    claimed = lookup_join(numbered, claims, [key], "inner", spread_by=order_by, keys_like=entries)
 
     laid_out = lay_out(claimed, instrument.fields(fields), keep=(key, "claims", "record_id"))
     stored, disputed = materialize_observing(laid_out, instrument.name, F.expr("count_if(claims > 1)"))

@@ -73,7 +73,8 @@ def advanced_respiratory(registry: Registry) -> Form:
         "hco3": "hco3",
     }
     sources, due = {"respiratory_date": "fecha_visita"} | measures, any_known(measures.values())
-    return _measurements(registry, "advanced_respiratory_data", "resp_update", registry.respiratory_visits, sources, due)
+    visits = registry.respiratory_visits
+    return _measurements(registry, "advanced_respiratory_data", "resp_update", visits, sources, due)
 
 
 def functional_scale(registry: Registry) -> Form:
@@ -89,7 +90,8 @@ def functional_scale(registry: Registry) -> Form:
         **copied(alsfrs_writing="escritura"),
         "alsfrs_cutting_nopeg": F.when(~has_tube, F.col("cortar_sin_peg")),
         "alsfrs_cutting_peg": F.when(has_tube, F.col("cortar_con_peg")),
-        **copied(alsfrs_clothing="vestido", alsfrs_bed="cama", alsfrs_walking="caminar", alsfrs_stairs="subir_escaleras"),
+        **copied(alsfrs_clothing="vestido", alsfrs_bed="cama"),
+        **copied(alsfrs_walking="caminar", alsfrs_stairs="subir_escaleras"),
         **copied(alsfrs_dyspnea="disnea", alsfrs_orthopnea="ortopnea", alsfrs_resp_failure=course.BREATHING),
         **_closing(registry, "alsfrs_update", "alsfrs"),
     }

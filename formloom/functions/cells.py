@@ -84,7 +84,8 @@ def _finite(cell: str) -> str:
 def _date(cell: str) -> str:
     # One pass turns a date round, and any other text into "--". The first hyphen tells the year's length.
     turned = f"regexp_replace({cell}, r'(?s){_DAY_FIRST}|.+', '$3-$2-$1')"
-    century = f"CASE instr({turned}, '-') WHEN 5 THEN '' WHEN 3 THEN IF({turned} < '{_FIRST_YEAR_19XX}', '20', '19') END"
+    implied = f"IF({turned} < '{_FIRST_YEAR_19XX}', '20', '19')"
+    century = f"CASE instr({turned}, '-') WHEN 5 THEN '' WHEN 3 THEN {implied} END"
     return f"try_cast(concat({century}, {turned}) AS DATE)"
 
 

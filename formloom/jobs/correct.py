@@ -19,7 +19,8 @@ def quarantine_rejected(registry: Registry, run_folder: Folder) -> None:
     """Write the corrections that name no cell to ``_quarantine/corrections``, and report them or stop."""
     observation = Observation()
     rejected = corrections.rejected(registry.raw("corrections"), registry.correction_targets)
-    rejected.observe(observation, F.count("*").alias("rows")).write.parquet((run_folder / QUARANTINE / "corrections").path)
+    counted = rejected.observe(observation, F.count("*").alias("rows"))
+    counted.write.parquet((run_folder / QUARANTINE / "corrections").path)
     registry.settings.check(observation.get["rows"], "corrections name no existing table, column or key")
 
 

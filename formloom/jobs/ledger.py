@@ -44,6 +44,8 @@ class LedgerStore:
         """Allocate ids on top of the latest copy, or at first of the snapshot's ledger, and store the result."""
         run = self.last_run()
         ledger = self.read(run) if run else registry.ledger
-        allocation = study_ids.allocate(ledger, registry.patients, registry.histories, registry.consents, registry.settings)
+        allocation = study_ids.allocate(
+            ledger, registry.patients, registry.histories, registry.consents, registry.settings
+        )
         self.store(allocation.records, run + 1)
         return allocation

@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from formloom.jobs.correct import quarantine_rejected
 from formloom.operators.rows import stack_labelled

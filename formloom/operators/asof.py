@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from formloom.functions.logic import all_known
-from formloom.operators.joins import fan_out_join
+from formloom.operators.joins import fan_out_join, sized_up
 from formloom.operators.ordered import fill_down
 from formloom.operators.rows import complete_rows, stack
 
@@ -46,6 +46,8 @@ def asof_join(
     def clock(side: DataFrame, time: str) -> Column:
         return _ticks(side, time) if direction == "backward" else F.bitwise_not(_ticks(side, time))
 
+    if ties == "all":
+        right = sized_up(complete_rows(right, *by, right_time))
     carried = [name for name in right.columns if name not in by] if ties == "first" else [right_time]
     # At one time, right rows come before the left rows that ask for them, and the preferred one comes last.
     timeline = stack(
@@ -68,7 +70,7 @@ def asof_join(
     )
     if ties == "first":
         return matched
-    with_ties = fan_out_join(matched, complete_rows(right, *by, right_time), [*by, right_time])
+    with_ties = fan_out_join(matched, right, [*by, right_time])
     return with_ties.select(*left.columns, *(name for name in right.columns if name not in by))
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.operators.joins import lookup_join
+from formloom.operators.joins import lookup_join, with_lookups
 from formloom.operators.rows import stack
 from formloom.storage import materialize
 
@@ -36,9 +36,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end, other in ("a", "b"), ("b", "a"):
-        edges = lookup_join(edges, merge.toDF(end, f"new_{end}"), [end], spread_by=[other])
-    return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    new_ends = {end: [merge.toDF(end, f"new_{end}")] for end in ("a", "b")}
+    between_groups = with_lookups(edges, new_ends, spread_by=["a", "b"]).where("new_a != new_b")
+    return between_groups.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def _through_earlier_merge(labels: DataFrame, merge: DataFrame) -> DataFrame:

@@ -6,19 +6,21 @@ sampling and salted. Adaptive execution alone would not do: it splits neither a
 aggregate nor the optional side of an outer join.
 
 Keys have the same name on both sides and appear once in the result. A null key matches nothing,
-unless ``nulls_match`` is set.
+unless ``nulls_match`` is set. Where the left side is costly to compute, ``keys_like`` can name a cheaper
+table with much the same keys to sample instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.errors import CheckFailed
 from formloom.operators import skew
+from formloom.session import run_together
 from formloom.storage import materialize
 
 
@@ -42,6 +44,7 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, or a few.
 
@@ -50,24 +53,61 @@ def lookup_join(
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if not (skew.fits_broadcast(lookup) or skew.is_plain_scan(lookup)):
-        # A lookup is often far smaller than its sources. Its true size may spare shuffling the rows at all.
-        lookup = materialize(lookup, "lookup")
-    if skew.fits_broadcast(lookup):
-        return equi_join(rows, F.broadcast(lookup), on, how, nulls_match=nulls_match)
-    is_hot = skew.hot_key_test(rows, on)
-    if is_hot is None:
-        return equi_join(rows, lookup, on, how, nulls_match=nulls_match)
+    return _look_up(rows, [sized_up(lookup)], on, how, spread_by, nulls_match, rows if keys_like is None else keys_like)
+
+
+def with_lookups(rows: DataFrame, lookups: Mapping[str, Sequence[DataFrame]], *, spread_by: Sequence[str]) -> DataFrame:
+    """Left ``lookup_join`` with several tables, listed by key. ``rows`` are sampled and shuffled once per key."""
+    sizing = {(key, i): partial(sized_up, table) for key, tables in lookups.items() for i, table in enumerate(tables)}
+    sized = run_together(rows.sparkSession, sizing)
+    joined = rows
+    for key, tables in lookups.items():
+        joined = _look_up(joined, [sized[key, i] for i in range(len(tables))], [key], "left", spread_by, False, rows)
+    return joined
+
+
+def sized_up(table: DataFrame) -> DataFrame:
+    """``table``, materialized unless its sources are small or it is stored already.
+
+    It can then be sampled cheaply, and its true size, often far below theirs, may allow a broadcast.
+    """
+    return table if skew.fits_broadcast(table) or skew.is_plain_scan(table) else materialize(table, "join-side")
+
 
-    _require_equal_key_types(rows, lookup, on)
-    salts = skew.slice_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", _salt(is_hot, F.xxhash64(*spread_by), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return equi_join(salted, copied, [*on, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+def _look_up(
+    rows: DataFrame,
+    lookups: Sequence[DataFrame],
+    on: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    nulls_match: bool,
+    keys_like: DataFrame,
+) -> DataFrame:
+    small = [skew.fits_broadcast(lookup) for lookup in lookups]
+    is_hot = None if all(small) else skew.hot_key_test(keys_like, on)
+    if is_hot is not None:
+        salts = skew.slice_count(rows.sparkSession)
+        rows = rows.withColumn("_salt", _salt(is_hot, F.xxhash64(*spread_by), salts))
+    for lookup, is_small in zip(lookups, small):
+        keys = on
+        if is_small:
+            lookup = F.broadcast(lookup)
+        elif is_hot is not None:
+            _require_equal_key_types(rows, lookup, on)
+            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+            lookup, keys = lookup.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"]
+        rows = equi_join(rows, lookup, keys, how, nulls_match=nulls_match)
+    return rows if is_hot is None else rows.drop("_salt")
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """A ``left``, ``inner`` or ``full`` join in which keys may repeat on both sides, so that rows multiply.
 
@@ -75,11 +115,14 @@ def fan_out_join(
     """
     if how not in ("left", "inner", "full"):
         raise ValueError(f"unsupported join type {how}")
+    right = sized_up(right)
     if how != "full" and skew.fits_broadcast(right):
         return equi_join(left, F.broadcast(right), on, how, nulls_match=nulls_match)
 
-    left, left_salts = _spread_hot_keys(left, on, "_left_salt")
-    right, right_salts = _spread_hot_keys(right, on, "_right_salt")
+    if keys_like is None:
+        left = keys_like = sized_up(left)
+    left, left_salts = _spread_hot_keys(left, on, "_left_salt", keys_like)
+    right, right_salts = _spread_hot_keys(right, on, "_right_salt", right)
     keys = list(on)
     if left_salts is not None:
         right = _copy_to_salts(right, left_salts, on, nulls_match)
@@ -101,9 +144,11 @@ def _require_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str
             raise TypeError(f"cast the join key {key} to one type on both sides")
 
 
-def _spread_hot_keys(side: DataFrame, on: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame | None]:
+def _spread_hot_keys(
+    side: DataFrame, on: Sequence[str], salt: str, keys_like: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
     """``side`` with a salt dealt out over its hot keys' rows, and the salts that each hot key got."""
-    is_hot = skew.hot_key_test(side, on)
+    is_hot = skew.hot_key_test(keys_like, on)
     if is_hot is None:
         return side, None
     dealt = _salt(is_hot, F.xxhash64(F.monotonically_increasing_id()), skew.slice_count(side.sparkSession))
@@ -119,9 +164,15 @@ def _copy_to_salts(side: DataFrame, salts: DataFrame, on: Sequence[str], nulls_m
     return with_salts.withColumn(salt, F.explode(F.coalesce(salt, F.array(F.lit(0)))))
 
 
-def join_all(frames: Iterable[DataFrame], on: Sequence[str], how: str = "full") -> DataFrame:
+def join_all(frames: Sequence[DataFrame], on: Sequence[str], how: str = "full") -> DataFrame:
     """Put tables side by side on a shared key. Use ``left`` if the first has every key: it shuffles less."""
-    return reduce(lambda joined, frame: fan_out_join(joined, frame, on, how), frames)
+    sizing = {i: partial(sized_up, frame) for i, frame in enumerate(frames)}
+    joined, *others = run_together(frames[0].sparkSession, sizing).values()
+    keys_so_far = joined.select(*on)
+    for frame in others:
+        joined = fan_out_join(joined, frame, on, how, keys_like=keys_so_far)
+        keys_so_far = keys_so_far.union(frame.select(*on))
+    return joined
 
 
 def contested_keys(owners: DataFrame, rows: DataFrame, on: Sequence[str], per: Sequence[str] = ()) -> DataFrame:

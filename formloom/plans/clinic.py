@@ -157,11 +157,12 @@ def nutrition_visits(datos_antro: DataFrame) -> DataFrame:
     """Typed nutrition visits with heights in centimetres, and the body mass index recomputed where it can be."""
     height = F.col("estatura")
     index = F.try_divide("peso", F.pow(height / 100, 2))
+    recomputed = F.when(F.abs(index) < float("inf"), F.bround(index, 1))
     return (
         read_cells(datos_antro, NUTRITION_CELLS)
         .withColumnRenamed("fecha_visita_datos_antro", "fecha_visita")
         .withColumn("estatura", height * F.when(height.between(1, 2), 100).otherwise(1))
-        .withColumn("imc_actual", F.when(F.abs(index) < float("inf"), F.bround(index, 1)).otherwise(F.col("imc_actual")))
+        .withColumn("imc_actual", F.coalesce(recomputed, "imc_actual"))
     )
 
 

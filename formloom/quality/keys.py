@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formloom.functions.cells import TEXT
 from formloom.operators.components import link_by_shared_keys
-from formloom.operators.joins import contested_keys, lookup_join
+from formloom.operators.joins import contested_keys, with_lookups
 from formloom.operators.rows import stack, stack_labelled
 from formloom.plans.registry import Registry
 
@@ -73,9 +73,8 @@ def fan_out(registry: Registry) -> DataFrame:
             "tube_ties": registry.first_tube_visits,
         },
     }
-    records = registry.records
-    for key, sources in sources_by_key.items():
-        records = lookup_join(records, _rows_per_key(sources, key), [key], spread_by=["record_id"])
+    lookups = {key: [_rows_per_key(sources, key)] for key, sources in sources_by_key.items()}
+    records = with_lookups(registry.records, lookups, spread_by=["record_id"])
     counts = [name for sources in sources_by_key.values() for name in sources]
     return records.select("record_id", *counts).where(F.greatest(*counts) > 1).fillna(0)
 

@@ -32,8 +32,13 @@ def parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def cell_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per typed column of the raw visit tables, its missing, unreadable, out-of-range and valid cells."""
     snapshot = Snapshot(spark, source_dir)
-    kinds = {"esc_val_ela": clinic.SCALE_CELLS, "fun_res": clinic.RESPIRATORY_CELLS, "datos_antro": clinic.NUTRITION_CELLS}
-    return stack_labelled({name: cells.cell_classes(snapshot.read(name), kinds[name]) for name in kinds}, "source_table")
+    kinds = {
+        "esc_val_ela": clinic.SCALE_CELLS,
+        "fun_res": clinic.RESPIRATORY_CELLS,
+        "datos_antro": clinic.NUTRITION_CELLS,
+    }
+    counts = {table: cells.cell_classes(snapshot.read(table), kinds[table]) for table in kinds}
+    return stack_labelled(counts, "source_table")
 
 
 def scale_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:

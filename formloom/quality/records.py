@@ -9,7 +9,7 @@ from formloom.forms import baseline
 from formloom.functions.aggregates import ever, ever_known
 from formloom.functions.logic import any_known
 from formloom.functions.record_ids import site_of
-from formloom.operators.joins import lookup_join
+from formloom.operators.joins import with_lookups
 from formloom.operators.rows import complete_rows, keep_rows, stack
 from formloom.plans import phenotypes
 from formloom.plans.clinic import SCALE_ITEMS
@@ -86,14 +86,15 @@ def completeness(registry: Registry) -> DataFrame:
             registry.roster.selectExpr("nhc", "visita_inclusion IS NOT NULL AS in_cohort"),
         ]
     )
-    facts = (
-        by_number.groupBy("nhc").agg(F.bool_and("alive").alias("alive"), ever("in_cohort").alias("in_cohort")),
-        registry.patients.select("pid", "situacion_laboral_actual_otra", "exitus", "fecha_exitus"),
-        coded.select("pid", "historia_familiar_motoneurona", "fecha_inicio_clinica", "initial_code"),
-    )
-    records = registry.records.join(registry.withheld, "record_id", "anti")
-    for table in facts:
-        records = lookup_join(records, table, table.columns[:1], spread_by=["record_id"])
+    facts = {
+        "nhc": [by_number.groupBy("nhc").agg(F.bool_and("alive").alias("alive"), ever("in_cohort").alias("in_cohort"))],
+        "pid": [
+            registry.patients.select("pid", "situacion_laboral_actual_otra", "exitus", "fecha_exitus"),
+            coded.select("pid", "historia_familiar_motoneurona", "fecha_inicio_clinica", "initial_code"),
+        ],
+    }
+    released = registry.records.join(registry.withheld, "record_id", "anti")
+    records = with_lookups(released, facts, spread_by=["record_id"])
 
     complete = {
         "status": F.coalesce("alive", F.lit(False)),
@@ -117,13 +118,12 @@ def overdue(registry: Registry) -> DataFrame:
     run_date = F.lit(registry.settings.run_date)
     died = keep_rows(registry.patients, F.col("exitus") | F.isnotnull("fecha_exitus"))
     left_study = registry.consents.where(any_known(["fecha_perdida_seguimiento", "fecha_retirada_ci"]))
-    ended = stack([died.select("nhc"), left_study.select("nhc")]).distinct()
-    followed = lookup_join(registry.records, ended, ["nhc"], "anti", spread_by=["record_id"])
-
+    ended = stack([died.select("nhc"), left_study.select("nhc")]).distinct().withColumn("ended", F.lit(True))
     past_visits = keep_rows(registry.dated_visits, F.col("fecha_visita") <= run_date)
     last_seen = past_visits.groupBy("pid").agg(F.max("fecha_visita").alias("last_visit"))
     return (
-        lookup_join(followed, last_seen, ["pid"], spread_by=["record_id"])
+        with_lookups(registry.records, {"nhc": [ended], "pid": [last_seen]}, spread_by=["record_id"])
+        .where(F.isnull("ended"))
         .select("record_id", "pid", "last_visit", F.datediff(run_date, "last_visit").alias("days_since"))
         .where(F.isnull("last_visit") | (F.col("days_since") >= OVERDUE_DAYS))
     )

@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 # Results do not depend on these; they only make runs faster or sturdier.
@@ -37,7 +38,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         as_caller = inheritable_thread_target(spark)

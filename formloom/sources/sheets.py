@@ -1,7 +1,7 @@
 """Reading sheets that were exported as CSV, with banner rows on top and row order that matters.
 
 Spark's CSV reader can neither skip a banner nor tell a row's place in its file, and once cells may hold
-line breaks it reads each file in one task. Here files are read as lines, in splits of the usual size.
+line breaks it reads each file in one task. Here files are read as lines, in splits of bounded size.
 A line starts a row exactly if an even number of quotes comes before it in the file, so each split is
 counted on its own for both cases, and a table with one row per split settles which case holds.
 """
@@ -19,6 +19,8 @@ from formloom.functions.logic import without_tokens
 from formloom.operators.joins import lookup_join
 from formloom.storage import materialize, materialize_observing
 
+_LINES_PER_SPLIT = 65_536
+
 
 def read_banner_csv(
     spark: SparkSession, path: str, columns: Sequence[str], *, skip: int = 0, null_tokens: Sequence[str] = ()
@@ -72,14 +74,19 @@ def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         .selectExpr(
             "_metadata.file_path",
-            "_metadata.file_block_start AS split",
+            "_metadata.file_block_start",
             "monotonically_increasing_id() AS read_order",
             "value AS text",
             """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS odd""",
         )
-        .selectExpr("*", f"bigint(row_number() {so_far}) AS line_no", f"(count_if(odd) {so_far} % 2 = 1) != odd AS odd_before")
+        .withColumn("split", F.expr(f"struct(file_block_start, read_order DIV {_LINES_PER_SPLIT} AS part)"))
+        .selectExpr(
+            "*",
+            f"bigint(row_number() {so_far}) AS line_no",
+            f"(count_if(odd) {so_far} % 2 = 1) != odd AS odd_before",
+        )
         .withColumn("even_lines", F.expr(f"count_if(NOT odd_before) {so_far}"))
-        .drop("read_order")
+        .drop("file_block_start", "read_order")
     )
 
 

@@ -49,8 +49,9 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
     def rows_of(file_name: str, content: bytes) -> Iterator[tuple]:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            has_strings = "xl/sharedStrings.xml" in archive.namelist()
-            shared = [*map(text_of, ElementTree.fromstring(archive.read("xl/sharedStrings.xml")))] if has_strings else []
+            strings = "xl/sharedStrings.xml"
+            items = ElementTree.fromstring(archive.read(strings)) if strings in archive.namelist() else []
+            shared = [text_of(item) for item in items]
             links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
             parts = {link.get("Id"): posixpath.join("/xl", link.get("Target")).lstrip("/") for link in links}
             for sheet in ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):

@@ -18,16 +18,16 @@ from formloom.streaming.runtime import start_batches
 ACCEPTED = "accepted"
 
 
-def _triage(scale_visits: DataFrame, registered: DataFrame) -> DataFrame:
-    """Add ``outcome``: ``accepted``, or the first reason why a clean entry can't be used."""
+def _triage(entries: DataFrame, registered: DataFrame) -> DataFrame:
+    """The entries cleaned, with an ``outcome``: ``accepted``, or the first reason why one can't be used."""
     outcome = (
         F.when(F.isnull("registered"), "unknown_patient")
         .when(F.isnull("fecha_visita"), "no_date")
         .when(any_known([*clinic.SCALE_ITEMS, "kings", "total"]), ACCEPTED)
         .otherwise("no_scores")
     )
-    matched = lookup_join(scale_visits, registered, ["pid"], spread_by=["row_id"])
-    return matched.select(*scale_visits.columns, outcome.alias("outcome"))
+    matched = lookup_join(entries, registered, ["pid"], spread_by=["row_id"]).select(*entries.columns, "registered")
+    return clinic.scale_visits(matched).withColumn("outcome", outcome).drop("registered")
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class ScaleIntake:
         registered = materialize(patients.selectExpr("pid", "true AS registered"), "registered")
         destination = F.when(F.col("outcome") == ACCEPTED, "accepted").otherwise("quarantine")
 
-        def take(scale_visits: DataFrame, batch_id: int) -> None:
-            self._entries.append(_triage(scale_visits, registered).withColumn("destination", destination), batch_id)
+        def take(batch: DataFrame, batch_id: int) -> None:
+            self._entries.append(_triage(batch, registered).withColumn("destination", destination), batch_id)
 
-        return start_batches(clinic.scale_visits(entries), take, self.folder, every)
+        return start_batches(entries, take, self.folder, every)

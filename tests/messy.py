@@ -13,14 +13,17 @@ from tests.support import write_snapshot
 
 ODD_TEXTS = [None, "", " ", "\t\r\n", "N/A", " N/A ", "n/a", "-", "NS/NC", "Sí", "Sí ", "Sí", "No", "Otro", "Alterado"]
 ODD_TEXTS += ['a,"b"', '"', "\\", '\\"', " x ", "one\r\ntwo", "one\rtwo", "end\n", " ", "#1", "😀", "Ａ", "007"]
-ODD_NUMBERS = ["0", "-0", "-0.9", "4.9", "5.", ".5", "+3", "1e0", "1E2", "2,5", "NaN", "Infinity", "1d", "1e999", "1e-999"]
-ODD_NUMBERS += ["\t2\n", "\x0b2", "٣", ".", "0x1", "2147483647.5", "2147483648", "999999999999999", "1e15", "740", "1e200"]
-ODD_DATES = ["29-02-2020", "29-02-2021", "1.1.69", "31/12/68", "1 2/2015", "00-01-2015", "1-13-2015", "01-01-0999", "1-1-1000"]
-ODD_DATES += ["10-10-1582", "31-12-9998", "2015-01-02", "1--2-2015", "1-2-015", "\n3-4-2015\r", "45000.9", "100000", "0.5"]
-ODD_TIMES = ["2015-02-29 10:00:00", "2015-01-01 24:00:00", "2015-01-01 23:59:60", " 2015-03-29 02:30:00\n", "2015-01-01"]
-ODD_TIMES += ["2015-01-01T10:00:00", "0999-01-01 00:00:00", "1000-01-01 00:00:00", "2011-05-16 00:00:00"]
-ODD_NOTES = ["ATXN2", "ATXN2 @", "ATAXN2INTERMEDIO", "ATXN2 22/22 INTERMEDI", "ATXN2 99999999999/22 INTERMEDIO", "AR", "éAR"]
-ODD_NOTES += ["ATXN2 99999999999/30", "ATXN2@ATXN2 27 /1", "AR_ 1AR", "TARDBP", "FUS\nALTERAT", "FUS x\nPOSITIU", "UNCA13A @"]
+ODD_NUMBERS = ["0", "-0", "-0.9", "4.9", "5.", ".5", "+3", "1e0", "1E2", "2,5", "NaN", "Infinity", "1d", "1e999"]
+ODD_NUMBERS += ["\t2\n", "\x0b2", "٣", ".", "0x1", "2147483647.5", "2147483648", "999999999999999", "1e15"]
+ODD_NUMBERS += ["1e-999", "740", "1e200"]
+ODD_DATES = ["29-02-2020", "29-02-2021", "1.1.69", "31/12/68", "1 2/2015", "00-01-2015", "1-13-2015"]
+ODD_DATES += ["10-10-1582", "31-12-9998", "2015-01-02", "1--2-2015", "1-2-015", "\n3-4-2015\r"]
+ODD_DATES += ["01-01-0999", "1-1-1000", "45000.9", "100000", "0.5"]
+ODD_TIMES = ["2015-02-29 10:00:00", "2015-01-01 24:00:00", "2015-01-01 23:59:60", " 2015-03-29 02:30:00\n"]
+ODD_TIMES += ["2015-01-01T10:00:00", "0999-01-01 00:00:00", "1000-01-01 00:00:00", "2011-05-16 00:00:00", "2015-01-01"]
+ODD_NOTES = ["ATXN2", "ATXN2 @", "ATAXN2INTERMEDIO", "ATXN2 22/22 INTERMEDI", "ATXN2 99999999999/22 INTERMEDIO"]
+ODD_NOTES += ["ATXN2 99999999999/30", "ATXN2@ATXN2 27 /1", "AR_ 1AR", "TARDBP", "FUS\nALTERAT"]
+ODD_NOTES += ["AR", "éAR", "FUS x\nPOSITIU", "UNCA13A @"]
 ODD_HEADERS = [None, "", "NHC", " nhc", "3", "%#", "Ångström", "éX", "Łódź", "Kelvin", "ﬁn", "nhc_2", "aB", "_"]
 
 _KEPT = {"row_id", "id", "hoja", "file_name", "record_id", "target_table", "target_key", "target_column"}

@@ -6,6 +6,7 @@ import contextlib
 import csv
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -102,6 +103,13 @@ def assert_matches_sql(df: DataFrame, name: str, source_dir: Path | str, more_fo
         assert_same_rows(rows_of(df), expected.fetchall())
 
 
+def exact(source_dir: Path | str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query in which ``{name}`` stands for the SQL twin of that name."""
+    with connect(source_dir) as database:
+        nested = re.sub(r"\{(\w+)\}", lambda name: f"({sql_twins.statement(name[1])})", sql)
+        return in_order(database.sql(nested).fetchall())
+
+
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)

@@ -21,7 +21,8 @@ def read(spark, kind, texts):
     "kind, examples",
     [
         (cells.TEXT, {" a b\t\r\n": "a b", "": None, " \n": None, " ": " ", None: None}),
-        (cells.NUMBER, {" 5 ": 5, "5.": 5, ".5": 0.5, "-1e2": -100, "2,5": None, "NaN": None, "1e999": None, "1d": None}),
+        (cells.NUMBER, {" 5 ": 5, "5.": 5, ".5": 0.5, "-1e2": -100}),
+        (cells.NUMBER, {"2,5": None, "NaN": None, "1e999": None, "1d": None}),
         (cells.WHOLE, {"3.7": 3, "-3.7": -3, "0010425792": 10425792, "80010239653.0": 80010239653, "1e15": None}),
         (cells.INTEGER, {"2147483647.9": 2**31 - 1, "2147483648": None, "-2147483648.9": -(2**31), "-": None}),
         (cells.integer_between(0, 4), {"0": 0, "-0.9": 0, "4.9": 4, "5": None, "-1": None, "NS/NC": None}),

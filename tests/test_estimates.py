@@ -6,11 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from formloom import Registry, sql_twins
+from formloom import Registry
 from formloom.analysis import queries
 from formloom.analysis.profiles import PERCENTILES
 from formloom.plans.clinic import RESPIRATORY_MEASURES, SCALE_DOMAINS, SCALE_ITEMS
-from tests.support import connect, in_order, rows_of, write_snapshot
+from tests.support import exact, in_order, rows_of, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -18,12 +18,6 @@ def source_dir(data_dir):
     return str(data_dir / "sf0.01")
 
 
-def exact(source_dir, sql):
-    tables = ("all_visits", "clean_scale_visits", "clean_respiratory_visits", "clean_nutrition_visits", "clean_patients")
-    with connect(source_dir) as database:
-        return in_order(database.sql(sql.format(**{name: f"({sql_twins.statement(name)})" for name in tables})).fetchall())
-
-
 def test_active_patients_are_within_five_percent(spark, source_dir, messy_dir):
     for tables in source_dir, messy_dir:
         seen = defaultdict(list)
@@ -32,7 +26,8 @@ def test_active_patients_are_within_five_percent(spark, source_dir, messy_dir):
                 seen[period].append(pid)
         estimates = rows_of(queries.approx_active_patients(spark, tables))
         assert [row[:2] for row in estimates] == in_order((period, len(pids)) for period, pids in seen.items())
-        assert all(estimate == pytest.approx(len(set(seen[period])), rel=0.05, abs=2) for period, _, estimate in estimates)
+        for period, _, estimate in estimates:
+            assert estimate == pytest.approx(len(set(seen[period])), rel=0.05, abs=2)
 
 
 def test_percentiles_are_within_their_rank_error(spark, source_dir, messy_dir):
@@ -41,7 +36,8 @@ def test_percentiles_are_within_their_rank_error(spark, source_dir, messy_dir):
         found = {row.measure_name: row for row in queries.approx_measure_quantiles(spark, tables).collect()}
         assert len(found) == 16
         for kind, names in measures.items():
-            for name, column in zip(names, zip(*exact(tables, f"SELECT {', '.join(names)} FROM {{clean_{kind}_visits}}"))):
+            visits = exact(tables, f"SELECT {', '.join(names)} FROM {{clean_{kind}_visits}}")
+            for name, column in zip(names, zip(*visits)):
                 values, row = sorted(value for value in column if value is not None), found[name]
                 assert (row.value_count, row.min_value, row.max_value) == (len(values), values[0], values[-1])
                 for percentile, share in PERCENTILES.items():
@@ -67,7 +63,8 @@ def test_risk_covers_the_patients_followed_long_enough(spark, messy_dir):
         messy_dir,
         """SELECT pid, fecha_visita, total, if(fecha_exitus - fecha_visita <= 730, 1, 0),
                   if(year(fecha_visita) < 2020, 'train', 'test')
-           FROM (SELECT DISTINCT ON (pid) * FROM {clean_scale_visits} WHERE total IS NOT NULL ORDER BY fecha_visita, row_id)
+           FROM (SELECT DISTINCT ON (pid) * FROM {clean_scale_visits} WHERE total IS NOT NULL
+                 ORDER BY fecha_visita, row_id)
            JOIN {clean_patients} USING (pid)
            WHERE fecha_visita <= least(DATE '2024-02-21', fecha_exitus)""",
     )
@@ -76,7 +73,8 @@ def test_risk_covers_the_patients_followed_long_enough(spark, messy_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_lying_capacity_is_as_good_as_a_line_on_later_visits(spark, data_dir, scale):
     tables = str(data_dir / scale)
-    visits = queries.impute_vital_capacity(spark, tables).join(Registry(spark, tables).respiratory_visits, "id").toPandas()
+    estimates = queries.impute_vital_capacity(spark, tables)
+    visits = estimates.join(Registry(spark, tables).respiratory_visits, "id").toPandas()
     train, test = visits[visits.split_name == "train"], visits[visits.split_name == "test"]
     line = np.polyval(np.polyfit(train.fvc_sentado, train.observed, 1), test.fvc_sentado)
     assert np.linalg.norm(test.predicted - test.observed) <= 1.01 * np.linalg.norm(line - test.observed)
@@ -111,8 +109,9 @@ def test_profiles_are_tighter_than_quartiles_of_the_total(spark, source_dir):
 
 def test_estimates_of_nothing(spark, empty_dir):
     assert rows_of(queries.approx_active_patients(spark, empty_dir)) == [("all", 0, 0)]
-    for query in "approx_measure_quantiles", "predict_two_year_death", "impute_vital_capacity", "cluster_onset_profiles":
-        assert rows_of(getattr(queries, query)(spark, empty_dir)) == []
+    assert rows_of(queries.approx_measure_quantiles(spark, empty_dir)) == []
+    for model in queries.predict_two_year_death, queries.impute_vital_capacity, queries.cluster_onset_profiles:
+        assert rows_of(model(spark, empty_dir)) == []
 
 
 def test_models_cope_with_too_little_to_learn_from(spark, tmp_path):

@@ -94,10 +94,13 @@ def test_a_batch_is_appended_once(spark, folder):
 
 
 def test_a_keyed_table_reads_the_same_before_and_after_a_full_copy(spark, folder):
+    def frame(values):
+        return spark.createDataFrame([(value, key) for key, value in values.items()], "v STRING, k INT")
+
     table, current = KeyedTable(folder, ["k"], max_pending=3), {0: "first", 1: "first"}
-    table.load(spark.createDataFrame([(value, key) for key, value in current.items()], "v STRING, k INT"))
+    table.load(frame(current))
     for batch_id, changes in enumerate([{1: "a", 2: "a"}, {2: None}, {3: "c"}, {}, {1: "e"}]):
-        table.upsert(spark.createDataFrame([(value, key) for key, value in changes.items()], "v STRING, k INT"), batch_id)
+        table.upsert(frame(changes), batch_id)
         current |= changes
         assert rows_of(table.read()) == in_order((value, key) for key, value in current.items())
     assert len(table.read().inputFiles()) < len(list(Path(folder.path).rglob("*.parquet")))

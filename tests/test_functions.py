@@ -79,7 +79,8 @@ def test_selectors_combine_like_sets(spark):
         ([" NHC ", "Fecha donación/recepción", "CodigoMuestra"], ["nhc", "fecha_donacion_recepcion", "codigo_muestra"]),
         (["Ubicación", None, "", "Ubicación "], ["ubicacion_1", "x2", "x3", "ubicacion_4"]),
         (["Tipo", "tipo", "TIPO", "tipo_2"], ["tipo", "tipo_2", "tipo_3", "tipo_2"]),
-        (["% restante", "# caja", "2a caja", "¿?", "Łódź"], ["percent_restante", "number_caja", "x2a_caja", "x", "odz"]),
+        (["% restante", "# caja", "2a caja"], ["percent_restante", "number_caja", "x2a_caja"]),
+        (["¿?", "Łódź"], ["x", "odz"]),
         (["2", ""], ["x2", "x2_2"]),
         ([], []),
     ],

@@ -21,6 +21,10 @@ def scale_entry(pid, day, score):
     return {"pid": pid, "fecha_visita_esc_val_ela": day, "kings": "2"} | dict.fromkeys(SCALE_ITEMS, score)
 
 
+def correction(table, key, column, value=None):
+    return {"target_table": table, "target_key": key, "target_column": column, "new_value": value}
+
+
 def tables():
     return {
         "pacientes": [
@@ -31,16 +35,18 @@ def tables():
         ],
         "datos_clinicos": [
             {"pid": "listed", "riluzol": "Sí", "estudio_genetico_otro": "FUS POSITIVO"},
-            {"pid": "died", "fenotipo_al_diagnostico": "ELA Bulbar", "estudio_genetico_otro": "TARDBP NORMAL@ATXN2 22/31"},
+            {
+                "pid": "died",
+                "fenotipo_al_diagnostico": "ELA Bulbar",
+                "estudio_genetico_otro": "TARDBP NORMAL@ATXN2 22/31",
+            },
             {"pid": "other disease", "fenotipo_al_diagnostico": "Otro", "fenotipo_al_diagnostico_otro": "KENNEDY"},
         ],
         "esc_val_ela": [scale_entry("listed", "1/6/2020", "3"), scale_entry("listed", "01-02-2020", "4")],
         "datos_antro": [{"pid": "listed", "fecha_visita_datos_antro": "1-5-20", "fecha_colocacion_peg": "20-5-20"}],
         "consents": [{"nhc": "2.0", "fecha_ci": SIGNED}, {"nhc": "9", "fecha_ci": SIGNED}, {"nhc": "8"}],
         "study_ids": [{"record_id": "730-9", "nhc": "1", "pid": "listed"}],
-        "corrections": [
-            {"target_table": "pacientes", "target_key": "died", "target_column": "fecha_exitus", "new_value": "2024-07-09"}
-        ],
+        "corrections": [correction("pacientes", "died", "fecha_exitus", "2024-07-09")],
         "code_lists": [{"list_name": "withheld", "label_text": "730-9"}],
     }
 
@@ -74,7 +80,8 @@ def test_export_from_the_command_line_after_a_stop(spark, tmp_path, monkeypatch)
     ids = [("55-10", "3", "died"), ("55-11", "2", "late"), ("55-12", "9", ""), ("730-9", "1", "listed")]
     assert picked(run / "patient_ids", "record_id", "nhc", "pid") == ids
     assert picked(tmp_path / "ledger" / "ledger-000001", "record_id", "nhc", "pid") == ids
-    assert picked(run / "baseline", "record_id", "event_name", "status", "death_date", "ci", "nhc", "status_update") == [
+    baseline_columns = ("record_id", "event_name", "status", "death_date", "ci", "nhc", "status_update")
+    assert picked(run / "baseline", *baseline_columns) == [
         ("55-10", "basic_arm_1", "0", "2024-07-09", "", "", "2026-03-04"),
         ("55-11", "basic_arm_1", "1", "", "1", "C2", "2026-03-04"),
         ("55-12", "basic_arm_1", "1", "", "1", "", "2026-03-04"),
@@ -85,7 +92,8 @@ def test_export_from_the_command_line_after_a_stop(spark, tmp_path, monkeypatch)
         ("2", "2020-06-01", "36", "", "3"),
     ]
     assert picked(run / "genetic_study", "analy_seq", "analy_gene_triplepcr___ar") == [("6", "0"), ("1", "")]
-    assert picked(run / "genetic_variations", "record_id", "gen_gene", "gen_alle2_cnv_n") == [("55-10", "HGNC:10555", "31")]
+    variations = picked(run / "genetic_variations", "record_id", "gen_gene", "gen_alle2_cnv_n")
+    assert variations == [("55-10", "HGNC:10555", "31")]
     assert [file.read_text()[:21] for file in (run / "drug_treatment").glob("*.csv")] == ["record_id,event_name,"]
     assert csv_rows(run / "drug_treatment") == []
 
@@ -110,7 +118,7 @@ def test_disputed_entries_are_reported_and_set_aside(spark, tmp_path, caplog):
     "job, more_rows",
     [
         (queries.allocate_study_ids, {"study_ids": [{"record_id": "TEST_1"}]}),
-        (queries.apply_corrections, {"corrections": [{"target_table": "x", "target_key": "y", "target_column": "z"}]}),
+        (queries.apply_corrections, {"corrections": [correction("x", "y", "z")]}),
     ],
 )
 def test_strict_jobs_publish_nothing_after_a_failed_check(spark, tmp_path, job, more_rows):
@@ -120,7 +128,7 @@ def test_strict_jobs_publish_nothing_after_a_failed_check(spark, tmp_path, job,
 
 
 def test_loading_twice_leaves_the_same_tables(spark, tmp_path):
-    stray = {"target_table": "pacientes", "target_key": "nobody", "target_column": "nhc"}
+    stray = correction("pacientes", "nobody", "nhc")
     sources = snapshot_with(tmp_path / "in", corrections=[stray])
     first = rows_of(queries.clinic_database_load(spark, sources, f"{tmp_path}/out"))
     assert rows_of(queries.clinic_database_load(spark, sources, f"{tmp_path}/out")) == first
@@ -136,8 +144,9 @@ def test_loading_twice_leaves_the_same_tables(spark, tmp_path):
 def test_unreadable_log_dates_are_counted_and_stop_nothing(spark, tmp_path, caplog):
     log = [{"file_name": "f", "estat_mostra": "OK", "codi_mostra": code} for code in ("T1", "T2")]
     log[0] |= {"data_obtencio": "soon", "data_entrada_bb": "45000"}
+    sources = write_snapshot(tmp_path, biobank_log=log)
     with caplog.at_level(logging.WARNING):
-        summary = queries.workbook_sources_load(spark, write_snapshot(tmp_path, biobank_log=log), None, RunSettings(strict=True))
+        summary = queries.workbook_sources_load(spark, sources, None, RunSettings(strict=True))
     assert "2 dates in the laboratory logs could not be read" in caplog.text
     assert ("biobank_log", 2, 0, 2, 0) in rows_of(summary)
 
@@ -147,7 +156,10 @@ def test_ids_stay_as_they_are_from_run_to_run(spark, folder, tmp_path):
     first = rows_of(store.extend(Registry(spark, snapshot_with(tmp_path / "first"))).records)
     later = snapshot_with(
         tmp_path / "later",
-        pacientes=[{"pid": "found", "nhc": "9"}, {"pid": "oldest", "nhc": "5", "created_datetime": "2001-01-01 00:00:00"}],
+        pacientes=[
+            {"pid": "found", "nhc": "9"},
+            {"pid": "oldest", "nhc": "5", "created_datetime": "2001-01-01 00:00:00"},
+        ],
         consents=[{"nhc": "5", "fecha_ci": SIGNED}],
     )
     second = rows_of(store.extend(Registry(spark, later)).records)

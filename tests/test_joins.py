@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formloom.errors import CheckFailed
 from formloom.operators.asof import asof_join, nearest_day_join
 from formloom.operators.groups import lowest_per_group
-from formloom.operators.joins import fan_out_join, join_all, lookup_join, one_to_many_join
+from formloom.operators.joins import fan_out_join, join_all, lookup_join, one_to_many_join, with_lookups
 from formloom.operators.patch import patch_cells
 from tests.support import in_order, plan_of, rows_of, spark_conf
 
@@ -56,6 +56,15 @@ def test_no_task_gets_a_hot_keys_rows_to_itself(spark, as_if_large):
             assert sum(sizes) == 90_000 and max(sizes) < 9_000
 
 
+def test_several_lookups_on_one_key_shuffle_the_rows_once(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 1, id) AS k")
+    lookups = [spark.range(3).selectExpr("id AS k", f"id + {n} AS v{n}") for n in (10, 20, 30)]
+    joined = with_lookups(rows, {"k": lookups}, spread_by=["id"])
+    assert plan_of(joined).count("Exchange") == 1 + len(lookups)
+    counts = joined.groupBy("v10", "v20", "v30").count()
+    assert rows_of(counts) == [(11, 21, 31, 1001), (12, 22, 32, 1), (None, None, None, 1998)]
+
+
 def test_a_lookup_that_proves_small_is_broadcast(spark):
     rows = spark.range(3_000_000).selectExpr("id % 3 AS k", "id")
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, rows.groupBy("k").count(), ["k"], spread_by=["id"]))
@@ -63,7 +72,8 @@ def test_a_lookup_that_proves_small_is_broadcast(spark):
 
 def test_join_all_keeps_keys_that_only_one_table_has(spark):
     tables = [spark.createDataFrame([(key, key), (0, key)], f"k INT, v{key} INT") for key in (1, 2, 3)]
-    assert rows_of(join_all(tables, ["k"])) == [(0, 1, 2, 3), (1, 1, None, None), (2, None, 2, None), (3, None, None, 3)]
+    joined = join_all(tables, ["k"])
+    assert rows_of(joined) == [(0, 1, 2, 3), (1, 1, None, None), (2, None, 2, None), (3, None, None, 3)]
 
 
 def test_a_repeated_owner_is_an_error_only_if_a_row_matches_it(spark):
@@ -82,8 +92,9 @@ def test_lowest_per_group_keeps_ties_and_skips_nulls(spark):
 
 def test_the_last_fix_to_a_cell_wins_and_null_clears_it(spark):
     table = spark.createDataFrame([("p", "a", "b"), ("q", "c", "d")], "key STRING, x STRING, `it's` STRING")
+    valid = [(2, "p", "x", None), (1, "p", "x", "old"), (3, "p", "it's", "new")]
     fixes = spark.createDataFrame(
-        [(2, "p", "x", None), (1, "p", "x", "old"), (3, "p", "it's", "new"), (4, "nobody", "x", "?"), (5, "q", "key", "?")],
+        [*valid, (4, "nobody", "x", "?"), (5, "q", "key", "?")],
         "row_id BIGINT, target_key STRING, target_column STRING, new_value STRING",
     )
     patched = patch_cells(table, fixes, "key", ["x", "it's"])

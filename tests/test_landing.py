@@ -59,7 +59,8 @@ def test_sqlite_cells_land_as_text_in_the_order_of_insertion(spark, tmp_path):
     columns = [name.upper() for name in CLINIC_TABLES["datos_antro"].names[1:]]
     rows = [("p", "1-1-2020", weight, *[None] * 9) for weight in (70, 70.5, "70,5")]
     database = SqliteDatabase([write_sqlite(tmp_path / "a.sqlite", "datos_antro", columns, rows)], rows_per_task=1)
-    assert rows_of(database.read(spark, "datos_antro").select("row_id", "peso")) == [(1, "70"), (2, "70.5"), (3, "70,5")]
+    weights = database.read(spark, "datos_antro").select("row_id", "peso")
+    assert rows_of(weights) == [(1, "70"), (2, "70.5"), (3, "70,5")]
     with pytest.raises(SourceSchemaError, match="no table"):
         database.read(spark, "pacientes")
     with pytest.raises(SourceSchemaError, match="lacks nhc"):
@@ -70,7 +71,7 @@ def test_sqlite_cells_land_as_text_in_the_order_of_insertion(spark, tmp_path):
 def test_jdbc_ranges_cover_a_table_once(spark, messy_dir, tmp_path, table):
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url, rows = f"jdbc:derby:memory:{tmp_path.name};create=true", Snapshot(spark, messy_dir).read(table)
-    rows.write.jdbc(url, "staged", properties={"createTableColumnTypes": "pid VARCHAR(99)"} if table == "pacientes" else {})
+    rows.write.jdbc(url, "staged")
     texts = (f'"{name}"' if name == "row_id" else f'CAST("{name}" AS VARCHAR(32000))' for name in rows.columns)
     with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
         view = f"CREATE VIEW {table} ({', '.join(rows.columns)}) AS SELECT {', '.join(texts)} FROM staged"

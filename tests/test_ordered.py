@@ -59,7 +59,9 @@ def test_a_whole_table_is_numbered_across_ranges(spark, rows):
 
 def test_rows_outside_the_condition_neither_count_nor_hand_on(spark, rows):
     table = spark.createDataFrame(rows, SCHEMA)
-    scanned = scan_in_order(table, ["at", "id"], ["grp"], number_into="n", fill=["rare", "common"], where=F.isnull("at"))
+    scanned = scan_in_order(
+        table, ["at", "id"], ["grp"], number_into="n", fill=["rare", "common"], where=F.isnull("at")
+    )
     assert rows_of(scanned) == in_order(scanned_by_loop([row for row in rows if row[1] is None], True))
 
 

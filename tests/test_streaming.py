@@ -6,14 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from formloom import Registry, sql_twins
+from formloom import Registry
 from formloom.sources.snapshot import Snapshot
 from formloom.streaming.corrections import CorrectedTable
 from formloom.streaming.intake import ScaleIntake
 from formloom.streaming.runtime import read_arrivals
 from formloom.streaming.study_ids import LiveLedger
 from formloom.streaming.summaries import FollowUp, MonthlyEntries, VentilationState
-from tests.support import assert_matches_sql, connect, in_order, rows_of, source_table
+from tests.support import assert_matches_sql, exact, in_order, rows_of, source_table
 
 
 class Inbox:
@@ -39,11 +39,6 @@ class Inbox:
             streams = [self.third(table, part) for table in tables]
         start(*streams).awaitTermination()
 
-    def expected(self, sql, **statements):
-        with connect(self.source_dir) as database:
-            nested = {alias: f"({sql_twins.statement(name)})" for alias, name in statements.items()}
-            return in_order(database.sql(sql.format(**nested)).fetchall())
-
 
 @pytest.fixture
 def inbox(spark, tmp_path, messy_dir):
@@ -71,8 +66,11 @@ def test_follow_up_counts_a_day_once_over_sources_and_batches(folder, inbox):
     job, tables = FollowUp(folder / "job"), ("esc_val_ela", "fun_res", "datos_antro")
 
     def run(*days_by_table):
-        rows = ([{"pid": "p", f"fecha_visita_{table}": day} for day in days] for table, days in zip(tables, days_by_table))
-        job.start({table: inbox.deliver(table, visits) for table, visits in zip(tables, rows)}).awaitTermination()
+        streams = {
+            table: inbox.deliver(table, [{"pid": "p", f"fecha_visita_{table}": day} for day in days])
+            for table, days in zip(tables, days_by_table)
+        }
+        job.start(streams).awaitTermination()
         return [(str(first), str(last), days) for _, first, last, days in rows_of(job.table.read())]
 
     assert run(["2-2-2020", "x"], ["02/02/20"], ["3-2-2020"]) == [("2020-02-02", "2020-02-03", 2)]
@@ -82,8 +80,8 @@ def test_follow_up_counts_a_day_once_over_sources_and_batches(folder, inbox):
 def test_ventilation_state_equals_the_batch_result(folder, inbox):
     job = VentilationState(folder / "job")
     inbox.run_interrupted(job, job.start, "esc_val_ela")
-    sql = "SELECT pid, state_date, last_state, lasting_invasive_date FROM {states} JOIN {milestones} USING (pid)"
-    assert rows_of(job.table.read()) == inbox.expected(sql, states="last_breathing_state", milestones="disease_milestones")
+    sql = "SELECT s.*, lasting_invasive_date FROM {last_breathing_state} s JOIN {disease_milestones} USING (pid)"
+    assert rows_of(job.table.read()) == exact(inbox.source_dir, sql)
 
 
 def test_recovery_withdraws_the_invasive_date_but_a_late_entry_does_not(folder, inbox):
@@ -113,19 +111,22 @@ def test_corrections_in_any_order_equal_the_batch_result(spark, folder, inbox, m
     job, raw = CorrectedTable(folder / "job", table), Snapshot(spark, messy_dir).read(table)
     inbox.run_interrupted(job, lambda corrections: job.start(corrections, raw), "corrections")
     assert_matches_sql(job.read(), twin, messy_dir)
-    sql = f"SELECT row_id, outcome FROM {{audit}} WHERE target_table = '{table}' AND winner_id IS NULL"
-    assert rows_of(job.quarantine.read().select("row_id", "outcome")) == inbox.expected(sql, audit="audit_corrections")
+    sql = f"SELECT row_id, outcome FROM {{audit_corrections}} WHERE target_table = '{table}' AND winner_id IS NULL"
+    assert rows_of(job.quarantine.read().select("row_id", "outcome")) == exact(messy_dir, sql)
 
 
 def test_study_ids_are_gapless_and_never_change(spark, folder, inbox, messy_dir):
     job, ledger, early = LiveLedger(folder / "job", site=55), Registry(spark, messy_dir).ledger, []
     inbox.run_interrupted(
-        job, lambda consents: job.start(consents, ledger), "consents", in_between=lambda: early.extend(rows_of(job.new_records()))
+        job,
+        lambda consents: job.start(consents, ledger),
+        "consents",
+        in_between=lambda: early.extend(rows_of(job.new_records())),
     )
     records = rows_of(job.new_records())
-    [(last,)] = inbox.expected("SELECT max(record_number) FROM {ledger}", ledger="read_id_ledger")
-    sql = "SELECT nhc FROM {eligible} ANTI JOIN {ledger} USING (nhc) WHERE consented"
-    assert [row[:1] for row in records] == inbox.expected(sql, eligible="eligible_patients", ledger="read_id_ledger")
+    [(last,)] = exact(messy_dir, "SELECT max(record_number) FROM {read_id_ledger}")
+    sql = "SELECT nhc FROM {eligible_patients} ANTI JOIN {read_id_ledger} USING (nhc) WHERE consented"
+    assert [row[:1] for row in records] == exact(messy_dir, sql)
     numbers = range(last + 1, last + 1 + len(records))
     assert in_order(row[1:] for row in records) == [(55, number, f"55-{number}") for number in numbers]
     assert early and early == [row for row in records if row[2] <= last + len(early)]
