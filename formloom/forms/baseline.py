@@ -326,5 +326,4 @@ def baseline(registry: Registry) -> Form:
     # The status section has every record, so left joins lose nothing.
     first, *others = sections.values()
     form = join_all([first.join(registry.withheld, "record_id", "anti"), *others], ["record_id"], "left")
-    stamped = form.selectExpr("record_id", f"'{BASELINE_EVENT}' AS event_name", "* EXCEPT (record_id)")
-    return Form(materialize(stamped, "baseline"))
+    return Form(form.selectExpr("record_id", f"'{BASELINE_EVENT}' AS event_name", "* EXCEPT (record_id)"))

@@ -17,7 +17,7 @@ from formloom.storage import materialize, materialize_observing
 
 @dataclass(frozen=True)
 class Form:
-    """A stored form. ``disputed`` holds the entries kept out because several records claim them, if any."""
+    """A form's rows. ``disputed`` holds the entries kept out because several records claim them, if any."""
 
     rows: DataFrame
     disputed: DataFrame | None = None

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from formloom.forms import baseline, laboratory, visits
 from formloom.forms.files import write_form
 from formloom.forms.repeating import Form
+from formloom.jobs.account import describe
 from formloom.jobs.correct import quarantine_rejected
 from formloom.jobs.ledger import LedgerStore
-from formloom.operators.rows import stack_labelled
 from formloom.plans.registry import Registry
 from formloom.session import run_together
 from formloom.sources.import_csv import read_import_csv
@@ -52,30 +52,42 @@ _SHARED = (
 def export_registry(registry: Registry, output: Folder, ledger: LedgerStore | None = None) -> DataFrame:
     """Publish all ``OUTPUTS`` under ``<run date>-<mode>``; return a row that describes each.
 
-    Every check runs before the first form is written, and the folder appears only when the last one
-    is. A stopped run therefore leaves nothing to clean up: start it again. With a ``ledger``, ids
-    are allocated on top of its latest copy and stored there before any form that uses them appears.
+    The folder appears only when the last output is written. A stopped run therefore leaves nothing to
+    clean up: start it again. With a ``ledger``, ids are allocated on top of its latest copy, and are
+    stored there before any form that uses them appears.
     """
-    spark, run_name = registry.spark, registry.settings.run_name
     registry.snapshot.verify(SOURCE_TABLES)
     if ledger:
-        run = ledger.last_run()
-        registry = registry.with_datasets(ledger=ledger.read(run)) if run else registry
-    with output.publish(run_name) as staging:
-        run_together(
-            spark, {"clean": lambda: registry.keep(*_SHARED), "check": partial(quarantine_rejected, registry, staging)}
-        )
-        forms = run_together(spark, {name: partial(build, registry) for name, build in OUTPUTS.items()})
-        run_together(spark, {name: partial(write_form, form, staging, name) for name, form in forms.items()})
+        registry, ledger_run = ledger.latest_for(registry)
+    with output.publish(registry.settings.run_name) as staging:
+        forms = _write_outputs(registry, staging)
         if ledger:
-            ledger.store(registry.records, run + 1)
+            ledger.store(registry.records, ledger_run)
 
-    def describe(name: str, columns: list[str]) -> DataFrame:
+    def written(name: str, columns: list[str]) -> DataFrame:
         instance = "repeat_instance" if "repeat_instance" in columns else "NULL"
-        return read_import_csv(output / run_name / name, columns).selectExpr(
-            "count(*) AS row_count",
-            "count(DISTINCT coalesce(record_id, '')) AS record_count",
-            f"max(int({instance})) AS max_instance",
-        )
+        rows = read_import_csv(output / registry.settings.run_name / name, columns)
+        return rows.selectExpr("coalesce(record_id, '') AS record_id", f"int({instance}) AS instance")
 
-    return stack_labelled({name: describe(name, form.rows.columns) for name, form in forms.items()}, "output_name")
+    return describe(
+        {name: written(name, form.rows.columns) for name, form in forms.items()},
+        "count(DISTINCT record_id) AS record_count",
+        "max(instance) AS max_instance",
+    )
+
+
+def _write_outputs(registry: Registry, folder: Folder) -> dict[str, Form]:
+    spark = registry.spark
+    preparations = {"clean": partial(registry.keep, *_SHARED), "check": partial(quarantine_rejected, registry, folder)}
+    run_together(spark, preparations)
+    builders = {name: cache(partial(build, registry)) for name, build in OUTPUTS.items()}
+    if registry.settings.strict:
+        # Building a form runs its checks, so all are built before the first is written.
+        run_together(spark, builders)
+
+    def write(name: str) -> Form:
+        form = builders[name]()
+        write_form(form, folder, name)
+        return form
+
+    return run_together(spark, {name: partial(write, name) for name in OUTPUTS})

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from formloom.errors import SourceSchemaError
 from formloom.functions.cells import INTEGER, NUMBER, SHEET_DATE, read_cells
+from formloom.jobs.account import describe
 from formloom.operators.ordered import number_rows
 from formloom.operators.sheets import columns_by_header, header_cells
 from formloom.sources.schemas import RULE_TABLES, WORKBOOK_TABLES
 from formloom.sources.sheets import read_csv_sheets
+from formloom.sources.snapshot import Snapshot
 from formloom.storage import Folder, materialize
 
 SHEET_TABLES = WORKBOOK_TABLES | RULE_TABLES
@@ -68,5 +70,4 @@ def land_sheets(
     """Publish sheet rows as the snapshot's ``table``; return its number of rows."""
     with snapshot.publish(f"{table}.parquet") as staging:
         landed_table(sheet_rows, table, headers).write.parquet(staging.path)
-    landed = snapshot.spark.read.parquet((snapshot / f"{table}.parquet").path)
-    return landed.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+    return describe({table: Snapshot(snapshot.spark, snapshot.path).read(table)})

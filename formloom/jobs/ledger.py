@@ -40,12 +40,14 @@ class LedgerStore:
         with self.folder.publish(f"{_PREFIX}{run:06d}", replace=False) as staging:
             write_in_record_order(records, staging)
 
+    def latest_for(self, registry: Registry) -> tuple[Registry, int]:
+        """``registry`` with the latest copy in place of its own ledger, if there is one, and the next run's number."""
+        run = self.last_run()
+        return registry.with_datasets(ledger=self.read(run)) if run else registry, run + 1
+
     def extend(self, registry: Registry) -> study_ids.Allocation:
         """Allocate ids on top of the latest copy, or at first of the snapshot's ledger, and store the result."""
-        run = self.last_run()
-        ledger = self.read(run) if run else registry.ledger
-        allocation = study_ids.allocate(
-            ledger, registry.patients, registry.histories, registry.consents, registry.settings
-        )
-        self.store(allocation.records, run + 1)
+        registry, run = self.latest_for(registry)
+        allocation = registry.allocate()
+        self.store(allocation.records, run)
         return allocation

@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from formloom.jobs.account import describe
 from formloom.jobs.correct import quarantine_rejected
-from formloom.operators.rows import stack_labelled
 from formloom.plans import clinic, cohort
 from formloom.plans.registry import Registry
 from formloom.session import run_together
@@ -57,16 +57,17 @@ def load_clinic(registry: Registry, output: Folder) -> DataFrame:
         stored["visits"] = _store(staging, "visits", calendar)
         stored["follow_up"] = _store(staging, "follow_up", clinic.last_visits(stored["visits"]))
 
-    def describe(name: str, date: str) -> DataFrame:
-        return _reopen(output / "clinic", name, stored[name]).selectExpr(
-            "count(*) AS row_count",
-            "count(DISTINCT pid) AS patient_count",
-            f"min({date}) AS first_date",
-            f"max({date}) AS last_date",
-            f"count_if({date} IS NULL) AS undated_count",
-        )
-
-    return stack_labelled({name: describe(name, date) for name, date in MAIN_DATES.items()}, "output_name")
+    written = {
+        name: _reopen(output / "clinic", name, stored[name]).selectExpr("pid", f"{date} AS main_date")
+        for name, date in MAIN_DATES.items()
+    }
+    return describe(
+        written,
+        "count(DISTINCT pid) AS patient_count",
+        "min(main_date) AS first_date",
+        "max(main_date) AS last_date",
+        "count(written) - count(main_date) AS undated_count",
+    )
 
 
 def load_workbooks(registry: Registry, output: Folder) -> DataFrame:
@@ -83,15 +84,15 @@ def load_workbooks(registry: Registry, output: Folder) -> DataFrame:
     with output.publish("workbooks") as staging:
         stored = run_together(registry.spark, _store_jobs(staging, cleaned))
 
-    def describe(name: str) -> DataFrame:
-        person = "nhc_dni" if name == "biobank_log" else "nhc"
-        # Only the biobank's cleaners leave rows out: banners, headers, and tubes that are unnamed or never came.
-        dropped = f"{registry.raw(name).count()}L - count(*)" if name.startswith("biobank_") else "0L"
-        return _reopen(output / "workbooks", name, stored[name]).selectExpr(
-            "count(*) AS row_count",
-            f"count(DISTINCT {person}) AS patient_count",
-            f"count_if({person} IS NULL) AS unidentified_count",
-            f"{dropped} AS dropped_count",
-        )
-
-    return stack_labelled({name: describe(name) for name in cleaned}, "output_name")
+    def people(name: str) -> DataFrame:
+        table = _reopen(output / "workbooks", name, stored[name])
+        return table.withColumnRenamed("nhc_dni", "nhc").select("nhc")
+
+    # Only the biobank's cleaners leave rows out: banners, headers, and tubes that are unnamed or never came.
+    raw_rows = " ".join(f"WHEN '{name}' THEN {registry.raw(name).count()}L" for name in ("biobank_list", "biobank_log"))
+    return describe(
+        {name: people(name) for name in cleaned},
+        "count(DISTINCT nhc) AS patient_count",
+        "count(written) - count(nhc) AS unidentified_count",
+        f"coalesce(CASE output_name {raw_rows} END - count(written), 0) AS dropped_count",
+    )

@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 
 from formloom.operators.joins import lookup_join, with_lookups
 from formloom.operators.rows import stack
-from formloom.storage import materialize
+from formloom.storage import materialize, materialize_observing
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)`` without loops, each ``vertex`` with a ``component`` label that its component shares."""
     merges = []
     edges = materialize(edges, "edges")
-    while not merges or not edges.isEmpty():
+    while True:
         merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
-        edges = materialize(_contracted(edges, merges[-1]), "edges")
-    return reduce(_through_earlier_merge, reversed(merges))
+        edges, remaining = materialize_observing(_contracted(edges, merges[-1]), "edges", F.count("*"))
+        if not remaining:
+            return reduce(_through_earlier_merge, reversed(merges))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formloom.errors import CheckFailed
@@ -84,20 +84,19 @@ def _look_up(
     keys_like: DataFrame,
 ) -> DataFrame:
     small = [skew.fits_broadcast(lookup) for lookup in lookups]
-    is_hot = None if all(small) else skew.hot_key_test(keys_like, on)
-    if is_hot is not None:
-        salts = skew.slice_count(rows.sparkSession)
-        rows = rows.withColumn("_salt", _salt(is_hot, F.xxhash64(*spread_by), salts))
+    salts = None if all(small) else skew.salts_per_key(keys_like, on)
+    if salts is not None:
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     for lookup, is_small in zip(lookups, small):
         keys = on
         if is_small:
             lookup = F.broadcast(lookup)
-        elif is_hot is not None:
+        elif salts is not None:
             _require_equal_key_types(rows, lookup, on)
-            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-            lookup, keys = lookup.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"]
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys = [*on, "_salt"]
         rows = equi_join(rows, lookup, keys, how, nulls_match=nulls_match)
-    return rows if is_hot is None else rows.drop("_salt")
+    return rows if salts is None else rows.drop("_salt")
 
 
 def fan_out_join(
@@ -133,10 +132,6 @@ def fan_out_join(
     return equi_join(left, right, keys, how, nulls_match=nulls_match).drop("_left_salt", "_right_salt")
 
 
-def _salt(is_hot: Column, spread: Column, salts: int) -> Column:
-    return F.when(is_hot, F.pmod(spread, F.lit(salts)).cast("int")).otherwise(0)
-
-
 def _require_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     """Hot keys are recognised by their hash, which differs between an int and the same bigint."""
     for key in on:
@@ -148,13 +143,13 @@ def _spread_hot_keys(
     side: DataFrame, on: Sequence[str], salt: str, keys_like: DataFrame
 ) -> tuple[DataFrame, DataFrame | None]:
     """``side`` with a salt dealt out over its hot keys' rows, and the salts that each hot key got."""
-    is_hot = skew.hot_key_test(keys_like, on)
-    if is_hot is None:
+    salts = skew.salts_per_key(keys_like, on)
+    if salts is None:
         return side, None
-    dealt = _salt(is_hot, F.xxhash64(F.monotonically_increasing_id()), skew.slice_count(side.sparkSession))
+    dealt = F.pmod(F.hash(F.monotonically_increasing_id()), salts)
     # The deal depends on row order, so it is written down before anything relies on it.
     salted = materialize(side.withColumn(salt, dealt), "salted")
-    return salted, salted.where(is_hot).groupBy(*on).agg(F.collect_set(salt).alias(salt))
+    return salted, salted.where(salts > 1).groupBy(*on).agg(F.collect_set(salt).alias(salt))
 
 
 def _copy_to_salts(side: DataFrame, salts: DataFrame, on: Sequence[str], nulls_match: bool) -> DataFrame:

@@ -5,27 +5,25 @@ large group is first cut into slices along its order. Each slice is an ordinary
 inherits from the slices before it (their row count, their last values) comes from a side table
 with one row per slice. The data is shuffled once.
 
-The cuts are sampled up front and fixed as a literal, so a task that is run again after an executor
-is lost puts every row in the same slice. The input is read by a few narrow passes as well as the
-main one: it must be deterministic, and should be materialized first if it is costly to compute.
-Order is ascending with nulls last, and should end in a unique column, because tied rows can be
-neither cut apart nor numbered reproducibly.
+Input beyond a few megabytes is read by some narrow passes as well as the main one: it must be
+deterministic, and should be materialized first if it is costly to compute. Order is ascending with
+nulls last, and should end in a unique column, because tied rows can be neither cut apart nor
+numbered reproducibly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from formloom.functions.cells import quoted
 from formloom.functions.logic import any_known
 from formloom.operators import skew
 from formloom.operators.rows import keep_rows, stack
+from formloom.operators.slices import Slices
 from formloom.storage import materialize
 
 # A monotonically increasing id holds a row's place in its partition in this many low bits.
@@ -46,7 +44,7 @@ def _number_whole_table(df: DataFrame, into: str, order_by: Sequence[str]) -> Da
     in_order = df.orderBy(*map(F.asc_nulls_last, order_by))
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()), "sorted")
     range_no = f"int(shiftright(_place, {_PLACE_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(range_no)).count().collect())
+    sizes = dict(placed.groupBy(F.expr(range_no)).count().collect()) if len(placed.inputFiles()) > 1 else {}
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     number = f"array({', '.join(f'{first}L' for first in firsts)})[{range_no}] + _place % {1 << _PLACE_BITS}"
     return placed.withColumn(into, F.expr(number)).drop("_place")
@@ -70,19 +68,19 @@ def scan_in_order(
 
     Giving the condition here rather than filtering first spares the sampling passes from evaluating it.
     """
-    cuts = None if by and skew.fits_one_task(df) else _Cuts.sample(df, by, order_by)
+    slices = None if by and skew.fits_one_task(df) else Slices.sample(df, by, order_by)
     if where is not None:
         df = keep_rows(df, where)
-    if cuts is None:
+    if slices is None:
         return _scan_windows(df, by, order_by, number_into, fill)
 
-    in_cut_groups = df.where(cuts.may_be_cut)
-    inherited = _inherited(in_cut_groups if number_into else _with_values(in_cut_groups, fill), cuts, fill)
+    in_cut_groups = df.where(slices.may_be_cut())
+    inherited = _inherited(in_cut_groups if number_into else _with_values(in_cut_groups, fill), slices, fill)
     merged = {name: F.expr(f"coalesce({quoted(name)}, _last_{i})") for i, name in enumerate(fill)}
     if number_into:
         merged[number_into] = F.expr(f"{quoted(number_into)} + coalesce(_rows, 0L)")
     return (
-        _scan_windows(cuts.assign(df).drop("_position"), [*by, "_slice"], order_by, number_into, fill)
+        _scan_windows(slices.assign(df).drop("_position"), [*by, "_slice"], order_by, number_into, fill)
         .join(F.broadcast(inherited), "_slice", "left")
         .withColumns(merged)
         .drop(*inherited.columns)
@@ -107,20 +105,20 @@ def _with_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(has_value) if len(columns) == 1 else keep_rows(df, has_value)
 
 
-def _inherited(rows: DataFrame, cuts: _Cuts, fill: Sequence[str]) -> DataFrame:
-    """What its group's earlier slices hand on to each slice. Its rows are bounded by ``skew.MAX_SLICES``."""
-    last_values = (f"max_by({cell}, IF({cell} IS NULL, NULL, _position.rank))" for cell in map(quoted, fill))
+def _inherited(rows: DataFrame, slices: Slices, fill: Sequence[str]) -> DataFrame:
+    """What its group's earlier slices hand on to each slice. With one row per slice, it is safe to broadcast."""
+    last_values = (f"max_by({cell}, IF({cell} IS NULL, NULL, _position))" for cell in map(quoted, fill))
     handed_on = (
-        cuts.assign(rows)
+        slices.assign(rows)
         .groupBy("_slice")
         .agg(F.expr("count(*) AS _rows"), *(F.expr(f"{value} AS _last_{i}") for i, value in enumerate(last_values)))
     )
     # Every slice asks, even one with nothing of its own to hand on.
-    asking = rows.sparkSession.range(cuts.slice_count, numPartitions=1).selectExpr("int(id) AS _slice", "true AS _asks")
-    earlier = "OVER (PARTITION BY _group ORDER BY _slice, _asks NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    asking = rows.sparkSession.range(len(slices), numPartitions=1).selectExpr("int(id) AS _slice", "true AS _asks")
+    earlier = "OVER (PARTITION BY _owner ORDER BY _slice, _asks NULLS LAST ROWS UNBOUNDED PRECEDING)"
     return (
         stack([handed_on, asking])
-        .withColumn("_group", F.get(cuts.starts, "_slice")["group"])
+        .withColumn("_owner", slices.owner_of("_slice"))
         .selectExpr(
             "_slice",
             "_asks",
@@ -130,65 +128,3 @@ def _inherited(rows: DataFrame, cuts: _Cuts, fill: Sequence[str]) -> DataFrame:
         .where("_asks")
         .drop("_asks")
     )
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """Where the slices of the large groups begin.
-
-    A row's ``position`` is a struct of its group and its rank that compares in scan order.
-    ``starts`` is the sorted array of the positions at which a slice begins. Each large group's first
-    start has a null rank, which precedes all its rows, so no slice holds rows of two groups.
-    """
-
-    position: Column
-    starts: Column
-    slice_count: int
-    may_be_cut: Column
-
-    @classmethod
-    def sample(cls, df: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> _Cuts | None:
-        """Cuts for the large groups of ``df``; None if every group is fine in one task."""
-        group = ", ".join(map(quoted, by)) or "0"
-        rank = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in order_by)
-        position = F.expr(f"named_struct('group', struct({group}), 'rank', struct({rank}))")
-
-        sampled = skew.bounded_sample(df).select(position.alias("position"), skew.key_hash(by).alias("hash"))
-        large_groups = (
-            sampled.groupBy("hash", "position.group")
-            .agg(F.expr("sort_array(collect_list(position)) AS positions"))
-            .where(f"size(positions) >= {skew.HOT_GROUP_SAMPLES if by else 1}")
-            .selectExpr(
-                "hash",
-                f"transform(sequence(0, size(positions) - 1, {skew.SAMPLES_PER_SLICE}),"
-                " i -> to_json(struct(`group`, IF(i = 0, NULL, positions[i].rank) AS rank))) AS starts",
-            )
-            .collect()
-        )
-        if not large_groups:
-            return None
-        starts = [start for row in large_groups for start in row.starts]
-        literal = F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(sampled.schema["position"].dataType))
-        return cls(
-            position, F.sort_array(literal), len(starts), skew.hash_is_among(by, [row.hash for row in large_groups])
-        )
-
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add ``_slice``: the last start at or before the row, or null in a group that isn't cut.
-
-        The binary search is unrolled into one column per step, which keeps it in generated code.
-        """
-        steps, found = {}, "-1"
-        for bit in reversed(range(self.slice_count.bit_length())):
-            further = f"{found} + {1 << bit}"
-            steps[f"_step_{bit}"] = f"IF(get(_starts, {further}) <= _position, {further}, {found})"
-            found = f"_step_{bit}"
-        return (
-            df.withColumns({"_starts": self.starts, "_position": F.when(self.may_be_cut, self.position)})
-            .selectExpr(
-                "*",
-                *(f"{step} AS {name}" for name, step in steps.items()),
-                f"IF(get(_starts, {found}).group = _position.group, {found}, NULL) AS _slice",
-            )
-            .drop("_starts", *steps)
-        )

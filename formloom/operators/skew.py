@@ -7,6 +7,8 @@ results are the same whatever it holds.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,28 +33,29 @@ def bounded_sample(df: DataFrame) -> DataFrame:
     return df.sample(fraction=SAMPLES_PER_SLICE / slice_rows, seed=0)
 
 
-def _key_hash(keys: Sequence[str]) -> str:
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for a hash of the key columns."""
     return f"xxhash64({', '.join(map(quoted, keys)) or 0})"
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    return F.expr(_key_hash(keys))
-
-
 def hash_is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+    return F.expr(f"{key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the keys that fill two or more slices of ``df``; None if none does.
+def salts_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """About how many slices of ``df`` a row's key fills, 1 for most keys; None if no key fills two.
 
-    At most one key for every two slices can qualify, which bounds what is collected here.
+    At most one key for every two slices can be that large, which bounds what is collected here, and
+    their salts add up to at most twice the slices.
     """
     if fits_one_task(df):
         return None
-    counts = bounded_sample(df).groupBy(key_hash(keys).alias("hash")).count()
-    hashes = [row.hash for row in counts.where(F.col("count") >= HOT_GROUP_SAMPLES).collect()]
-    return hash_is_among(keys, hashes) if hashes else None
+    counts = bounded_sample(df).groupBy(F.expr(key_hash(keys))).count()
+    hashes_by_salts = defaultdict(list)
+    for hot_hash, samples in counts.where(f"count >= {HOT_GROUP_SAMPLES}").collect():
+        hashes_by_salts[2 ** math.ceil(math.log2(samples / SAMPLES_PER_SLICE))].append(hot_hash)
+    tiers = [F.when(hash_is_among(keys, hashes), salts) for salts, hashes in hashes_by_salts.items()]
+    return F.coalesce(*tiers, F.lit(1)) if tiers else None
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from threading import RLock
 from typing import Any, TypeVar
 
@@ -64,9 +65,13 @@ class Registry:
         """Compute these datasets now, side by side, and store them: for a job that uses them many times."""
         self._require_datasets(*names)
         self._kept.update(names)
-        run_together(self.spark, {name: lambda name=name: getattr(self, name) for name in names})
+        self.several(*names)
         return self
 
+    def several(self, *names: str) -> list[DataFrame]:
+        """Some datasets, built side by side."""
+        return list(run_together(self.spark, {name: partial(getattr, self, name) for name in names}).values())
+
     def while_allocating(self, build: Callable[[Registry], T]) -> T:
         """``build(self)``, with the study ``records`` that it will need being allocated in the meantime."""
         return run_together(self.spark, {"records": lambda: self.records, "built": lambda: build(self)})["built"]
@@ -89,7 +94,8 @@ class Registry:
 
     @property
     def visit_tables(self) -> dict[str, DataFrame]:
-        return {"scale": self.scale_visits, "respiratory": self.respiratory_visits, "nutrition": self.nutrition_visits}
+        kinds = ("scale", "respiratory", "nutrition")
+        return dict(zip(kinds, self.several(*(f"{kind}_visits" for kind in kinds))))
 
     @dataset
     def code_lists(self) -> DataFrame:
@@ -190,4 +196,7 @@ class Registry:
     @dataset
     def records(self) -> DataFrame:
         """All study records: the ledger and this run's newcomers."""
-        return study_ids.allocate(self.ledger, self.patients, self.histories, self.consents, self.settings).records
+        return self.allocate().records
+
+    def allocate(self) -> study_ids.Allocation:
+        return study_ids.allocate(*self.several("ledger", "patients", "histories", "consents"), self.settings)

@@ -40,7 +40,7 @@ def clinic_file(messy_dir, tmp_path):
 def test_extraction_copies_every_cell(spark, folder, messy_dir, clinic_file):
     summary = extract_clinic(SqliteDatabase([clinic_file], rows_per_task=400), folder, DAY)
     landed, original = Snapshot(spark, f"{folder.path}/20260102"), Snapshot(spark, messy_dir)
-    for table, day, row_count, key_count in summary.collect():
+    for table, row_count, key_count, day in summary.collect():
         assert rows_of(landed.read(table)) == rows_of(original.read(table))
         assert (day, row_count, key_count) == (DAY, *[original.read(table).count()] * 2)
 
