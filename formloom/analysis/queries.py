@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formloom.analysis import models, profiles, progression, samples
 from formloom.plans import clinic, phenotypes
 from formloom.plans.registry import Registry
+from formloom.settings import RunSettings
 
 
 def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,9 +61,11 @@ def approx_measure_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def predict_two_year_death(spark: SparkSession, source_dir: str, test_from: date = date(2020, 1, 1)) -> DataFrame:
+def predict_two_year_death(
+    spark: SparkSession, source_dir: str, settings: RunSettings | None = None, test_from: date = date(2020, 1, 1)
+) -> DataFrame:
     """Each patient's risk of death within two years of the first scale visit, learnt before ``test_from``."""
-    registry = Registry(spark, source_dir)
+    registry = Registry(spark, source_dir, settings)
     last_index_date = registry.settings.run_date - timedelta(models.DEATH_HORIZON_DAYS + 1)
     return models.two_year_risk(
         registry.patients, registry.histories, registry.scale_visits, last_index_date, test_from

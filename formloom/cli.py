@@ -16,7 +16,8 @@ from formloom.analysis import queries as analysis_queries
 from formloom.errors import RegistryError
 from formloom.forms import queries as form_queries
 from formloom.jobs import queries as job_queries
-from formloom.jobs.export import export_registry
+from formloom.jobs.delta import StoredForm
+from formloom.jobs.export import OUTPUTS, export_registry
 from formloom.jobs.extract import extract_clinic
 from formloom.jobs.land import SHEET_TABLES, csv_sheet_rows, land_sheets
 from formloom.jobs.ledger import LedgerStore
@@ -90,6 +91,13 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _JOBS[args.command](spark, args.sources, args.output, _settings(args))
 
 
+def _delta(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export only the rows of a repeating form that have changed since it was last exported this way."""
+    registry, _ = LedgerStore(Folder(spark, args.ledger)).latest_for(Registry(spark, args.sources, _settings(args)))
+    form = OUTPUTS[args.form](registry.with_datasets(records=registry.ledger))
+    return StoredForm(Folder(spark, args.output) / args.form).merge(form.rows).groupBy("change_kind").count()
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the clinic database's five tables into a dated snapshot."""
     database = JdbcDatabase(args.jdbc) if args.jdbc else SqliteDatabase(args.sqlite)
@@ -105,7 +113,9 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Show one table, form, report or analysis, or write it as CSV."""
-    result = named_queries()[args.name](spark, args.sources)
+    query = named_queries()[args.name]
+    options = {"settings": _settings(args)} if "settings" in inspect.signature(query).parameters else {}
+    result = query(spark, args.sources, **options)
     return write_import_csv(result, Folder(spark, args.csv)) if args.csv else result
 
 
@@ -130,8 +140,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     starts[args.job]().awaitTermination()
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--site", type=int, default=RunSettings.site, help="prefix of new study ids")
+    command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    command.add_argument("--mode", choices=("prod", "test"), default=RunSettings.mode)
+    command.add_argument("--strict", action="store_true", help="stop at a failed check instead of reporting it")
+    command.add_argument("--biobank-name", default=RunSettings.biobank_name)
+    command.add_argument("--biobank-link", default=RunSettings.biobank_link)
+
+
 def _parser() -> argparse.ArgumentParser:
-    defaults = RunSettings()
     parser = argparse.ArgumentParser(prog="formloom", description="From a registry's raw sources to its import forms.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
@@ -145,15 +163,13 @@ def _parser() -> argparse.ArgumentParser:
         job = command(name, run, described_by)
         job.add_argument("sources", help="snapshot folder")
         job.add_argument("output", help="folder to write to")
-        job.add_argument("--site", type=int, default=defaults.site, help="prefix of new study ids")
-        job.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-        job.add_argument("--mode", choices=("prod", "test"), default=defaults.mode)
-        job.add_argument("--strict", action="store_true", help="stop at a failed check instead of reporting it")
-        job.add_argument("--biobank-name", default=defaults.biobank_name)
-        job.add_argument("--biobank-link", default=defaults.biobank_link)
+        _add_settings(job)
         return job
 
     storing_job("export", _export).add_argument("--ledger", help="folder that carries the study ids from run to run")
+    delta = storing_job("delta", _delta)
+    delta.add_argument("--form", required=True, choices=sorted(OUTPUTS.keys() - {"baseline", "patient_ids"}))
+    delta.add_argument("--ledger", required=True, help="as kept by export or allocate; no new ids are given here")
     for name, function in _JOBS.items():
         storing_job(name, _job, function)
 
@@ -175,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("sources", help="snapshot folder")
     query.add_argument("--csv", metavar="FOLDER", help="a new folder for the whole result")
+    _add_settings(query)
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
@@ -183,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("state", help="the job's own folder, for its checkpoint and tables")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
     stream.add_argument("--table", choices=TARGET_KEYS, default="fun_res", help="the table to correct")
-    stream.add_argument("--site", type=int, default=defaults.site, help="prefix of new study ids")
+    stream.add_argument("--site", type=int, default=RunSettings.site, help="prefix of new study ids")
 
     commands.add_parser("list", help="List the names that the query command takes.")
     return parser

@@ -14,6 +14,7 @@ from formloom.forms import baseline, laboratory, visits
 from formloom.forms.files import write_form
 from formloom.forms.repeating import Form
 from formloom.plans.registry import Registry
+from formloom.settings import RunSettings
 from formloom.storage import output_folder
 
 
@@ -24,96 +25,120 @@ def _export(build: Callable[[Registry], Form], registry: Registry, output_dir: s
     return form.rows
 
 
-def form_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def form_status(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The baseline form's section on vital and follow-up status."""
-    return Registry(spark, source_dir).while_allocating(baseline.status)
+    return Registry(spark, source_dir, settings).while_allocating(baseline.status)
 
 
-def form_consent(spark: SparkSession, source_dir: str) -> DataFrame:
+def form_consent(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The baseline form's section on informed consent and its options."""
-    return Registry(spark, source_dir).while_allocating(baseline.consent)
+    return Registry(spark, source_dir, settings).while_allocating(baseline.consent)
 
 
-def form_personal_information(spark: SparkSession, source_dir: str) -> DataFrame:
+def form_personal_information(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The baseline form's section on contact details."""
-    return Registry(spark, source_dir).while_allocating(baseline.personal_information)
+    return Registry(spark, source_dir, settings).while_allocating(baseline.personal_information)
 
 
-def form_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+def form_demographics(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The baseline form's section on sex, smoking, education, work and family history."""
-    return Registry(spark, source_dir).while_allocating(baseline.demographics)
+    return Registry(spark, source_dir, settings).while_allocating(baseline.demographics)
 
 
-def form_clinical_data(spark: SparkSession, source_dir: str) -> DataFrame:
+def form_clinical_data(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The baseline form's section on onset, weight at diagnosis and milestones."""
-    return Registry(spark, source_dir).while_allocating(baseline.clinical_data)
+    return Registry(spark, source_dir, settings).while_allocating(baseline.clinical_data)
 
 
-def form_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+def form_diagnosis(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The baseline form's section on initial and final diagnosis."""
-    return Registry(spark, source_dir).while_allocating(baseline.diagnosis)
+    return Registry(spark, source_dir, settings).while_allocating(baseline.diagnosis)
 
 
-def form_treatment(spark: SparkSession, source_dir: str) -> DataFrame:
+def form_treatment(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The baseline form's section on drug, ventilation and feeding."""
-    return Registry(spark, source_dir).while_allocating(baseline.treatment)
+    return Registry(spark, source_dir, settings).while_allocating(baseline.treatment)
 
 
-def export_baseline_form(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_baseline_form(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the baseline form: its seven sections side by side, without the withheld records."""
-    return _export(baseline.baseline, Registry(spark, source_dir), output_dir)
+    return _export(baseline.baseline, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_drug_treatment(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_drug_treatment(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the riluzole treatments."""
-    return _export(visits.drug_treatment, Registry(spark, source_dir), output_dir)
+    return _export(visits.drug_treatment, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_functional_scale(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_functional_scale(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the functional scale entries, with the cutting item that fits the feeding tube status."""
-    return _export(visits.functional_scale, Registry(spark, source_dir), output_dir)
+    return _export(visits.functional_scale, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_kings_stage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_kings_stage(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the dated clinical stages."""
-    return _export(visits.kings_stage, Registry(spark, source_dir), output_dir)
+    return _export(visits.kings_stage, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_quality_of_life(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_quality_of_life(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the quality-of-life questionnaires."""
-    return _export(visits.quality_of_life, Registry(spark, source_dir), output_dir)
+    return _export(visits.quality_of_life, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_vital_capacity(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_vital_capacity(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the vital capacity measurements."""
-    return _export(visits.vital_capacity, Registry(spark, source_dir), output_dir)
+    return _export(visits.vital_capacity, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_advanced_respiratory(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_advanced_respiratory(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the measurements of breathing strength, blood gases and night oximetry."""
-    return _export(visits.advanced_respiratory, Registry(spark, source_dir), output_dir)
+    return _export(visits.advanced_respiratory, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_weight(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_weight(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the dated weights."""
-    return _export(visits.weight, Registry(spark, source_dir), output_dir)
+    return _export(visits.weight, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_cognitive_assessment(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_cognitive_assessment(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the cognitive screens, each with the same session's behaviour score."""
-    return _export(visits.cognitive_assessment, Registry(spark, source_dir), output_dir)
+    return _export(visits.cognitive_assessment, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_genetic_study(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_genetic_study(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the genetic tests that were done, one entry per technique."""
-    return _export(laboratory.genetic_study, Registry(spark, source_dir), output_dir)
+    return _export(laboratory.genetic_study, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_genetic_variations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_genetic_variations(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the altered genes, one entry per gene."""
-    return _export(laboratory.genetic_variations, Registry(spark, source_dir), output_dir)
+    return _export(laboratory.genetic_variations, Registry(spark, source_dir, settings), output_dir)
 
 
-def form_samples(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_samples(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Export the biobank samples of the lists and the laboratory logs."""
-    return _export(laboratory.samples, Registry(spark, source_dir), output_dir)
+    return _export(laboratory.samples, Registry(spark, source_dir, settings), output_dir)

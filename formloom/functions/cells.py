@@ -58,7 +58,7 @@ def _text(cell: str) -> str:
 def _numeric(cell: str, sql_type: str = "DOUBLE") -> str:
     # Most scores are a single digit, which needs no pattern.
     return (
-        f"CASE WHEN octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '9' THEN try_cast({cell} AS {sql_type})"
+        f"CASE WHEN octet_length({cell}) = 1 AND contains('0123456789', {cell}) THEN try_cast({cell} AS {sql_type})"
         f" WHEN {cell} RLIKE r'{_NUMBER}' THEN try_cast(try_cast({cell} AS DOUBLE) AS {sql_type}) END"
     )
 
@@ -82,7 +82,7 @@ def _finite(cell: str) -> str:
 
 
 def _date(cell: str) -> str:
-    # One pass turns a date round, and any other text into "--". The first hyphen tells the year's length.
+    # One pass puts a date's year first, and makes any other text "--". The first hyphen tells the year's length.
     turned = f"regexp_replace({cell}, r'(?s){_DAY_FIRST}|.+', '$3-$2-$1')"
     implied = f"IF({turned} < '{_FIRST_YEAR_19XX}', '20', '19')"
     century = f"CASE instr({turned}, '-') WHEN 5 THEN '' WHEN 3 THEN {implied} END"

@@ -48,7 +48,7 @@ def apply_corrections(
 def allocate_study_ids(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
 ) -> DataFrame:
-    """Give each newly eligible patient the next study id, building on the ledger last stored in ``output_dir``."""
+    """Give each newly eligible patient the next study id, building on the ledger that the last run stored."""
     return LedgerStore(output_folder(spark, output_dir, "ledger")).extend(Registry(spark, source_dir, settings)).records
 
 

@@ -27,7 +27,7 @@ def correctable_columns(table: str) -> list[str]:
 
 
 def fixes_to(table: str, corrections: DataFrame) -> DataFrame:
-    """One table's corrections. A date written year first is turned round, as the database has it."""
+    """One table's corrections. A date written year first is stored day first, like the database's own."""
     value = F.col("new_value")
     day_first = F.regexp_replace(value, r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$3-$2-$1")
     stored = F.when(F.col("target_column").startswith("fecha_"), day_first).otherwise(value)

@@ -8,6 +8,7 @@ from formloom.operators.ordered import number_rows
 from formloom.operators.sheets import header_cells
 from formloom.plans import biobank, clinic, cohort, course, genetics, phenotypes, study_ids
 from formloom.plans.registry import Registry
+from formloom.settings import RunSettings
 
 
 def clean_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,9 +142,9 @@ def clean_biobank_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return Registry(spark, source_dir).typed_log
 
 
-def read_id_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_id_ledger(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The ledger of study ids, split into site and number and numbered in natural order."""
-    registry = Registry(spark, source_dir)
+    registry = Registry(spark, source_dir, settings)
     study_ids.check_ledger(registry.ledger, registry.settings)
     return study_ids.in_natural_order(registry.ledger)
 

@@ -9,6 +9,7 @@ from formloom.operators.rows import stack_labelled
 from formloom.plans import clinic, corrections
 from formloom.plans.registry import Registry
 from formloom.quality import cells, keys, records
+from formloom.settings import RunSettings
 from formloom.sources.snapshot import Snapshot
 
 
@@ -68,9 +69,9 @@ def join_cardinality_violations(spark: SparkSession, source_dir: str) -> DataFra
     return Registry(spark, source_dir).while_allocating(keys.cardinality_violations)
 
 
-def join_fan_out_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def join_fan_out_report(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The records that get several baseline rows, and the repeated source rows behind them."""
-    return Registry(spark, source_dir).while_allocating(keys.fan_out)
+    return Registry(spark, source_dir, settings).while_allocating(keys.fan_out)
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,11 +104,11 @@ def consent_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.doubtful_consents(Registry(spark, source_dir).consents)
 
 
-def form_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+def form_completeness(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """Per site and baseline section, the records that are complete and those still to be verified."""
-    return Registry(spark, source_dir).while_allocating(records.completeness)
+    return Registry(spark, source_dir, settings).while_allocating(records.completeness)
 
 
-def overdue_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
+def overdue_follow_up(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The records counted as alive and followed that have had no visit for over half a year."""
-    return Registry(spark, source_dir).while_allocating(records.overdue)
+    return Registry(spark, source_dir, settings).while_allocating(records.overdue)

@@ -185,6 +185,15 @@ def test_a_delta_holds_only_what_changed(spark, folder, tmp_path):
     assert csv_rows(tmp_path / "delta-000002") == [] and rows_of(stored.table.read()) == before
 
 
+def test_deltas_from_the_command_line(spark, tmp_path):
+    later = [scale_entry("listed", "1-3-2020", "4"), scale_entry("late", "1-3-2020", "4")]
+    for sources in snapshot_with(tmp_path / "first"), snapshot_with(tmp_path / "later", esc_val_ela=later):
+        arguments = [sources, f"{tmp_path}/out", "--form", "kings_stage", "--ledger", f"{tmp_path}/ledger"]
+        assert cli.main(["delta", *arguments]) == 0
+    delta = picked(tmp_path / "out" / "kings_stage" / "delta-000001", "record_id", "repeat_instance", "kings_date")
+    assert delta == [("730-9", "2", "2020-03-01"), ("730-9", "3", "2020-06-01")]
+
+
 def test_a_query_by_name(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "eligible_patients" in capsys.readouterr().out
