@@ -73,8 +73,10 @@ def is_plain_scan(df: DataFrame) -> bool:
 
 
 def fits_one_task(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is within ``spark.sql.files.openCostInBytes``, below which Spark splits no file."""
-    return _input_bytes(df) <= _sql_conf(df).filesOpenCostInBytes()
+    """Whether ``df`` reads so little that Spark would both broadcast it and not split a file of that size."""
+    conf = _sql_conf(df)
+    limits = conf.autoBroadcastJoinThreshold(), conf.filesOpenCostInBytes(), conf.filesMaxPartitionBytes()
+    return _input_bytes(df) <= min(limits)
 
 
 def _sql_conf(df: DataFrame):

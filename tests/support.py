@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from formloom import sql_twins
 from formloom.sources.schemas import SOURCE_TABLES
 
-# Under these settings no table counts as small, so operators slice and salt as they would on a cluster.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "0"}
+# Under this setting no table counts as small, so operators slice and salt as they would on a cluster.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
