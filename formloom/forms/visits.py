@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formloom.forms.fields import COMPLETE, VISITS_EVENT, Fields, blank, copied
 from formloom.forms.repeating import Form, Instrument, form_from_entries, form_from_history
 from formloom.functions.logic import all_known, answer, any_known, recode, tick
-from formloom.operators.rows import complete_rows, keep_rows
+from formloom.operators.rows import complete_rows
 from formloom.plans import cohort, course
 from formloom.plans.clinic import SCALE_ITEMS
 from formloom.plans.registry import Registry
@@ -80,8 +80,8 @@ def advanced_respiratory(registry: Registry) -> Form:
 def functional_scale(registry: Registry) -> Form:
     """The form asks for one of the two cutting items, by whether a feeding tube was in place that day."""
     scores = (*SCALE_ITEMS, "total")
-    scored = keep_rows(registry.scale_visits.select("pid", *_VISIT_ORDER, *scores, "mitos"), any_known(scores))
-    entries = course.with_latest_nutrition(materialize(scored, "scored-visits"), registry.nutrition_visits)
+    visits = registry.keep("scale_visits").scale_visits.select("pid", *_VISIT_ORDER, *scores, "mitos")
+    entries = course.with_latest_nutrition(visits, registry.nutrition_visits)
     has_tube = F.coalesce(F.col("fecha_colocacion_peg") <= F.col("fecha_visita"), F.lit(False))
     fields = {
         **copied(alsfrs_date="fecha_visita", alsfrs_total_man="total", mitos_staging_man="mitos"),
@@ -95,7 +95,8 @@ def functional_scale(registry: Registry) -> Form:
         **copied(alsfrs_dyspnea="disnea", alsfrs_orthopnea="ortopnea", alsfrs_resp_failure=course.BREATHING),
         **_closing(registry, "alsfrs_update", "alsfrs"),
     }
-    return form_from_entries(registry, Instrument(VISITS_EVENT, "alsfrs"), entries, "pid", _VISIT_ORDER, fields)
+    instrument = Instrument(VISITS_EVENT, "alsfrs")
+    return form_from_entries(registry, instrument, entries, "pid", _VISIT_ORDER, fields, due=any_known(scores))
 
 
 def drug_treatment(registry: Registry) -> Form:

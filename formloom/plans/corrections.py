@@ -11,13 +11,13 @@ from pyspark.sql.types import StringType
 from formloom.operators.joins import lookup_join
 from formloom.operators.patch import cell_named_by, patch_cells
 from formloom.operators.rows import stack_labelled
+from formloom.operators.skew import broadcast_if_small
 from formloom.sources.schemas import CLINIC_TABLES
 
 # The tables that take corrections, and the key by which a correction names a row.
 TARGET_KEYS = {"pacientes": "pid", "datos_clinicos": "pid", "fun_res": "id"}
 
 CELL = ("target_table", "target_key", "target_column")
-REJECTIONS = ("unknown_table", "bad_column", "unknown_key")
 
 
 def correctable_columns(table: str) -> list[str]:
@@ -43,7 +43,7 @@ def _with_cell_value(cells: DataFrame, table: str, rows: DataFrame, into: str) -
     """Look up what ``rows`` hold in each cell; cells whose key is unknown drop out."""
     keyed = rows.withColumnRenamed(TARGET_KEYS[table], "target_key")
     value = cell_named_by("target_column", correctable_columns(table))
-    return cells.join(keyed, "target_key").select(*cells.columns, value.alias(into))
+    return broadcast_if_small(cells).join(keyed, "target_key").select(*cells.columns, value.alias(into))
 
 
 def corrected_cells(
@@ -68,14 +68,21 @@ def corrected_cells(
     return cells.select(*CELL, "correction_id", "old_value", "stored_value")
 
 
-def audit(corrections: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Each correction with its ``outcome``, and the ``winner_id`` of its cell unless it is rejected."""
+def _rejection(key_exists: Column) -> Column:
+    """Why a correction names no cell; null if it does name one."""
     table, column = F.col("target_table"), F.col("target_column")
     column_exists = F.coalesce(*(F.when(table == name, column.isin(correctable_columns(name))) for name in TARGET_KEYS))
-    outcome = (
+    return (
         F.when(F.isnull(column_exists), "unknown_table")
         .when(~column_exists, "bad_column")
-        .when(F.isnull("correction_id"), "unknown_key")
+        .when(~key_exists, "unknown_key")
+    )
+
+
+def audit(corrections: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Each correction with its ``outcome``, and the ``winner_id`` of its cell unless it is rejected."""
+    outcome = (
+        _rejection(key_exists=F.isnotnull("correction_id"))
         .when(F.col("correction_id") != F.col("row_id"), "superseded")
         .when(F.equal_null("old_value", "stored_value"), "unchanged")
         .otherwise("applied")
@@ -85,5 +92,11 @@ def audit(corrections: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def rejected(corrections: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The corrections that name no existing cell, with the reason as ``outcome``."""
-    return audit(corrections, raw).where(F.col("outcome").isin(*REJECTIONS)).drop("winner_id")
+    """The corrections that name no cell of the ``raw`` tables, with the reason as ``outcome``. Only keys are read."""
+    row = ["target_table", "target_key"]
+    keys = {table: rows.selectExpr(f"{TARGET_KEYS[table]} AS target_key") for table, rows in raw.items()}
+    aimed_at = broadcast_if_small(corrections.select(*row).distinct())
+    found = stack_labelled(keys, "target_table").join(aimed_at, row).withColumn("found", F.lit(True))
+    judged = lookup_join(corrections, found, row, spread_by=["row_id"])
+    outcome = _rejection(key_exists=F.isnotnull("found"))
+    return judged.select(*corrections.columns, outcome.alias("outcome")).where(F.isnotnull("outcome"))

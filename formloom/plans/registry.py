@@ -31,7 +31,7 @@ class dataset:
         if registry is None:
             return self
         name = self._build.__name__
-        with registry._locks.setdefault(name, RLock()):
+        with registry._lock(name):
             if name not in registry._datasets:
                 built = self._build(registry)
                 registry._datasets[name] = materialize(built, name) if name in registry._kept else built
@@ -62,7 +62,10 @@ class Registry:
         return Registry(self.spark, self.snapshot.folder, self.settings, **self._given | given)
 
     def keep(self, *names: str) -> Registry:
-        """Compute these datasets now, side by side, and store them: for a job that uses them many times."""
+        """Compute these datasets now, side by side, and store them: for a job that reads them many times.
+
+        Datasets that are built later use the stored copies. Ones that have been built already stay as they are.
+        """
         self._require_datasets(*names)
         self._kept.update(names)
         self.several(*names)
@@ -76,6 +79,9 @@ class Registry:
         """``build(self)``, with the study ``records`` that it will need being allocated in the meantime."""
         return run_together(self.spark, {"records": lambda: self.records, "built": lambda: build(self)})["built"]
 
+    def _lock(self, name: str) -> RLock:
+        return self._locks.setdefault(name, RLock())
+
     def _require_datasets(self, *names: str) -> None:
         unknown = [name for name in names if not isinstance(getattr(Registry, name, None), dataset)]
         if unknown:

@@ -64,6 +64,7 @@ class KeyedTable:
 
     An upsert writes the changed rows only, so its cost follows the batch and not the table. Readers
     lay the changes over the last full copy; after ``max_pending`` batches a new full copy is made.
+    What that copy covers is no longer read, but is left for the operator to remove.
     """
 
     folder: Folder

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formloom.functions.logic import any_known
-from formloom.operators.joins import lookup_join
 from formloom.operators.patch import fix_id, fixed_cell, winning_fixes
-from formloom.plans.corrections import TARGET_KEYS, correctable_columns, fixes_to
+from formloom.operators.skew import broadcast_if_small
+from formloom.plans.corrections import TARGET_KEYS, correctable_columns, fixes_to, rejected
 from formloom.session import run_together
 from formloom.sources.tables import AppendTable, KeyedTable
 from formloom.storage import Folder
@@ -51,7 +51,7 @@ class CorrectedTable:
         stored = self._table.read()
         writes = {
             "table": partial(self._table.upsert, self._changed_rows(stored, fixes), batch_id),
-            "quarantine": partial(self.quarantine.append, self._rejected(stored, fixes), batch_id),
+            "quarantine": partial(self.quarantine.append, rejected(fixes, {self.name: stored}), batch_id),
         }
         run_together(self.folder.spark, writes)
 
@@ -61,14 +61,5 @@ class CorrectedTable:
         if_newer = {fix: F.expr(f"IF({fix} <= set_by['{name}'], NULL, {fix})") for name, fix in ids.items()}
         setters = ", ".join(f"'{name}', coalesce({fix}, set_by['{name}'])" for name, fix in ids.items())
         cells = {name: fixed_cell(name) for name in columns} | {"set_by": f"map({setters}) AS set_by"}
-        touched = stored.join(winning_fixes(fixes, key, columns), key).withColumns(if_newer)
+        touched = stored.join(broadcast_if_small(winning_fixes(fixes, key, columns)), key).withColumns(if_newer)
         return touched.where(any_known(if_newer)).selectExpr(*(cells.get(name, name) for name in stored.columns))
-
-    def _rejected(self, stored: DataFrame, fixes: DataFrame) -> DataFrame:
-        keys = stored.selectExpr(f"{TARGET_KEYS[self.name]} AS target_key", "true AS known")
-        aimed_at = keys.join(fixes.select("target_key").distinct(), "target_key")
-        outcome = F.when(~F.col("target_column").isin(correctable_columns(self.name)), "bad_column").when(
-            F.isnull("known"), "unknown_key"
-        )
-        judged = lookup_join(fixes, aimed_at, ["target_key"], spread_by=["row_id"])
-        return judged.select(*fixes.columns, outcome.alias("outcome")).where(F.isnotnull("outcome"))

@@ -12,6 +12,7 @@ from formloom.functions.cells import WHOLE
 from formloom.functions.record_ids import number_of, site_of
 from formloom.operators.ordered import number_rows
 from formloom.operators.rows import complete_rows
+from formloom.operators.skew import broadcast_if_small
 from formloom.plans.study_ids import with_new_ids
 from formloom.session import run_together
 from formloom.sources.tables import INITIAL_LOAD, AppendTable
@@ -23,8 +24,10 @@ _COLUMNS = ("nhc", "site_id", "record_number", "record_id")
 
 @dataclass(frozen=True)
 class LiveLedger:
-    """A ledger that each batch of consents extends. A batch's records are stored together or not at all,
-    and the next number is always taken from what is stored, so a stop neither skips nor reuses one.
+    """A ledger that each batch of consents extends.
+
+    A batch's records are stored together or not at all, and the next number is always taken from what
+    is stored, so a stop neither skips nor reuses one.
     """
 
     folder: Folder
@@ -50,7 +53,10 @@ class LiveLedger:
         if self.table.has(batch_id):
             return
         stored = self.table.read()
-        newcomers = signed.distinct().join(stored.select("nhc").distinct(), "nhc", "anti")
+        # The batch goes to the ledger and not the other way, so that the ledger is scanned but not shuffled.
+        people = signed.distinct()
+        listed = stored.select("nhc").join(broadcast_if_small(people), "nhc", "semi").distinct()
+        newcomers = people.join(listed, "nhc", "anti")
         steps = {
             "last_number": lambda: stored.agg(F.max("record_number")).first()[0] or 0,
             "queue": lambda: number_rows(newcomers, "place", ["nhc"]),

@@ -75,6 +75,7 @@ def test_sheets_keep_their_row_order_wherever_they_are_split(spark, tmp_path, sp
 
 
 def test_an_unclosed_quote_is_an_error(spark, tmp_path):
+    # A made-up file that is broken on purpose.
     (tmp_path / "cut.csv").write_text('A,B\n1,"never closed\n2,x\n')
     with pytest.raises(SourceSchemaError, match="unclosed quote"):
         read_banner_csv(spark, str(tmp_path), ["a", "b"])
