@@ -48,12 +48,11 @@ def form_from_entries(
 
     An entry that several records claim is set aside and reported, or stops a strict run: exporting
     it under each of them would count one measurement twice. Since key and record correspond one to
-    one in what remains, entries are numbered by key, before any join. ``order_by`` must be unique.
+    one in what remains, entries can be numbered by key. ``order_by`` must be unique.
     """
     counted = F.isnotnull(key) if due is None else F.isnotnull(key) & due
-    numbered = scan_in_order(entries, order_by, [key], number_into="repeat_instance", where=counted)
     claims = registry.records.groupBy(key).agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS claims"))
-    claimed = lookup_join(numbered, claims, [key], "inner", spread_by=order_by, keys_like=entries)
+    claimed = scan_in_order(entries, order_by, [key], number_into="repeat_instance", where=counted, inner_join=claims)
 
     laid_out = lay_out(claimed, instrument.fields(fields), keep=(key, "claims", "record_id"))
     stored, disputed = materialize_observing(laid_out, instrument.name, F.expr("count_if(claims > 1)"))

@@ -6,8 +6,7 @@ sampling and salted. Adaptive execution alone would not do: it splits neither a
 aggregate nor the optional side of an outer join.
 
 Keys have the same name on both sides and appear once in the result. A null key matches nothing,
-unless ``nulls_match`` is set. Where the left side is costly to compute, ``keys_like`` can name a cheaper
-table with much the same keys to sample instead.
+unless ``nulls_match`` is set.
 """
 
 from __future__ import annotations
@@ -44,7 +43,6 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     nulls_match: bool = False,
-    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, or a few.
 
@@ -53,7 +51,7 @@ def lookup_join(
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    return _look_up(rows, [sized_up(lookup)], on, how, spread_by, nulls_match, rows if keys_like is None else keys_like)
+    return _look_up(rows, [sized_up(lookup)], on, how, spread_by, nulls_match, rows)
 
 
 def with_lookups(rows: DataFrame, lookups: Mapping[str, Sequence[DataFrame]], *, spread_by: Sequence[str]) -> DataFrame:
@@ -92,7 +90,7 @@ def _look_up(
         if is_small:
             lookup = F.broadcast(lookup)
         elif salts is not None:
-            _require_equal_key_types(rows, lookup, on)
+            require_equal_key_types(rows, lookup, on)
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys = [*on, "_salt"]
         rows = equi_join(rows, lookup, keys, how, nulls_match=nulls_match)
@@ -110,7 +108,8 @@ def fan_out_join(
 ) -> DataFrame:
     """A ``left``, ``inner`` or ``full`` join in which keys may repeat on both sides, so that rows multiply.
 
-    A hot key on either side is spread over tasks, even if its rows are exact copies.
+    A hot key on either side is spread over tasks, even if its rows are exact copies. Where ``left`` is
+    costly to compute, ``keys_like`` can name a cheaper table with much the same keys to sample instead.
     """
     if how not in ("left", "inner", "full"):
         raise ValueError(f"unsupported join type {how}")
@@ -132,7 +131,7 @@ def fan_out_join(
     return equi_join(left, right, keys, how, nulls_match=nulls_match).drop("_left_salt", "_right_salt")
 
 
-def _require_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
+def require_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     """Hot keys are recognised by their hash, which differs between an int and the same bigint."""
     for key in on:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from formloom.functions.cells import quoted
 from formloom.functions.logic import any_known
 from formloom.operators import skew
+from formloom.operators.joins import require_equal_key_types, sized_up
 from formloom.operators.rows import keep_rows, stack
 from formloom.operators.slices import Slices
 from formloom.storage import materialize
@@ -63,27 +64,42 @@ def scan_in_order(
     number_into: str | None = None,
     fill: Sequence[str] = (),
     where: Column | None = None,
+    inner_join: DataFrame | None = None,
 ) -> DataFrame:
     """``number_rows`` and ``fill_down`` over one shuffle, on the rows ``where`` a condition holds.
 
     Giving the condition here rather than filtering first spares the sampling passes from evaluating it.
+    An ``inner_join`` to a table with one row per group shares the shuffle too, with the slices as its salt.
     """
     slices = None if by and skew.fits_one_task(df) else Slices.sample(df, by, order_by)
     if where is not None:
         df = keep_rows(df, where)
     if slices is None:
-        return _scan_windows(df, by, order_by, number_into, fill)
+        scanned = _scan_windows(df, by, order_by, number_into, fill)
+    else:
+        scanned = _scan_slices(df, slices, number_into, fill)
 
+    if inner_join is not None:
+        require_equal_key_types(df, inner_join, by)
+        groups = sized_up(inner_join)
+        if slices is None or skew.fits_broadcast(groups):
+            scanned = scanned.join(skew.broadcast_if_small(groups), list(by))
+        else:
+            scanned = scanned.join(slices.copy_to_each(groups), [*by, "_slice"])
+    return scanned.drop("_slice")
+
+
+def _scan_slices(df: DataFrame, slices: Slices, number_into: str | None, fill: Sequence[str]) -> DataFrame:
     in_cut_groups = df.where(slices.may_be_cut())
     inherited = _inherited(in_cut_groups if number_into else _with_values(in_cut_groups, fill), slices, fill)
     merged = {name: F.expr(f"coalesce({quoted(name)}, _last_{i})") for i, name in enumerate(fill)}
     if number_into:
         merged[number_into] = F.expr(f"{quoted(number_into)} + coalesce(_rows, 0L)")
     return (
-        _scan_windows(slices.assign(df).drop("_position"), [*by, "_slice"], order_by, number_into, fill)
+        _scan_windows(slices.assign(df).drop("_position"), [*slices.by, "_slice"], slices.order_by, number_into, fill)
         .join(F.broadcast(inherited), "_slice", "left")
         .withColumns(merged)
-        .drop(*inherited.columns)
+        .drop(*inherited.columns[1:])
     )
 
 
@@ -108,23 +124,19 @@ def _with_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _inherited(rows: DataFrame, slices: Slices, fill: Sequence[str]) -> DataFrame:
     """What its group's earlier slices hand on to each slice. With one row per slice, it is safe to broadcast."""
     last_values = (f"max_by({cell}, IF({cell} IS NULL, NULL, _position))" for cell in map(quoted, fill))
+    # A slice with nothing of its own to hand on still inherits, so each gets a row that counts for nothing.
+    every_slice = rows.sparkSession.range(len(slices), numPartitions=1).selectExpr("int(id) AS _slice")
     handed_on = (
-        slices.assign(rows)
+        stack([slices.assign(rows), every_slice])
         .groupBy("_slice")
-        .agg(F.expr("count(*) AS _rows"), *(F.expr(f"{value} AS _last_{i}") for i, value in enumerate(last_values)))
-    )
-    # Every slice asks, even one with nothing of its own to hand on.
-    asking = rows.sparkSession.range(len(slices), numPartitions=1).selectExpr("int(id) AS _slice", "true AS _asks")
-    earlier = "OVER (PARTITION BY _owner ORDER BY _slice, _asks NULLS LAST ROWS UNBOUNDED PRECEDING)"
-    return (
-        stack([handed_on, asking])
-        .withColumn("_owner", slices.owner_of("_slice"))
-        .selectExpr(
-            "_slice",
-            "_asks",
-            f"sum(_rows) {earlier} AS _rows",
-            *(f"last(_last_{i}, true) {earlier} AS _last_{i}" for i in range(len(fill))),
+        .agg(
+            F.expr("count(_position) AS _rows"),
+            *(F.expr(f"{value} AS _last_{i}") for i, value in enumerate(last_values)),
         )
-        .where("_asks")
-        .drop("_asks")
+    )
+    earlier = "OVER (PARTITION BY _owner ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return handed_on.withColumn("_owner", slices.owner_of("_slice")).selectExpr(
+        "_slice",
+        f"sum(_rows) {earlier} AS _rows",
+        *(f"last(_last_{i}, true) {earlier} AS _last_{i}" for i in range(len(fill))),
     )

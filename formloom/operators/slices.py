@@ -6,16 +6,21 @@ task that is run again after an executor is lost puts every row where it was bef
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType
 
 from formloom.functions.cells import quoted
 from formloom.operators import skew
 
+UNCUT = -1
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -68,22 +73,22 @@ class Slices:
         return F.get(_literal([str(owner) for owner in self.owners], IntegerType()), slice_no)
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add each row's ``_position`` and ``_slice``; the slice is null in a group that isn't cut.
+        """Add each row's ``_position`` and ``_slice``; the slice is ``UNCUT`` in a group that isn't cut.
 
         The slice is the last start at or before the position. The binary search for it is unrolled into
         one column per step, which keeps it in generated code, and each step holds only the starts that it
         can reach, so the plan contains each of them once.
         """
+        position = F.expr(_position(self.by, self.order_by))
+        # Read from JSON, the starts have nullable fields. Matching that once spares a cast at every step.
+        position_type = df.select(position).schema[0].dataType.toNullable()
         placed = df.withColumns(
-            {
-                "_position": F.when(self.may_be_cut(), F.expr(_position(self.by, self.order_by))),
-                "_group": F.expr(_group(self.by)),
-            }
+            {"_position": F.when(self.may_be_cut(), position.cast(position_type)), "_group": F.expr(_group(self.by))}
         )
         tables, steps, found = {}, {}, "-1"
         for stride in (1 << bit for bit in reversed(range(len(self).bit_length()))):
             reachable = self.starts[stride - 1 :: 2 * stride]
-            tables[f"_starts_{stride}"] = _literal(reachable, placed.schema["_position"].dataType)
+            tables[f"_starts_{stride}"] = _literal(reachable, position_type)
             pivot = f"get(_starts_{stride}, shiftright({found} + 1, {stride.bit_length()}))"
             steps[f"_step_{stride}"] = f"{found} + IF({pivot} <= _position, {stride}, 0)"
             found = f"_step_{stride}"
@@ -91,10 +96,19 @@ class Slices:
         return (
             placed.withColumns(tables)
             .selectExpr("*", *(f"{step} AS {name}" for name, step in steps.items()))
-            .withColumn("_slice", F.when(owner == F.col("_group"), F.col(found)))
+            .withColumn("_slice", F.when(owner == F.col("_group"), F.col(found)).otherwise(UNCUT))
             .drop("_group", *tables, *steps)
         )
 
+    def copy_to_each(self, table: DataFrame) -> DataFrame:
+        """Repeat the rows of a table keyed by group, once for each ``_slice`` in which that group can have rows."""
+        ends = [bisect_right(self.owners, owner) for owner in range(len(self.hashes))]
+        spans = [json.dumps([UNCUT, *range(start, end)]) for start, end in pairwise([0, 0, *ends])]
+        hashes = _literal([str(key) for key in self.hashes], LongType())
+        place = F.when(self.may_be_cut(), F.array_position(hashes, F.expr(skew.key_hash(self.by)))).otherwise(0)
+        own_span = F.get(_literal(spans, ArrayType(IntegerType())), place.cast("int"))
+        return table.withColumn("_slice", F.explode(own_span))
+
 
 def _group(by: Sequence[str]) -> str:
     return f"struct({', '.join(map(quoted, by)) or 0})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from functools import partial
-from threading import RLock
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,7 @@ class dataset:
     def __get__(self, registry: Registry | None, owner: type) -> Any:
         if registry is None:
             return self
-        name = self._build.__name__
-        with registry._lock(name):
-            if name not in registry._datasets:
-                built = self._build(registry)
-                registry._datasets[name] = materialize(built, name) if name in registry._kept else built
-            return registry._datasets[name]
+        return registry._once(self._build.__name__, partial(self._build, registry))
 
 
 class Registry:
@@ -54,7 +49,7 @@ class Registry:
         self._given = given
         self._datasets = dict(given)
         self._kept: set[str] = set()
-        self._locks: dict[str, RLock] = {}
+        self._locks: dict[str, Lock] = {}
         self._require_datasets(*given)
 
     def with_datasets(self, **given: DataFrame) -> Registry:
@@ -79,8 +74,11 @@ class Registry:
         """``build(self)``, with the study ``records`` that it will need being allocated in the meantime."""
         return run_together(self.spark, {"records": lambda: self.records, "built": lambda: build(self)})["built"]
 
-    def _lock(self, name: str) -> RLock:
-        return self._locks.setdefault(name, RLock())
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._datasets:
+                self._datasets[name] = materialize(build(), name) if name in self._kept else build()
+            return self._datasets[name]
 
     def _require_datasets(self, *names: str) -> None:
         unknown = [name for name in names if not isinstance(getattr(Registry, name, None), dataset)]
@@ -88,7 +86,8 @@ class Registry:
             raise ValueError(f"no such dataset: {', '.join(unknown)}")
 
     def raw(self, table: str) -> DataFrame:
-        return self.snapshot.read(table)
+        """A landed table, whose files are listed only once however many datasets read it."""
+        return self._once(f"raw {table}", partial(self.snapshot.read, table))
 
     def corrected(self, table: str) -> DataFrame:
         return corrections.corrected(table, self.raw(table), self.raw("corrections"))

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.functions.cells import INTEGER, CellKind
+from formloom.functions.cells import INTEGER, TEXT, CellKind
 from formloom.functions.logic import total
 from formloom.operators.codes import label_in
 from formloom.operators.rows import keep_rows, stack
@@ -29,8 +29,7 @@ def cell_classes(table: DataFrame, kinds: Mapping[str, CellKind]) -> DataFrame:
     """
 
     def survivors(column: str, kind: CellKind) -> Column:
-        written = F.count_if(F.col(column).rlike(r"[^ \t\r\n]"))
-        return F.array(F.count("*"), written, F.count(kind.unchecked(column)), F.count(kind(column)))
+        return F.array(*map(F.count, ("*", TEXT(column), kind.unchecked(column), kind(column))))
 
     pairs = (item for column, kind in kinds.items() for item in (F.lit(column), survivors(column, kind)))
     per_column = table.agg(F.create_map(*pairs).alias("counts")).selectExpr("explode(counts) AS (source_column, n)")

@@ -12,22 +12,24 @@ from formloom.functions.logic import any_known
 from formloom.operators.joins import lookup_join
 from formloom.plans import clinic
 from formloom.sources.tables import AppendTable
-from formloom.storage import Folder, materialize
+from formloom.storage import Folder
 from formloom.streaming.runtime import start_batches
 
 ACCEPTED = "accepted"
 
 
-def _triage(entries: DataFrame, registered: DataFrame) -> DataFrame:
+def _triage(entries: DataFrame, patients: DataFrame) -> DataFrame:
     """The entries cleaned, with an ``outcome``: ``accepted``, or the first reason why one can't be used."""
     outcome = (
-        F.when(F.isnull("registered"), "unknown_patient")
+        F.when(F.isnull("pid") | F.col("unregistered"), "unknown_patient")
         .when(F.isnull("fecha_visita"), "no_date")
         .when(any_known([*clinic.SCALE_ITEMS, "kings", "total"]), ACCEPTED)
         .otherwise("no_scores")
     )
-    matched = lookup_join(entries, registered, ["pid"], spread_by=["row_id"]).select(*entries.columns, "registered")
-    return clinic.scale_visits(matched).withColumn("outcome", outcome).drop("registered")
+    # The unregistered are few, so looking them up usually spares shuffling the entries.
+    strangers = entries.select("pid").distinct().join(patients, "pid", "anti").withColumn("unregistered", F.lit(True))
+    matched = lookup_join(entries, strangers, ["pid"], spread_by=["row_id"]).select(*entries.columns, "unregistered")
+    return clinic.scale_visits(matched).withColumn("outcome", outcome).drop("unregistered")
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,9 @@ class ScaleIntake:
         return self._entries.read().where("destination = 'quarantine'").drop("destination")
 
     def start(self, entries: DataFrame, patients: DataFrame, every: str | None = None) -> StreamingQuery:
-        registered = materialize(patients.selectExpr("pid", "true AS registered"), "registered")
         destination = F.when(F.col("outcome") == ACCEPTED, "accepted").otherwise("quarantine")
 
         def take(batch: DataFrame, batch_id: int) -> None:
-            self._entries.append(_triage(batch, registered).withColumn("destination", destination), batch_id)
+            self._entries.append(_triage(batch, patients).withColumn("destination", destination), batch_id)
 
         return start_batches(entries, take, self.folder, every)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formloom.operators.ordered import fill_down, number_rows, scan_in_order
+from formloom.storage import materialize
 from tests.support import in_order, plan_of, rows_of, spark_conf
 
 SCHEMA = "grp STRING, at TIMESTAMP_NTZ, id BIGINT, rare STRING, common INT"
@@ -65,6 +66,17 @@ def test_rows_outside_the_condition_neither_count_nor_hand_on(spark, rows):
     assert rows_of(scanned) == in_order(scanned_by_loop([row for row in rows if row[1] is None], True))
 
 
+def test_a_join_to_the_groups_shares_the_scans_shuffle(spark, as_if_large, rows):
+    names = {"hot \\ 'one' 😀": "large", "g1": "small", None: "nobody", "absent": "unused"}
+    table = materialize(spark.createDataFrame(rows, SCHEMA), "test")
+    groups = spark.createDataFrame(names.items(), "grp STRING, name STRING")
+    alone = scan_in_order(table, ["at", "id"], ["grp"], number_into="n")
+    joined = scan_in_order(table, ["at", "id"], ["grp"], number_into="n", inner_join=groups)
+    assert plan_of(joined).count("Exchange") == plan_of(alone).count("Exchange") + 1
+    expected = ((row[2], row[5], names[row[0]]) for row in scanned_by_loop(rows, True) if row[0] and row[0] in names)
+    assert rows_of(joined.select("id", "n", "name")) == in_order(expected)
+
+
 def test_a_hot_group_is_spread_over_tasks_even_on_a_single_day(spark):
     table = spark.range(600_000).selectExpr("IF(id % 3 = 0, -1, id DIV 10) AS grp", "DATE '2020-01-01' AS day", "id")
     with spark_conf(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": "32"}):
@@ -74,6 +86,15 @@ def test_a_hot_group_is_spread_over_tasks_even_on_a_single_day(spark):
     assert max(highest) == 200_000
 
 
+@pytest.mark.parametrize("by", [[], ["grp"]])
+def test_numbers_stay_the_same_when_shuffle_output_is_lost(spark, rows, by):
+    numbered = number_rows(spark.createDataFrame(rows, SCHEMA).repartition(5), "n", ["at", "id"], by)
+    before = in_order(numbered.collect())
+    context = spark.sparkContext
+    context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+    assert in_order(numbered.collect()) == before
+
+
 @pytest.mark.parametrize("by", [[], ["grp"]])
 @pytest.mark.parametrize("count", [0, 1])
 def test_tiny_tables(spark, rows, by, count):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from formloom import Registry
+from formloom import Registry, cli
 from formloom.sources.snapshot import Snapshot
 from formloom.streaming.corrections import CorrectedTable
 from formloom.streaming.intake import ScaleIntake
@@ -130,3 +130,11 @@ def test_study_ids_are_gapless_and_never_change(spark, folder, inbox, messy_dir)
     numbers = range(last + 1, last + 1 + len(records))
     assert in_order(row[1:] for row in records) == [(55, number, f"55-{number}") for number in numbers]
     assert early and early == [row for row in records if row[2] <= last + len(early)]
+
+
+@pytest.mark.parametrize("job", ["intake", "follow-up", "ventilation", "monthly", "corrections", "study-ids"])
+def test_streams_catch_up_from_the_command_line(inbox, messy_dir, tmp_path, job):
+    for table in "esc_val_ela", "fun_res", "datos_antro", "corrections", "consents":
+        inbox.third(table, 0)
+    assert cli.main(["stream", job, messy_dir, str(inbox.path), f"{tmp_path}/state"]) == 0
+    assert list(tmp_path.glob("state/**/batch_id=0/**/*.parquet"))
