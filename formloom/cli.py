@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ def _summary(function: Callable) -> str:
 
 
 def _settings(args: argparse.Namespace) -> RunSettings:
-    return RunSettings(args.site, args.run_date, args.mode, args.strict, args.biobank_name, args.biobank_link)
+    return RunSettings(**{setting.name: getattr(args, setting.name) for setting in fields(RunSettings)})
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,7 +96,8 @@ def _delta(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export only the rows of a repeating form that have changed since it was last exported this way."""
     registry, _ = LedgerStore(Folder(spark, args.ledger)).latest_for(Registry(spark, args.sources, _settings(args)))
     form = OUTPUTS[args.form](registry.with_datasets(records=registry.ledger))
-    return StoredForm(Folder(spark, args.output) / args.form).merge(form.rows).groupBy("change_kind").count()
+    stored = StoredForm(Folder(spark, args.output) / args.form, args.system_prefix)
+    return stored.merge(form.rows).groupBy("change_kind").count()
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -147,6 +149,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="stop at a failed check instead of reporting it")
     command.add_argument("--biobank-name", default=RunSettings.biobank_name)
     command.add_argument("--biobank-link", default=RunSettings.biobank_link)
+    command.add_argument("--system-prefix", default="", help="put before the event, instrument and instance headers")
 
 
 def _parser() -> argparse.ArgumentParser:

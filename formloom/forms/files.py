@@ -12,16 +12,23 @@ from formloom.storage import Folder
 
 QUARANTINE = "_quarantine"
 
+# The columns that tell the data capture system where a row goes, as opposed to the study's own fields.
+_SYSTEM_COLUMNS = ("event_name", "repeat_instrument", "repeat_instance")
 
-def write_in_record_order(rows: DataFrame, folder: Folder) -> None:
+
+def file_header(rows: DataFrame, system_prefix: str) -> list[str]:
+    return [system_prefix + name if name in _SYSTEM_COLUMNS else name for name in rows.columns]
+
+
+def write_in_record_order(rows: DataFrame, folder: Folder, system_prefix: str = "") -> None:
     """Write an import file in natural order of record id, and then of instance if the form repeats."""
-    instance = ["repeat_instance"] if "repeat_instance" in rows.columns else []
-    write_import_csv(rows, folder, [*natural_order(), *instance])
+    instance = [f"{system_prefix}repeat_instance"] if "repeat_instance" in rows.columns else []
+    write_import_csv(rows.toDF(*file_header(rows, system_prefix)), folder, [*natural_order(), *instance])
 
 
-def write_form(form: Form, run_folder: Folder, name: str) -> None:
+def write_form(form: Form, run_folder: Folder, name: str, system_prefix: str) -> None:
     """Write ``<name>`` as CSV and, if some entries are disputed, ``_quarantine/<name>`` as Parquet."""
-    writes = {"form": lambda: write_in_record_order(form.rows, run_folder / name)}
+    writes = {"form": lambda: write_in_record_order(form.rows, run_folder / name, system_prefix)}
     if form.disputed is not None:
         writes["quarantine"] = lambda: form.disputed.write.parquet((run_folder / QUARANTINE / name).path)
     run_together(run_folder.spark, writes)

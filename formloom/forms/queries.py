@@ -21,7 +21,7 @@ from formloom.storage import output_folder
 def _export(build: Callable[[Registry], Form], registry: Registry, output_dir: str | None) -> DataFrame:
     form, name = registry.while_allocating(build), build.__name__
     with output_folder(registry.spark, output_dir, "form").publish(f"{registry.settings.run_name}-{name}") as folder:
-        write_form(form, folder, name)
+        write_form(form, folder, name, registry.settings.system_prefix)
     return form.rows
 
 

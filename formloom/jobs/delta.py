@@ -36,6 +36,7 @@ class StoredForm:
     """A repeating form as the data capture system holds it, and the import files that brought it there."""
 
     folder: Folder
+    system_prefix: str = ""
 
     @property
     def table(self) -> KeyedTable:
@@ -55,6 +56,6 @@ class StoredForm:
         changed = comparison.where("change_kind IN ('inserted', 'updated')").select(*form.columns)
         # The file comes first: after a stop in between, the next run finds the same changes again.
         with self.folder.publish(f"delta-{batch_id:06d}") as staging:
-            write_in_record_order(changed, staging)
+            write_in_record_order(changed, staging, self.system_prefix)
         self.table.upsert(changed, batch_id)
         return comparison

@@ -8,7 +8,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from formloom.forms import baseline, laboratory, visits
-from formloom.forms.files import write_form
+from formloom.forms.files import file_header, write_form
 from formloom.forms.repeating import Form
 from formloom.jobs.account import describe
 from formloom.jobs.correct import quarantine_rejected
@@ -64,13 +64,14 @@ def export_registry(registry: Registry, output: Folder, ledger: LedgerStore | No
         if ledger:
             ledger.store(registry.records, ledger_run)
 
-    def written(name: str, columns: list[str]) -> DataFrame:
-        instance = "repeat_instance" if "repeat_instance" in columns else "NULL"
-        rows = read_import_csv(output / registry.settings.run_name / name, columns)
+    def written(name: str, form: DataFrame) -> DataFrame:
+        header = file_header(form, registry.settings.system_prefix)
+        rows = read_import_csv(output / registry.settings.run_name / name, header).toDF(*form.columns)
+        instance = "repeat_instance" if "repeat_instance" in form.columns else "NULL"
         return rows.selectExpr("coalesce(record_id, '') AS record_id", f"int({instance}) AS instance")
 
     return describe(
-        {name: written(name, form.rows.columns) for name, form in forms.items()},
+        {name: written(name, form.rows) for name, form in forms.items()},
         "count(DISTINCT record_id) AS record_count",
         "max(instance) AS max_instance",
     )
@@ -87,7 +88,7 @@ def _write_outputs(registry: Registry, folder: Folder) -> dict[str, Form]:
 
     def write(name: str) -> Form:
         form = builders[name]()
-        write_form(form, folder, name)
+        write_form(form, folder, name, registry.settings.system_prefix)
         return form
 
     return run_together(spark, {name: partial(write, name) for name in OUTPUTS})

@@ -120,4 +120,4 @@ def _position(by: Sequence[str], order_by: Sequence[str]) -> str:
 
 
 def _literal(items: Sequence[str], item_type: DataType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(items)}]"), ArrayType(item_type))
+    return F.from_json(F.lit(f"[{','.join(items)}]"), ArrayType(item_type), {"mode": "FAILFAST"})

@@ -18,6 +18,8 @@ class RunSettings:
 
     ``site`` prefixes new study ids. ``mode`` tells a production export from a trial one in the
     output folder's name. A ``strict`` run stops at a failed check instead of reporting it.
+    ``system_prefix`` goes before the event, instrument and instance headers of the import files, for
+    a data capture system that marks its own columns that way.
     """
 
     site: int = 4100
@@ -26,6 +28,7 @@ class RunSettings:
     strict: bool = False
     biobank_name: str = "Registry Biobank"
     biobank_link: str = "https://biobank.example/"
+    system_prefix: str = ""
 
     def __post_init__(self) -> None:
         if not 0 <= self.site < 10**18:

@@ -62,13 +62,13 @@ def picked(folder, *columns):
 
 def test_export_from_the_command_line_after_a_stop(spark, tmp_path, monkeypatch):
     arguments = ["export", snapshot_with(tmp_path / "in"), f"{tmp_path}/out", "--ledger", f"{tmp_path}/ledger"]
-    arguments += ["--site", "55", "--run-date", "2026-03-04", "--mode", "test", "--strict"]
+    arguments += ["--site", "55", "--run-date", "2026-03-04", "--mode", "test", "--strict", "--system-prefix", "edc_"]
     run, write_form = tmp_path / "out" / "20260304-test", export.write_form
 
-    def stop_at_samples(form, folder, name):
+    def stop_at_samples(form, folder, name, prefix):
         if name == "samples":
             raise InterruptedError
-        write_form(form, folder, name)
+        write_form(form, folder, name, prefix)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(export, "write_form", stop_at_samples)
@@ -80,21 +80,21 @@ def test_export_from_the_command_line_after_a_stop(spark, tmp_path, monkeypatch)
     ids = [("55-10", "3", "died"), ("55-11", "2", "late"), ("55-12", "9", ""), ("730-9", "1", "listed")]
     assert picked(run / "patient_ids", "record_id", "nhc", "pid") == ids
     assert picked(tmp_path / "ledger" / "ledger-000001", "record_id", "nhc", "pid") == ids
-    baseline_columns = ("record_id", "event_name", "status", "death_date", "ci", "nhc", "status_update")
+    baseline_columns = ("record_id", "edc_event_name", "status", "death_date", "ci", "nhc", "status_update")
     assert picked(run / "baseline", *baseline_columns) == [
         ("55-10", "basic_arm_1", "0", "2024-07-09", "", "", "2026-03-04"),
         ("55-11", "basic_arm_1", "1", "", "1", "C2", "2026-03-04"),
         ("55-12", "basic_arm_1", "1", "", "1", "", "2026-03-04"),
     ]
-    scale_columns = ("repeat_instance", "alsfrs_date", "alsfrs_total_man", "alsfrs_cutting_nopeg", "alsfrs_cutting_peg")
-    assert picked(run / "functional_scale", *scale_columns) == [
+    scale_columns = ("alsfrs_date", "alsfrs_total_man", "alsfrs_cutting_nopeg", "alsfrs_cutting_peg")
+    assert picked(run / "functional_scale", "edc_repeat_instance", *scale_columns) == [
         ("1", "2020-02-01", "48", "4", ""),
         ("2", "2020-06-01", "36", "", "3"),
     ]
     assert picked(run / "genetic_study", "analy_seq", "analy_gene_triplepcr___ar") == [("6", "0"), ("1", "")]
     variations = picked(run / "genetic_variations", "record_id", "gen_gene", "gen_alle2_cnv_n")
     assert variations == [("55-10", "HGNC:10555", "31")]
-    assert [file.read_text()[:21] for file in (run / "drug_treatment").glob("*.csv")] == ["record_id,event_name,"]
+    assert [file.read_text()[:25] for file in (run / "drug_treatment").glob("*.csv")] == ["record_id,edc_event_name,"]
     assert csv_rows(run / "drug_treatment") == []
 
 
