@@ -18,7 +18,7 @@ from formloom.errors import RegistryError
 from formloom.forms import queries as form_queries
 from formloom.jobs import queries as job_queries
 from formloom.jobs.delta import StoredForm
-from formloom.jobs.export import OUTPUTS, export_registry
+from formloom.jobs.export import OUTPUTS
 from formloom.jobs.extract import extract_clinic
 from formloom.jobs.land import SHEET_TABLES, csv_sheet_rows, land_sheets
 from formloom.jobs.ledger import LedgerStore
@@ -83,9 +83,7 @@ def _settings(args: argparse.Namespace) -> RunSettings:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Correct and clean every source, allocate study ids, and write the thirteen import files."""
-    ledger = LedgerStore(Folder(spark, args.ledger)) if args.ledger else None
-    return export_registry(Registry(spark, args.sources, _settings(args)), Folder(spark, args.output), ledger)
+    return job_queries.registry_export_run(spark, args.sources, args.output, _settings(args), args.ledger)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -169,7 +167,8 @@ def _parser() -> argparse.ArgumentParser:
         _add_settings(job)
         return job
 
-    storing_job("export", _export).add_argument("--ledger", help="folder that carries the study ids from run to run")
+    export = storing_job("export", _export, job_queries.registry_export_run)
+    export.add_argument("--ledger", help="folder that carries the study ids from run to run")
     delta = storing_job("delta", _delta)
     delta.add_argument("--form", required=True, choices=sorted(OUTPUTS.keys() - {"baseline", "patient_ids"}))
     delta.add_argument("--ledger", required=True, help="as kept by export or allocate; no new ids are given here")

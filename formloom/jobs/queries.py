@@ -14,14 +14,21 @@ from formloom.jobs.loads import load_clinic, load_workbooks
 from formloom.plans.registry import Registry
 from formloom.settings import RunSettings
 from formloom.sources.import_csv import read_import_csv, write_import_csv
-from formloom.storage import output_folder
+from formloom.storage import Folder, output_folder, scratch_scope
 
 
 def registry_export_run(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Correct and clean every source, allocate study ids, and write the thirteen import files."""
-    return export_registry(Registry(spark, source_dir, settings), output_folder(spark, output_dir, "export"))
+    ledger = LedgerStore(Folder(spark, ledger_dir)) if ledger_dir else None
+    with scratch_scope():
+        registry = Registry(spark, source_dir, settings)
+        return export_registry(registry, output_folder(spark, output_dir, "export"), ledger)
 
 
 def clinic_database_load(
@@ -35,7 +42,8 @@ def workbook_sources_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
 ) -> DataFrame:
     """Store the consent, cohort and biobank sheets as six typed tables."""
-    return load_workbooks(Registry(spark, source_dir, settings), output_folder(spark, output_dir, "clean"))
+    with scratch_scope():
+        return load_workbooks(Registry(spark, source_dir, settings), output_folder(spark, output_dir, "clean"))
 
 
 def apply_corrections(

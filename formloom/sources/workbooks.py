@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from functools import reduce
@@ -32,7 +33,8 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
     # The helpers are nested so that they travel with the task and executors need not install this package.
     def text_of(item: ElementTree.Element) -> str:
-        return "".join(run.text or "" for run in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
+        text = "".join(run.text or "" for run in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
+        return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
 
     def cells_of(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
         cells: list[str | None] = []
@@ -54,7 +56,10 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
             shared = [text_of(item) for item in items]
             links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
             parts = {link.get("Id"): posixpath.join("/xl", link.get("Target")).lstrip("/") for link in links}
-            for sheet in ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+            book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+            if any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr")):
+                raise ValueError(f"{file_name} counts days from 1904, which would put its dates four years early")
+            for sheet in book.iterfind("{*}sheets/{*}sheet"):
                 row_no = 0
                 for _, element in ElementTree.iterparse(archive.open(parts[sheet.get(_RELATION_ID)])):
                     if element.tag.endswith("}row"):

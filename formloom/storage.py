@@ -99,7 +99,7 @@ _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", de
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes within the block once it ends, so that a stream piles none up."""
+    """Remove the tables that ``materialize`` makes within the block once it ends, so that they don't pile up."""
     made: list[Folder] = []
     token = _made_in_scope.set(made)
     try:

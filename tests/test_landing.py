@@ -8,6 +8,7 @@ from xml.sax.saxutils import escape
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from formloom import Registry, cli
 from formloom.errors import CheckFailed, SourceSchemaError
@@ -84,7 +85,7 @@ def test_jdbc_ranges_cover_a_table_once(spark, messy_dir, tmp_path, table):
     assert JdbcDatabase(url).count(spark, table) == rows.count()
 
 
-def write_workbook(path, sheets):
+def write_workbook(path, sheets, options=""):
     """A minimal workbook. Text is shared, a tuple is inline rich text, and an exception is an error value."""
     main, strings = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"', []
 
@@ -107,7 +108,8 @@ def write_workbook(path, sheets):
             archive.writestr(f"xl/worksheets/s{i}.xml", f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>")
         listed = "".join(f'<sheet name="{name}" r:id="id{i}"/>' for i, name in enumerate(sheets))
         relations = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-        archive.writestr("xl/workbook.xml", f"<workbook {main} {relations}><sheets>{listed}</sheets></workbook>")
+        book = f"<workbook {main} {relations}><workbookPr {options}/><sheets>{listed}</sheets></workbook>"
+        archive.writestr("xl/workbook.xml", book)
         links = "".join(f'<Relationship Id="id{i}" Target="worksheets/s{i}.xml"/>' for i in range(len(sheets)))
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{''.join(strings)}</sst>")
@@ -116,15 +118,23 @@ def write_workbook(path, sheets):
 
 def test_workbook_cells_keep_their_places(spark, tmp_path):
     sheets = {"One": [[" a<b ", None, 45000], [], [("ri", "ch"), ValueError("#REF!"), *[None] * 25, 0.5]], "Two": [[1]]}
+    sheets["Two"].append(["escaped_x000D_"])
     books = write_workbook(tmp_path / "books" / "a.xlsx", sheets)
     (tmp_path / "books" / "~$a.xlsx").write_text("lock")
     assert rows_of(read_workbooks(spark, books).drop("file_name")) == [
         ("One", 1, [" a<b ", None, "45000"]),
         ("One", 3, ["rich", *[None] * 26, "0.5"]),
         ("Two", 1, ["1"]),
+        ("Two", 2, ["escaped\r"]),
     ]
 
 
+def test_a_workbook_with_another_epoch_is_refused(spark, tmp_path):
+    books = write_workbook(tmp_path / "books" / "a.xlsx", {"One": [[45000]]}, options='date1904="1"')
+    with pytest.raises(PythonException, match="counts days from 1904"):
+        read_workbooks(spark, books).collect()
+
+
 def test_landed_workbooks_feed_the_cleaners(spark, folder, tmp_path):
     place = [*[None] * 9, "Ubicació", None, None, "Ubicació"]
     log = [["Banner"], [], ["NHC/DNI", "Data obtenció", "Estat mostra", "Codi mostra", *place]]

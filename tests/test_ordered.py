@@ -77,6 +77,15 @@ def test_a_join_to_the_groups_shares_the_scans_shuffle(spark, as_if_large, rows)
     assert rows_of(joined.select("id", "n", "name")) == in_order(expected)
 
 
+def test_large_groups_with_one_hash_stay_apart(spark, as_if_large):
+    # Spark's hash skips nulls, so these two keys collide.
+    table = spark.range(4000).selectExpr("IF(id % 2 = 0, 'x', NULL) AS a", "IF(id % 2 = 1, 'x', NULL) AS b", "id")
+    assert table.select(F.xxhash64("a", "b")).distinct().count() == 1
+    firsts = table.withColumn("first", F.expr("IF(id < 2, id, NULL)"))
+    scanned = scan_in_order(firsts, ["id"], ["a", "b"], number_into="n", fill=["first"])
+    assert rows_of(scanned.select("id", "n", "first")) == [(i, i // 2 + 1, i % 2) for i in range(4000)]
+
+
 def test_a_hot_group_is_spread_over_tasks_even_on_a_single_day(spark):
     table = spark.range(600_000).selectExpr("IF(id % 3 = 0, -1, id DIV 10) AS grp", "DATE '2020-01-01' AS day", "id")
     with spark_conf(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": "32"}):
