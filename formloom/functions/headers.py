@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def snake_case(header: Column) -> Column:
     name = F.translate(header, *_accented_and_plain())
     for pattern, replacement in _SNAKE_CASE_STEPS:
         name = F.regexp_replace(name, pattern, replacement)
-    return F.lower(name)
+    return F.translate(name, ascii_uppercase, ascii_lowercase)
 
 
 def _occurrences(values: Column, value: Column) -> Column:

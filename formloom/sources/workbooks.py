@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _SCHEMA = pa.schema(
     {"file_name": pa.string(), "sheet": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
 )
@@ -33,17 +34,19 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
     # The helpers are nested so that they travel with the task and executors need not install this package.
     def text_of(item: ElementTree.Element) -> str:
-        text = "".join(run.text or "" for run in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
-        return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+        runs = (node for child in item if not child.tag.endswith("}rPh") for node in child.iter())
+        text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
+        return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
     def cells_of(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
         cells: list[str | None] = []
-        for cell in row.iterfind("{*}c"):
+        namespace = row.tag.removesuffix("row")
+        for cell in row.findall(f"{namespace}c"):
             letters = cell.get("r", "").rstrip("0123456789")
             column_no = reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
-            kind, value = cell.get("t"), cell.findtext("{*}v")
+            kind, value = cell.get("t"), cell.findtext(f"{namespace}v")
             if kind == "inlineStr":
-                value = "".join(map(text_of, cell.iterfind("{*}is")))
+                value = "".join(map(text_of, cell.findall(f"{namespace}is")))
             elif kind == "s" and value:
                 value = shared[int(value)]
             cells += [None] * (column_no - 1 - len(cells)) + [value if value and kind != "e" else None]
@@ -76,6 +79,7 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
     # Names that begin with a tilde are the lock files of workbooks that someone has open.
     files = spark.read.format("binaryFile").options(pathGlobFilter="[!~]*.xlsx", recursiveFileLookup=True).load(path)
-    return files.select("path", "content").mapInArrow(
-        decode, "file_name STRING, sheet STRING, row_no BIGINT, cells ARRAY<STRING>"
-    )
+    # Spark packs the largest files into one task. Decoding costs far more than moving them, so deal them out anew.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    dealt = files.select("path", "content").repartition(tasks, "path")
+    return dealt.mapInArrow(decode, "file_name STRING, sheet STRING, row_no BIGINT, cells ARRAY<STRING>")
