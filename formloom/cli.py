@@ -17,7 +17,7 @@ from formloom.analysis import queries as analysis_queries
 from formloom.errors import RegistryError
 from formloom.forms import queries as form_queries
 from formloom.jobs import queries as job_queries
-from formloom.jobs.delta import StoredForm
+from formloom.jobs.delta import export_changes
 from formloom.jobs.export import OUTPUTS
 from formloom.jobs.extract import extract_clinic
 from formloom.jobs.land import SHEET_TABLES, csv_sheet_rows, land_sheets
@@ -92,10 +92,8 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _delta(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export only the rows of a repeating form that have changed since it was last exported this way."""
-    registry, _ = LedgerStore(Folder(spark, args.ledger)).latest_for(Registry(spark, args.sources, _settings(args)))
-    form = OUTPUTS[args.form](registry.with_datasets(records=registry.ledger))
-    stored = StoredForm(Folder(spark, args.output) / args.form, args.system_prefix)
-    return stored.merge(form.rows).groupBy("change_kind").count()
+    registry, ledger = Registry(spark, args.sources, _settings(args)), LedgerStore(Folder(spark, args.ledger))
+    return export_changes(registry, args.form, Folder(spark, args.output), ledger).groupBy("change_kind").count()
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -7,6 +7,7 @@ Whole forms are also written as import files, to ``<output_dir>/<run date>-<mode
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from formloom.forms import baseline, laboratory, visits
 from formloom.forms.files import write_form
 from formloom.forms.repeating import Form
 from formloom.plans.registry import Registry
+from formloom.session import run_together
 from formloom.settings import RunSettings
 from formloom.storage import output_folder
 
@@ -21,7 +23,8 @@ from formloom.storage import output_folder
 def _export(build: Callable[[Registry], Form], registry: Registry, output_dir: str | None) -> DataFrame:
     form, name = registry.while_allocating(build), build.__name__
     with output_folder(registry.spark, output_dir, "form").publish(f"{registry.settings.run_name}-{name}") as folder:
-        write_form(form, folder, name, registry.settings.system_prefix)
+        write = partial(write_form, form, folder, name, registry.settings.system_prefix)
+        run_together(registry.spark, {"verify": registry.verify_sources, "write": write})
     return form.rows
 
 

@@ -43,16 +43,20 @@ def form_from_entries(
     order_by: Sequence[str],
     fields: Fields,
     due: Column | None = None,
+    same_rows: DataFrame | None = None,
 ) -> Form:
     """A form with a row for each entry that is ``due`` and whose ``key`` belongs to exactly one record.
 
     An entry that several records claim is set aside and reported, or stops a strict run: exporting
     it under each of them would count one measurement twice. Since key and record correspond one to
-    one in what remains, entries can be numbered by key. ``order_by`` must be unique.
+    one in what remains, entries can be numbered by key. ``order_by`` must be unique. ``same_rows`` can
+    name the entries as they were before a costly join, as for ``scan_in_order``.
     """
     counted = F.isnotnull(key) if due is None else F.isnotnull(key) & due
     claims = registry.records.groupBy(key).agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS claims"))
-    claimed = scan_in_order(entries, order_by, [key], number_into="repeat_instance", where=counted, inner_join=claims)
+    claimed = scan_in_order(
+        entries, order_by, [key], number_into="repeat_instance", where=counted, inner_join=claims, same_rows=same_rows
+    )
 
     laid_out = lay_out(claimed, instrument.fields(fields), keep=(key, "claims", "record_id"))
     stored, disputed = materialize_observing(laid_out, instrument.name, F.expr("count_if(claims > 1)"))

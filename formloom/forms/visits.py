@@ -96,7 +96,7 @@ def functional_scale(registry: Registry) -> Form:
         **_closing(registry, "alsfrs_update", "alsfrs"),
     }
     instrument = Instrument(VISITS_EVENT, "alsfrs")
-    return form_from_entries(registry, instrument, entries, "pid", _VISIT_ORDER, fields, due=any_known(scores))
+    return form_from_entries(registry, instrument, entries, "pid", _VISIT_ORDER, fields, any_known(scores), visits)
 
 
 def drug_treatment(registry: Registry) -> Form:

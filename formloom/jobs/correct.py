@@ -34,6 +34,7 @@ def store_corrected(registry: Registry, output: Folder) -> DataFrame:
     with output.publish("corrected") as staging:
         writes = {table: partial(write, table, Snapshot(spark, staging.path)) for table in corrections.TARGET_KEYS}
         run_together(spark, {"quarantine": partial(quarantine_rejected, registry, staging), **writes})
+        registry.verify_sources()
     published = Snapshot(spark, (output / "corrected").path)
     stored = {table: published.read(table) for table in corrections.TARGET_KEYS}
     return corrections.corrected_cells(registry.raw("corrections"), registry.correction_targets, stored)

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formloom.forms.files import write_in_record_order
+from formloom.jobs.export import OUTPUTS
+from formloom.jobs.ledger import LedgerStore
+from formloom.plans.registry import Registry
 from formloom.sources.tables import KeyedTable
 from formloom.storage import Folder, materialize
 
@@ -59,3 +62,14 @@ class StoredForm:
             write_in_record_order(changed, staging, self.system_prefix)
         self.table.upsert(changed, batch_id)
         return comparison
+
+
+def export_changes(registry: Registry, name: str, output: Folder, ledger: LedgerStore) -> DataFrame:
+    """Merge the repeating form ``name`` into its ``StoredForm``, for the records that already have an id."""
+    with_ledger, _ = ledger.latest_for(registry)
+    allocated = with_ledger.with_datasets(records=with_ledger.ledger)
+    form = OUTPUTS[name](allocated)
+    # A column that has gone missing would otherwise be exported as an update that blanks it in every row.
+    with_ledger.verify_sources()
+    allocated.verify_sources()
+    return StoredForm(output / name, registry.settings.system_prefix).merge(form.rows)

@@ -22,7 +22,6 @@ SHEET_TABLES = WORKBOOK_TABLES | RULE_TABLES
 # The row that holds each table's headers. Sample lists have none here: they land with theirs, as plain rows.
 HEADER_ROWS = {"consents": 1, "cohort_book": 1, "biobank_log": 3, "study_ids": 1, "corrections": 1, "code_lists": 1}
 
-_CSV_WIDTH = 96
 _NOT_FROM_CELLS = ("row_id", "file_name", "hoja")
 
 
@@ -36,7 +35,7 @@ _TYPED_CELLS = {"date": _date_cell, "double": NUMBER, "int": INTEGER}
 def csv_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
     """CSV files in the shape that ``read_workbooks`` gives. Each is a sheet named like the file."""
     sheet = F.regexp_extract("file_name", r"([^/]*?)(\.[^./]*)?\z", 1)
-    return read_csv_sheets(spark, path, _CSV_WIDTH).withColumn("sheet", sheet)
+    return read_csv_sheets(spark, path).withColumn("sheet", sheet)
 
 
 def landed_table(sheet_rows: DataFrame, table: str, headers: Mapping[str, str] | None = None) -> DataFrame:

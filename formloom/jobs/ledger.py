@@ -41,13 +41,18 @@ class LedgerStore:
             write_in_record_order(records, staging)
 
     def latest_for(self, registry: Registry) -> tuple[Registry, int]:
-        """``registry`` with the latest copy in place of its own ledger, if there is one, and the next run's number."""
+        """``registry`` with the latest copy, if there is one, merged into its ledger, and the next run's number."""
         run = self.last_run()
-        return registry.with_datasets(ledger=self.read(run)) if run else registry, run + 1
+        if not run:
+            return registry, 1
+        registry.snapshot.verify(["study_ids"])
+        merged = study_ids.merge_ledgers(self.read(run), registry.ledger, registry.settings)
+        return registry.with_datasets(ledger=merged), run + 1
 
     def extend(self, registry: Registry) -> study_ids.Allocation:
-        """Allocate ids on top of the latest copy, or at first of the snapshot's ledger, and store the result."""
+        """Allocate ids on top of the latest copy and the snapshot's ledger, and store the result."""
         registry, run = self.latest_for(registry)
         allocation = registry.allocate()
+        registry.verify_sources()
         self.store(allocation.records, run)
         return allocation

@@ -65,19 +65,25 @@ def scan_in_order(
     fill: Sequence[str] = (),
     where: Column | None = None,
     inner_join: DataFrame | None = None,
+    same_rows: DataFrame | None = None,
 ) -> DataFrame:
     """``number_rows`` and ``fill_down`` over one shuffle, on the rows ``where`` a condition holds.
 
     Giving the condition here rather than filtering first spares the sampling passes from evaluating it.
     An ``inner_join`` to a table with one row per group shares the shuffle too, with the slices as its salt.
+    If ``df`` is a cheap table widened by a costly join, name that table as ``same_rows``: the narrow passes
+    then read it instead, and the join runs once. It must have every column that the other arguments use.
     """
-    slices = None if by and skew.fits_one_task(df) else Slices.sample(df, by, order_by)
-    if where is not None:
-        df = keep_rows(df, where)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows if where is None else keep_rows(rows, where)
+
+    outline = df if same_rows is None else same_rows
+    slices = None if by and skew.fits_one_task(outline) else Slices.sample(outline, by, order_by)
     if slices is None:
-        scanned = _scan_windows(df, by, order_by, number_into, fill)
+        scanned = _scan_windows(counted(df), by, order_by, number_into, fill)
     else:
-        scanned = _scan_slices(df, slices, number_into, fill)
+        scanned = _scan_slices(counted(df), counted(outline), slices, number_into, fill)
 
     if inner_join is not None:
         require_equal_key_types(df, inner_join, by)
@@ -89,8 +95,10 @@ def scan_in_order(
     return scanned.drop("_slice")
 
 
-def _scan_slices(df: DataFrame, slices: Slices, number_into: str | None, fill: Sequence[str]) -> DataFrame:
-    in_cut_groups = df.where(slices.may_be_cut())
+def _scan_slices(
+    df: DataFrame, outline: DataFrame, slices: Slices, number_into: str | None, fill: Sequence[str]
+) -> DataFrame:
+    in_cut_groups = outline.where(slices.may_be_cut())
     inherited = _inherited(in_cut_groups if number_into else _with_values(in_cut_groups, fill), slices, fill)
     merged = {name: F.expr(f"coalesce({quoted(name)}, _last_{i})") for i, name in enumerate(fill)}
     if number_into:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formloom.plans import biobank, clinic, cohort, corrections, course, genetics, study_ids
 from formloom.session import run_together
 from formloom.settings import RunSettings
+from formloom.sources.schemas import SOURCE_TABLES
 from formloom.sources.snapshot import Snapshot
 from formloom.storage import materialize, materialize_observing
 
@@ -89,6 +90,10 @@ class Registry:
         """A landed table, whose files are listed only once however many datasets read it."""
         return self._once(f"raw {table}", partial(self.snapshot.read, table))
 
+    def verify_sources(self) -> None:
+        """Check the columns of the landed tables used so far. Jobs call this before they publish anything."""
+        self.snapshot.verify([table for table in SOURCE_TABLES if f"raw {table}" in self._datasets])
+
     def corrected(self, table: str) -> DataFrame:
         return corrections.corrected(table, self.raw(table), self.raw("corrections"))
 

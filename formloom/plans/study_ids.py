@@ -46,6 +46,18 @@ def ledger(study_ids: DataFrame) -> DataFrame:
     return read_cells(study_ids, {"nhc": WHOLE, "cip": TEXT, "pid": TEXT})
 
 
+def merge_ledgers(stored: DataFrame, landed: DataFrame, settings: RunSettings) -> DataFrame:
+    """The ``stored`` ledger, and the ``landed`` records that it lacks, such as those that other sites gave out.
+
+    Without them their people would get a second id, and their numbers a second owner. An id that the two
+    give to different people is a failed check; the stored record stands.
+    """
+    in_both = landed.join(stored.selectExpr("record_id", "nhc AS stored_nhc"), "record_id")
+    clashes = in_both.where("nhc != stored_nhc").count()
+    settings.check(clashes, "record ids name one person in the stored ledger and another in the snapshot")
+    return stored.unionByName(landed.join(stored.select("record_id"), "record_id", "anti"))
+
+
 def in_natural_order(records: DataFrame) -> DataFrame:
     """Add ``site_id``, ``record_number`` and ``ledger_position``, the place in the order of those two."""
     split = records.withColumns({"site_id": site_of(), "record_number": number_of()})

@@ -13,20 +13,26 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 T = TypeVar("T")
 
-# Results do not depend on these; they only make runs faster or sturdier.
+# Results depend on none of the settings below; they only make runs faster or sturdier.
+STARTUP_CONF = {
+    # An export has several hundred generated classes, many of them shared between its forms.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no classes of their own. A class loader per session would only slow down compiling.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Plans hold sampled patient ids and visit dates, which the web page would show to anyone who can reach it.
+    "spark.ui.enabled": "false",
+}
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so a wider stage runs faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # An export has several hundred generated classes, many of them shared between its forms.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -35,9 +41,15 @@ MAX_CONCURRENT_JOBS = 8
 def build_session(
     app_name: str = "formloom", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings, overridden by ``conf``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with ``conf``, and each recommended setting on which neither it nor the cluster has a say."""
+    given = {**STARTUP_CONF, **(conf or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=given)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for setting, value in RECOMMENDED_CONF.items():
+        if setting not in given and not submitted.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict[K, T]:

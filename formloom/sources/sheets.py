@@ -36,17 +36,24 @@ def read_banner_csv(
     return named.withColumns({name: without_tokens(TEXT(name), *null_tokens) for name in columns})
 
 
-def read_csv_sheets(spark: SparkSession, path: str, width: int) -> DataFrame:
+def read_csv_sheets(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
     """Every row of the UTF-8 files under ``path``: ``file_name``, ``row_no``, and ``width`` ``cells``.
 
-    Quoting must follow RFC 4180, as spreadsheets write it; a file with an unclosed quote is an error.
+    Without a ``width``, that of the widest row is taken, so that no cell is lost. Quoting must follow
+    RFC 4180, as spreadsheets write it; a file with an unclosed quote is an error.
     """
-    schema = ", ".join(f"_{i} STRING" for i in range(width))
+    records = _records(spark, path)
+    schema = ", ".join(f"_{i} STRING" for i in range(width or _widest_row(records)))
     fields = F.from_csv(F.regexp_replace("text", r"\r\z", ""), schema, {"escape": '"'})
-    parsed = _records(spark, path).withColumn("fields", fields)
+    parsed = records.withColumn("fields", fields)
     return parsed.selectExpr("file_path AS file_name", "record_no AS row_no", "array(fields.*) AS cells")
 
 
+def _widest_row(records: DataFrame) -> int:
+    separators = F.regexp_replace("text", '"[^"]*+"|[^",]++', "")
+    return (records.agg(F.max(F.length(separators))).first()[0] or 0) + 1
+
+
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """``file_path``, ``record_no`` and the whole ``text`` of every row of the files."""
     lines = materialize(_counted_lines(spark, path), "lines")

@@ -47,19 +47,33 @@ class Folder:
     def publish(self, name: str, *, replace: bool = True) -> Iterator[Folder]:
         """Yield a staging folder that becomes the child ``name`` once the block has finished.
 
-        Readers never see a half-written child, and a stopped run changes nothing. An earlier
+        Readers never see a half-written child, and a failed run changes nothing. An earlier
         child of that name is kept under ``_earlier``, or is an error if ``replace`` is false.
         """
         attempt = f"{name}-{uuid.uuid4().hex}"
-        staging, target = self / "_staging" / attempt, self / name
+        staging, target, earlier = self / "_staging" / attempt, self / name, self / "_earlier" / attempt
         yield staging
-        if target.exists():
-            if not replace:
-                raise RegistryError(f"{target.path} was written by another run in the meantime")
-            target._move_to(self / "_earlier" / attempt)
-        staging._move_to(target)
-
-    def _move_to(self, target: Folder) -> None:
+        if replace and target.exists():
+            target._rename(earlier)
+        try:
+            staging._claim(target)
+        except BaseException:
+            if earlier.exists() and not target.exists():
+                earlier._rename(target)
+            raise
+
+    def _claim(self, target: Folder) -> None:
+        """Become ``target``, unless another run has taken that name."""
+        if not target.exists():
+            self._rename(target)
+            # Renamed onto a folder that appeared a moment ago, this one ends up inside it, without an error.
+            nested = target / self.path.rpartition("/")[2]
+            if not nested.exists():
+                return
+            nested._rename(self)
+        raise RegistryError(f"{target.path} was written by another run in the meantime")
+
+    def _rename(self, target: Folder) -> None:
         file_system, destination = self._file_system(), target._hadoop_path()
         file_system.mkdirs(destination.getParent())
         if not file_system.rename(self._hadoop_path(), destination):

@@ -3,11 +3,13 @@
 import logging
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from formloom import Registry, RunSettings, cli
-from formloom.errors import CheckFailed, RegistryError
+from formloom.errors import CheckFailed, RegistryError, SourceSchemaError
 from formloom.forms import visits
+from formloom.forms.queries import form_kings_stage
 from formloom.jobs import export, queries
 from formloom.jobs.delta import StoredForm
 from formloom.jobs.ledger import LedgerStore
@@ -170,6 +172,47 @@ def test_ids_stay_as_they_are_from_run_to_run(spark, folder, tmp_path):
         store.store(store.read(1), 3)
 
 
+def test_ids_given_elsewhere_join_the_stored_ledger(spark, folder, tmp_path):
+    store = LedgerStore(folder / "ledger")
+    first = rows_of(store.extend(Registry(spark, snapshot_with(tmp_path / "first"))).records)
+    later = snapshot_with(
+        tmp_path / "later",
+        study_ids=[{"record_id": "730-13", "nhc": "5"}, {"record_id": "4100-12", "nhc": "77"}],
+        consents=[{"nhc": number, "fecha_ci": SIGNED} for number in ("5", "6")],
+    )
+    with pytest.raises(CheckFailed, match="1 record ids name one person"):
+        store.extend(Registry(spark, later, RunSettings(strict=True)))
+    second = rows_of(store.extend(Registry(spark, later)).records)
+    assert set(second) - set(first) == {("730-13", 5, None, None), ("4100-14", 6, None, None)}
+    assert len(second) == len(first) + 2
+
+
+def snapshot_without(path, table, column):
+    file = f"{snapshot_with(path)}/{table}.parquet"
+    pq.write_table(pq.read_table(file).drop_columns(column), file)
+    return str(path)
+
+
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        (queries.allocate_study_ids, "study_ids", "nhc"),
+        (queries.apply_corrections, "corrections", "new_value"),
+        (form_kings_stage, "esc_val_ela", "kings"),
+    ],
+)
+def test_nothing_is_published_from_a_source_that_lacks_a_column(spark, tmp_path, job, table, column):
+    with pytest.raises(SourceSchemaError, match=f"{table}.{column}"):
+        job(spark, snapshot_without(tmp_path / "in", table, column), f"{tmp_path}/out")
+    assert not list(tmp_path.glob("out/[!_]*"))
+
+
+def test_a_missing_column_is_not_exported_as_a_change(spark, tmp_path):
+    sources = snapshot_without(tmp_path / "in", "fun_res", "fvc_sentado")
+    assert cli.main(["delta", sources, f"{tmp_path}/out", "--form", "vital_capacity", "--ledger", f"{tmp_path}/l"]) == 1
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_delta_holds_only_what_changed(spark, folder, tmp_path):
     def merged(stamp, *rows):
         schema = "record_id STRING, repeat_instance INT, score INT, form_update INT"

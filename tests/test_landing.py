@@ -171,3 +171,10 @@ def test_a_csv_ledger_lands_by_its_headers(spark, tmp_path, capsys):
     assert "no sheet has the headers cip" in capsys.readouterr().err
     assert cli.main([*arguments, "--header", "cip="]) == 0
     assert rows_of(Registry(spark, f"{tmp_path}/snapshot").ledger) == [("730-9", 7, None, "p")]
+
+
+def test_a_csv_row_keeps_all_its_cells_however_wide(spark, tmp_path):
+    numbers = [str(number) for number in range(130)]
+    (tmp_path / "wide.csv").write_text('banner\n"a,""b"",\nc",' + ",".join(numbers) + "\n")
+    rows = rows_of(csv_sheet_rows(spark, str(tmp_path)).select("row_no", "cells"))
+    assert rows == [(1, ["banner", *[None] * 130]), (2, ['a,"b",\nc', *numbers])]

@@ -77,6 +77,15 @@ def test_a_join_to_the_groups_shares_the_scans_shuffle(spark, as_if_large, rows)
     assert rows_of(joined.select("id", "n", "name")) == in_order(expected)
 
 
+def test_a_costly_join_runs_once_if_the_rows_before_it_are_named(spark, as_if_large, rows):
+    table = materialize(spark.createDataFrame(rows, SCHEMA), "test")
+    widened = table.join(spark.range(3).selectExpr("id", "id AS extra"), "id", "left")
+    scanned = scan_in_order(widened, ["at", "id"], ["grp"], number_into="n", where=F.isnull("at"), same_rows=table)
+    assert plan_of(scanned).count("SortMergeJoin") == 1
+    expected = scanned_by_loop([row for row in rows if row[1] is None], True)
+    assert rows_of(scanned.select("id", "n")) == in_order((row[2], row[5]) for row in expected)
+
+
 def test_large_groups_with_one_hash_stay_apart(spark, as_if_large):
     # Spark's hash skips nulls, so these two keys collide.
     table = spark.range(4000).selectExpr("IF(id % 2 = 0, 'x', NULL) AS a", "IF(id % 2 = 1, 'x', NULL) AS b", "id")
