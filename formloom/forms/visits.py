@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,43 @@ SCREEN_VERSIONS = {"A": 1, "B": 2, "C": 3}
 SCREEN_LANGUAGES = {"Español": 24}
 SCREEN_MODES = {"Oral": 1, "Escrito": 2}
 
+# The fields of the two respiratory forms, and the measure that each takes.
+CAPACITY_FIELDS = {
+    "fvc_basal_perc": "fvc_sentado",
+    "fvc_basal_ml": "fvc_sentado_absoluto",
+    "fvc_decub_perc": "fvc_estirado",
+    "fvc_decub_ml": "fvc_estirado_absoluto",
+}
+BREATHING_FIELDS = {
+    "mip_cmh2o": "pim",
+    "mep_cmh2o": "pem",
+    "snip": "pns",
+    "sleep_under90": "ct90",
+    "spo2_media": "sao2_media",
+    "ph": "ph_sangre_arterial",
+    "pco2": "paco2",
+    "po2": "pao2",
+    "hco3": "hco3",
+}
+
 _VISIT_ORDER = ("fecha_visita", "row_id")
+_SCORES = (*SCALE_ITEMS, "total")
+
+
+class VisitRule(NamedTuple):
+    """The kind of visit that a form draws on, and the condition under which such a visit gets a row."""
+
+    kind: str
+    due: Callable[[], Column]
+
+
+VISIT_RULES = {
+    "functional_scale": VisitRule("scale", lambda: any_known(_SCORES)),
+    "kings_stage": VisitRule("scale", lambda: all_known(["fecha_visita", "kings"])),
+    "vital_capacity": VisitRule("respiratory", lambda: any_known(CAPACITY_FIELDS.values())),
+    "advanced_respiratory": VisitRule("respiratory", lambda: any_known(BREATHING_FIELDS.values())),
+    "weight": VisitRule("nutrition", lambda: all_known(["fecha_visita", "peso"])),
+}
 
 
 def _closing(registry: Registry, update_field: str, instrument: str) -> Fields:
@@ -39,48 +76,30 @@ def _measurements(
 
 def kings_stage(registry: Registry) -> Form:
     sources = {"kings_date": "fecha_visita", "kings_total": "kings"}
-    due = all_known(sources.values())
+    due = VISIT_RULES["kings_stage"].due()
     return _measurements(registry, "kings_scale", "kings_update", registry.scale_visits, sources, due)
 
 
 def weight(registry: Registry) -> Form:
     sources = {"weight_current_date": "fecha_visita", "weight_current": "peso"}
-    due = all_known(sources.values())
+    due = VISIT_RULES["weight"].due()
     return _measurements(registry, "weight_and_bmi", "bmi_update", registry.nutrition_visits, sources, due)
 
 
 def vital_capacity(registry: Registry) -> Form:
-    measures = {
-        "fvc_basal_perc": "fvc_sentado",
-        "fvc_basal_ml": "fvc_sentado_absoluto",
-        "fvc_decub_perc": "fvc_estirado",
-        "fvc_decub_ml": "fvc_estirado_absoluto",
-    }
-    sources, due = {"fvc_date": "fecha_visita"} | measures, any_known(measures.values())
+    sources, due = {"fvc_date": "fecha_visita"} | CAPACITY_FIELDS, VISIT_RULES["vital_capacity"].due()
     return _measurements(registry, "fvc_info", "fvc_update", registry.respiratory_visits, sources, due)
 
 
 def advanced_respiratory(registry: Registry) -> Form:
-    measures = {
-        "mip_cmh2o": "pim",
-        "mep_cmh2o": "pem",
-        "snip": "pns",
-        "sleep_under90": "ct90",
-        "spo2_media": "sao2_media",
-        "ph": "ph_sangre_arterial",
-        "pco2": "paco2",
-        "po2": "pao2",
-        "hco3": "hco3",
-    }
-    sources, due = {"respiratory_date": "fecha_visita"} | measures, any_known(measures.values())
+    sources, due = {"respiratory_date": "fecha_visita"} | BREATHING_FIELDS, VISIT_RULES["advanced_respiratory"].due()
     visits = registry.respiratory_visits
     return _measurements(registry, "advanced_respiratory_data", "resp_update", visits, sources, due)
 
 
 def functional_scale(registry: Registry) -> Form:
     """The form asks for one of the two cutting items, by whether a feeding tube was in place that day."""
-    scores = (*SCALE_ITEMS, "total")
-    visits = registry.keep("scale_visits").scale_visits.select("pid", *_VISIT_ORDER, *scores, "mitos")
+    visits = registry.keep("scale_visits").scale_visits.select("pid", *_VISIT_ORDER, *_SCORES, "mitos")
     entries = course.with_latest_nutrition(visits, registry.nutrition_visits)
     has_tube = F.coalesce(F.col("fecha_colocacion_peg") <= F.col("fecha_visita"), F.lit(False))
     fields = {
@@ -95,8 +114,8 @@ def functional_scale(registry: Registry) -> Form:
         **copied(alsfrs_dyspnea="disnea", alsfrs_orthopnea="ortopnea", alsfrs_resp_failure=course.BREATHING),
         **_closing(registry, "alsfrs_update", "alsfrs"),
     }
-    instrument = Instrument(VISITS_EVENT, "alsfrs")
-    return form_from_entries(registry, instrument, entries, "pid", _VISIT_ORDER, fields, any_known(scores), visits)
+    instrument, due = Instrument(VISITS_EVENT, "alsfrs"), VISIT_RULES["functional_scale"].due()
+    return form_from_entries(registry, instrument, entries, "pid", _VISIT_ORDER, fields, due, same_rows=visits)
 
 
 def drug_treatment(registry: Registry) -> Form:

@@ -24,14 +24,15 @@ VARIANT_WORDS = ("ALTERAT", "ALTERADO", "HOMOCIGOTO", "PATOGENIC", "POSITIU", "P
 INTERMEDIATE_WORD = "INTERMEDI"
 MAX_NORMAL_REPEATS = 26
 
-_NOTES = "estudio_genetico_otro"
+NOTES = "estudio_genetico_otro"
 _REPEAT_PAIR = "(?<![0-9])([0-9]++) *+/ *+([0-9]++)"
 _REPEAT_COUNTS = ("numero_repeticiones_atxn2_a1", "numero_repeticiones_atxn2_a2")
 
+RESULT_COLUMNS = tuple(f"resultado_estudio_{gene}" for gene in ("atxn2", *SEQUENCED_GENES))
 GENE_COLUMNS = (
     *(f"estudio_genetico_{gene}" for gene in GENE_PATTERNS),
     *_REPEAT_COUNTS,
-    *(f"resultado_estudio_{gene}" for gene in ("atxn2", *SEQUENCED_GENES)),
+    *RESULT_COLUMNS,
 )
 
 
@@ -41,12 +42,12 @@ def _captured(text: Column | str, pattern: str, group: int = 1) -> Column:
 
 def _finding(gene: str, gap: str = " ") -> Column:
     """What the notes say after the gene's name, up to the next ``@``."""
-    return _captured(_NOTES, f"{GENE_PATTERNS[gene]}{gap}([^@]+)")
+    return _captured(NOTES, f"{GENE_PATTERNS[gene]}{gap}([^@]+)")
 
 
 def with_gene_results(histories: DataFrame) -> DataFrame:
     """Add ``GENE_COLUMNS``. A gene that the notes name but say nothing about is tested without a result."""
-    tested = {f"estudio_genetico_{gene}": F.col(_NOTES).rlike(pattern) for gene, pattern in GENE_PATTERNS.items()}
+    tested = {f"estudio_genetico_{gene}": F.col(NOTES).rlike(pattern) for gene, pattern in GENE_PATTERNS.items()}
     counts = {
         name: _captured("_atxn2", _REPEAT_PAIR, group).try_cast("int") for group, name in enumerate(_REPEAT_COUNTS, 1)
     }

@@ -8,7 +8,7 @@ from formloom.functions.cells import DATE, NUMBER, SHEET_DATE, TIMESTAMP, WHOLE
 from formloom.operators.rows import stack_labelled
 from formloom.plans import clinic, corrections
 from formloom.plans.registry import Registry
-from formloom.quality import cells, keys, records
+from formloom.quality import cells, keys, records, release
 from formloom.settings import RunSettings
 from formloom.sources.snapshot import Snapshot
 
@@ -112,3 +112,23 @@ def form_completeness(spark: SparkSession, source_dir: str, settings: RunSetting
 def overdue_follow_up(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The records counted as alive and followed that have had no visit for over half a year."""
     return Registry(spark, source_dir, settings).while_allocating(records.overdue)
+
+
+def visit_export_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per form of clinic visits, how many source rows are exported, and why the others are not."""
+    return Registry(spark, source_dir).while_allocating(release.visit_accounting)
+
+
+def stale_ledger_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The study records whose link to a patient is missing or doubtful, so that visits go astray."""
+    return release.stale_links(*Registry(spark, source_dir).several("ledger", "patients"))
+
+
+def data_after_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The visits, tests and samples that are dated after their person withdrew consent."""
+    return release.after_withdrawal(Registry(spark, source_dir))
+
+
+def unread_gene_notes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The genetic notes that yield no result, and so need to be read by a person."""
+    return release.resultless_notes(Registry(spark, source_dir).histories_with_genes)

@@ -17,8 +17,6 @@ T = TypeVar("T")
 STARTUP_CONF = {
     # An export has several hundred generated classes, many of them shared between its forms.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The jobs add no classes of their own. A class loader per session would only slow down compiling.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Plans hold sampled patient ids and visit dates, which the web page would show to anyone who can reach it.
     "spark.ui.enabled": "false",
