@@ -122,7 +122,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     registry, folder = Registry(spark, args.sources), Folder(spark, args.state)
 
     def arrivals(table: str) -> DataFrame:
-        return read_arrivals(spark, f"{args.inbox}/{table}", table)
+        return read_arrivals(spark, f"{args.inbox}/{table}", table, args.files_per_batch)
 
     visit_tables = ("esc_val_ela", "fun_res", "datos_antro")
     starts: dict[str, Callable[[], StreamingQuery]] = {
@@ -135,6 +135,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         ),
         "study-ids": lambda: LiveLedger(folder, args.site).start(arrivals("consents"), registry.ledger, args.every),
     }
+    static_tables = {"intake": ["pacientes"], "corrections": [args.table], "study-ids": ["study_ids"]}
+    registry.snapshot.verify(static_tables.get(args.job, []))
     starts[args.job]().awaitTermination()
 
 
@@ -199,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("state", help="the job's own folder, for its checkpoint and tables")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="default: all that have arrived")
     stream.add_argument("--table", choices=TARGET_KEYS, default="fun_res", help="the table to correct")
     stream.add_argument("--site", type=int, default=RunSettings.site, help="prefix of new study ids")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
@@ -54,13 +56,13 @@ def export_registry(registry: Registry, output: Folder, ledger: LedgerStore | No
 
     The folder appears only when the last output is written. A stopped run therefore leaves nothing to
     clean up: start it again. With a ``ledger``, ids are allocated on top of its latest copy, and are
-    stored there before any form that uses them appears.
+    stored there before any form that uses them appears. ``_run/manifest.json`` tells how the folder was made.
     """
     registry.snapshot.verify(SOURCE_TABLES)
-    if ledger:
-        registry, ledger_run = ledger.latest_for(registry)
+    registry, ledger_run = ledger.latest_for(registry) if ledger else (registry, None)
     with output.publish(registry.settings.run_name) as staging:
         forms = _write_outputs(registry, staging)
+        (staging / "_run" / "manifest.json").write_text(_manifest(registry, forms, ledger_run))
         if ledger:
             ledger.store(registry.records, ledger_run)
 
@@ -77,6 +79,18 @@ def export_registry(registry: Registry, output: Folder, ledger: LedgerStore | No
     )
 
 
+def _manifest(registry: Registry, forms: Mapping[str, Form], ledger_run: int | None) -> str:
+    """What it takes to trace an imported value back, or to repeat the run."""
+    facts = {
+        "snapshot": registry.snapshot.folder,
+        "settings": asdict(registry.settings),
+        "ledger_copy": ledger_run,
+        "outputs": sorted(forms),
+        "outputs_with_quarantine": sorted(name for name, form in forms.items() if form.disputed is not None),
+    }
+    return json.dumps(facts, indent=2, default=str)
+
+
 def _write_outputs(registry: Registry, folder: Folder) -> dict[str, Form]:
     spark = registry.spark
     preparations = {"clean": partial(registry.keep, *_SHARED), "check": partial(quarantine_rejected, registry, folder)}

@@ -8,6 +8,7 @@ results are the same whatever it holds.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -22,6 +23,10 @@ MIN_SLICE_ROWS = 128
 SAMPLES_PER_SLICE = 16
 HOT_GROUP_SAMPLES = 2 * SAMPLES_PER_SLICE
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_SPLIT_LIMITS = ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def slice_count(spark: SparkSession) -> int:
     return min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
@@ -60,7 +65,7 @@ def salts_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _input_bytes(df) <= _sql_conf(df).autoBroadcastJoinThreshold()
+    return _input_bytes(df) <= _configured_bytes(df.sparkSession, _BROADCAST_LIMIT)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -74,13 +79,14 @@ def is_plain_scan(df: DataFrame) -> bool:
 
 def fits_one_task(df: DataFrame) -> bool:
     """Whether ``df`` reads so little that Spark would both broadcast it and not split a file of that size."""
-    conf = _sql_conf(df)
-    limits = conf.autoBroadcastJoinThreshold(), conf.filesOpenCostInBytes(), conf.filesMaxPartitionBytes()
+    limits = (_configured_bytes(df.sparkSession, setting) for setting in (_BROADCAST_LIMIT, *_SPLIT_LIMITS))
     return _input_bytes(df) <= min(limits)
 
 
-def _sql_conf(df: DataFrame):
-    return df.sparkSession._jsparkSession.sessionState().conf()
+def _configured_bytes(spark: SparkSession, setting: str) -> int:
+    """A size setting such as ``10MB`` or ``-1``, in bytes."""
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(setting).strip().lower()).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 
 def _input_bytes(df: DataFrame) -> int:

@@ -6,7 +6,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from formloom.errors import SourceSchemaError
 from formloom.session import run_together
@@ -23,7 +24,7 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """A landed table with its declared schema; other columns in the files are ignored."""
-        return self.spark.read.schema(SOURCE_TABLES[table]).parquet(self.path_of(table))
+        return self._open(self.spark.read.schema(SOURCE_TABLES[table]), table)
 
     def verify(self, tables: Iterable[str]) -> None:
         """Raise ``SourceSchemaError`` unless the files hold every declared column with its type.
@@ -35,8 +36,16 @@ class Snapshot:
         if problems:
             raise SourceSchemaError("; ".join(problems))
 
+    def _open(self, reader: DataFrameReader, table: str) -> DataFrame:
+        try:
+            return reader.parquet(self.path_of(table))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise SourceSchemaError(f"{table} has not been landed in {self.folder}") from None
+
     def _problems(self, table: str) -> list[str]:
-        stored = {name.lower(): kind for name, kind in self.spark.read.parquet(self.path_of(table)).dtypes}
+        stored = {name.lower(): kind for name, kind in self._open(self.spark.read, table).dtypes}
         declared = {field.name: field.dataType.simpleString() for field in SOURCE_TABLES[table]}
         return [
             f"{table}.{name} should be {kind} but is {stored.get(name, 'missing')}"

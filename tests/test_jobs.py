@@ -1,5 +1,6 @@
 """What the storing jobs leave on disk, also when they are stopped or run again. All people are made up."""
 
+import json
 import logging
 from datetime import date
 
@@ -82,6 +83,8 @@ def test_export_from_the_command_line_after_a_stop(spark, tmp_path, monkeypatch)
     ids = [("55-10", "3", "died"), ("55-11", "2", "late"), ("55-12", "9", ""), ("730-9", "1", "listed")]
     assert picked(run / "patient_ids", "record_id", "nhc", "pid") == ids
     assert picked(tmp_path / "ledger" / "ledger-000001", "record_id", "nhc", "pid") == ids
+    manifest = json.loads((run / "_run" / "manifest.json").read_text())
+    assert (manifest["ledger_copy"], manifest["settings"]["site"], manifest["outputs_with_quarantine"]) == (1, 55, [])
     baseline_columns = ("record_id", "edc_event_name", "status", "death_date", "ci", "nhc", "status_update")
     assert picked(run / "baseline", *baseline_columns) == [
         ("55-10", "basic_arm_1", "0", "2024-07-09", "", "", "2026-03-04"),
@@ -207,6 +210,11 @@ def test_nothing_is_published_from_a_source_that_lacks_a_column(spark, tmp_path,
     assert not list(tmp_path.glob("out/[!_]*"))
 
 
+def test_a_missing_table_is_named(spark, tmp_path, capsys):
+    assert cli.main(["query", "clean_consents", str(tmp_path)]) == 1
+    assert "consents has not been landed" in capsys.readouterr().err
+
+
 def test_a_missing_column_is_not_exported_as_a_change(spark, tmp_path):
     sources = snapshot_without(tmp_path / "in", "fun_res", "fvc_sentado")
     assert cli.main(["delta", sources, f"{tmp_path}/out", "--form", "vital_capacity", "--ledger", f"{tmp_path}/l"]) == 1

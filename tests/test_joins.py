@@ -11,6 +11,7 @@ from formloom.operators.asof import asof_join, nearest_day_join
 from formloom.operators.groups import lowest_per_group
 from formloom.operators.joins import fan_out_join, join_all, lookup_join, one_to_many_join, with_lookups
 from formloom.operators.patch import patch_cells
+from formloom.operators.skew import fits_broadcast
 from tests.support import in_order, plan_of, rows_of, spark_conf
 
 
@@ -70,6 +71,12 @@ def test_a_lookup_that_proves_small_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, rows.groupBy("k").count(), ["k"], spread_by=["id"]))
 
 
+@pytest.mark.parametrize("limit, fits", [("-1", False), ("2047", False), ("2048b", True), ("2k", True), ("1MB", True)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, limit, fits):
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert fits_broadcast(spark.range(256)) == fits
+
+
 def test_join_all_keeps_keys_that_only_one_table_has(spark):
     tables = [spark.createDataFrame([(key, key), (0, key)], f"k INT, v{key} INT") for key in (1, 2, 3)]
     joined = join_all(tables, ["k"])
