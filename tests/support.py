@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +25,8 @@ from formloom.sources.schemas import SOURCE_TABLES
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+# Plans are printed, and all threads share one standard output.
+_CAPTURING = Lock()
 
 
 @contextlib.contextmanager
@@ -111,8 +114,9 @@ def exact(source_dir: Path | str, sql: str) -> list[tuple]:
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _CAPTURING, contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)
+    assert printed.getvalue()
     return printed.getvalue()
 
 
