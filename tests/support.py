@@ -10,7 +10,6 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
-from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -25,8 +24,6 @@ from formloom.sources.schemas import SOURCE_TABLES
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
-# Plans are printed, and all threads share one standard output.
-_CAPTURING = Lock()
 
 
 @contextlib.contextmanager
@@ -114,10 +111,10 @@ def exact(source_dir: Path | str, sql: str) -> list[tuple]:
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
-    with _CAPTURING, contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    assert printed.getvalue()
-    return printed.getvalue()
+    """What ``explain`` prints. Capturing that would be unreliable, as threads and pytest share standard output."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
+    assert plan
+    return plan
 
 
 def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
