@@ -19,17 +19,26 @@ from formloom.operators.rows import stack
 from formloom.storage import materialize, materialize_observing
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``(a, b)`` without loops, each ``vertex`` with a ``component`` label that its component shares."""
+def connected_components(edges: DataFrame, passes_by_id: int = 0) -> DataFrame:
+    """For edges ``(a, b)`` without loops, each ``vertex`` with a ``component`` label that its component shares.
+
+    The first ``passes_by_id`` merge into the least id instead, which finishes sooner if most edges point to it already.
+    """
     merges = []
     edges = materialize(edges, "edges")
     while True:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
+        targets = _least_neighbours(edges) if len(merges) < passes_by_id else _merge_targets(edges, seed=len(merges))
+        merges.append(materialize(targets, "merges"))
         edges, remaining = materialize_observing(_contracted(edges, merges[-1]), "edges", F.count("*"))
         if not remaining:
             return reduce(_through_earlier_merge, reversed(merges))
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("explode(array(a, b)) AS vertex", "least(a, b) AS candidate")
+    return ends.groupBy("vertex").agg(F.min("candidate").alias("component"))
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"least(struct(xxhash64(a, {seed}) AS hash, a AS id), struct(xxhash64(b, {seed}) AS hash, b AS id))"
     ends = edges.selectExpr("explode(array(a, b)) AS vertex", f"{lower_end} AS candidate")

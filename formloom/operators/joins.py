@@ -1,6 +1,6 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows.
 
-The right side is broadcast only if the files behind it are within Spark's broadcast threshold, so
+The right side is broadcast only if the tables behind it are small, as files and once decoded, so
 materialize a right side whose own joins multiply rows. Beyond that size the hot keys are found by
 sampling and salted. Adaptive execution alone would not do: it splits neither a join against an
 aggregate nor the optional side of an outer join.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formloom.errors import CheckFailed
-from formloom.operators import skew
+from formloom.operators import sizes, skew
 from formloom.session import run_together
 from formloom.storage import materialize
 
@@ -69,7 +69,7 @@ def sized_up(table: DataFrame) -> DataFrame:
 
     It can then be sampled cheaply, and its true size, often far below theirs, may allow a broadcast.
     """
-    return table if skew.fits_broadcast(table) or skew.is_plain_scan(table) else materialize(table, "join-side")
+    return table if sizes.fits_broadcast(table) or sizes.is_stored(table) else materialize(table, "join-side")
 
 
 def _look_up(
@@ -81,19 +81,17 @@ def _look_up(
     nulls_match: bool,
     keys_like: DataFrame,
 ) -> DataFrame:
-    small = [skew.fits_broadcast(lookup) for lookup in lookups]
+    small = [sizes.fits_broadcast(lookup) for lookup in lookups]
     salts = None if all(small) else skew.salts_per_key(keys_like, on)
     if salts is not None:
         rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     for lookup, is_small in zip(lookups, small):
         keys = on
-        if is_small:
-            lookup = F.broadcast(lookup)
-        elif salts is not None:
+        if not is_small and salts is not None:
             require_equal_key_types(rows, lookup, on)
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys = [*on, "_salt"]
-        rows = equi_join(rows, lookup, keys, how, nulls_match=nulls_match)
+        rows = equi_join(rows, sizes.as_join_side(lookup), keys, how, nulls_match=nulls_match)
     return rows if salts is None else rows.drop("_salt")
 
 
@@ -114,7 +112,7 @@ def fan_out_join(
     if how not in ("left", "inner", "full"):
         raise ValueError(f"unsupported join type {how}")
     right = sized_up(right)
-    if how != "full" and skew.fits_broadcast(right):
+    if how != "full" and sizes.fits_broadcast(right):
         return equi_join(left, F.broadcast(right), on, how, nulls_match=nulls_match)
 
     if keys_like is None:
@@ -128,7 +126,7 @@ def fan_out_join(
     if right_salts is not None:
         left = _copy_to_salts(left, right_salts, on, nulls_match)
         keys.append("_right_salt")
-    return equi_join(left, right, keys, how, nulls_match=nulls_match).drop("_left_salt", "_right_salt")
+    return equi_join(left, right.hint("merge"), keys, how, nulls_match=nulls_match).drop("_left_salt", "_right_salt")
 
 
 def require_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:

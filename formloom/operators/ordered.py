@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from formloom.functions.cells import quoted
 from formloom.functions.logic import any_known
-from formloom.operators import skew
+from formloom.operators import sizes
 from formloom.operators.joins import require_equal_key_types, sized_up
 from formloom.operators.rows import keep_rows, stack
 from formloom.operators.slices import Slices
@@ -45,8 +45,8 @@ def _number_whole_table(df: DataFrame, into: str, order_by: Sequence[str]) -> Da
     in_order = df.orderBy(*map(F.asc_nulls_last, order_by))
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()), "sorted")
     range_no = f"int(shiftright(_place, {_PLACE_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(range_no)).count().collect()) if len(placed.inputFiles()) > 1 else {}
-    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    counts = dict(placed.groupBy(F.expr(range_no)).count().collect()) if len(placed.inputFiles()) > 1 else {}
+    firsts = accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=1)
     number = f"array({', '.join(f'{first}L' for first in firsts)})[{range_no}] + _place % {1 << _PLACE_BITS}"
     return placed.withColumn(into, F.expr(number)).drop("_place")
 
@@ -79,7 +79,7 @@ def scan_in_order(
         return rows if where is None else keep_rows(rows, where)
 
     outline = df if same_rows is None else same_rows
-    slices = None if by and skew.fits_one_task(outline) else Slices.sample(outline, by, order_by)
+    slices = None if by and sizes.fits_one_task(outline) else Slices.sample(outline, by, order_by)
     if slices is None:
         scanned = _scan_windows(counted(df), by, order_by, number_into, fill)
     else:
@@ -88,8 +88,8 @@ def scan_in_order(
     if inner_join is not None:
         require_equal_key_types(df, inner_join, by)
         groups = sized_up(inner_join)
-        if slices is None or skew.fits_broadcast(groups):
-            scanned = scanned.join(skew.broadcast_if_small(groups), list(by))
+        if slices is None or sizes.fits_broadcast(groups):
+            scanned = scanned.join(sizes.as_join_side(groups), list(by))
         else:
             scanned = scanned.join(slices.copy_to_each(groups), [*by, "_slice"])
     return scanned.drop("_slice")

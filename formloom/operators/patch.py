@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import quoted
-from formloom.operators.skew import broadcast_if_small
+from formloom.operators.sizes import as_join_side
 
 
 def fix_id(column: str) -> str:
@@ -47,7 +47,7 @@ def fixed_cell(column: str) -> str:
 
 def patch_cells(table: DataFrame, fixes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """``table`` with the fixes to ``columns`` applied. Fixes to other columns or unknown keys do nothing."""
-    with_fixes = table.join(broadcast_if_small(winning_fixes(fixes, key, columns)), key, "left")
+    with_fixes = table.join(as_join_side(winning_fixes(fixes, key, columns)), key, "left")
     return with_fixes.selectExpr(*(fixed_cell(name) if name in columns else quoted(name) for name in table.columns))
 
 

@@ -8,7 +8,6 @@ results are the same whatever it holds.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formloom.functions.cells import quoted
+from formloom.operators import sizes
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
@@ -23,10 +23,6 @@ MIN_SLICE_ROWS = 128
 SAMPLES_PER_SLICE = 16
 HOT_GROUP_SAMPLES = 2 * SAMPLES_PER_SLICE
 
-_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-_SPLIT_LIMITS = ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")
-_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
-
 
 def slice_count(spark: SparkSession) -> int:
     return min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
@@ -34,7 +30,7 @@ def slice_count(spark: SparkSession) -> int:
 
 def bounded_sample(df: DataFrame) -> DataFrame:
     """About ``SAMPLES_PER_SLICE`` rows for each slice, however large the table is."""
-    slice_rows = max(df.count() / slice_count(df.sparkSession), MIN_SLICE_ROWS)
+    slice_rows = max(sizes.row_count(df) / slice_count(df.sparkSession), MIN_SLICE_ROWS)
     return df.sample(fraction=SAMPLES_PER_SLICE / slice_rows, seed=0)
 
 
@@ -53,7 +49,7 @@ def salts_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
     At most one key for every two slices can be that large, which bounds what is collected here, and
     their salts add up to at most twice the slices.
     """
-    if fits_one_task(df):
+    if sizes.fits_one_task(df):
         return None
     counts = bounded_sample(df).groupBy(F.expr(key_hash(keys))).count()
     hashes_by_salts = defaultdict(list)
@@ -61,35 +57,3 @@ def salts_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
         hashes_by_salts[2 ** math.ceil(math.log2(samples / SAMPLES_PER_SLICE))].append(hot_hash)
     tiers = [F.when(hash_is_among(keys, hashes), salts) for salts, hashes in hashes_by_salts.items()]
     return F.coalesce(*tiers, F.lit(1)) if tiers else None
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _input_bytes(df) <= _configured_bytes(df.sparkSession, _BROADCAST_LIMIT)
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
-def is_plain_scan(df: DataFrame) -> bool:
-    """Whether ``df`` is some files just as they are, so that their size is its size."""
-    return df._jdf.queryExecution().analyzed().children().isEmpty() and bool(df.inputFiles())
-
-
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether ``df`` reads so little that Spark would both broadcast it and not split a file of that size."""
-    limits = (_configured_bytes(df.sparkSession, setting) for setting in (_BROADCAST_LIMIT, *_SPLIT_LIMITS))
-    return _input_bytes(df) <= min(limits)
-
-
-def _configured_bytes(spark: SparkSession, setting: str) -> int:
-    """A size setting such as ``10MB`` or ``-1``, in bytes."""
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(setting).strip().lower()).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
-
-
-def _input_bytes(df: DataFrame) -> int:
-    """The size of the files behind ``df``, from their listing. A source of unknown size counts as huge."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from formloom.operators.joins import lookup_join
 from formloom.operators.patch import cell_named_by, patch_cells
 from formloom.operators.rows import stack_labelled
-from formloom.operators.skew import broadcast_if_small
+from formloom.operators.sizes import as_join_side
 from formloom.sources.schemas import CLINIC_TABLES
 
 # The tables that take corrections, and the key by which a correction names a row.
@@ -43,7 +43,7 @@ def _with_cell_value(cells: DataFrame, table: str, rows: DataFrame, into: str) -
     """Look up what ``rows`` hold in each cell; cells whose key is unknown drop out."""
     keyed = rows.withColumnRenamed(TARGET_KEYS[table], "target_key")
     value = cell_named_by("target_column", correctable_columns(table))
-    return broadcast_if_small(cells).join(keyed, "target_key").select(*cells.columns, value.alias(into))
+    return as_join_side(cells).join(keyed, "target_key").select(*cells.columns, value.alias(into))
 
 
 def corrected_cells(
@@ -95,7 +95,7 @@ def rejected(corrections: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
     """The corrections that name no cell of the ``raw`` tables, with the reason as ``outcome``. Only keys are read."""
     row = ["target_table", "target_key"]
     keys = {table: rows.selectExpr(f"{TARGET_KEYS[table]} AS target_key") for table, rows in raw.items()}
-    aimed_at = broadcast_if_small(corrections.select(*row).distinct())
+    aimed_at = as_join_side(corrections.select(*row).distinct())
     found = stack_labelled(keys, "target_table").join(aimed_at, row).withColumn("found", F.lit(True))
     judged = lookup_join(corrections, found, row, spread_by=["row_id"])
     outcome = _rejection(key_exists=F.isnotnull("found"))

@@ -25,6 +25,15 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, which means the same on every machine."""
+        return self._file_system().makeQualified(self._hadoop_path()).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
@@ -34,10 +43,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system().listStatus(self._hadoop_path()))
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Make this path a small new file."""
         with closing(self._file_system().create(self._hadoop_path(), False)) as file:
-            file.write(text.encode())
+            file.write(content)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
 
     def read_text(self) -> str:
         with closing(self._file_system().open(self._hadoop_path())) as file:
@@ -67,7 +79,7 @@ class Folder:
         if not target.exists():
             self._rename(target)
             # Renamed onto a folder that appeared a moment ago, this one ends up inside it, without an error.
-            nested = target / self.path.rpartition("/")[2]
+            nested = target / self.name
             if not nested.exists():
                 return
             nested._rename(self)

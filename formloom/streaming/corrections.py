@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formloom.functions.logic import any_known
 from formloom.operators.patch import fix_id, fixed_cell, winning_fixes
-from formloom.operators.skew import broadcast_if_small
+from formloom.operators.sizes import as_join_side
 from formloom.plans.corrections import TARGET_KEYS, correctable_columns, fixes_to, rejected
 from formloom.session import run_together
 from formloom.sources.tables import AppendTable, KeyedTable
@@ -61,5 +61,5 @@ class CorrectedTable:
         if_newer = {fix: F.expr(f"IF({fix} <= set_by['{name}'], NULL, {fix})") for name, fix in ids.items()}
         setters = ", ".join(f"'{name}', coalesce({fix}, set_by['{name}'])" for name, fix in ids.items())
         cells = {name: fixed_cell(name) for name in columns} | {"set_by": f"map({setters}) AS set_by"}
-        touched = stored.join(broadcast_if_small(winning_fixes(fixes, key, columns)), key).withColumns(if_newer)
+        touched = stored.join(as_join_side(winning_fixes(fixes, key, columns)), key).withColumns(if_newer)
         return touched.where(any_known(if_newer)).selectExpr(*(cells.get(name, name) for name in stored.columns))

@@ -12,7 +12,7 @@ from formloom.functions.cells import WHOLE
 from formloom.functions.record_ids import number_of, site_of
 from formloom.operators.ordered import number_rows
 from formloom.operators.rows import complete_rows
-from formloom.operators.skew import broadcast_if_small
+from formloom.operators.sizes import as_join_side
 from formloom.plans.study_ids import with_new_ids
 from formloom.session import run_together
 from formloom.sources.tables import INITIAL_LOAD, AppendTable
@@ -55,7 +55,7 @@ class LiveLedger:
         stored = self.table.read()
         # The batch goes to the ledger and not the other way, so that the ledger is scanned but not shuffled.
         people = signed.distinct()
-        listed = stored.select("nhc").join(broadcast_if_small(people), "nhc", "semi").distinct()
+        listed = stored.select("nhc").join(as_join_side(people), "nhc", "semi").distinct()
         newcomers = people.join(listed, "nhc", "anti")
         steps = {
             "last_number": lambda: stored.agg(F.max("record_number")).first()[0] or 0,

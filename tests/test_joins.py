@@ -11,7 +11,7 @@ from formloom.operators.asof import asof_join, nearest_day_join
 from formloom.operators.groups import lowest_per_group
 from formloom.operators.joins import fan_out_join, join_all, lookup_join, one_to_many_join, with_lookups
 from formloom.operators.patch import patch_cells
-from formloom.operators.skew import fits_broadcast
+from formloom.operators.sizes import fits_broadcast
 from tests.support import in_order, plan_of, rows_of, spark_conf
 
 
