@@ -20,7 +20,7 @@ def rank_by_fraction(rows: DataFrame, by: Sequence[str], fraction: Column, then_
     """
     cell = F.struct(*by, F.floor(fraction * skew.slice_count(rows.sparkSession)).alias("_part"))
     placed = rows.withColumns({"_fraction": fraction, "_cell": cell})
-    group = Window.partitionBy(F.struct(F.isnull("_cell"), *(f"_cell.{name}" for name in by)))
+    group = Window.partitionBy(*(f"_cell.{name}" for name in by))
     cells = placed.groupBy("_cell").count()
     earlier = cells.select(
         "_cell",
