@@ -20,7 +20,6 @@ from formloom.storage import materialize
 
 DEATH_HORIZON_DAYS = 730
 PLAUSIBLE_CAPACITY = (10, 200)
-MIN_ROWS_FOR_PRESSURES = 1000
 PROFILE_COUNT = 4
 
 
@@ -90,28 +89,19 @@ def two_year_risk(
 def lying_capacity(respiratory_visits: DataFrame, test_from: date) -> DataFrame:
     """An estimate of lying vital capacity for every visit with a plausible seated one, by linear regression.
 
-    A weak diaphragm shows as a larger drop on lying down, so the breathing pressures join in where
-    they were measured. Each enters with a flag for its absence. With few rows to learn from they would
-    only add noise, and are left out.
+    The seated capacity is the only input. The breathing pressures are mostly missing, and on later visits
+    they improve the error by a fraction of a percent at best.
     """
     seated, lying = F.col("fvc_sentado"), F.col("fvc_estirado")
     observed = F.when(lying.between(*PLAUSIBLE_CAPACITY), lying)
     split = F.when(F.isnull(observed), "impute").when(F.col("fecha_visita") < test_from, "train").otherwise("test")
-    pressures = [F.col(name) for name in ("pim", "pem", "pns")]
-    features = _features(
-        seated,
-        *(_bounded(pressure, 0, 300, typical=0) for pressure in pressures),
-        *(tick(pressure.between(0, 300)) for pressure in pressures),
-    )
     visits = keep_rows(respiratory_visits, F.isnotnull("fecha_visita") & seated.between(*PLAUSIBLE_CAPACITY))
-    labelled = visits.select("id", observed.alias("observed"), split.alias("split_name"), features)
+    labelled = visits.select("id", observed.alias("observed"), split.alias("split_name"), _features(seated))
     visits = materialize(labelled, "capacities")
     train = visits.where("split_name = 'train'")
-    least, most, train_rows = train.agg(F.min("observed"), F.max("observed"), F.count("*")).first()
+    least, most = train.agg(F.min("observed"), F.max("observed")).first()
     if least == most:
         return visits.withColumn("predicted", F.lit(least).cast("double")).drop("features")
-    if train_rows < MIN_ROWS_FOR_PRESSURES:
-        train = train.withColumn("features", F.slice("features", 1, 1))
     model = LinearRegression(labelCol="observed", regParam=0.01, solver="normal").fit(_for_fitting(train))
     return visits.withColumn("predicted", _linear_score(model)).drop("features")
 
