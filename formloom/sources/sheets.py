@@ -4,6 +4,7 @@ Spark's CSV reader can neither skip a banner nor tell a row's place in its file,
 line breaks it reads each file in one task. Here files are read as lines, in splits of bounded size.
 A line starts a row exactly if an even number of quotes comes before it in the file, so each split is
 counted on its own for both cases, and a table with one row per split settles which case holds.
+That goes only for quotes that enclose cells, so every line is checked for others before any are joined.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from formloom.errors import SourceSchemaError
 from formloom.functions.cells import TEXT, quoted
 from formloom.functions.logic import without_tokens
 from formloom.operators.joins import lookup_join
-from formloom.storage import materialize, materialize_observing
+from formloom.storage import materialize
+
+MAX_ROW_BYTES = 1 << 20
 
 _LINES_PER_SPLIT = 65_536
+_QUOTED_CELL = r'(?<![^,])(?:"[^"]*+")++(?=,|\r?\z)'
 
 
 def read_banner_csv(
@@ -40,7 +44,8 @@ def read_csv_sheets(spark: SparkSession, path: str, width: int | None = None) ->
     """Every row of the UTF-8 files under ``path``: ``file_name``, ``row_no``, and ``width`` ``cells``.
 
     Without a ``width``, that of the widest row is taken, so that no cell is lost. Quoting must follow
-    RFC 4180, as spreadsheets write it; a file with an unclosed quote is an error.
+    RFC 4180, as spreadsheets write it. A stray or unclosed quote is an error that names the file and line,
+    and so is a row that runs over several lines and beyond ``MAX_ROW_BYTES``.
     """
     records = _records(spark, path)
     schema = ", ".join(f"_{i} STRING" for i in range(width or _widest_row(records)))
@@ -59,10 +64,14 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     lines = materialize(_counted_lines(spark, path), "lines")
     placed = lookup_join(lines, _split_starts(lines), ["file_path", "split"], spread_by=["line_no"]).selectExpr(
         "file_path",
+        "lines_before + line_no AS line",
+        "odd_before != starts_in_quotes AS continues",
+        "odd",
         "rows_before + IF(starts_in_quotes, line_no - even_lines, even_lines) AS record_no",
         "odd_before = starts_in_quotes AND NOT odd AS whole",
         "struct(split, line_no, text) AS piece",
     )
+    _check_quoting(placed)
     joined = (
         placed.where("NOT whole")
         .groupBy("file_path", "record_no")
@@ -71,6 +80,23 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return placed.where("whole").select("file_path", "record_no", "piece.text").unionByName(joined)
 
 
+def _check_quoting(placed: DataFrame) -> None:
+    """Raise for the first line from which on the rows of a file can't be told apart."""
+    opening, closing = (F.when(F.expr(open_end), '"') for open_end in ("continues", "continues != odd"))
+    outside_cells = F.regexp_replace(F.concat_ws("", opening, "piece.text", closing), _QUOTED_CELL, "")
+    quoting = placed.where(F.col("continues") | F.col("piece.text").contains('"'))
+    rows = quoting.withColumn("stray", outside_cells.contains('"')).where("stray OR NOT whole")
+    summed = rows.groupBy("file_path", "record_no").agg(
+        F.expr("coalesce(min(IF(stray, line, NULL)), min(line)) AS line"),
+        F.when(F.bool_or("stray"), "stray quote")
+        .when(F.count_if("odd") % 2 == 1, "unclosed quote")
+        .when(F.sum(F.octet_length("piece.text") + 1) > MAX_ROW_BYTES, f"quoted cell beyond {MAX_ROW_BYTES} bytes")
+        .alias("fault"),
+    )
+    if first := summed.where(F.isnotnull("fault")).orderBy("file_path", "line").first():
+        raise SourceSchemaError(f"{first.fault} in {first.file_path}, line {first.line}")
+
+
 def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line with the parity of its own quotes and of those before it in its split.
 
@@ -98,7 +124,7 @@ def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split, whether it begins inside a quoted cell, and how many rows began before it."""
+    """For each split, whether it begins inside a quoted cell, and how many lines and rows began before it."""
     earlier = "OVER (PARTITION BY file_path ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     splits = lines.groupBy("file_path", "split").agg(
         F.expr("count_if(odd) % 2 = 1 AS odd"), F.expr("count(*) AS lines"), F.expr("max(even_lines) AS even_lines")
@@ -108,9 +134,6 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         "split",
         "starts_in_quotes",
         f"coalesce(sum(IF(starts_in_quotes, lines - even_lines, even_lines)) {earlier}, 0) AS rows_before",
-        "count_if(odd) OVER (PARTITION BY file_path) % 2 = 1 AS unclosed",
+        f"coalesce(sum(lines) {earlier}, 0) AS lines_before",
     )
-    stored, broken_file = materialize_observing(starts, "splits", F.expr("min(IF(unclosed, file_path, NULL))"))
-    if broken_file:
-        raise SourceSchemaError(f"unclosed quote in {broken_file}")
-    return stored.drop("unclosed")
+    return materialize(starts, "splits")

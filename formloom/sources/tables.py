@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,12 +64,14 @@ class KeyedTable:
 
     An upsert writes the changed rows only, so its cost follows the batch and not the table. Readers
     lay the changes over the last full copy; after ``max_pending`` batches a new full copy is made.
-    What that copy covers is no longer read, but is left for the operator to remove.
+    Of the copies that one writer makes, it keeps the last two, the older one for readers that are under way.
+    Those of earlier runs are left for the operator to remove.
     """
 
     folder: Folder
     keys: Sequence[str]
     max_pending: int = 32
+    _own_copies: list[Folder] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @property
     def changes(self) -> AppendTable:
@@ -94,6 +96,9 @@ class KeyedTable:
         _, pending = self._layers()
         if len(pending) >= self.max_pending:
             self._copies.append(self.read(), pending[-1])
+            self._own_copies.append(self._copies.folder / f"{_PREFIX}{pending[-1]}")
+            if len(self._own_copies) > 2:
+                self._own_copies.pop(0).discard()
 
     def read(self) -> DataFrame:
         copy_id, pending = self._layers()

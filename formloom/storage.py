@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from formloom.errors import RegistryError
 
+EARLIER = "_earlier"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -62,9 +64,13 @@ class Folder:
         Readers never see a half-written child, and a failed run changes nothing. An earlier
         child of that name is kept under ``_earlier``, or is an error if ``replace`` is false.
         """
-        attempt = f"{name}-{uuid.uuid4().hex}"
-        staging, target, earlier = self / "_staging" / attempt, self / name, self / "_earlier" / attempt
+        staging = self / "_staging" / f"{name}-{uuid.uuid4().hex}"
         yield staging
+        self.move_in(staging, name, replace=replace)
+
+    def move_in(self, staging: Folder, name: str, *, replace: bool = True) -> None:
+        """The last step of ``publish``, for a folder that is complete."""
+        target, earlier = self / name, self / EARLIER / f"{name}-{uuid.uuid4().hex}"
         if replace and target.exists():
             target._rename(earlier)
         try:
@@ -74,6 +80,10 @@ class Folder:
                 earlier._rename(target)
             raise
 
+    def discard(self) -> None:
+        """Remove a folder that this very run has made. Nothing else is ever removed."""
+        self._file_system().delete(self._hadoop_path(), True)
+
     def _claim(self, target: Folder) -> None:
         """Become ``target``, unless another run has taken that name."""
         if not target.exists():
@@ -133,7 +143,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder._file_system().delete(folder._hadoop_path(), True)
+            folder.discard()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

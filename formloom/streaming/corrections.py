@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ class CorrectedTable:
     folder: Folder
     name: str
 
-    @property
+    @cached_property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.folder / self.name, [TARGET_KEYS[self.name]])
 

@@ -77,7 +77,23 @@ def test_sheets_keep_their_row_order_wherever_they_are_split(spark, tmp_path, sp
 def test_an_unclosed_quote_is_an_error(spark, tmp_path):
     # A made-up file that is broken on purpose.
     (tmp_path / "cut.csv").write_text('A,B\n1,"never closed\n2,x\n')
-    with pytest.raises(SourceSchemaError, match="unclosed quote"):
+    with pytest.raises(SourceSchemaError, match="unclosed quote in .*cut.csv, line 2$"):
+        read_banner_csv(spark, str(tmp_path), ["a", "b"])
+
+
+@pytest.mark.parametrize("split_bytes", ["16", "128m"])
+def test_stray_quotes_are_named_instead_of_swallowing_the_rows_between_them(spark, tmp_path, split_bytes):
+    # A made-up file that is broken on purpose.
+    (tmp_path / "tubes.csv").write_text('A,B\n1,"fine,\n""really"""\n2,5" tube\n3,x\n4,x\n5,3" tube\n')
+    with spark_conf(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        with pytest.raises(SourceSchemaError, match="stray quote in .*tubes.csv, line 4$"):
+            read_banner_csv(spark, str(tmp_path), ["a", "b"])
+
+
+def test_no_quoted_cell_gathers_a_whole_file(spark, tmp_path):
+    # A made-up file that is broken on purpose.
+    (tmp_path / "far.csv").write_text('A,B\n1,"5 tube\n' + f"2,{'x' * 1000}\n" * 1100 + '3,tube 3"\n')
+    with pytest.raises(SourceSchemaError, match="quoted cell beyond .*far.csv, line 2$"):
         read_banner_csv(spark, str(tmp_path), ["a", "b"])
 
 
@@ -107,6 +123,15 @@ def test_a_keyed_table_reads_the_same_before_and_after_a_full_copy(spark, folder
     assert len(table.read().inputFiles()) < len(list(Path(folder.path).rglob("*.parquet")))
 
 
+def test_a_writer_removes_its_own_superseded_copies_and_no_others(spark, folder):
+    for batch_ids in [0], [1, 2, 3]:
+        table = KeyedTable(folder, ["id"], max_pending=1)
+        for batch_id in batch_ids:
+            table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    assert AppendTable(folder / "copies").batch_ids() == [0, 2, 3]
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_publishing_is_all_or_nothing_and_loses_nothing(folder, tmp_path):
     def publish(text, **options):
         with folder.publish("out", **options) as staging:
