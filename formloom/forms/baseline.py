@@ -18,7 +18,8 @@ from formloom.forms.repeating import Form
 from formloom.functions.aggregates import ever, ever_known, first_time
 from formloom.functions.logic import answer, any_known, band, tick
 from formloom.operators.codes import label_in, with_codes
-from formloom.operators.joins import fan_out_join, join_all, with_lookups
+from formloom.operators.fan_out import fan_out_join, join_all
+from formloom.operators.joins import lookup_join, with_lookups
 from formloom.operators.rows import stack
 from formloom.plans import cohort, course, phenotypes
 from formloom.plans.phenotypes import ALS, FACIAL_ONSET, LOWER_MOTOR_NEURON, UPPER_MOTOR_NEURON
@@ -198,7 +199,7 @@ def clinical_data(registry: Registry) -> DataFrame:
         has_screen=ever(F.col("hoja") == cohort.COGNITIVE_SCREEN),
         has_quality_of_life=ever(F.col("hoja") == cohort.QUALITY_OF_LIFE),
     )
-    weights = registry.weight_at_diagnosis
+    weights = materialize(registry.weight_at_diagnosis, "weights")
     people = _records_with(registry, pid=per_patient, nhc=[tests_taken])
     rows = fan_out_join(people, weights, ["pid"], keys_like=registry.records)
 
@@ -325,5 +326,7 @@ def baseline(registry: Registry) -> Form:
     sections = run_together(registry.spark, {section.__name__: partial(stored, section) for section in SECTIONS})
     # The status section has every record, so left joins lose nothing.
     first, *others = sections.values()
-    form = join_all([first.join(registry.withheld, "record_id", "anti"), *others], ["record_id"], "left")
-    return Form(form.selectExpr("record_id", f"'{BASELINE_EVENT}' AS event_name", "* EXCEPT (record_id)"))
+    released = lookup_join(first, registry.withheld, ["record_id"], "anti", spread_by=first.columns)
+    joined = join_all([released, *others], ["record_id"], "left", keys_like=first)
+    form = joined.selectExpr("record_id", f"'{BASELINE_EVENT}' AS event_name", "* EXCEPT (record_id)")
+    return Form(materialize(form, "baseline"))

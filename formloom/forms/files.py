@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formloom.forms.repeating import Form
 from formloom.functions.record_ids import natural_order
+from formloom.operators import sizes
 from formloom.session import run_together
 from formloom.sources.import_csv import write_import_csv
 from formloom.storage import Folder
@@ -21,9 +23,15 @@ def file_header(rows: DataFrame, system_prefix: str) -> list[str]:
 
 
 def write_in_record_order(rows: DataFrame, folder: Folder, system_prefix: str = "") -> None:
-    """Write an import file in natural order of record id, and then of instance if the form repeats."""
-    instance = [f"{system_prefix}repeat_instance"] if "repeat_instance" in rows.columns else []
-    write_import_csv(rows.toDF(*file_header(rows, system_prefix)), folder, [*natural_order(), *instance])
+    """Write an import file in natural order of record id, and then of instance if the form repeats.
+
+    Otherwise a stored form's rows keep their stored order, so that a record with very many can span several writers.
+    """
+    if "repeat_instance" in rows.columns:
+        within_record = [f"{system_prefix}repeat_instance"]
+    else:
+        within_record = [F.monotonically_increasing_id()] if sizes.is_stored(rows) else []
+    write_import_csv(rows.toDF(*file_header(rows, system_prefix)), folder, [*natural_order(), *within_record])
 
 
 def write_form(form: Form, run_folder: Folder, name: str, system_prefix: str) -> None:

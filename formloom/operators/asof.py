@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from formloom.functions.logic import all_known
-from formloom.operators.joins import fan_out_join, sized_up
+from formloom.operators.fan_out import fan_out_join
+from formloom.operators.joins import sized_up
 from formloom.operators.ordered import fill_down
 from formloom.operators.rows import complete_rows, stack
+from formloom.storage import materialize
 
 
 def asof_join(
@@ -70,7 +72,7 @@ def asof_join(
     )
     if ties == "first":
         return matched
-    with_ties = fan_out_join(matched, right, [*by, right_time])
+    with_ties = fan_out_join(materialize(matched, "closest-times"), right, [*by, right_time])
     return with_ties.select(*left.columns, *(name for name in right.columns if name not in by))
 
 

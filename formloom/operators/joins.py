@@ -6,7 +6,7 @@ sampling and salted. Adaptive execution alone would not do: it splits neither a
 aggregate nor the optional side of an outer join.
 
 Keys have the same name on both sides and appear once in the result. A null key matches nothing,
-unless ``nulls_match`` is set.
+unless ``nulls_match`` is set. Joins in which keys repeat on both sides are in ``fan_out``.
 """
 
 from __future__ import annotations
@@ -95,40 +95,6 @@ def _look_up(
     return rows if salts is None else rows.drop("_salt")
 
 
-def fan_out_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    nulls_match: bool = False,
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """A ``left``, ``inner`` or ``full`` join in which keys may repeat on both sides, so that rows multiply.
-
-    A hot key on either side is spread over tasks, even if its rows are exact copies. Where ``left`` is
-    costly to compute, ``keys_like`` can name a cheaper table with much the same keys to sample instead.
-    """
-    if how not in ("left", "inner", "full"):
-        raise ValueError(f"unsupported join type {how}")
-    right = sized_up(right)
-    if how != "full" and sizes.fits_broadcast(right):
-        return equi_join(left, F.broadcast(right), on, how, nulls_match=nulls_match)
-
-    if keys_like is None:
-        left = keys_like = sized_up(left)
-    left, left_salts = _spread_hot_keys(left, on, "_left_salt", keys_like)
-    right, right_salts = _spread_hot_keys(right, on, "_right_salt", right)
-    keys = list(on)
-    if left_salts is not None:
-        right = _copy_to_salts(right, left_salts, on, nulls_match)
-        keys.append("_left_salt")
-    if right_salts is not None:
-        left = _copy_to_salts(left, right_salts, on, nulls_match)
-        keys.append("_right_salt")
-    return equi_join(left, right.hint("merge"), keys, how, nulls_match=nulls_match).drop("_left_salt", "_right_salt")
-
-
 def require_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     """Hot keys are recognised by their hash, which differs between an int and the same bigint."""
     for key in on:
@@ -136,37 +102,6 @@ def require_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]
             raise TypeError(f"cast the join key {key} to one type on both sides")
 
 
-def _spread_hot_keys(
-    side: DataFrame, on: Sequence[str], salt: str, keys_like: DataFrame
-) -> tuple[DataFrame, DataFrame | None]:
-    """``side`` with a salt dealt out over its hot keys' rows, and the salts that each hot key got."""
-    salts = skew.salts_per_key(keys_like, on)
-    if salts is None:
-        return side, None
-    dealt = F.pmod(F.hash(F.monotonically_increasing_id()), salts)
-    # The deal depends on row order, so it is written down before anything relies on it.
-    salted = materialize(side.withColumn(salt, dealt), "salted")
-    return salted, salted.where(salts > 1).groupBy(*on).agg(F.collect_set(salt).alias(salt))
-
-
-def _copy_to_salts(side: DataFrame, salts: DataFrame, on: Sequence[str], nulls_match: bool) -> DataFrame:
-    """Copies go only to salts that occur, so that an outer join finds no copy without a partner."""
-    salt = salts.columns[-1]
-    with_salts = equi_join(side, materialize(salts, "salts"), on, "left", nulls_match=nulls_match)
-    return with_salts.withColumn(salt, F.explode(F.coalesce(salt, F.array(F.lit(0)))))
-
-
-def join_all(frames: Sequence[DataFrame], on: Sequence[str], how: str = "full") -> DataFrame:
-    """Put tables side by side on a shared key. Use ``left`` if the first has every key: it shuffles less."""
-    sizing = {i: partial(sized_up, frame) for i, frame in enumerate(frames)}
-    joined, *others = run_together(frames[0].sparkSession, sizing).values()
-    keys_so_far = joined.select(*on)
-    for frame in others:
-        joined = fan_out_join(joined, frame, on, how, keys_like=keys_so_far)
-        keys_so_far = keys_so_far.union(frame.select(*on))
-    return joined
-
-
 def contested_keys(owners: DataFrame, rows: DataFrame, on: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """The keys that break a one-to-many join: several owners have them and so does some row.
 

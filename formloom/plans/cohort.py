@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formloom.functions.cells import IS_BLANK, NUMBER, TEXT, WHOLE, read_cells
 from formloom.functions.logic import without_tokens
 from formloom.functions.selectors import across, named, span
-from formloom.operators.joins import fan_out_join
+from formloom.operators.fan_out import fan_out_join
 from formloom.operators.ordered import number_rows
 
 # The sheets of the cohort workbook.
@@ -19,6 +19,14 @@ SCREEN_SCORES = span("nombrar", "total_ec")
 QUALITY_ANSWERS = span("movilidad", "eva")
 ROSTER_MISSING = "N/A"
 
+_PERSON = named("nhc", "cohort_id")
+SHEET_COLUMNS = {
+    ROSTER: _PERSON | named("visita_inclusion"),
+    COGNITIVE_SCREEN: _PERSON | span("fecha", "resultado_ec"),
+    BEHAVIOUR: _PERSON | named("fecha", "total"),
+    QUALITY_OF_LIFE: _PERSON | named("fecha") | QUALITY_ANSWERS,
+}
+
 SAME_SESSION = ("nhc", "cohort_id", "fecha")
 
 
@@ -27,6 +35,13 @@ def consents(sheet: DataFrame) -> DataFrame:
     return read_cells(across(sheet, OPT_OUT_BOXES, IS_BLANK), {"nhc": WHOLE, "email": TEXT, "subestudio": TEXT})
 
 
+def sharing_consent(typed_consents: DataFrame) -> DataFrame:
+    """Per ``nhc``, whether other groups ``may_share`` the data: a signed form agrees, and no form is withdrawn."""
+    return typed_consents.groupBy("nhc").agg(
+        F.expr("bool_or(fecha_ci IS NOT NULL AND comparte_con_grupos) AND count(fecha_retirada_ci) = 0 AS may_share")
+    )
+
+
 def sheet_rows(book: DataFrame, *sheets: str) -> DataFrame:
     """The rows of some sheets, or of all, with the columns that identify the person typed."""
     rows = book.where(F.col("hoja").isin(*sheets)) if sheets else book
@@ -39,7 +54,7 @@ def roster(book: DataFrame) -> DataFrame:
 
 
 def cognitive_screens(book: DataFrame) -> DataFrame:
-    own_columns = named("row_id", "nhc", "cohort_id") | span("fecha", "resultado_ec")
+    own_columns = named("row_id") | SHEET_COLUMNS[COGNITIVE_SCREEN]
     kinds = {
         **dict.fromkeys(("version_ecas", "idioma", "modo", "resultado_ec"), TEXT),
         **dict.fromkeys(SCREEN_SCORES(book), NUMBER),

@@ -2,16 +2,21 @@
 
 import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from formloom.errors import CheckFailed
 from formloom.operators.asof import asof_join, nearest_day_join
+from formloom.operators.fan_out import fan_out_join, join_all
 from formloom.operators.groups import lowest_per_group
-from formloom.operators.joins import fan_out_join, join_all, lookup_join, one_to_many_join, with_lookups
+from formloom.operators.joins import lookup_join, one_to_many_join, with_lookups
+from formloom.operators.ordered import number_rows
 from formloom.operators.patch import patch_cells
-from formloom.operators.sizes import fits_broadcast
+from formloom.operators.sizes import fits_broadcast, fits_one_task
+from formloom.storage import materialize
 from tests.support import in_order, plan_of, rows_of, spark_conf
 
 
@@ -43,7 +48,7 @@ def test_fan_out_with_hot_copies_on_both_sides(spark, as_if_large, how, nulls_ma
     right = [(2, 0)] * 600 + [(3, 0)] * 600 + [(1, 1), (1, 2), (None, 3), (8, 4)]
     frames = spark.createDataFrame(left, "k INT, a INT"), spark.createDataFrame(right, "k INT, b INT")
     joined = fan_out_join(*frames, ["k"], how, nulls_match=nulls_match)
-    assert "_left_salt" in plan_of(joined) and "_right_salt" in plan_of(joined)
+    assert "_cell" in plan_of(joined)
     assert rows_of(joined) == joined_by_loops(left, right, how, nulls_match)
 
 
@@ -57,6 +62,24 @@ def test_no_task_gets_a_hot_keys_rows_to_itself(spark, as_if_large):
             assert sum(sizes) == 90_000 and max(sizes) < 9_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "full"])
+def test_a_key_with_few_rows_on_each_of_several_small_sides_is_spread_by_their_product(spark, how):
+    sides = [spark.range(500).selectExpr(f"IF(id < {n}, 0, id) AS k", f"id AS v{n}") for n in (40, 30, 20, 2)]
+    joined = join_all(sides, ["k"], how).withColumn("task", F.spark_partition_id()).where("k = 0").toPandas()
+    assert len(joined) == len(joined.drop(columns="task").dropna().drop_duplicates()) == 40 * 30 * 20 * 2
+    assert joined.task.value_counts().max() < 2 * len(joined) / 8
+
+
+@pytest.mark.parametrize("rows, cell", [(20_000_000, "'x'"), (30_000, "repeat('x', 10000)")])
+def test_repeated_rows_in_a_tiny_file_are_neither_broadcast_nor_left_to_one_task(spark, rows, cell):
+    repeated = materialize(spark.range(rows).selectExpr("0L AS k", f"{cell} AS note"), "test")
+    assert sum(Path(urlparse(file).path).stat().st_size for file in repeated.inputFiles()) < 1 << 20
+    assert not fits_broadcast(repeated) and not fits_one_task(repeated)
+    many = spark.range(10**7).selectExpr("id AS k")
+    assert "Broadcast" not in plan_of(lookup_join(many, repeated, ["k"], spread_by=["k"]))
+    assert "_slice" in plan_of(number_rows(repeated, "n", ["k"], by=["k"]))
+
+
 def test_several_lookups_on_one_key_shuffle_the_rows_once(spark, as_if_large):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 1, id) AS k")
     lookups = [spark.range(3).selectExpr("id AS k", f"id + {n} AS v{n}") for n in (10, 20, 30)]
