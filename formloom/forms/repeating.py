@@ -9,15 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.forms.fields import Fields, lay_out
+from formloom.functions.selectors import ends_with, matches
 from formloom.operators.joins import lookup_join
 from formloom.operators.ordered import scan_in_order
+from formloom.operators.rows import stack
 from formloom.plans.registry import Registry
 from formloom.storage import materialize, materialize_observing
 
+_SOURCE_IDS = matches("^source$") | ends_with("row_id")
+
 
 @dataclass(frozen=True)
 class Form:
-    """A form's rows. ``disputed`` holds the entries kept out because several records claim them, if any."""
+    """A form's rows, and the entries that are ``disputed`` because several records claim them, if any.
+
+    Those carry their key, their source row's id, the number of ``claims``, and the first and last claimant.
+    """
 
     rows: DataFrame
     disputed: DataFrame | None = None
@@ -43,27 +50,43 @@ def form_from_entries(
     order_by: Sequence[str],
     fields: Fields,
     due: Column | None = None,
-    same_rows: DataFrame | None = None,
+    facts: DataFrame | None = None,
 ) -> Form:
     """A form with a row for each entry that is ``due`` and whose ``key`` belongs to exactly one record.
 
     An entry that several records claim is set aside and reported, or stops a strict run: exporting
     it under each of them would count one measurement twice. Since key and record correspond one to
-    one in what remains, entries can be numbered by key. ``order_by`` must be unique. ``same_rows`` can
-    name the entries as they were before a costly join, as for ``scan_in_order``.
+    one in what remains, entries can be numbered by key. ``order_by`` must be unique.
+
+    ``facts`` have the key and order columns too. Each entry takes their other columns from the last
+    fact before it, in the same pass that numbers it.
     """
-    counted = F.isnotnull(key) if due is None else F.isnotnull(key) & due
-    claims = registry.records.groupBy(key).agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS claims"))
+    counted, carried, numbered = F.isnotnull(key) if due is None else F.isnotnull(key) & due, [], None
+    source_ids = _SOURCE_IDS(entries.select(*order_by))
+    if facts is not None:
+        carried, numbered = facts.drop(key, *order_by).columns, F.isnull("_is_fact")
+        entries, counted = stack([entries, facts.withColumn("_is_fact", F.lit(True))]), counted | ~numbered
+    claims = registry.records.groupBy(key).agg(
+        F.expr("min(record_id) AS record_id"), F.expr("max(record_id) AS last_claimant"), F.expr("count(*) AS claims")
+    )
     claimed = scan_in_order(
-        entries, order_by, [key], number_into="repeat_instance", where=counted, inner_join=claims, same_rows=same_rows
+        entries,
+        order_by,
+        [key],
+        number_into="repeat_instance",
+        number_where=numbered,
+        fill=carried,
+        where=counted,
+        inner_join=claims,
     )
 
-    laid_out = lay_out(claimed, instrument.fields(fields), keep=(key, "claims", "record_id"))
+    trace = (key, *source_ids, "claims", "last_claimant")
+    laid_out = lay_out(claimed, instrument.fields(fields), keep=(*trace, "record_id"))
     stored, disputed = materialize_observing(laid_out, instrument.name, F.expr("count_if(claims > 1)"))
     registry.settings.check(disputed, f"entries of {instrument.name} belong to several study records")
     return Form(
-        stored.where("claims = 1").drop(key, "claims"),
-        stored.where("claims > 1").drop("record_id") if disputed else None,
+        stored.where("claims = 1").drop(*trace),
+        stored.where("claims > 1").withColumnRenamed("record_id", "first_claimant") if disputed else None,
     )
 
 

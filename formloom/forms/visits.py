@@ -99,9 +99,12 @@ def advanced_respiratory(registry: Registry) -> Form:
 
 def functional_scale(registry: Registry) -> Form:
     """The form asks for one of the two cutting items, by whether a feeding tube was in place that day."""
-    visits = registry.keep("scale_visits").scale_visits.select("pid", *_VISIT_ORDER, *_SCORES, "mitos")
-    entries = course.with_latest_nutrition(visits, registry.nutrition_visits)
-    has_tube = F.coalesce(F.col("fecha_colocacion_peg") <= F.col("fecha_visita"), F.lit(False))
+    entries = registry.scale_visits.selectExpr("pid", *_VISIT_ORDER, *_SCORES, "mitos", "true AS is_scored")
+    # A day's nutrition visits come before its scale visits, and the first of them comes last, so that it counts.
+    nutrition = complete_rows(registry.nutrition_visits, "pid", "fecha_visita").selectExpr(
+        "pid", "fecha_visita", "false AS is_scored", "~row_id AS row_id", "struct(fecha_colocacion_peg) AS tube"
+    )
+    has_tube = F.coalesce(F.col("tube.fecha_colocacion_peg") <= F.col("fecha_visita"), F.lit(False))
     fields = {
         **copied(alsfrs_date="fecha_visita", alsfrs_total_man="total", mitos_staging_man="mitos"),
         "alsfrs_gast_use": tick(has_tube),
@@ -115,7 +118,8 @@ def functional_scale(registry: Registry) -> Form:
         **_closing(registry, "alsfrs_update", "alsfrs"),
     }
     instrument, due = Instrument(VISITS_EVENT, "alsfrs"), VISIT_RULES["functional_scale"].due()
-    return form_from_entries(registry, instrument, entries, "pid", _VISIT_ORDER, fields, due, same_rows=visits)
+    order = ("fecha_visita", "is_scored", "row_id")
+    return form_from_entries(registry, instrument, entries, "pid", order, fields, due, facts=nutrition)
 
 
 def drug_treatment(registry: Registry) -> Form:

@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formloom.operators import sizes
 from formloom.operators.joins import lookup_join, with_lookups
 from formloom.operators.rows import stack
-from formloom.storage import materialize, materialize_observing
+from formloom.storage import materialize_observing
 
 
 def connected_components(edges: DataFrame, passes_by_id: int = 0) -> DataFrame:
@@ -25,15 +26,23 @@ def connected_components(edges: DataFrame, passes_by_id: int = 0) -> DataFrame:
     The first ``passes_by_id`` merge into the least id instead, which finishes sooner if most edges point to it already.
     """
     merges = []
-    edges = materialize(edges, "edges")
+    edges = _stored(edges, "edges")
     while True:
         targets = _least_neighbours(edges) if len(merges) < passes_by_id else _merge_targets(edges, seed=len(merges))
-        merges.append(materialize(targets, "merges"))
-        edges, remaining = materialize_observing(_contracted(edges, merges[-1]), "edges", F.count("*"))
-        if not remaining:
+        merges.append(_stored(targets, "merges"))
+        edges = _stored(_contracted(edges, merges[-1]), "edges")
+        if not sizes.row_count(edges):
             return reduce(_through_earlier_merge, reversed(merges))
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    if sizes.is_stored(df):
+        return df
+    stored, rows = materialize_observing(df, label, F.count("*"))
+    sizes.note_row_count(stored, rows)
+    return stored
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr("explode(array(a, b)) AS vertex", "least(a, b) AS candidate")
     return ends.groupBy("vertex").agg(F.min("candidate").alias("component"))
@@ -64,13 +73,13 @@ def link_by_shared_keys(rows: DataFrame, id_column: str, keys: Sequence[str]) ->
     number of rows. The rows that share a value are each tied to the first of them, never to each other,
     so a value that many rows share costs one edge per row.
     """
-    rows = materialize(rows.select(F.col(id_column).alias("a"), *keys), "identifiers")
+    rows = _stored(rows.select(F.col(id_column).alias("a"), *keys), "identifiers")
 
     def ties(key: str) -> DataFrame:
         shared = rows.groupBy(key).agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
         return lookup_join(rows, shared.drop("holders"), [key], "inner", spread_by=["a"]).select("a", "b")
 
-    members = materialize(connected_components(stack(map(ties, keys)).where("a != b")), "components")
+    members = _stored(connected_components(stack(map(ties, keys)).where("a != b")), "components")
     groups = members.groupBy("component").agg(F.min("vertex").alias("least_id"), F.count("*").alias("size"))
     linked = lookup_join(members, groups, ["component"], spread_by=["vertex"])
     return rows.join(linked, F.expr("a = vertex"), "left").selectExpr(

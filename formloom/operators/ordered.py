@@ -62,43 +62,39 @@ def scan_in_order(
     by: Sequence[str] = (),
     *,
     number_into: str | None = None,
+    number_where: Column | None = None,
     fill: Sequence[str] = (),
     where: Column | None = None,
     inner_join: DataFrame | None = None,
-    same_rows: DataFrame | None = None,
 ) -> DataFrame:
     """``number_rows`` and ``fill_down`` over one shuffle, on the rows ``where`` a condition holds.
 
     Giving the condition here rather than filtering first spares the sampling passes from evaluating it.
-    An ``inner_join`` to a table with one row per group shares the shuffle too, with the slices as its salt.
-    If ``df`` is a cheap table widened by a costly join, name that table as ``same_rows``: the narrow passes
-    then read it instead, and the join runs once. It must have every column that the other arguments use.
+    With ``number_where``, the other rows only hand on their values: they are neither numbered nor returned.
+    An ``inner_join`` to a table with one row per group drops rows before the shuffle if that table is small,
+    and otherwise shares the shuffle, with the slices as its salt.
     """
+    slices = None if by and sizes.fits_one_task(df) else Slices.sample(df, by, order_by)
+    rows = df if where is None else keep_rows(df, where)
+    rows = rows.withColumn("_counts", F.lit(True) if number_where is None else number_where)
+    groups = None if inner_join is None else sized_up(inner_join)
+    if groups is not None:
+        require_equal_key_types(df, groups, by)
+        if sizes.fits_broadcast(groups):
+            rows, groups = rows.join(F.broadcast(groups), list(by)), None
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows if where is None else keep_rows(rows, where)
-
-    outline = df if same_rows is None else same_rows
-    slices = None if by and sizes.fits_one_task(outline) else Slices.sample(outline, by, order_by)
     if slices is None:
-        scanned = _scan_windows(counted(df), by, order_by, number_into, fill)
+        scanned = _scan_windows(rows, by, order_by, number_into, fill)
     else:
-        scanned = _scan_slices(counted(df), counted(outline), slices, number_into, fill)
-
-    if inner_join is not None:
-        require_equal_key_types(df, inner_join, by)
-        groups = sized_up(inner_join)
-        if slices is None or sizes.fits_broadcast(groups):
-            scanned = scanned.join(sizes.as_join_side(groups), list(by))
-        else:
-            scanned = scanned.join(slices.copy_to_each(groups), [*by, "_slice"])
-    return scanned.drop("_slice")
+        scanned = _scan_slices(rows, slices, number_into, fill)
+    if groups is not None:
+        groups, on = (groups, list(by)) if slices is None else (slices.copy_to_each(groups), [*by, "_slice"])
+        scanned = scanned.join(sizes.as_join_side(groups), on)
+    return scanned.where("_counts").drop("_slice", "_counts")
 
 
-def _scan_slices(
-    df: DataFrame, outline: DataFrame, slices: Slices, number_into: str | None, fill: Sequence[str]
-) -> DataFrame:
-    in_cut_groups = outline.where(slices.may_be_cut())
+def _scan_slices(df: DataFrame, slices: Slices, number_into: str | None, fill: Sequence[str]) -> DataFrame:
+    in_cut_groups = df.where(slices.may_be_cut())
     inherited = _inherited(in_cut_groups if number_into else _with_values(in_cut_groups, fill), slices, fill)
     merged = {name: F.expr(f"coalesce({quoted(name)}, _last_{i})") for i, name in enumerate(fill)}
     if number_into:
@@ -119,7 +115,7 @@ def _scan_windows(
     so_far = f"OVER ({groups} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     columns = {name: F.expr(f"last({quoted(name)}, true) {so_far}") for name in fill}
     if number_into:
-        columns[number_into] = F.expr(f"bigint(row_number() {so_far})")
+        columns[number_into] = F.expr(f"count_if(_counts) {so_far}")
     return df.withColumns(columns)
 
 
@@ -138,7 +134,7 @@ def _inherited(rows: DataFrame, slices: Slices, fill: Sequence[str]) -> DataFram
         stack([slices.assign(rows), every_slice])
         .groupBy("_slice")
         .agg(
-            F.expr("count(_position) AS _rows"),
+            F.expr("count_if(_counts) AS _rows"),
             *(F.expr(f"{value} AS _last_{i}") for i, value in enumerate(last_values)),
         )
     )

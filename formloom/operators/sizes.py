@@ -70,6 +70,11 @@ def row_count(df: DataFrame) -> int:
     return _once_per_files(df, "rows", df.count) if is_stored(df) else df.count()
 
 
+def note_row_count(stored: DataFrame, rows: int) -> None:
+    """Spare ``row_count`` its pass over a table whose rows were counted as it was written."""
+    _once_per_files(stored, "rows", lambda: rows)
+
+
 def _is_within(df: DataFrame, limit: int) -> bool:
     if _file_bytes(df) > limit:
         return False

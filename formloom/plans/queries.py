@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formloom.operators.groups import with_group_min
 from formloom.operators.ordered import number_rows
 from formloom.operators.sheets import header_cells
 from formloom.plans import biobank, clinic, cohort, course, genetics, phenotypes, study_ids
@@ -55,7 +56,8 @@ def sort_visits_stable(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scale visit's place in patient and date order, overall and within its patient."""
     visits = Registry(spark, source_dir).scale_visits.select("row_id", "pid", "fecha_visita")
     placed = number_rows(visits, "sort_position", ["pid", "fecha_visita", "row_id"])
-    return number_rows(placed, "visit_no", ["fecha_visita", "row_id"], by=["pid"])
+    from_first = with_group_min(placed, "sort_position", "first_position", ["pid"], spread_by=["row_id"])
+    return from_first.selectExpr(*placed.columns, "sort_position - first_position + 1 AS visit_no")
 
 
 def phenotype_codes(spark: SparkSession, source_dir: str) -> DataFrame:

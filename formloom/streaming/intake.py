@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formloom.functions.logic import any_known
 from formloom.operators.joins import lookup_join
+from formloom.operators.sizes import as_join_side
 from formloom.plans import clinic
 from formloom.sources.tables import AppendTable
-from formloom.storage import Folder
+from formloom.storage import Folder, materialize
 from formloom.streaming.runtime import start_batches
 
 ACCEPTED = "accepted"
@@ -26,8 +27,11 @@ def _triage(entries: DataFrame, patients: DataFrame) -> DataFrame:
         .when(any_known([*clinic.SCALE_ITEMS, "kings", "total"]), ACCEPTED)
         .otherwise("no_scores")
     )
+    # The batch's keys go to the patients and not the other way, so that the patients are scanned but not shuffled.
+    named = materialize(entries.select("pid").distinct(), "batch-patients")
+    registered = patients.select("pid").join(as_join_side(named), "pid", "semi")
     # The unregistered are few, so looking them up usually spares shuffling the entries.
-    strangers = entries.select("pid").distinct().join(patients, "pid", "anti").withColumn("unregistered", F.lit(True))
+    strangers = named.join(registered, "pid", "anti").withColumn("unregistered", F.lit(True))
     matched = lookup_join(entries, strangers, ["pid"], spread_by=["row_id"]).select(*entries.columns, "unregistered")
     return clinic.scale_visits(matched).withColumn("outcome", outcome).drop("unregistered")
 

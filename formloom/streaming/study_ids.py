@@ -16,7 +16,7 @@ from formloom.operators.sizes import as_join_side
 from formloom.plans.study_ids import with_new_ids
 from formloom.session import run_together
 from formloom.sources.tables import INITIAL_LOAD, AppendTable
-from formloom.storage import Folder
+from formloom.storage import Folder, materialize
 from formloom.streaming.runtime import start_batches
 
 _COLUMNS = ("nhc", "site_id", "record_number", "record_id")
@@ -54,7 +54,7 @@ class LiveLedger:
             return
         stored = self.table.read()
         # The batch goes to the ledger and not the other way, so that the ledger is scanned but not shuffled.
-        people = signed.distinct()
+        people = materialize(signed.distinct(), "batch-people")
         listed = stored.select("nhc").join(as_join_side(people), "nhc", "semi").distinct()
         newcomers = people.join(listed, "nhc", "anti")
         steps = {

@@ -9,12 +9,13 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from formloom import sql_twins
@@ -117,6 +118,33 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return plan
 
 
+_plans_written: ContextVar[tuple[list[str], str] | None] = ContextVar("plans_written", default=None)
+
+
+def _noting_plans(write: Callable[..., None]) -> Callable[..., None]:
+    def noted(writer: DataFrameWriter, *args, **kwargs) -> None:
+        if wanted := _plans_written.get():
+            plans, mode = wanted
+            plans.append(plan_of(writer._df, mode))
+        write(writer, *args, **kwargs)
+
+    return noted
+
+
+DataFrameWriter.parquet, DataFrameWriter.csv = map(_noting_plans, (DataFrameWriter.parquet, DataFrameWriter.csv))
+
+
+@contextlib.contextmanager
+def written_plans(mode: str = "simple") -> Iterator[list[str]]:
+    """The plans of all that the block writes, intermediate tables included, but not what other threads' blocks do."""
+    plans: list[str] = []
+    token = _plans_written.set((plans, mode))
+    try:
+        yield plans
+    finally:
+        _plans_written.reset(token)
+
+
 def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
     session = spark.newSession()
     for key, value in conf.items():

@@ -77,13 +77,10 @@ def test_a_join_to_the_groups_shares_the_scans_shuffle(spark, as_if_large, rows)
     assert rows_of(joined.select("id", "n", "name")) == in_order(expected)
 
 
-def test_a_costly_join_runs_once_if_the_rows_before_it_are_named(spark, as_if_large, rows):
-    table = materialize(spark.createDataFrame(rows, SCHEMA), "test")
-    widened = table.join(spark.range(3).selectExpr("id", "id AS extra"), "id", "left")
-    scanned = scan_in_order(widened, ["at", "id"], ["grp"], number_into="n", where=F.isnull("at"), same_rows=table)
-    assert plan_of(scanned).count("SortMergeJoin") == 1
-    expected = scanned_by_loop([row for row in rows if row[1] is None], True)
-    assert rows_of(scanned.select("id", "n")) == in_order((row[2], row[5]) for row in expected)
+def test_rows_that_only_hand_on_values_are_neither_numbered_nor_returned(spark, as_if_large):
+    table = spark.range(3000).selectExpr("0 AS grp", "id", "IF(id % 1000 = 0, id, NULL) AS fact")
+    scanned = scan_in_order(table, ["id"], ["grp"], number_into="n", number_where=F.expr("id % 2 = 1"), fill=["fact"])
+    assert rows_of(scanned.drop("grp")) == [(i, i // 1000 * 1000, i // 2 + 1) for i in range(1, 3000, 2)]
 
 
 def test_large_groups_with_one_hash_stay_apart(spark, as_if_large):

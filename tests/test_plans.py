@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from formloom import Registry
+from formloom.forms import visits
+from formloom.forms.files import write_form
 from formloom.plans import queries
-from tests.support import AS_IF_LARGE, plan_of, spark_conf
+from formloom.quality.queries import link_patient_identities
+from formloom.streaming import intake
+from tests.support import AS_IF_LARGE, plan_of, spark_conf, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +41,39 @@ def test_a_filter_on_a_parsed_column_does_not_parse_it_again(spark, source_dir):
     assert not any("regexp_replace" in line for line in filters)
 
 
+def test_milestones_need_no_sort(spark, source_dir):
+    assert "Sort" not in plan_of(queries.disease_milestones(spark, source_dir))
+
+
+def test_the_visits_are_put_in_date_order_once(spark, source_dir, as_if_large):
+    with written_plans() as plans:
+        plans.append(plan_of(queries.sort_visits_stable(spark, source_dir)))
+    assert len(re.findall(r"Sort \[.*fecha_visita", "".join(plans))) == 1
+
+
+def test_linking_identities_never_merely_copies_a_stored_table(spark, messy_dir, as_if_large):
+    with written_plans() as plans:
+        link_patient_identities(spark, messy_dir)
+    assert plans and all(re.search("Aggregate|Join", plan) for plan in plans)
+
+
+def test_the_scale_form_shuffles_its_visits_only_for_the_scan_and_the_file(spark, messy_dir, folder, as_if_large):
+    registry = Registry(spark, messy_dir).keep("records")
+    with written_plans(mode="formatted") as plans:
+        write_form(visits.functional_scale(registry), folder, "scale", "")
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert sum(bool(re.search("salivacion|salivation", columns)) for columns in shuffled) == 2
+
+
+def test_the_intake_scans_the_patients_but_shuffles_only_those_of_its_batch(spark, source_dir):
+    patients = spark.range(10**7).selectExpr("string(id) AS pid")
+    with written_plans() as plans:
+        plans.append(plan_of(intake._triage(Registry(spark, source_dir).raw("esc_val_ela"), patients)))
+    [plan] = (plan for plan in plans if "Range" in plan)
+    above_the_patients = plan[: plan.index("Range")].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .*LeftSemi", above_the_patients)
+
+
 def test_growing_tables_are_not_broadcast_beyond_the_threshold(spark, source_dir):
     with spark_conf(spark, AS_IF_LARGE):
         for query in queries.clean_patients, queries.phenotype_codes, queries.clean_biobank_list:

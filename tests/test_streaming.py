@@ -16,6 +16,13 @@ from formloom.streaming.summaries import FollowUp, MonthlyEntries, VentilationSt
 from tests.support import assert_matches_sql, exact, in_order, rows_of, source_table
 
 
+def forget_first_commit(job):
+    commits = list(Path(job.folder.path).glob("checkpoint/commits/*0*"))
+    assert commits
+    for commit in commits:
+        commit.unlink()
+
+
 class Inbox:
     def __init__(self, spark, path: Path, source_dir: str):
         self.spark, self.path, self.source_dir = spark, path, source_dir
@@ -33,8 +40,7 @@ class Inbox:
     def run_interrupted(self, job, start, *tables, in_between=lambda: None):
         start(*(self.third(table, 0) for table in tables)).awaitTermination()
         in_between()
-        for commit in Path(job.folder.path).glob("checkpoint/commits/*0*"):
-            commit.unlink()
+        forget_first_commit(job)
         for part in (1, 2):
             streams = [self.third(table, part) for table in tables]
         start(*streams).awaitTermination()
@@ -74,6 +80,7 @@ def test_follow_up_counts_a_day_once_over_sources_and_batches(folder, inbox):
         return [(str(first), str(last), days) for _, first, last, days in rows_of(job.table.read())]
 
     assert run(["2-2-2020", "x"], ["02/02/20"], ["3-2-2020"]) == [("2020-02-02", "2020-02-03", 2)]
+    forget_first_commit(job)
     assert run(["3.2.2020"], ["1-1-2001"], []) == [("2001-01-01", "2020-02-03", 3)]
 
 
@@ -103,6 +110,7 @@ def test_monthly_counts_take_in_late_entries(folder, inbox):
 
     on_time = ("1-1-2020", "2020-01-31 23:59:59")
     assert run(on_time, ("5-6-2024", None), ("x", None)) == [("2020-01-01", 1, 0, 30), ("2024-06-01", 1, 0, None)]
+    forget_first_commit(job)
     assert run(on_time, ("1-1-2020", "2020-02-01 00:00:00")) == [("2020-01-01", 3, 1, 31), ("2024-06-01", 1, 0, None)]
 
 
