@@ -50,7 +50,7 @@ def stale_links(ledger: DataFrame, patients: DataFrame) -> DataFrame:
 
     A record never changes, so one made before its patient was registered stays ``unlinked`` and gets no
     visits. Others name an ``unknown_patient``, or one who has an ``other_number`` or an ``other_card``.
-    ``suggested_pid`` is the earliest registration with the record's hospital number.
+    ``suggested_pid`` is the earliest registration with the record's hospital number, if there is one.
     """
     registered = patients.select(
         "pid", F.lit(True).alias("registered"), F.col("nhc").alias("own_nhc"), TEXT("cip").alias("own_cip")
@@ -59,8 +59,8 @@ def stale_links(ledger: DataFrame, patients: DataFrame) -> DataFrame:
         F.expr("min(struct(created_datetime IS NULL, created_datetime, pid)).pid AS suggested_pid")
     )
     finding = (
-        F.when(F.isnull("pid") & F.isnotnull("suggested_pid"), "unlinked")
-        .when(F.isnotnull("pid") & F.isnull("registered"), "unknown_patient")
+        F.when(F.isnull("pid"), "unlinked")
+        .when(F.isnull("registered"), "unknown_patient")
         .when(F.col("nhc") != F.col("own_nhc"), "other_number")
         .when(F.col("cip") != F.col("own_cip"), "other_card")
     )

@@ -3,7 +3,7 @@ WITH earliest AS (
     QUALIFY row_number() OVER (PARTITION BY nhc ORDER BY created_datetime NULLS LAST, pid) = 1
 )
 SELECT r.record_id, r.nhc, r.pid,
-       CASE WHEN r.pid IS NULL THEN CASE WHEN suggested_pid IS NOT NULL THEN 'unlinked' END
+       CASE WHEN r.pid IS NULL THEN 'unlinked'
             WHEN p.pid IS NULL THEN 'unknown_patient'
             WHEN r.nhc != p.nhc THEN 'other_number'
             WHEN r.cip != @text(p.cip) THEN 'other_card' END AS finding,

@@ -35,6 +35,7 @@ def test_each_kind_of_stale_link(spark, tmp_path):
         ("1-3", "unknown_patient", "with date"),
         ("1-4", "other_number", None),
         ("1-5", "other_card", None),
+        ("1-6", "unlinked", None),
     ]
 
 
