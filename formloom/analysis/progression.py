@@ -77,16 +77,21 @@ def transitions(scale_visits: DataFrame) -> DataFrame:
     return counts.withColumn("transition_share", F.col("transition_count") / leaving)
 
 
+def followed(patients: DataFrame, histories: DataFrame, last_visits: DataFrame) -> DataFrame:
+    """The patients with their ``days`` from onset to death or, without a date of death, to their last visit."""
+    days = F.datediff(F.coalesce("fecha_exitus", "fecha_ultima_visita"), "fecha_inicio_clinica")
+    timed = patients.join(histories, "pid").join(last_visits, "pid", "left").withColumn("days", days)
+    return keep_rows(timed, F.col("days") >= 0)
+
+
 def survival(patients: DataFrame, coded_histories: DataFrame, last_visits: DataFrame) -> DataFrame:
     """Kaplan-Meier survival by month since onset, for each initial diagnosis.
 
     A patient without a date of death is censored at the last visit. The windows run over a table of
     months, not of patients.
     """
-    days = F.datediff(F.coalesce("fecha_exitus", "fecha_ultima_visita"), "fecha_inicio_clinica")
-    followed = patients.join(coded_histories, "pid").join(last_visits, "pid", "left").withColumn("days", days)
     months = (
-        keep_rows(followed, F.col("days") >= 0)
+        followed(patients, coded_histories, last_visits)
         .groupBy("initial_code", F.floor(F.col("days") / DAYS_PER_MONTH).cast("int").alias("month_no"))
         .agg(F.count("fecha_exitus").alias("deaths"), F.count_if(F.isnull("fecha_exitus")).alias("censored"))
     )

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formloom.analysis import models, profiles, progression, samples
+from formloom.analysis import hazards, models, panel, profiles, progression, samples
 from formloom.plans import clinic, phenotypes
 from formloom.plans.registry import Registry
 from formloom.settings import RunSettings
@@ -34,6 +34,19 @@ def survival_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     return progression.survival(registry.patients, coded, clinic.last_visits(registry.dated_visits))
 
 
+def survival_hazard_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How age at onset, sex, bulbar onset and C9orf72 change the hazard of death, by Cox regression."""
+    registry = Registry(spark, source_dir)
+    last_visits = clinic.last_visits(registry.dated_visits)
+    return hazards.hazard_ratios(progression.followed(registry.patients, registry.histories, last_visits))
+
+
+def quarterly_measure_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each patient's score, vital capacity and weight, interpolated at every quarter from diagnosis."""
+    registry = Registry(spark, source_dir)
+    return panel.quarterly_panel(registry.visit_tables, registry.histories)
+
+
 def scale_visit_near_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sample draw with the donor's nearest functional score, for biomarker studies."""
     return samples.draws_with_scores(Registry(spark, source_dir))

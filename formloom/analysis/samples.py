@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formloom.forms.laboratory import coded_samples
 from formloom.operators.asof import nearest_day_join
 from formloom.operators.rows import complete_rows
-from formloom.plans import phenotypes
+from formloom.plans import cohort, phenotypes
 from formloom.plans.registry import Registry
 
 MAX_DAYS_FROM_DRAW = 90
@@ -48,12 +48,9 @@ def inventory(registry: Registry) -> DataFrame:
         .agg(F.count("*").alias("samples"), F.min("collected").alias("first"), F.max("collected").alias("last"))
     )
     claims = registry.records.groupBy("nhc").agg(F.min("pid").alias("pid"), F.count("*").alias("claims"))
-    may_share = registry.consents.groupBy("nhc").agg(
-        F.expr("bool_or(fecha_ci IS NOT NULL AND comparte_con_grupos) AND count(fecha_retirada_ci) = 0 AS may_share")
-    )
     per_patient = (
         holdings.join(claims.where("claims = 1"), "nhc")
-        .join(may_share, "nhc", "left")
+        .join(cohort.sharing_consent(registry.consents), "nhc", "left")
         .groupBy("pid", "sample_type")
         .agg(
             F.expr("sum(samples) AS samples"),

@@ -72,7 +72,10 @@ def test_risk_covers_the_patients_followed_long_enough(spark, messy_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_lying_capacity_is_as_good_as_a_line_on_later_visits(spark, data_dir, scale):
-    tables = str(data_dir / scale)
+    assert_as_good_as_a_line(spark, str(data_dir / scale))
+
+
+def assert_as_good_as_a_line(spark, tables):
     estimates = queries.impute_vital_capacity(spark, tables)
     visits = estimates.join(Registry(spark, tables).respiratory_visits, "id").toPandas()
     train, test = visits[visits.split_name == "train"], visits[visits.split_name == "test"]
@@ -135,3 +138,41 @@ def test_models_cope_with_too_little_to_learn_from(spark, tmp_path):
 
     untrained = write_snapshot(tmp_path / "untrained", fun_res=capacities(("1-1-2024", "80", "60")))
     assert rows_of(queries.impute_vital_capacity(spark, untrained)) == [("0", 60, "test", None)]
+
+
+def test_hazard_ratios_maximise_the_partial_likelihood(spark, source_dir):
+    found = {row[0]: row[1:] for row in rows_of(queries.survival_hazard_ratios(spark, source_dir))}
+    fitted, ratios, errors, patients, deaths = np.transpose(
+        [found[name] for name in ("age_decades", "male", "bulbar", "c9_altered")]
+    )
+    table = exact(
+        source_dir,
+        """SELECT coalesce(fecha_exitus, fecha_ultima_visita) - fecha_inicio_clinica AS lasted,
+                  fecha_exitus IS NOT NULL, (fecha_inicio_clinica - fecha_nacimiento) / 3652.5 AS age,
+                  sexo = 'Hombre', als_symp_bulbar___3, resultado_estudio_c9 IS NOT DISTINCT FROM 'Alterado'
+           FROM {clean_patients} JOIN {clean_clinical_history} USING (pid) JOIN {phenotype_codes} USING (pid)
+           LEFT JOIN {last_follow_up} USING (pid)
+           WHERE lasted >= 0 AND age >= 0 AND sexo IN ('Hombre', 'Mujer')""",
+    )
+    table = np.array(table, float)
+    days, died, traits = table[:, 0], table[:, 1] == 1, table[:, 2:]
+
+    def likelihood(coefficients):
+        scores = traits @ coefficients
+        return (scores[died] - np.log((days >= days[died, None]) @ np.exp(scores))).sum()
+
+    def slopes(function, at):
+        return np.array([(function(at + step) - function(at - step)) / 2e-3 for step in 1e-3 * np.eye(4)])
+
+    covariance = np.linalg.inv(-slopes(lambda at: slopes(likelihood, at), fitted))
+    assert covariance @ slopes(likelihood, fitted) == pytest.approx(0, abs=1e-5)
+    assert errors == pytest.approx(np.sqrt(np.diag(covariance)), rel=1e-4) and ratios == pytest.approx(np.exp(fitted))
+    assert (set(patients), set(deaths)) == ({len(table)}, {died.sum()})
+
+
+def test_hazard_ratios_are_null_without_a_single_maximum(spark, empty_dir, tmp_path):
+    man = {"pid": "a", "sexo": "Hombre", "fecha_nacimiento": "1-1-1950", "fecha_exitus": "1-1-2020"}
+    alone = write_snapshot(tmp_path, pacientes=[man], datos_clinicos=[{"pid": "a", "fecha_inicio_clinica": "1-1-2018"}])
+    for tables, count in (empty_dir, 0), (alone, 1):
+        found = rows_of(queries.survival_hazard_ratios(spark, tables).drop("covariate"))
+        assert found == [(None, None, None, count, count)] * 4
