@@ -7,20 +7,23 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formloom.analysis import queries as analysis_queries
 from formloom.errors import RegistryError
 from formloom.forms import queries as form_queries
 from formloom.jobs import queries as job_queries
+from formloom.jobs.clean_layer import CleanLayer
 from formloom.jobs.delta import export_changes
-from formloom.jobs.export import OUTPUTS
+from formloom.jobs.erase import erase_withdrawn
+from formloom.jobs.export import OUTPUTS, export_clean_layer
 from formloom.jobs.extract import extract_clinic
-from formloom.jobs.land import SHEET_TABLES, csv_sheet_rows, land_sheets
+from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, land_files
 from formloom.jobs.ledger import LedgerStore
 from formloom.plans import queries as table_queries
 from formloom.plans.corrections import TARGET_KEYS
@@ -30,8 +33,7 @@ from formloom.session import build_session
 from formloom.settings import RunSettings
 from formloom.sources.database import JdbcDatabase, SqliteDatabase
 from formloom.sources.import_csv import write_import_csv
-from formloom.sources.workbooks import read_workbooks
-from formloom.storage import Folder
+from formloom.storage import EARLIER, Folder, materialize_observing
 from formloom.streaming.corrections import CorrectedTable
 from formloom.streaming.intake import ScaleIntake
 from formloom.streaming.runtime import read_arrivals
@@ -43,6 +45,7 @@ _JOBS = {
     "load-workbooks": job_queries.workbook_sources_load,
     "correct": job_queries.apply_corrections,
     "allocate": job_queries.allocate_study_ids,
+    "share": job_queries.shared_research_extract,
 }
 _STREAMS = ("intake", "follow-up", "ventilation", "monthly", "corrections", "study-ids")
 
@@ -70,10 +73,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"formloom: stopped: {error}", file=sys.stderr)
         return 1
     if result is not None:
-        result.show(truncate=False)
+        _show(result, getattr(args, "rows", None))
     return 0
 
 
+def _show(result: DataFrame, at_most: int | None) -> None:
+    """Print a job's whole account, or the start of a query's result together with its size."""
+    stored, rows = materialize_observing(result, "result", F.count("*"))
+    stored.show(rows if at_most is None else at_most, truncate=False)
+    if at_most is not None and rows > at_most:
+        print(f"{at_most} of {rows} rows shown; use --rows for more, or --csv FOLDER for all")
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -86,6 +97,20 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job_queries.registry_export_run(spark, args.sources, args.output, _settings(args), args.ledger)
 
 
+def _export_clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the thirteen import files from a stored clean layer, and tell how well each field is filled."""
+    layer, ledger = CleanLayer(Folder(spark, args.layer)), args.ledger and LedgerStore(Folder(spark, args.ledger))
+    return export_clean_layer(layer, args.sources, Folder(spark, args.output), _settings(args), ledger)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase from a stored clean layer everyone who has withdrawn consent, under all their registrations."""
+    layer = CleanLayer(Folder(spark, args.layer))
+    account = erase_withdrawn(layer, args.run_date)
+    print(f"The replaced tables still hold these people. To complete the erasure, destroy {args.layer}/{EARLIER}.")
+    return account
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _JOBS[args.command](spark, args.sources, args.output, _settings(args))
 
@@ -104,9 +129,14 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add workbooks or CSV files to a snapshot as one of its tables."""
-    headers = dict(pair.split("=", 1) for pair in args.header)
-    sheet_rows = (csv_sheet_rows if args.csv else read_workbooks)(spark, args.files)
-    return land_sheets(sheet_rows, args.table, Folder(spark, args.snapshot), headers)
+    given = {"sheets": args.sheet, "banner_rows": args.banner_rows, "name_pattern": args.name_pattern}
+    layout = replace(
+        USUAL_LAYOUTS[args.table],
+        aliases=dict(pair.split("=", 1) for pair in args.header),
+        csv=args.csv,
+        **{option: value for option, value in given.items() if value is not None},
+    )
+    return land_files(args.files, args.table, Folder(spark, args.snapshot), layout, RunSettings(strict=args.strict))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -169,12 +199,19 @@ def _parser() -> argparse.ArgumentParser:
 
     export = storing_job("export", _export, job_queries.registry_export_run)
     export.add_argument("--ledger", help="folder that carries the study ids from run to run")
+    export_clean = storing_job("export-clean", _export_clean)
+    export_clean.add_argument("--layer", required=True, help="the output folder of load-clinic and load-workbooks")
+    export_clean.add_argument("--ledger", help="folder that carries the study ids from run to run")
     delta = storing_job("delta", _delta)
     delta.add_argument("--form", required=True, choices=sorted(OUTPUTS.keys() - {"baseline", "patient_ids"}))
     delta.add_argument("--ledger", required=True, help="as kept by export or allocate; no new ids are given here")
     for name, function in _JOBS.items():
         storing_job(name, _job, function)
 
+    erase = command("erase", _erase)
+    erase.add_argument("layer", help="the output folder of load-clinic and load-workbooks")
+    erase.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+
     extract = command("extract", _extract)
     extract.add_argument("snapshots", help="folder in which the dated snapshot is made")
     extract.add_argument("--day", type=date.fromisoformat, default=date.today(), help="default: today")
@@ -188,10 +225,15 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("snapshot", help="snapshot folder")
     land.add_argument("--csv", action="store_true", help="the files are CSV")
     land.add_argument("--header", action="append", default=[], metavar="COLUMN=HEADER", help="where the two differ")
+    land.add_argument("--sheet", action="append", help="a sheet to take; default: the first, or the cohort's four")
+    land.add_argument("--banner-rows", type=int, metavar="N", help="rows above the header; default: as usual")
+    land.add_argument("--name-pattern", metavar="REGEX", help="its group names a log that spans several files")
+    land.add_argument("--strict", action="store_true", help="stop at a sheet that lacks a header")
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("sources", help="snapshot folder")
+    query.add_argument("--rows", type=int, default=100, metavar="N", help="how many to show; default: 100")
     query.add_argument("--csv", metavar="FOLDER", help="a new folder for the whole result")
     _add_settings(query)
 

@@ -7,8 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formloom.functions.cells import quoted
 from formloom.operators.rows import stack, stack_labelled
 
+# Besides null, an import file shows nothing for empty text and for NaN.
+_IS_FILLED = {"string": "{} != ''", "double": "nanvl({}, NULL) IS NOT NULL"}
+
 
 def describe(outputs: Mapping[str, DataFrame], *aggregates: str) -> DataFrame:
     """One row per output, even an empty one: ``output_name``, ``row_count`` and the SQL ``aggregates``.
@@ -19,3 +23,23 @@ def describe(outputs: Mapping[str, DataFrame], *aggregates: str) -> DataFrame:
     rows = stack_labelled(outputs, "output_name").withColumn("written", F.lit(True))
     names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(outputs))).alias("output_name"))
     return stack([rows, names]).groupBy("output_name").agg(*map(F.expr, ("count(written) AS row_count", *aggregates)))
+
+
+def field_fill(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per output and column, with how many of its rows, and of its records, have something in that field."""
+    return stack_labelled({name: _fill_of(rows) for name, rows in outputs.items()}, "output_name")
+
+
+def _fill_of(rows: DataFrame) -> DataFrame:
+    tests = (_IS_FILLED.get(kind, "{} IS NOT NULL").format(quoted(name)) for name, kind in rows.dtypes)
+    counts = f"array({', '.join(f'count_if({test})' for test in tests)}) AS counts"
+    per_record = rows.groupBy("record_id").agg(F.expr("count(*) AS rows"), F.expr(counts)).drop("record_id")
+    nothing = rows.sparkSession.range(1, numPartitions=1).selectExpr("0L", f"array_repeat(0L, {len(rows.columns)})")
+    fields = per_record.union(nothing).selectExpr("rows", "posexplode(counts) AS (place, filled)")
+    column = [F.get(F.lit(rows.columns), "place").alias("column_name"), F.expr("place + 1 AS column_no")]
+    totals = fields.groupBy("place").agg(
+        F.expr("sum(rows) AS row_count"),
+        F.expr("sum(filled) AS filled_count"),
+        F.expr("count_if(filled > 0) AS filled_records"),
+    )
+    return totals.select(*column, *totals.columns[1:])

@@ -1,4 +1,4 @@
-"""The whole export: from a snapshot's raw tables to the thirteen import files."""
+"""The whole export: from a snapshot's raw tables, or from the stored clean layer, to the thirteen import files."""
 
 from __future__ import annotations
 
@@ -10,14 +10,15 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from formloom.forms import baseline, laboratory, visits
-from formloom.forms.files import file_header, write_form
+from formloom.forms.files import write_form
 from formloom.forms.repeating import Form
-from formloom.jobs.account import describe
+from formloom.jobs.account import describe, field_fill
+from formloom.jobs.clean_layer import CleanLayer
 from formloom.jobs.correct import quarantine_rejected
 from formloom.jobs.ledger import LedgerStore
 from formloom.plans.registry import Registry
 from formloom.session import run_together
-from formloom.sources.import_csv import read_import_csv
+from formloom.settings import RunSettings
 from formloom.sources.schemas import SOURCE_TABLES
 from formloom.storage import Folder
 
@@ -49,6 +50,7 @@ _SHARED = (
     "patients",
     "records",
 )
+_SUMMARY = "_run/summary"
 
 
 def export_registry(registry: Registry, output: Folder, ledger: LedgerStore | None = None) -> DataFrame:
@@ -59,21 +61,56 @@ def export_registry(registry: Registry, output: Folder, ledger: LedgerStore | No
     stored there before any form that uses them appears. ``_run/manifest.json`` tells how the folder was made.
     """
     registry.snapshot.verify(SOURCE_TABLES)
+    return _export(registry, output, ledger, _row_counts, prepare=_clean_sources)
+
+
+def export_clean_layer(
+    layer: CleanLayer,
+    rules_dir: str,
+    output: Folder,
+    settings: RunSettings | None = None,
+    ledger: LedgerStore | None = None,
+) -> DataFrame:
+    """``export_registry`` from stored clean tables; return how well each field of each output is filled.
+
+    Of the snapshot in ``rules_dir`` only ``study_ids`` and ``code_lists`` are read, and the layer isn't changed.
+    """
+    registry = layer.registry(rules_dir, settings)
+    registry.snapshot.verify(["study_ids", "code_lists"])
+    return _export(registry, output, ledger, field_fill, prepare=lambda registry, _: registry.keep("records"))
+
+
+def _export(
+    registry: Registry,
+    output: Folder,
+    ledger: LedgerStore | None,
+    summarise: Callable[[Mapping[str, DataFrame]], DataFrame],
+    prepare: Callable[[Registry, Folder], object],
+) -> DataFrame:
     registry, ledger_run = ledger.latest_for(registry) if ledger else (registry, None)
     with output.publish(registry.settings.run_name) as staging:
+        prepare(registry, staging)
         forms = _write_outputs(registry, staging)
+        summary = summarise({name: form.rows for name, form in forms.items()})
+        summary.write.parquet((staging / _SUMMARY).path)
         (staging / "_run" / "manifest.json").write_text(_manifest(registry, forms, ledger_run))
         if ledger:
             ledger.store(registry.records, ledger_run)
+    return registry.spark.read.schema(summary.schema).parquet((output / registry.settings.run_name / _SUMMARY).path)
+
+
+def _clean_sources(registry: Registry, folder: Folder) -> None:
+    steps = {"clean": partial(registry.keep, *_SHARED), "check": partial(quarantine_rejected, registry, folder)}
+    run_together(registry.spark, steps)
+
 
-    def written(name: str, form: DataFrame) -> DataFrame:
-        header = file_header(form, registry.settings.system_prefix)
-        rows = read_import_csv(output / registry.settings.run_name / name, header).toDF(*form.columns)
-        instance = "repeat_instance" if "repeat_instance" in form.columns else "NULL"
-        return rows.selectExpr("coalesce(record_id, '') AS record_id", f"int({instance}) AS instance")
+def _row_counts(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    def keys(rows: DataFrame) -> DataFrame:
+        instance = "repeat_instance" if "repeat_instance" in rows.columns else "NULL"
+        return rows.selectExpr("record_id", f"int({instance}) AS instance")
 
     return describe(
-        {name: written(name, form.rows) for name, form in forms.items()},
+        {name: keys(rows) for name, rows in outputs.items()},
         "count(DISTINCT record_id) AS record_count",
         "max(instance) AS max_instance",
     )
@@ -93,8 +130,6 @@ def _manifest(registry: Registry, forms: Mapping[str, Form], ledger_run: int | N
 
 def _write_outputs(registry: Registry, folder: Folder) -> dict[str, Form]:
     spark = registry.spark
-    preparations = {"clean": partial(registry.keep, *_SHARED), "check": partial(quarantine_rejected, registry, folder)}
-    run_together(spark, preparations)
     builders = {name: cache(partial(build, registry)) for name, build in OUTPUTS.items()}
     if registry.settings.strict:
         # Building a form runs its checks, so all are built before the first is written.

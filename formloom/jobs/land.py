@@ -1,35 +1,118 @@
-"""Landing workbooks and CSV files as the tables of a snapshot."""
+"""Landing workbooks and CSV files as the tables of a snapshot.
+
+The headers of every sheet are checked on their own, because a missing column would land as nulls, and a null opt-out
+box reads as consent. A sheet that lacks one lands nothing: it is named in the log and its rows are set aside under
+``<table>.parquet/_quarantine/sheets``, or it stops a strict run.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formloom.errors import SourceSchemaError
+from formloom.forms.files import QUARANTINE
 from formloom.functions.cells import INTEGER, NUMBER, SHEET_DATE, read_cells
 from formloom.jobs.account import describe
+from formloom.operators.joins import lookup_join
 from formloom.operators.ordered import number_rows
-from formloom.operators.sheets import columns_by_header, header_cells
+from formloom.operators.rows import stack
+from formloom.operators.sheets import cells_at_places, find_columns
+from formloom.plans import cohort
+from formloom.plans.biobank import LIST_CELLS, LIST_HEADER_ROW, list_rows
+from formloom.settings import RunSettings
 from formloom.sources.schemas import RULE_TABLES, WORKBOOK_TABLES
 from formloom.sources.sheets import read_csv_sheets
 from formloom.sources.snapshot import Snapshot
-from formloom.storage import Folder, materialize
+from formloom.sources.workbooks import WORKBOOK_NAMES, read_workbooks
+from formloom.storage import Folder, materialize, materialize_observing
 
 SHEET_TABLES = WORKBOOK_TABLES | RULE_TABLES
-
-# The row that holds each table's headers. Sample lists have none here: they land with theirs, as plain rows.
-HEADER_ROWS = {"consents": 1, "cohort_book": 1, "biobank_log": 3, "study_ids": 1, "corrections": 1, "code_lists": 1}
+FIRST_SHEET = 0
 
 _NOT_FROM_CELLS = ("row_id", "file_name", "hoja")
+_SET_ASIDE = f"{QUARANTINE}/sheets"
+_MAX_NAMED_SHEETS = 10
 
 
-def _date_cell(column: str) -> Column:
-    return F.coalesce(SHEET_DATE(column), F.try_to_date(column, "yyyy-MM-dd"))
+@dataclass(frozen=True)
+class Layout:
+    """Where a table's cells are in its files.
+
+    ``sheets`` are names, or places from 0; a ``csv`` file is a single sheet named like the file. ``aliases`` give the
+    normalised header under which a column is found where none has its own name; an empty one lets it be absent.
+    A sheet lands under the name ``<file>#<sheet>``. For a log that is continued over several files, ``name_pattern``
+    can pick out of the path a name that they share; they then follow each other in order of path.
+    """
+
+    sheets: Sequence[str | int] = (FIRST_SHEET,)
+    banner_rows: int = 0
+    aliases: Mapping[str, str] = field(default_factory=dict)
+    csv: bool = False
+    workbook_names: str = WORKBOOK_NAMES
+    name_pattern: str | None = None
+
+
+USUAL_LAYOUTS = dict.fromkeys(SHEET_TABLES, Layout()) | {
+    "cohort_book": Layout(sheets=tuple(cohort.SHEET_COLUMNS)),
+    "biobank_list": Layout(banner_rows=1),
+    "biobank_log": Layout(banner_rows=2),
+}
 
 
-_TYPED_CELLS = {"date": _date_cell, "double": NUMBER, "int": INTEGER}
+def land_files(
+    path: str, table: str, snapshot: Folder, layout: Layout | None = None, settings: RunSettings | None = None
+) -> DataFrame:
+    """Publish the files under ``path`` as the snapshot's ``table``; return how many rows landed and were set aside.
+
+    The ledger, the corrections and the code lists are always landed strictly: part of one would do more harm than none.
+    """
+    layout, settings = layout or USUAL_LAYOUTS[table], settings or RunSettings()
+    settings = replace(settings, strict=settings.strict or table in RULE_TABLES)
+    rows = _chosen_rows(snapshot.spark, path, layout, settings)
+    if table == "biobank_list":
+        shifted = rows.withColumn("row_no", F.col("row_no") + LIST_HEADER_ROW - 1 - layout.banner_rows)
+        land_lists(shifted.where("row_no > 0"), snapshot, layout.aliases, settings)
+    else:
+        _land_columns(rows, table, snapshot, layout, settings)
+    landed = Snapshot(snapshot.spark, snapshot.path).read(table)
+    return describe({table: landed.select(), "quarantine": set_aside(snapshot, table).select()})
+
+
+def land_lists(
+    sheet_rows: DataFrame, snapshot: Folder, aliases: Mapping[str, str], settings: RunSettings | None = None
+) -> None:
+    """Publish raw sample lists as ``biobank_list``. A header that needed an alias is stored with the proper names."""
+    fields = list(LIST_CELLS)
+    checked = _checked(sheet_rows, dict.fromkeys(fields, F.lit(True)), LIST_HEADER_ROW, aliases, settings)
+
+    def proper(name: Column, index: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("places")[i] == index + 1, own) for i, own in enumerate(fields)), name)
+
+    proper_names = F.transform("names", proper)
+    is_header = F.col("row_id") == F.col("header_id")
+    landed = checked.where(F.isnull("missing_headers") & (is_header | (F.col("row_no") != LIST_HEADER_ROW)))
+    cells = F.when(is_header & (proper_names != F.col("names")), proper_names).otherwise(F.col("cells"))
+    _publish(landed.withColumn("cells", cells), checked, "biobank_list", snapshot)
+
+
+def list_outcomes(snapshot: Folder) -> DataFrame:
+    """What became of each sample row: ``quarantined``, landed with ``no_nhc``, or ``landed``, with its fields."""
+    rows = list_rows(Snapshot(snapshot.spark, snapshot.path).read("biobank_list"))
+    usable = F.isnotnull("nhc")
+    fields = {name: F.when(usable, F.col(name)) for name in LIST_CELLS}
+    landed = rows.withColumns(fields | {"outcome": F.when(usable, "landed").otherwise("no_nhc")})
+    held = set_aside(snapshot, "biobank_list").where(F.col("row_no") > LIST_HEADER_ROW)
+    both = stack([landed, held.withColumn("outcome", F.lit("quarantined"))])
+    return both.select("row_id", "file_name", "outcome", "missing_headers", *LIST_CELLS)
+
+
+def set_aside(snapshot: Folder, table: str) -> DataFrame:
+    """The raw rows of the sheets that the table's last landing refused, with their ``missing_headers``."""
+    return snapshot.spark.read.parquet((snapshot / f"{table}.parquet" / _SET_ASIDE).path)
 
 
 def csv_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -38,35 +121,75 @@ def csv_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_sheets(spark, path).withColumn("sheet", sheet)
 
 
-def landed_table(sheet_rows: DataFrame, table: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Sheet rows in the schema of the landed ``table``, numbered in file and row order.
+def _chosen_rows(spark: SparkSession, path: str, layout: Layout, settings: RunSettings) -> DataFrame:
+    """The rows of the chosen sheets, with a ``row_id`` in file and row order."""
+    names = [sheet for sheet in layout.sheets if isinstance(sheet, str)]
+    if layout.csv:
+        rows = csv_sheet_rows(spark, path).where(F.lit(FIRST_SHEET in layout.sheets) | F.col("sheet").isin(names))
+    else:
+        rows = read_workbooks(spark, path, layout.sheets, layout.workbook_names)
+    rows = rows.selectExpr("concat(file_name, '#', sheet) AS file_name", "sheet AS hoja", "row_no", "cells")
+    rows = materialize(rows, "sheet-rows")
+    found = {row.hoja for row in rows.select("hoja").where(F.col("hoja").isin(names)).distinct().collect()}
+    absent = [name for name in names if name not in found]
+    settings.check(len(absent), f"sheets are in no file under {path}: {', '.join(absent)}")
+    return number_rows(rows, "row_id", ["file_name", "row_no"])
+
+
+def _land_columns(rows: DataFrame, table: str, snapshot: Folder, layout: Layout, settings: RunSettings) -> None:
+    types = {column.name: column.dataType.simpleString() for column in SHEET_TABLES[table]}
+    needed = {name: _is_needed(table, name) for name in types if name not in _NOT_FROM_CELLS}
+    checked = _checked(rows, needed, layout.banner_rows + 1, layout.aliases, settings)
+    below_header = checked.where(F.isnull("missing_headers") & (F.col("row_no") > layout.banner_rows + 1))
+    readers = {"date": _date_cell, "double": NUMBER, "int": INTEGER}
+    kinds = {name: readers[kind] for name, kind in types.items() if kind in readers}
+    landed = read_cells(below_header.withColumns(cells_at_places(list(needed))), kinds)
+    if layout.name_pattern:
+        shared_name = F.nullif(F.regexp_extract("file_name", layout.name_pattern, 1), F.lit(""))
+        landed = landed.withColumn("file_name", F.coalesce(shared_name, "file_name"))
+    _publish(landed, checked, table, snapshot)
+
+
+def _is_needed(table: str, column: str) -> Column:
+    """Each sheet of the cohort workbook has columns of its own, and needs only those."""
+    sheets = cohort.SHEET_COLUMNS if table == "cohort_book" else {}
+    return ~F.col("hoja").isin([name for name, own in sheets.items() if column not in own.pick(SHEET_TABLES[table])])
 
-    A column is found under the header that normalises to its name, or to its entry in ``headers``. It
-    is an error if no sheet has it, unless that entry is empty. Each sheet counts as a file of its own,
-    named ``<file>#<sheet>``.
-    """
-    schema = SHEET_TABLES[table]
-    sheets = sheet_rows.selectExpr("concat(file_name, '#', sheet) AS file_name", "sheet AS hoja", "row_no", "cells")
-    rows = number_rows(materialize(sheets, "sheet-rows"), "row_id", ["file_name", "row_no"])
-    if table in HEADER_ROWS:
-        fields = [field for field in schema if field.name not in _NOT_FROM_CELLS]
-        wanted = {field.name: (headers or {}).get(field.name, field.name) for field in fields}
-        _require_headers(rows, set(wanted.values()) - {""}, HEADER_ROWS[table])
-        kinds = {field.name: kind for field in fields if (kind := _TYPED_CELLS.get(field.dataType.simpleString()))}
-        rows = read_cells(columns_by_header(rows, wanted, HEADER_ROWS[table]), kinds)
-    return rows.select(*schema.names)
-
-
-def _require_headers(rows: DataFrame, names: set[str], header_row: int) -> None:
-    found = header_cells(rows, header_row).select("clean_name").where(F.col("clean_name").isin(*names)).distinct()
-    if missing := names - {row.clean_name for row in found.collect()}:
-        raise SourceSchemaError(f"no sheet has the headers {', '.join(sorted(missing))}")
-
-
-def land_sheets(
-    sheet_rows: DataFrame, table: str, snapshot: Folder, headers: Mapping[str, str] | None = None
+
+def _date_cell(column: str) -> Column:
+    return F.coalesce(SHEET_DATE(column), F.try_to_date(column, "yyyy-MM-dd"))
+
+
+def _checked(
+    rows: DataFrame,
+    needed: Mapping[str, Column],
+    header_row: int,
+    aliases: Mapping[str, str],
+    settings: RunSettings | None,
 ) -> DataFrame:
-    """Publish sheet rows as the snapshot's ``table``; return its number of rows."""
+    """``rows`` with their sheet's ``find_columns`` and ``missing_headers``. Sheets that miss any are reported."""
+    if unknown := aliases.keys() - needed.keys():
+        raise SourceSchemaError(f"aliases for columns that the table lacks: {', '.join(sorted(unknown))}")
+    lacks = (
+        F.when(is_needed & F.isnull(F.col("places")[i]), name)
+        for i, (name, is_needed) in enumerate(needed.items())
+        if aliases.get(name) != ""
+    )
+    sheets = rows.drop("row_id", "row_no", "cells").distinct()
+    layouts = sheets.join(find_columns(rows, list(needed), header_row, aliases), "file_name", "left")
+    layouts = layouts.withColumn("missing_headers", F.nullif(F.concat_ws(",", *lacks), F.lit(""))).drop("hoja")
+    layouts, failing = materialize_observing(layouts, "layouts", F.count("missing_headers"))
+    if failing:
+        first = layouts.where(F.isnotnull("missing_headers")).orderBy("file_name").take(_MAX_NAMED_SHEETS)
+        named = "; ".join(f"{sheet.file_name} ({sheet.missing_headers})" for sheet in first)
+        (settings or RunSettings()).check(failing, f"sheets lack headers, such as {named}")
+    return lookup_join(rows, layouts, ["file_name"], spread_by=["row_id"])
+
+
+def _publish(landed: DataFrame, checked: DataFrame, table: str, snapshot: Folder) -> None:
+    refused = checked.where(F.isnotnull("missing_headers"))
     with snapshot.publish(f"{table}.parquet") as staging:
-        landed_table(sheet_rows, table, headers).write.parquet(staging.path)
-    return describe({table: Snapshot(snapshot.spark, snapshot.path).read(table)})
+        landed.select(*SHEET_TABLES[table].names).write.parquet(staging.path)
+        refused.select("row_id", "file_name", "missing_headers", "row_no", "cells").write.parquet(
+            (staging / _SET_ASIDE).path
+        )

@@ -5,16 +5,22 @@ Without an ``output_dir`` they write to a new place in the shared folder.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from formloom.jobs.clean_layer import CleanLayer
 from formloom.jobs.correct import store_corrected
-from formloom.jobs.export import export_registry
+from formloom.jobs.erase import erase_withdrawn
+from formloom.jobs.export import export_clean_layer, export_registry
 from formloom.jobs.ledger import LedgerStore
 from formloom.jobs.loads import load_clinic, load_workbooks
+from formloom.jobs.share import write_research_extract
 from formloom.plans.registry import Registry
+from formloom.session import run_together
 from formloom.settings import RunSettings
 from formloom.sources.import_csv import read_import_csv, write_import_csv
-from formloom.storage import Folder, output_folder, scratch_scope
+from formloom.storage import EARLIER, Folder, new_folder, output_folder, scratch_scope
 
 
 def registry_export_run(
@@ -46,6 +52,39 @@ def workbook_sources_load(
         return load_workbooks(Registry(spark, source_dir, settings), output_folder(spark, output_dir, "clean"))
 
 
+def _new_clean_layer(registry: Registry) -> CleanLayer:
+    folder = new_folder(registry.spark, "clean")
+    run_together(registry.spark, {load: partial(load, registry, folder) for load in (load_clinic, load_workbooks)})
+    return CleanLayer(folder)
+
+
+def export_from_clean_layer(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
+    """Store the clean layer, write the import files from it alone, and tell how well each field is filled."""
+    with scratch_scope():
+        layer = _new_clean_layer(Registry(spark, source_dir, settings))
+        return export_clean_layer(layer, source_dir, output_folder(spark, output_dir, "export"), settings)
+
+
+def erase_withdrawn_people(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Store a copy of the clean layer and erase from it everyone who has withdrawn consent."""
+    registry = Registry(spark, source_dir, settings)
+    with scratch_scope():
+        layer = _new_clean_layer(registry)
+        account = erase_withdrawn(layer, registry.settings.run_date)
+    # The whole layer was made by this call, so it may destroy the replaced tables itself.
+    (layer.folder / EARLIER).discard()
+    return account
+
+
+def shared_research_extract(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
+    """Write consenting patients' visits for other groups, without identifiers, dates or rare traits."""
+    return write_research_extract(Registry(spark, source_dir, settings), output_folder(spark, output_dir, "extract"))
+
+
 def apply_corrections(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
 ) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Tables from raw sheet rows: ``file_name``, ``row_no`` and an array of ``cells``.
+"""Tables from raw sheet rows: ``row_id``, ``file_name``, ``row_no`` and an array of ``cells``.
 
 Every file has its own header row, with its own spelling and order of columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.functions.headers import clean_names
@@ -22,14 +22,33 @@ def header_cells(sheet_rows: DataFrame, header_row: int) -> DataFrame:
     return headers.selectExpr("file_name", "index + 1 AS column_no", "cells[index] AS raw_header", "clean_name")
 
 
-def columns_by_header(sheet_rows: DataFrame, headers: Mapping[str, str], header_row: int) -> DataFrame:
-    """The rows below the header, with ``cells`` replaced by a text column for each entry of ``headers``.
+def find_columns(
+    sheet_rows: DataFrame, columns: Sequence[str], header_row: int, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """For each file with a header: its ``header_id``, its clean ``names``, and the ``places`` of the ``columns``.
 
-    Each entry maps a column to the clean name of its header. A file that lacks the header, or a row that
-    ends before it, gives null.
+    A column is under the leftmost header with its own name or, failing that, its alias. Places count from 1, and are
+    null for a column that the file lacks. Of several header rows in one file, that with the lowest ``row_id`` counts.
     """
-    leftmost = (F.min(F.when(F.col("clean_name") == name, F.col("column_no"))) for name in headers.values())
-    layouts = header_cells(sheet_rows, header_row).groupBy("file_name").agg(F.array(*leftmost).alias("_columns"))
+
+    def place(column: str) -> Column:
+        spellings = filter(None, [column, (aliases or {}).get(column)])
+        return F.coalesce(*(F.nullif(F.array_position("names", name), F.lit(0)) for name in spellings)).cast("int")
+
+    first = F.min(F.struct("row_id", "cells")).alias("header")
+    headers = sheet_rows.where(F.col("row_no") == header_row).groupBy("file_name").agg(first)
+    named = headers.select("*", F.explode(F.array(clean_names("header.cells"))).alias("names"))
+    places = F.array(*map(place, columns)).alias("places")
+    return named.select("file_name", F.col("header.row_id").alias("header_id"), "names", places)
+
+
+def cells_at_places(columns: Sequence[str]) -> dict[str, Column]:
+    """For rows that have been joined to ``find_columns``. A row that ends before a column gives null."""
+    return {name: F.expr(f"try_element_at(cells, places[{i}])") for i, name in enumerate(columns)}
+
+
+def columns_by_header(sheet_rows: DataFrame, columns: Sequence[str], header_row: int) -> DataFrame:
+    """The rows below the header, with ``cells`` replaced by the ``columns`` as text; null if a file lacks one."""
+    layouts = find_columns(sheet_rows, columns, header_row).select("file_name", "places")
     rows = lookup_join(sheet_rows.where(F.col("row_no") > header_row), layouts, ["file_name"], spread_by=["row_no"])
-    picked = {name: F.expr(f"try_element_at(cells, _columns[{i}])") for i, name in enumerate(headers)}
-    return rows.withColumns(picked).drop("cells", "_columns")
+    return rows.withColumns(cells_at_places(columns)).drop("cells", "places")

@@ -48,10 +48,15 @@ NEVER_ARRIVED = "NO ARRIBA"
 DAYS_PER_HALF_YEAR = 182.625
 
 
+def list_rows(biobank_list: DataFrame) -> DataFrame:
+    """The rows below the headers of all lists, each read by its own file's header."""
+    cells = columns_by_header(biobank_list, list(LIST_CELLS), LIST_HEADER_ROW)
+    return read_cells(cells, LIST_CELLS).select("row_id", "file_name", *LIST_CELLS)
+
+
 def listed_samples(biobank_list: DataFrame) -> DataFrame:
-    """The sample rows of all lists that name a patient, each read by its own file's header."""
-    cells = columns_by_header(biobank_list, {name: name for name in LIST_CELLS}, LIST_HEADER_ROW)
-    return complete_rows(read_cells(cells, LIST_CELLS), "nhc").select("row_id", "file_name", *LIST_CELLS)
+    """The ``list_rows`` that name a patient."""
+    return complete_rows(list_rows(biobank_list), "nhc")
 
 
 def unmerged(biobank_log: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:

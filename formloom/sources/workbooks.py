@@ -10,7 +10,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 from itertools import islice
 from xml.etree import ElementTree
@@ -18,6 +18,9 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+# Names that begin with a tilde are the lock files of workbooks that someone has open.
+WORKBOOK_NAMES = "[!~]*.xlsx"
+
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _SCHEMA = pa.schema(
@@ -25,8 +28,13 @@ _SCHEMA = pa.schema(
 )
 
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-empty row of every sheet under ``path``: ``file_name``, ``sheet``, ``row_no`` and ``cells``.
+def read_workbooks(
+    spark: SparkSession, path: str, sheets: Collection[str | int] | None = None, pattern: str = WORKBOOK_NAMES
+) -> DataFrame:
+    """The rows of the workbooks under ``path``: ``file_name``, ``sheet``, ``row_no`` and ``cells``.
+
+    ``sheets`` are chosen by name or by their place from 0, and the others aren't decoded; by default all are read.
+    A row counts if something is stored in it, be it empty text, and not if it is merely formatted.
 
     Cells are the text that the file stores, so a date is its day number, a formula its last result, and
     a merged cell shows in its top row only. An empty cell or an error value is null.
@@ -62,13 +70,15 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
             book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
             if any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr")):
                 raise ValueError(f"{file_name} counts days from 1904, which would put its dates four years early")
-            for sheet in book.iterfind("{*}sheets/{*}sheet"):
+            for place, sheet in enumerate(book.iterfind("{*}sheets/{*}sheet")):
+                if sheets is not None and place not in sheets and sheet.get("name") not in sheets:
+                    continue
                 row_no = 0
                 for _, element in ElementTree.iterparse(archive.open(parts[sheet.get(_RELATION_ID)])):
                     if element.tag.endswith("}row"):
                         row_no = int(element.get("r", row_no + 1))
-                        if any(cells := cells_of(element, shared)):
-                            yield file_name, sheet.get("name"), row_no, cells
+                        if any(map(len, element)):
+                            yield file_name, sheet.get("name"), row_no, cells_of(element, shared)
                         element.clear()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +87,7 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
         while chunk := list(islice(rows, 10_000)):
             yield pa.record_batch(list(zip(*chunk)), schema=_SCHEMA)
 
-    # Names that begin with a tilde are the lock files of workbooks that someone has open.
-    files = spark.read.format("binaryFile").options(pathGlobFilter="[!~]*.xlsx", recursiveFileLookup=True).load(path)
+    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
     # Spark packs the largest files into one task. Decoding costs far more than moving them, so deal them out anew.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     dealt = files.select("path", "content").repartition(tasks, "path")

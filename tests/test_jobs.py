@@ -3,13 +3,15 @@
 import json
 import logging
 from datetime import date
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from formloom import Registry, RunSettings, cli
 from formloom.errors import CheckFailed, RegistryError, SourceSchemaError
-from formloom.forms import visits
+from formloom.forms import baseline, visits
+from formloom.forms.files import write_in_record_order
 from formloom.forms.queries import form_kings_stage
 from formloom.jobs import export, queries
 from formloom.jobs.delta import StoredForm
@@ -116,7 +118,8 @@ def test_disputed_entries_are_reported_and_set_aside(spark, tmp_path, caplog):
         form = visits.kings_stage(Registry(spark, sources))
     assert "2 entries of kings_scale belong to several study records" in caplog.text
     assert rows_of(form.rows) == []
-    assert rows_of(form.disputed.select("pid", "claims")) == [("listed", 2)] * 2
+    traced = form.disputed.select("row_id", "pid", "claims", "first_claimant", "last_claimant")
+    assert rows_of(traced) == [(row_id, "listed", 2, "730-2", "730-9") for row_id in (1, 2)]
 
 
 @pytest.mark.parametrize(
@@ -250,3 +253,21 @@ def test_a_query_by_name(spark, tmp_path, capsys):
     assert "eligible_patients" in capsys.readouterr().out
     assert cli.main(["query", "eligible_patients", snapshot_with(tmp_path / "in"), "--csv", f"{tmp_path}/out"]) == 0
     assert sorted(picked(tmp_path / "out", "nhc", "deceased")) == [("2", "FALSE"), ("3", "TRUE"), ("9", "FALSE")]
+    assert cli.main(["query", "eligible_patients", f"{tmp_path}/in", "--rows", "2"]) == 0
+    assert "2 of 3 rows shown" in capsys.readouterr().out
+
+
+def test_a_record_whose_sources_repeat_is_spread_over_joins_and_writers(spark, folder, tmp_path):
+    others = [{"record_id": f"1-{i}", "nhc": str(i)} for i in range(2000)]
+    consents = [{"nhc": "900", "fecha_ci": SIGNED}] * 15
+    registrations = [{"pid": str(i), "nhc": "900"} for i in range(12)]
+    registry = Registry(spark, write_snapshot(tmp_path, study_ids=others, consents=consents, pacientes=registrations))
+    form = baseline.baseline(registry)
+    write_in_record_order(form.rows, folder / "out")
+
+    joined = [pq.read_metadata(urlparse(file).path).num_rows for file in form.rows.inputFiles()]
+    files = sorted((tmp_path / "out").glob("*.csv"))
+    written = [[line.partition(b",")[0] for line in file.read_bytes().splitlines()[1:]] for file in files]
+    expected = [b"1-%d" % i for i in range(2000) for _ in range(15**3 * 12**2 if i == 900 else 1)]
+    assert [record for part in written for record in part] == expected
+    assert max(*joined, *map(len, written)) <= 2 * len(expected) / 8

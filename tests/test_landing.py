@@ -3,6 +3,7 @@
 import sqlite3
 import zipfile
 from contextlib import closing
+from dataclasses import replace
 from datetime import date
 from xml.sax.saxutils import escape
 
@@ -13,7 +14,8 @@ from pyspark.errors import PythonException
 from formloom import Registry, cli
 from formloom.errors import CheckFailed, SourceSchemaError
 from formloom.jobs.extract import extract_clinic
-from formloom.jobs.land import SHEET_TABLES, csv_sheet_rows, land_sheets
+from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, csv_sheet_rows, land_files, list_outcomes, set_aside
+from formloom.plans.biobank import LIST_CELLS
 from formloom.sources.database import JdbcDatabase, SqliteDatabase
 from formloom.sources.schemas import CLINIC_TABLES
 from formloom.sources.snapshot import Snapshot
@@ -56,6 +58,14 @@ def test_a_table_that_changed_while_it_was_read_is_not_published(folder, tmp_pat
     assert not list(tmp_path.glob("20260102/*.parquet"))
 
 
+def test_a_failed_extract_publishes_none_of_its_tables(folder, tmp_path, clinic_file):
+    with closing(sqlite3.connect(clinic_file)) as connection:
+        connection.execute("DROP TABLE datos_antro")
+    with pytest.raises(SourceSchemaError, match="no table datos_antro"):
+        extract_clinic(SqliteDatabase([clinic_file]), folder, DAY)
+    assert not list(tmp_path.glob("20260102/*.parquet"))
+
+
 def test_sqlite_cells_land_as_text_in_the_order_of_insertion(spark, tmp_path):
     columns = [name.upper() for name in CLINIC_TABLES["datos_antro"].names[1:]]
     rows = [("p", "1-1-2020", weight, *[None] * 9) for weight in (70, 70.5, "70,5")]
@@ -135,23 +145,73 @@ def test_a_workbook_with_another_epoch_is_refused(spark, tmp_path):
         read_workbooks(spark, books).collect()
 
 
+def sheet_of(table, *rows, **spellings):
+    """A header with all the table's columns, some spelt otherwise, and rows that are given by column."""
+    names = list(LIST_CELLS) if table == "biobank_list" else SHEET_TABLES[table].names
+    names = [name for name in names if name not in ("row_id", "file_name", "hoja")]
+    return [[spellings.get(name, name) for name in names], *([row.get(name) for name in names] for row in rows)]
+
+
+def test_a_misspelt_opt_out_header_never_lands_as_consent(spark, folder, tmp_path, capsys, caplog):
+    for number, header in enumerate(["Comparte con grupos", "Comparte grupos"]):
+        refusal = sheet_of("consents", {"nhc": number, "comparte_con_grupos": "X"}, comparte_con_grupos=header)
+        books = write_workbook(tmp_path / "books" / f"site{number}.xlsx", {"Hoja1": refusal})
+    arguments, named = ["land", "consents", books, f"{tmp_path}/snapshot"], "site1.xlsx#Hoja1 (comparte_con_grupos)"
+    assert cli.main([*arguments, "--strict"]) == 1
+    assert named in capsys.readouterr().err and not (tmp_path / "snapshot").exists()
+
+    assert cli.main(arguments) == 0 and named in caplog.text
+    consents = Registry(spark, f"{tmp_path}/snapshot").consents
+    assert rows_of(consents.select("nhc", "comparte_con_grupos")) == [(0, False)]
+    assert rows_of(set_aside(folder / "snapshot", "consents").selectExpr("cells[0]")) == [("1",), ("nhc",)]
+
+
+def test_only_the_chosen_sheet_lands_from_below_its_banners(spark, tmp_path):
+    def log(*codes):
+        return [["Banner"], *sheet_of("biobank_log", *({"codi_mostra": code} for code in codes))]
+
+    for part, codes in enumerate([("T1", "T2"), ("T3",)]):
+        books = write_workbook(tmp_path / "books" / f"lab-{part}.xlsx", {"Archive": log("old"), "Log": log(*codes)})
+    options = ["--sheet", "Log", "--banner-rows", "1", "--name-pattern", r"(\w+)-\d+\.xlsx", "--strict"]
+    assert cli.main(["land", "biobank_log", books, f"{tmp_path}/snapshot", *options]) == 0
+    landed = Snapshot(spark, f"{tmp_path}/snapshot").read("biobank_log").select("row_id", "file_name", "codi_mostra")
+    assert [row[1:] for row in rows_of(landed)] == [("lab", "T1"), ("lab", "T2"), ("lab", "T3")]
+    assert cli.main(["land", "biobank_log", books, f"{tmp_path}/other", "--sheet", "Lgo", "--strict"]) == 1
+
+
+def test_a_list_header_is_found_by_its_alias_and_a_list_without_it_is_set_aside(spark, folder, tmp_path):
+    headers = {"own": "Código muestra", "bank": "Código muestra (banco)", "other": "Ref."}
+    for name, header in headers.items():
+        rows = sheet_of("biobank_list", {"nhc": 7, "codigo_muestra": name}, {"nhc": "?"}, codigo_muestra=header)
+        books = write_workbook(tmp_path / "books" / f"{name}.xlsx", {"Hoja1": rows})
+    options = ["--banner-rows", "0", "--header", "codigo_muestra=codigo_muestra_banco"]
+    assert cli.main(["land", "biobank_list", books, f"{tmp_path}/snapshot", *options]) == 0
+    samples = Registry(spark, f"{tmp_path}/snapshot").listed_samples
+    assert rows_of(samples.select("codigo_muestra")) == [("bank",), ("own",)]
+    outcomes = list_outcomes(folder / "snapshot").groupBy("outcome", "missing_headers").count()
+    assert rows_of(outcomes) == [("landed", None, 2), ("no_nhc", None, 2), ("quarantined", "codigo_muestra", 2)]
+
+
 def test_landed_workbooks_feed_the_cleaners(spark, folder, tmp_path):
-    place = [*[None] * 9, "Ubicació", None, None, "Ubicació"]
-    log = [["Banner"], [], ["NHC/DNI", "Data obtenció", "Estat mostra", "Codi mostra", *place]]
-    log += [[7, 45000, "OK", "T1", *[None] * 9, "F", "B", 1], [None, None, None, "T2"]]
+    tube = {"nhc_dni": 7, "data_obtencio": 45000, "estat_mostra": "OK", "codi_mostra": "T1", "ubicacio_14": "F"}
+    spellings = {"nhc_dni": "NHC/DNI", "data_obtencio": "Data obtenció", "ubicacio_14": "Ubicació", "x15": None}
+    log = sheet_of("biobank_log", tube | {"x15": "B"}, {"codi_mostra": "T2"}, **spellings)
+    # A repeated or blank header is named after its place, which for these two must be 14 and 15.
+    header, *tubes = (row[1:] + row[:1] for row in log)
+    consent = {"nhc": 7, "fecha_ci": 45000, "comparte_con_grupos": "X", "subestudio": "S-1"}
+    answers = ["Movilidad", "Autocuidado", "Actividades", "Dolor/malestar", "Ansiedad/depresión"]
     books = {
-        "consents": {"Hoja1": [["NHC", "Fecha CI", "Comparte con grupos", "Side study"], [7, 45000, "X", "S-1"]]},
+        "consents": {"Hoja1": sheet_of("consents", consent, fecha_ci="Fecha CI", subestudio="Side study")},
         "cohort_book": {
-            "ECAS": [["NHC", "Fecha", "Escolaridad", "Total"], [7, 45000, 12, "-"]],
-            "EQ-5D-5L": [["EVA", "NHC"], [80, 7]],
+            "ECAS": sheet_of("cohort_book", {"nhc": 7, "fecha": 45000, "escolaridad": 12, "total": "-"}),
+            "EQ-5D-5L": [["EVA", "NHC", "Cohort id", "Fecha", *answers], [80, 7]],
         },
-        "biobank_list": {"Hoja1": [["Banner"], ["Código muestra", "NHC"], ["M1", 7]]},
-        "biobank_log": {"Log": log},
+        "biobank_list": {"Hoja1": [["Banner"], *sheet_of("biobank_list", {"nhc": 7, "codigo_muestra": "M1"})]},
+        "biobank_log": {"Log": [["Banner"], [], [*header, "Ubicació"], *tubes]},
     }
     for table, sheets in books.items():
-        template = [[]] * (2 if table == "biobank_log" else 0) + [SHEET_TABLES[table].names]
-        path = write_workbook(tmp_path / table / "book.xlsx", sheets | {"Template": template})
-        land_sheets(read_workbooks(spark, path), table, folder / "snapshot", headers={"subestudio": "side_study"})
+        layout = replace(USUAL_LAYOUTS[table], aliases={"subestudio": "side_study"} if table == "consents" else {})
+        land_files(write_workbook(tmp_path / table / "book.xlsx", sheets), table, folder / "snapshot", layout)
 
     registry, day = Registry(spark, f"{tmp_path}/snapshot"), date(2023, 3, 15)
     registry.snapshot.verify(books)
@@ -168,7 +228,7 @@ def test_a_csv_ledger_lands_by_its_headers(spark, tmp_path, capsys):
     (tmp_path / "ids.csv").write_text("NHC,Record ID,pid\n007,730-9,p\n")
     arguments = ["land", "study_ids", f"{tmp_path}/ids.csv", f"{tmp_path}/snapshot", "--csv"]
     assert cli.main(arguments) == 1
-    assert "no sheet has the headers cip" in capsys.readouterr().err
+    assert "ids.csv#ids (cip)" in capsys.readouterr().err
     assert cli.main([*arguments, "--header", "cip="]) == 0
     assert rows_of(Registry(spark, f"{tmp_path}/snapshot").ledger) == [("730-9", 7, None, "p")]
 
