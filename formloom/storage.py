@@ -84,6 +84,10 @@ class Folder:
         """Remove a folder that this very run has made. Nothing else is ever removed."""
         self._file_system().delete(self._hadoop_path(), True)
 
+    def discard_at_exit(self) -> None:
+        """``discard`` when the application ends."""
+        self._file_system().deleteOnExit(self._hadoop_path())
+
     def _claim(self, target: Folder) -> None:
         """Become ``target``, unless another run has taken that name."""
         if not target.exists():
@@ -159,7 +163,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     else:
-        folder._file_system().deleteOnExit(folder._hadoop_path())
+        folder.discard_at_exit()
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
