@@ -8,7 +8,9 @@
 4. Each candidate pair lies in exactly one tile, where it is verified on the full n-gram sets. Pairs never become rows:
    a tile reports each text's number of links, and one edge per text for the connected components.
 
-No candidate is skipped, so the time spent on a bucket grows with the square of the different texts in it.
+Counting links skips no candidate, so the time spent on a bucket grows with the square of the different texts in it.
+Dropping near copies needs only the classes. It first compares the texts of a large group with one of them, and never
+compares two that are both like that one, so a flood of close copies takes linear time.
 
 Words are compared exactly. A text of fewer than n words is like only those with the same words; null, empty and blank
 texts are all alike. Rows that repeat an id, or have none, are documents like any other.
@@ -28,11 +30,13 @@ from formloom.llm.bloom import BloomFilter
 from formloom.llm.minhash import Similarity, band_hashes, gram_sets
 from formloom.operators.components import connected_components
 from formloom.operators.joins import lookup_join
-from formloom.storage import materialize
+from formloom.storage import materialize, materialize_observing
 
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 4 << 20
 
+_NO_COHORT = -1
+
 
 @columns.reads_columns("doc_id", "text")
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -42,7 +46,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_t
     and is named by its least ``doc_id``, null only if it has no other. ``block_texts`` doesn't change the result.
     """
     signed, vertices = _sign(docs, similarity)
-    grouped = _classes(vertices, _verified_links(docs, vertices, similarity, block_texts))
+    routes = _routes(_in_blocks(_candidates(vertices), block_texts))
+    grouped = _classes(vertices, _verified_links(docs, vertices, routes, similarity))
     return lookup_join(signed.select("row_key", "digest"), grouped, ["digest"], spread_by=["row_key"]).selectExpr(
         "row_key.doc_id",
         "coalesce(first_row, row_key).doc_id AS class_id",
@@ -57,7 +62,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one row of each class of ``jaccard_join``, unchanged: the one with the least ``doc_id``."""
     signed, vertices = _sign(docs, similarity)
-    grouped = _classes(vertices, _verified_links(docs, vertices, similarity, block_texts))
+    grouped = _classes(vertices, _connecting_links(docs, vertices, similarity, block_texts))
     members = lookup_join(signed.select("row_key", "digest"), grouped, ["digest"], "inner", spread_by=["row_key"])
     members = materialize(members.selectExpr("row_key", "row_key = first_row AS stays").distinct(), "class-members")
 
@@ -104,31 +109,60 @@ def _sign(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
 
 
 def _candidates(vertices: DataFrame) -> DataFrame:
-    """The vertices that share a bucket, with those ``buckets`` and a ``home``: the least vertex in any of them."""
+    """The vertices that share a bucket, with those ``buckets`` and a ``home``: the least vertex in any of them.
+
+    A ``cohort`` is a set of vertices that needn't be compared with each other. So far there is none.
+    """
     entries = vertices.select("vertex", "bytes", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("vertex").alias("home"), F.count("*").alias("members"))
     shared = materialize(shared.where("members > 1").drop("members"), "shared-buckets")
     sharing = lookup_join(entries, shared, ["bucket"], "inner", spread_by=["vertex"]).groupBy("vertex", "bytes")
-    return materialize(sharing.agg(F.expr("min(home) AS home"), F.expr("collect_list(bucket) AS buckets")), "sharing")
+    candidates = sharing.agg(F.min("home").alias("home"), F.collect_list("bucket").alias("buckets"))
+    return materialize(candidates.withColumn("cohort", F.lit(_NO_COHORT).cast("long")), "candidates")
 
 
-def _routes(candidates: DataFrame, block_texts: int) -> DataFrame:
-    """Each candidate's own ``block``, and the ``partners``: the blocks with which it shares a bucket."""
+def _in_blocks(candidates: DataFrame, block_texts: int) -> DataFrame:
+    """Add a ``block``, shared within a home and cohort unless those are ``crowded`` and need several."""
     n_blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("bytes") / BLOCK_BYTES)).alias("n_blocks")
-    crowded = candidates.groupBy("home").agg(n_blocks).where("n_blocks > 1")
-    dealt = lookup_join(candidates, crowded, ["home"], spread_by=["vertex"]).selectExpr(
-        "vertex", "xxhash64(home, pmod(xxhash64(vertex), n_blocks)) AS block", "explode(buckets) AS bucket"
+    crowded = candidates.groupBy("home", "cohort").agg(n_blocks).where("n_blocks > 1")
+    dealt = lookup_join(candidates, crowded, ["home", "cohort"], spread_by=["vertex"])
+    block = F.xxhash64("home", "cohort", F.pmod(F.xxhash64("vertex"), "n_blocks"))
+    return dealt.withColumns({"block": block, "crowded": F.isnotnull("n_blocks")})
+
+
+def _routes(blocked: DataFrame) -> DataFrame:
+    """Each ``vertex`` with its own ``block`` and its ``partners``: the blocks that hold candidates for it."""
+    entries = blocked.select("vertex", "cohort", "block", F.explode("buckets").alias("bucket"))
+    present = entries.groupBy("bucket").agg(F.expr("collect_set(struct(cohort, block)) AS present"))
+    foreign = present.where("size(present) > 1").withColumn("cohort", F.explode(F.array_distinct("present.cohort")))
+    foreign = foreign.selectExpr(
+        "bucket", "cohort", f"filter(present, other -> cohort = {_NO_COHORT} OR cohort != other.cohort).block AS blocks"
     )
-    present = dealt.groupBy("bucket").agg(F.collect_set("block").alias("blocks")).where("size(blocks) > 1")
-    met = lookup_join(dealt, materialize(present, "bucket-blocks"), ["bucket"], spread_by=["vertex"])
-    partners = F.expr("array_union(flatten(collect_list(blocks)), array(block)) AS partners")
-    return met.groupBy("vertex", "block").agg(partners)
+    met = lookup_join(entries, materialize(foreign, "bucket-blocks"), ["bucket", "cohort"], spread_by=["vertex"])
+    own = f"IF(cohort = {_NO_COHORT}, array(block), array())"
+    partners = F.expr(f"array_union(flatten(collect_list(blocks)), {own}) AS partners")
+    return met.groupBy("vertex", "cohort", "block").agg(partners).where("size(partners) > 0").drop("cohort")
+
+
+def _connecting_links(docs: DataFrame, vertices: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Enough links to connect every class. The texts that are like a crowded home become its cohort."""
+    candidates = _candidates(vertices)
+    crowd = _in_blocks(candidates, block_texts).where("crowded AND vertex != home")
+    visits = crowd.selectExpr("vertex", "block", "array(home) AS partners")
+    hosts = crowd.selectExpr("home AS vertex", "home AS block", "array(block) AS partners").distinct()
+    with_home = _verified_links(docs, vertices, visits.union(hosts), similarity)
+
+    settled = candidates.join(with_home.groupBy("vertex").agg(F.min("root").alias("root")), "vertex", "left")
+    settled = settled.withColumn("cohort", F.coalesce("root", "cohort")).select(*candidates.columns)
+    routes = _routes(_in_blocks(materialize(settled, "cohorts"), block_texts))
+    return with_home.union(_verified_links(docs, vertices, routes, similarity))
 
 
-def _verified_links(docs: DataFrame, vertices: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _verified_links(docs: DataFrame, vertices: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and linked ``vertex`` in it: its ``links`` there, and the ``root`` that they connect it to."""
-    routed = vertices.join(_routes(_candidates(vertices), block_texts), "vertex").drop("digest", "bytes")
-    routed = materialize(routed, "routes")
+    routed, n_routes = materialize_observing(vertices.join(routes, "vertex").drop("digest"), "routes", F.count("*"))
+    if not n_routes:
+        return routed.selectExpr("vertex", "0L AS links", "vertex AS root")
     texts = docs.select(_row_key().alias("row_key"), valid_text().alias("text"))
     wanted = BloomFilter.of(routed.select("row_key")).probe(texts, "wanted").where("wanted")
     sent = _once_each(wanted).join(routed, "row_key").withColumn("partner", F.explode("partners"))

@@ -23,6 +23,6 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     texts = materialize(texts, "examples")
 
     distinct = texts.groupBy(F.xxhash64("text"), "label", F.octet_length("text").alias("bytes"))
-    spent = F.sum("bytes").over(Window.partitionBy(F.isnull("doc_id")).orderBy(*order)) - F.col("bytes")
+    spent = F.sum("bytes").over(Window.orderBy(*order)) - F.col("bytes")
     affordable = distinct.agg(F.min("doc_id").alias("doc_id")).withColumn("spent", spent).where(f"spent < {max_bytes}")
     return texts.join(F.broadcast(materialize(affordable.select("doc_id"), "example-ids")), "doc_id", "semi")

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from formloom.llm import jaccard_join as join_module
 from formloom.llm.jaccard_join import drop_near_copies, jaccard_join
 from formloom.llm.minhash import Similarity, band_hashes, gram_sets
 from tests.llm.corpus import assert_clashes_survive, odd_documents, prose, records, with_clashes, words_of
@@ -67,12 +68,25 @@ def test_a_bucket_cut_into_many_tiles_counts_each_link_once(table, as_if_large):
 
 
 def test_the_least_id_of_each_class_stays(table):
-    kept = records(drop_near_copies(with_clashes(table(corpus()))))
+    kept = records(drop_near_copies(with_clashes(table(corpus())), block_texts=3))
     firsts = {members[0] for members in compared_pair_by_pair()[1]}
     assert in_order((row["doc_id"], row["text"]) for row in kept) == in_order(corpus()[i][:2] for i in firsts)
     assert_clashes_survive(kept)
 
 
+def test_a_flood_of_close_copies_is_dropped_without_comparing_them_with_each_other(table, monkeypatch):
+    rng, sent, verify = random.Random(1), [], join_module._verified_links
+
+    def counting(docs, vertices, routes, similarity):
+        sent.append(routes.selectExpr("explode(partners)").count())
+        return verify(docs, vertices, routes, similarity)
+
+    monkeypatch.setattr(join_module, "_verified_links", counting)
+    base = prose(rng, 200)
+    kept = drop_near_copies(table((i, edited(rng, base, 1)) for i in range(2000)), block_texts=10)
+    assert rows_of(kept.select("doc_id")) == [(0,)] and sum(sent) < 2300
+
+
 def test_an_empty_table(table):
     assert rows_of(jaccard_join(table([]))) == []
 
