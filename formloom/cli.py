@@ -31,7 +31,7 @@ from formloom.plans.registry import Registry
 from formloom.quality import queries as quality_queries
 from formloom.session import build_session
 from formloom.settings import RunSettings
-from formloom.sources.database import JdbcDatabase, SqliteDatabase
+from formloom.sources.database import JdbcDatabase, SqliteDatabase, SqliteUploads
 from formloom.sources.import_csv import write_import_csv
 from formloom.storage import EARLIER, Folder, materialize_observing
 from formloom.streaming.corrections import CorrectedTable
@@ -123,7 +123,7 @@ def _delta(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the clinic database's five tables into a dated snapshot."""
-    database = JdbcDatabase(args.jdbc) if args.jdbc else SqliteDatabase(args.sqlite)
+    database = SqliteDatabase(args.sqlite) if args.sqlite else args.jdbc or args.sqlite_uploads
     return extract_clinic(database, Folder(spark, args.snapshots), args.day)
 
 
@@ -217,7 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--day", type=date.fromisoformat, default=date.today(), help="default: today")
     database = extract.add_mutually_exclusive_group(required=True)
     database.add_argument("--sqlite", nargs="+", metavar="FILE", help="on a mount that all executors share")
-    database.add_argument("--jdbc", metavar="URL")
+    database.add_argument("--sqlite-uploads", type=SqliteUploads, metavar="FOLDER", help="many files in any store")
+    database.add_argument("--jdbc", type=JdbcDatabase, metavar="URL")
 
     land = command("land", _land)
     land.add_argument("table", choices=SHEET_TABLES)

@@ -16,7 +16,7 @@ from formloom.errors import CheckFailed, SourceSchemaError
 from formloom.jobs.extract import extract_clinic
 from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, csv_sheet_rows, land_files, list_outcomes, set_aside
 from formloom.plans.biobank import LIST_CELLS
-from formloom.sources.database import JdbcDatabase, SqliteDatabase
+from formloom.sources.database import JdbcDatabase, SqliteDatabase, SqliteUploads
 from formloom.sources.schemas import CLINIC_TABLES
 from formloom.sources.snapshot import Snapshot
 from formloom.sources.workbooks import read_workbooks
@@ -78,6 +78,21 @@ def test_sqlite_cells_land_as_text_in_the_order_of_insertion(spark, tmp_path):
         SqliteDatabase([write_sqlite(tmp_path / "b.sqlite", "pacientes", ["pid"], [])]).read(spark, "pacientes")
 
 
+def test_uploaded_files_are_united_and_each_must_have_every_column(spark, tmp_path):
+    names = CLINIC_TABLES["pacientes"].names
+    for site in "ab":
+        write_sqlite(tmp_path / f"{site}.sqlite", "pacientes", names, [(site, 7, *[None] * 11)])
+    write_sqlite(tmp_path / "other.sqlite", "notes", ["text"], [])
+    uploads = SqliteUploads(tmp_path.as_uri())
+    assert rows_of(uploads.read(spark, "pacientes").select("pid", "nhc")) == [("a", "7"), ("b", "7")]
+    assert uploads.count(spark, "pacientes") == 2
+    with pytest.raises(SourceSchemaError, match="no table fun_res"):
+        uploads.read(spark, "fun_res")
+    write_sqlite(tmp_path / "c.sqlite", "pacientes", names[:-1], [])
+    with pytest.raises(SourceSchemaError, match="lacks created_datetime"):
+        uploads.read(spark, "pacientes")
+
+
 @pytest.mark.parametrize("table", ["pacientes", "datos_antro"])
 def test_jdbc_ranges_cover_a_table_once(spark, messy_dir, tmp_path, table):
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
