@@ -23,13 +23,14 @@ def first_time(condition: Column, time: Column | str) -> Column:
     return F.min(F.when(condition, as_column(time)))
 
 
-def last_known(value: Column | str, day: Column | str, tie_break: Column | str) -> Column:
-    """The value in the last row that has both a value and a day; ``tie_break`` is an integer."""
+def last_known(value: Column | str, time: Column | str, tie_break: Column | str) -> Column:
+    """The value in the last row that has both a value and a time; ``tie_break`` is an integer."""
+    instant = F.unix_micros(as_column(time).cast("timestamp"))
     # One number of fixed width allows a hash aggregate, where a struct of the two would force a sort.
-    order = F.unix_date(day).cast("decimal(10, 0)") * F.expr(f"{2**64}BD") + as_column(tie_break)
+    order = instant.cast("decimal(18, 0)") * F.expr(f"{2**64}BD") + as_column(tie_break)
     return F.max_by(value, F.when(F.isnotnull(value), order))
 
 
-def first_time_if_lasting(condition: Column, day: Column | str, tie_break: Column | str) -> Column:
+def first_time_if_lasting(condition: Column, time: Column | str, tie_break: Column | str) -> Column:
     """``first_time``, provided that the condition still held when it was last known."""
-    return F.when(last_known(condition, day, tie_break), first_time(condition, day))
+    return F.when(last_known(condition, time, tie_break), first_time(condition, time))

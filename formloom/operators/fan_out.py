@@ -52,7 +52,7 @@ def join_all(
     """
     if how not in ("left", "inner", "full") or (how == "full" and keys_like is not None):
         raise ValueError(f"unsupported join type {how}")
-    spark, first = frames[0].sparkSession, frames[0] if keys_like is None else keys_like
+    spark, first = frames[0].sparkSession, frames[0] if keys_like is None else keys_like.select(*on)
     for frame in frames:
         require_equal_key_types(first, frame, on)
     sizing = {i: partial(sized_up, frame) for i, frame in enumerate([first, *frames[1:]])}
