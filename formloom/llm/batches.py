@@ -26,6 +26,7 @@ from formloom.storage import new_folder
 
 BATCH_BYTES = 2 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -45,6 +46,7 @@ def ship_package(spark: SparkSession) -> None:
         folder = new_folder(spark, "code")
         package = folder / f"{folder.name}.zip"
         package.write_bytes(content.getvalue())
+        folder.discard_at_exit()
         spark.sparkContext.addPyFile(package.uri)
         _shipped_to.add(spark.sparkContext)
 
@@ -55,8 +57,14 @@ def valid_text() -> Column:
 
 
 def from_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column that ``compute`` makes from batches of texts, one value for each."""
+    """A column that ``compute`` makes from batches of texts, one value for each.
+
+    Spark's own batches are of up to 64 MB, which the JVM and Python would each hold several times, off the heap.
+    Unless the session has a size of its own, it is given ``BATCH_BYTES``.
+    """
     ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
 
     def in_batches(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in small_batches(texts)])
