@@ -25,12 +25,13 @@ from formloom.storage import materialize
 _CAPITALS, _DIGITS, _PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}。、，"
 _LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _N_CLASSES = 6
+_WORDS_PER_STEP = 4
 _SYMBOLS = "#*$%&|<>"
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """``min_words`` and ``max_repeat_percent`` are the base rules; a document that fails one shapes no reference.
+    """``min_words`` and ``max_repeat_percent`` are the base rules. A shorter document shapes no reference.
 
     A short text strays from the reference by chance alone. So the squared distance may exceed the square of its limit
     by ``noise_allowance`` times what sampling that many characters or words would add on average.
@@ -96,7 +97,7 @@ def apply_quality_rules(docs: DataFrame, references: DataFrame, limits: QualityL
         char_distance=F.when(F.col("n_words") > 0, js_distance(F.col("char_counts"), F.col("char_shares"))),
         word_distance=F.when(F.col("n_words") > 0, js_distance(F.col("word_counts"), F.col("word_shares"))),
     )
-    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words").cast("long") > limits.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < limits.min_words) | repetitive
     strays = _strays("char", limits.max_char_distance, limits) | _strays("word", limits.max_word_distance, limits)
     return measured.select(
@@ -167,8 +168,12 @@ def _count_unusual(members: str) -> Column:
 
 
 def _with_word_counts(docs: DataFrame, how_many: int) -> DataFrame:
-    uses = (f"size(hashes) - size(array_remove(hashes, xxhash64(get(common_words, {i}))))" for i in range(how_many))
-    counted = computed_once(docs, uses=F.expr(f"slice(array({', '.join(uses)}), 1, array_size(common_words))"))
+    uses = [f"size(hashes) - size(array_remove(hashes, xxhash64(get(common_words, {i}))))" for i in range(how_many)]
+    # Counted all in one step, the words would make a method too long for the JVM to compile.
+    steps = {f"uses_{i}": uses[i : i + _WORDS_PER_STEP] for i in range(0, how_many, _WORDS_PER_STEP)}
+    for name, counts in steps.items():
+        docs = computed_once(docs, **{name: F.array(*map(F.expr, counts))})
+    counted = computed_once(docs, uses=F.slice(F.concat(*steps), 1, F.array_size("common_words")))
     return computed_once(counted, word_counts=_with_rest(F.col("uses"), F.col("n_words")))
 
 
