@@ -2,7 +2,7 @@
 
 A table counts as small only if the files behind it are small and so is what they decode to: tens of millions
 of repeated rows compress to a few hundred kilobytes. Only files that pass the first test are measured for the
-second, and each only once.
+second, and each only once: by their footers where those tell, and otherwise by a job.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from formloom.functions.cells import quoted
+from formloom.sources import footers
 
 # Decoded, a small table may take so many times the bytes that its files may take.
 MAX_EXPANSION = 16
@@ -27,6 +28,8 @@ _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 _CELL_BYTES = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _MAX_REMEMBERED = 1024
+# Footers are read one after another, so beyond this many a job is quicker.
+_MAX_FOOTERS = 16
 
 _measured: dict[tuple, int] = {}
 _measured_lock = Lock()
@@ -104,11 +107,24 @@ def _decoded_bytes(spark: SparkSession, source) -> int:
     too_many = min(MAX_EXPANSION * _configured_bytes(spark, _BROADCAST_LIMIT) // fixed + 1, 2**31 - 1)
 
     def measure() -> int:
+        if (stated := _stated_bytes(spark, source)) is not None:
+            return stated
         return table.coalesce(1).limit(too_many).selectExpr(f"coalesce(sum({width}), 0)").collect()[0][0]
 
     return _once_per_files(table, f"bytes of {too_many} rows of {fixed}", measure)
 
 
+def _stated_bytes(spark: SparkSession, source) -> int | None:
+    """The decoded size of a few Parquet files that hold all the source's columns, if each of them states its own."""
+    if source.nodeName() != "LogicalRelation" or (relation := source.relation()).toString() != "parquet":
+        return None
+    files = relation.inputFiles()
+    if len(files) > _MAX_FOOTERS or relation.partitionSchema().nonEmpty():
+        return None
+    stated = [footers.decoded_bytes(spark, files[i], _CELL_BYTES) for i in range(len(files))]
+    return None if None in stated else sum(stated)
+
+
 def _once_per_files(table: DataFrame, what: str, measure: Callable[[], int]) -> int:
     files = table._jdf.inputFiles()
     if not len(files):

@@ -1,0 +1,39 @@
+"""What a Parquet file's footer says about its contents. Asking costs no Spark job and reads no rows."""
+
+from __future__ import annotations
+
+import re
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+# A file ends with its footer's length in four bytes and then this mark, which is another if the footer is encrypted.
+_MAGIC = b"PAR1"
+_TAIL_BYTES = 8
+
+
+def decoded_bytes(spark: SparkSession, uri: str, cell_bytes: int) -> int | None:
+    """``cell_bytes`` for each value, null or not, plus the full length of each string, however it is encoded.
+
+    None if the writer left those lengths out, as the format allows.
+    """
+    chunks = _column_chunks(spark, uri)
+    values = re.findall(r"\bnum_values:(\d+)", chunks)
+    lengths = re.findall(r"\bunencoded_byte_array_data_bytes:(\d+)", chunks)
+    if chunks != "[]" and (not values or len(lengths) != len(re.findall(r"\btype:\w*BYTE_ARRAY", chunks))):
+        return None
+    return cell_bytes * sum(map(int, values)) + sum(map(int, lengths))
+
+
+def _column_chunks(spark: SparkSession, uri: str) -> str:
+    """The row groups as text, which takes one call to the JVM where walking them takes several for each column."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    tail_start = max(file_system.getFileStatus(path).getLen() - _TAIL_BYTES, 0)
+    with closing(file_system.open(path)) as file:
+        file.seek(tail_start)
+        tail = bytes(file.readNBytes(_TAIL_BYTES))
+        if not tail.endswith(_MAGIC):
+            return ""
+        file.seek(tail_start - int.from_bytes(tail.removesuffix(_MAGIC), "little"))
+        return getattr(spark._jvm, "org.apache.parquet.format.Util").readFileMetaData(file).getRow_groups().toString()

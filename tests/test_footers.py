@@ -1,0 +1,62 @@
+"""Sizes taken from Parquet footers, and the job that stands in where a footer doesn't tell."""
+
+import uuid
+
+import duckdb
+import pytest
+
+from formloom.operators import sizes
+from formloom.sources.footers import decoded_bytes
+
+
+def stored(rows, folder):
+    rows.coalesce(1).write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+def verdict_and_jobs(table):
+    context, group = table.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        fits = sizes.fits_broadcast(table)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return fits, len(context.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize(
+    ("cell", "expected"),
+    [
+        ("id", 800),
+        ("'año'", 800 + 400),
+        ("IF(id < 10, 'abc', NULL)", 800 + 30),
+        ("string(NULL)", 800),
+        ("array('a', 'bc', NULL)", 2400 + 300),
+        ("named_struct('n', id, 'text', 'ab')", 1600 + 200),
+    ],
+)
+def test_every_value_and_every_repeat_of_a_string_counts(spark, tmp_path, cell, expected):
+    table = stored(spark.range(100).selectExpr(f"{cell} AS cell"), tmp_path / "a b%c")
+    assert decoded_bytes(spark, *table.inputFiles(), cell_bytes=8) == expected
+
+
+@pytest.mark.parametrize(("rows", "fits"), [(0, True), (100, True), (20_000, False)])
+def test_long_repeated_strings_are_sized_without_a_job(spark, tmp_path, rows, fits):
+    table = stored(spark.range(rows).selectExpr("repeat('x', 10000) AS note"), tmp_path / "notes")
+    assert verdict_and_jobs(table) == (fits, 0)
+
+
+@pytest.mark.parametrize(("rows", "expected"), [(100, True), (20_000, False)])
+def test_a_file_that_states_no_lengths_is_measured(spark, tmp_path, rows, expected):
+    file = tmp_path / "notes.parquet"
+    duckdb.sql(f"COPY (SELECT repeat('x', 10000) AS note FROM range({rows})) TO '{file}' (COMPRESSION zstd)")
+    assert decoded_bytes(spark, file.as_uri(), cell_bytes=8) is None
+    fits, jobs = verdict_and_jobs(spark.read.parquet(str(file)))
+    assert fits == expected and jobs > 0
+
+
+def test_columns_that_are_folder_names_are_measured(spark, tmp_path):
+    spark.range(10).selectExpr("id", "'site' AS site").write.partitionBy("site").parquet(str(tmp_path / "sites"))
+    fits, jobs = verdict_and_jobs(spark.read.parquet(str(tmp_path / "sites")))
+    assert fits and jobs > 0
