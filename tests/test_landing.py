@@ -16,6 +16,7 @@ from formloom.errors import CheckFailed, SourceSchemaError
 from formloom.jobs.extract import extract_clinic
 from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, csv_sheet_rows, land_files, list_outcomes, set_aside
 from formloom.plans.biobank import LIST_CELLS
+from formloom.sources import database as sqlite_source
 from formloom.sources.database import JdbcDatabase, SqliteDatabase, SqliteUploads
 from formloom.sources.schemas import CLINIC_TABLES
 from formloom.sources.snapshot import Snapshot
@@ -78,6 +79,16 @@ def test_sqlite_cells_land_as_text_in_the_order_of_insertion(spark, tmp_path):
         SqliteDatabase([write_sqlite(tmp_path / "b.sqlite", "pacientes", ["pid"], [])]).read(spark, "pacientes")
 
 
+def test_only_tasks_scan_sqlite_tables(spark, tmp_path, monkeypatch):
+    names = CLINIC_TABLES["pacientes"].names
+    files = [write_sqlite(tmp_path / f"{n}.sqlite", "pacientes", names, [names] * n) for n in (0, 2, 5)]
+    asked, ask = [], sqlite_source._ask
+    monkeypatch.setattr(sqlite_source, "_ask", lambda uri, sql: asked.append(sql) or ask(uri, sql))
+    database = SqliteDatabase(files, rows_per_task=2)
+    assert database.count(spark, "pacientes") == database.read(spark, "pacientes").count() == 7
+    assert all(sql.startswith(("PRAGMA", "SELECT min(rowid)", "SELECT max(rowid)")) for sql in asked)
+
+
 def test_uploaded_files_are_united_and_each_must_have_every_column(spark, tmp_path):
     names = CLINIC_TABLES["pacientes"].names
     for site in "ab":
