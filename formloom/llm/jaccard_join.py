@@ -8,9 +8,14 @@
 4. Each candidate pair lies in exactly one tile, where it is verified on the full n-gram sets. Pairs never become rows:
    a tile reports each text's number of links, and one edge per text for the connected components.
 
-Counting links skips no candidate, so the time spent on a bucket grows with the square of the different texts in it.
-Dropping near copies needs only the classes. It first compares the texts of a large group with one of them, and never
-compares two that are both like that one, so a flood of close copies takes linear time.
+No candidate is skipped, so the time spent on a bucket could grow with the square of the different texts in it. A flood
+of close copies takes linear time all the same, because the texts of a large group are first held against one centre:
+
+- Jaccard distance obeys the triangle inequality, so texts within half the allowed distance of the centre are all alike.
+  Their links with each other are counted without being listed.
+- Dropping near copies needs only the classes. There the centre is one of the texts, and being like it is enough.
+
+Every other text is still compared with all its candidates.
 
 Words are compared exactly. A text of fewer than n words is like only those with the same words; null, empty and blank
 texts are all alike. Rows that repeat an id, or have none, are documents like any other.
@@ -27,9 +32,10 @@ from pyspark.sql import functions as F
 from formloom.llm import columns
 from formloom.llm.batches import from_texts, list_array, offsets_of, valid_text
 from formloom.llm.bloom import BloomFilter
-from formloom.llm.minhash import Similarity, band_hashes, gram_sets
+from formloom.llm.minhash import Similarity, band_hashes, gram_sets, majority_grams, similarities_to
 from formloom.operators.components import connected_components
 from formloom.operators.joins import lookup_join
+from formloom.operators.rows import stack
 from formloom.storage import materialize, materialize_observing
 
 BLOCK_TEXTS = 256
@@ -43,11 +49,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_t
     """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``class_size``.
 
     ``n_links`` counts the other documents that are like it, copies included. A class is what chains of links connect,
-    and is named by its least ``doc_id``, null only if it has no other. ``block_texts`` doesn't change the result.
+    and is named by its least ``doc_id``, null only if it has no other. ``block_texts`` only sets how the work is split.
     """
     signed, vertices = _sign(docs, similarity)
-    routes = _routes(_in_blocks(_candidates(vertices), block_texts))
-    grouped = _classes(vertices, _verified_links(docs, vertices, routes, similarity))
+    grouped = _classes(vertices, _all_links(docs, vertices, similarity, block_texts))
     return lookup_join(signed.select("row_key", "digest"), grouped, ["digest"], spread_by=["row_key"]).selectExpr(
         "row_key.doc_id",
         "coalesce(first_row, row_key).doc_id AS class_id",
@@ -144,6 +149,46 @@ def _routes(blocked: DataFrame) -> DataFrame:
     return met.groupBy("vertex", "cohort", "block").agg(partners).where("size(partners) > 0").drop("cohort")
 
 
+def _all_links(docs: DataFrame, vertices: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Every link. The texts that are close to the centre of a crowded home become a cohort."""
+    candidates = _candidates(vertices)
+    blocked = _in_blocks(candidates, block_texts)
+    crowd = blocked.where("crowded").join(vertices, "vertex").select("row_key", "vertex", "copies", "home", "block")
+    crowd, n_crowded = materialize_observing(crowd, "crowds", F.count("*"))
+    if not n_crowded:
+        return _verified_links(docs, vertices, _routes(blocked), similarity)
+
+    close = _close_to_centre(materialize(_with_texts(crowd, docs).drop("row_key"), "crowd-texts"), similarity)
+    cliques = close.groupBy("home").agg(F.sum("copies").alias("members"), F.min("vertex").alias("root"))
+    within = lookup_join(close, cliques, ["home"], spread_by=["vertex"])
+    within = materialize(within.selectExpr("vertex", "members - copies AS links", "root"), "cliques")
+    routes = _routes(_in_blocks(_in_cohorts(candidates, within), block_texts))
+    return within.union(_verified_links(docs, vertices, routes, similarity))
+
+
+def _close_to_centre(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``vertex``, ``copies`` and ``home`` of the texts within half the allowed distance of their home's centre.
+
+    One of the home's blocks chooses the centre. A poor choice costs time but no link.
+    """
+
+    def choose(block: pa.Table) -> pa.Table:
+        centre = majority_grams(gram_sets(block["text"].combine_chunks(), similarity.n))
+        return pa.table({"home": block["home"][:1], "centre": [centre.tobytes()]})
+
+    def keep_close(block: pa.Table) -> pa.Table:
+        centre = np.frombuffer(block["centre"].drop_null()[0].as_py(), np.uint64)
+        texts = block.filter(block["text"].is_valid())
+        closeness = similarities_to(centre, gram_sets(texts["text"].combine_chunks(), similarity.n))
+        return texts.select(["vertex", "copies", "home"]).filter(closeness >= (1 + similarity.threshold) / 2)
+
+    choosing = crowd.join(crowd.groupBy("home").agg(F.min("block").alias("block")), ["home", "block"], "semi")
+    centres = materialize(choosing.groupBy("home", "block").applyInArrow(choose, "home LONG, centre BINARY"), "centres")
+    for_each_block = lookup_join(crowd.select("home", "block").distinct(), centres, ["home"], spread_by=["block"])
+    blocks = stack([crowd, for_each_block]).groupBy("home", "block")
+    return materialize(blocks.applyInArrow(keep_close, "vertex LONG, copies LONG, home LONG"), "close-to-centre")
+
+
 def _connecting_links(docs: DataFrame, vertices: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Enough links to connect every class. The texts that are like a crowded home become its cohort."""
     candidates = _candidates(vertices)
@@ -151,21 +196,30 @@ def _connecting_links(docs: DataFrame, vertices: DataFrame, similarity: Similari
     visits = crowd.selectExpr("vertex", "block", "array(home) AS partners")
     hosts = crowd.selectExpr("home AS vertex", "home AS block", "array(block) AS partners").distinct()
     with_home = _verified_links(docs, vertices, visits.union(hosts), similarity)
-
-    settled = candidates.join(with_home.groupBy("vertex").agg(F.min("root").alias("root")), "vertex", "left")
-    settled = settled.withColumn("cohort", F.coalesce("root", "cohort")).select(*candidates.columns)
-    routes = _routes(_in_blocks(materialize(settled, "cohorts"), block_texts))
+    routes = _routes(_in_blocks(_in_cohorts(candidates, with_home), block_texts))
     return with_home.union(_verified_links(docs, vertices, routes, similarity))
 
 
+def _in_cohorts(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Make a cohort of the vertices that the ``links`` give the same ``root``."""
+    settled = candidates.join(links.groupBy("vertex").agg(F.min("root").alias("root")), "vertex", "left")
+    settled = settled.withColumn("cohort", F.coalesce("root", "cohort"))
+    return materialize(settled.select(*candidates.columns), "cohorts")
+
+
+def _with_texts(stored: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` for each ``row_key``. Hardly any other text is shuffled."""
+    texts = docs.select(_row_key().alias("row_key"), valid_text().alias("text"))
+    wanted = BloomFilter.of(stored.select("row_key")).probe(texts, "wanted").where("wanted").drop("wanted")
+    return _once_each(wanted).join(stored, "row_key")
+
+
 def _verified_links(docs: DataFrame, vertices: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and linked ``vertex`` in it: its ``links`` there, and the ``root`` that they connect it to."""
     routed, n_routes = materialize_observing(vertices.join(routes, "vertex").drop("digest"), "routes", F.count("*"))
     if not n_routes:
         return routed.selectExpr("vertex", "0L AS links", "vertex AS root")
-    texts = docs.select(_row_key().alias("row_key"), valid_text().alias("text"))
-    wanted = BloomFilter.of(routed.select("row_key")).probe(texts, "wanted").where("wanted")
-    sent = _once_each(wanted).join(routed, "row_key").withColumn("partner", F.explode("partners"))
+    sent = _with_texts(routed, docs).withColumn("partner", F.explode("partners"))
     tiles = sent.selectExpr(
         "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "vertex", "copies", "bands", "text"
     )

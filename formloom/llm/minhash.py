@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from formloom.llm.batches import Words, hash_strings, offsets_of, scramble
@@ -53,6 +54,20 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([in_order[:1], in_order[1:][in_order[1:] != in_order[:-1]]])
 
 
+def majority_grams(sets: list[np.ndarray]) -> np.ndarray:
+    """The n-grams that most of the sets have. For edited copies, that is the original even if it isn't among them."""
+    grams, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return grams[2 * counts > len(sets)]
+
+
+def similarities_to(centre: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """Each set's exact Jaccard similarity with the ``centre``."""
+    sizes = np.array([len(grams) for grams in sets])
+    hits = pc.is_in(pa.array(np.concatenate(sets)), pa.array(centre)).to_numpy(zero_copy_only=False)
+    shared = np.add.reduceat(hits, offsets_of(sizes)[:-1], dtype=np.int64)
+    return shared / (sizes + len(centre) - shared)
+
+
 def band_hashes(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     """For each set, one hash per band of the band's number and its ``rows`` minima."""
     starts = offsets_of(np.array([len(grams) for grams in sets]))[:-1]

@@ -74,19 +74,45 @@ def test_the_least_id_of_each_class_stays(table):
     assert_clashes_survive(kept)
 
 
-def test_a_flood_of_close_copies_is_dropped_without_comparing_them_with_each_other(table, monkeypatch):
-    rng, sent, verify = random.Random(1), [], join_module._verified_links
+@pytest.fixture
+def sent(monkeypatch):
+    """How many texts each pass sends to tiles."""
+    sent, verify = [], join_module._verified_links
 
     def counting(docs, vertices, routes, similarity):
         sent.append(routes.selectExpr("explode(partners)").count())
         return verify(docs, vertices, routes, similarity)
 
     monkeypatch.setattr(join_module, "_verified_links", counting)
+    return sent
+
+
+def test_a_flood_of_close_copies_is_dropped_without_comparing_them_with_each_other(table, sent):
+    rng = random.Random(1)
     base = prose(rng, 200)
     kept = drop_near_copies(table((i, edited(rng, base, 1)) for i in range(2000)), block_texts=10)
     assert rows_of(kept.select("doc_id")) == [(0,)] and sum(sent) < 2300
 
 
+def test_the_links_of_a_flood_are_counted_without_comparing_its_texts_with_each_other(table, sent):
+    rng = random.Random(2)
+    base = prose(rng, 200)
+    # Two edits leave a text just over 0.9 like the base, which is absent, and just over 0.8 like any other.
+    texts = [edited(rng, base, 2) for _ in range(2000)]
+    joined = jaccard_join(table(enumerate(texts + texts[:50])), block_texts=40)
+    assert rows_of(joined) == [(i, 0, 2049, 2050) for i in range(2050)] and sum(sent) < 4000
+
+
+def test_links_are_exact_where_a_flood_thins_out_beyond_the_threshold(table):
+    rng = random.Random(3)
+    base = prose(rng, 200)
+    texts = [edited(rng, base, rng.choice([1, 1, 2, 2, 3, 4, 6])) for _ in range(300)]
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(words_of, texts)]
+    expected = [sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) - 1 for one in sets]
+    joined = jaccard_join(table(enumerate(texts)), Similarity(recall=1 - 1e-9), block_texts=40)
+    assert rows_of(joined.select("doc_id", "n_links")) == list(enumerate(expected))
+
+
 def test_an_empty_table(table):
     assert rows_of(jaccard_join(table([]))) == []
 
