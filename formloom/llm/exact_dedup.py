@@ -32,14 +32,15 @@ def find_copies(docs: DataFrame) -> DataFrame:
     digests = _digests(docs)
     marked = digests.join(F.broadcast(heavy_groups(digests)), "digest", "left")
     group = Window.partitionBy("digest")
-    shuffled = marked.where(~_is_beaten()).withColumns(
+    shuffled = marked.where("group_size IS NULL").withColumns(
         {
             "keep_id": F.max("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "group_size": F.count("*").over(group),
             "kept": _place_in_group() == 1,
         }
     )
-    judged = marked.where(_is_beaten()).withColumn("kept", F.lit(False)).unionByName(shuffled)
+    settled = marked.where("group_size IS NOT NULL").withColumn("kept", F.expr("row_no = keep_row"))
+    judged = settled.unionByName(shuffled)
     return judged.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
@@ -53,6 +54,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 def heavy_groups(digests: DataFrame) -> DataFrame:
     """The ``digest``, ``keep_id`` and exact ``group_size`` of every group too large for a task, and of some others.
 
+    ``keep_row`` is the winner's ``row_no``, which singles it out even if the whole group shares an id or has none.
+
     ``approx_top_k`` is the mergeable Misra-Gries summary of Anderson et al., "A high-performance algorithm for
     identifying frequent items in data streams". There is one for each range of digests, so that no task merges
     them all. Each names no more digests than it has counters, which bounds the result at 160,000 rows.
@@ -64,7 +67,8 @@ def heavy_groups(digests: DataFrame) -> DataFrame:
     )
     suspects = summaries.select(F.inline("frequent")).where("count > 1").select("item")
     verified = keyed.join(F.broadcast(suspects), "item", "semi").groupBy("digest")
-    groups = verified.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    keep_row = F.coalesce(F.max_by("row_no", "doc_id"), F.max("row_no")).alias("keep_row")
+    groups = verified.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), keep_row)
     return materialize(groups.where("group_size > 1"), "heavy-groups")
 
 
@@ -73,7 +77,9 @@ def _digest() -> Column:
 
 
 def _digests(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select("doc_id", _digest().alias("digest")), "digests")
+    # The numbers depend on row order, so they are written down before anything relies on them.
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return materialize(docs.select("doc_id", _digest().alias("digest"), row_no), "digests")
 
 
 def _is_beaten() -> Column:

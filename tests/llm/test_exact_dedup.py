@@ -1,6 +1,7 @@
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from formloom.llm.exact_dedup import drop_copies, find_copies, heavy_groups
@@ -41,11 +42,15 @@ def test_frequent_digests_are_found_among_far_more_than_there_are_counters(spark
     digests = spark.range(150_000, numPartitions=4).selectExpr(
         "id AS doc_id", "binary(string(CASE WHEN id % 3 = 0 THEN -1 WHEN id % 150 = 1 THEN -2 ELSE id END)) AS digest"
     )
-    assert rows_of(heavy_groups(digests)) == [(b"-1", 149_997, 50_000), (b"-2", 149_851, 1000)]
+    groups = heavy_groups(digests.withColumn("row_no", -F.col("doc_id")))
+    assert rows_of(groups) == [(b"-1", 149_997, 50_000, -149_997), (b"-2", 149_851, 1000, -149_851)]
 
 
-def test_a_hot_text_reaches_no_single_task(spark):
-    docs = spark.range(60_000, numPartitions=8).selectExpr("id AS doc_id", "string(IF(id % 3 = 0, 0, id)) AS text")
+@pytest.mark.parametrize("hot_id", ["id", "0", "NULL"])
+def test_a_hot_text_reaches_no_single_task(spark, hot_id):
+    docs = spark.range(60_000, numPartitions=8).selectExpr(
+        f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "string(IF(id % 3 = 0, 0, id)) AS text"
+    )
     with spark_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = find_copies(docs).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("kept")).collect()
     assert sum(task[2] for task in tasks) == 40_001 and max(task[1] for task in tasks) < 12_000
