@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from formloom.llm.batches import from_texts
-from formloom.llm.columns import reads_columns, seeded_fraction
-from formloom.llm.ranks import rank_by_fraction
+from formloom.llm.columns import reads_columns
+from formloom.llm.ranks import rank_shuffled
 from formloom.llm.vocabulary import in_byte_alphabet, share_tokenizer
 from formloom.storage import materialize
 
@@ -92,7 +92,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     schema = pa.schema([(name, pa.int64()) for name in Placement._fields])
     plan = pa.Table.from_pylist([placement._asdict() for placement in plan_packing(histogram, capacity)], schema)
 
-    ranked = rank_by_fraction(stored, ["length"], seeded_fraction(seed, "doc_id", "piece"), ["doc_id", "piece"])
+    ranked = rank_shuffled(stored, ["length"], ["doc_id", "piece"], seed)
     placed = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
     return placed.where("rank >= first_rank AND rank < first_rank + sequences * per_sequence").selectExpr(
         *pieces.columns,

@@ -1,4 +1,4 @@
-"""Ranking the rows of groups of any size along an evenly spread fraction."""
+"""Ranking the rows of groups of any size, even where nothing tells the rows apart."""
 
 from __future__ import annotations
 
@@ -7,7 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formloom.llm.columns import seeded_fraction
 from formloom.operators import skew
+from formloom.operators.joins import lookup_join
+from formloom.operators.ordered import number_rows
+from formloom.storage import materialize
+
+
+def with_row_numbers(rows: DataFrame, label: str) -> DataFrame:
+    """Add a unique ``row_no``. The numbers depend on row order, so they are written down before any is relied on."""
+    return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), label)
+
+
+def rank_shuffled(rows: DataFrame, by: Sequence[str], keys: Sequence[str], seed: int) -> DataFrame:
+    """``rank_by_fraction`` in the seeded order of the ``keys``. Rows with equal keys follow one another.
+
+    Such rows would share a cell. If they are too many for a task, the same order is cut at sampled places instead,
+    at the price of writing the rows down.
+    """
+    fraction = seeded_fraction(seed, *keys)
+    if skew.salts_per_key(rows, [*by, *keys]) is None:
+        return rank_by_fraction(rows, by, fraction, keys)
+    stored = with_row_numbers(rows.withColumn("_fraction", fraction), "tied-rows")
+    numbered = number_rows(stored, "_place", ["_fraction", *keys, "row_no"], by)
+    totals = stored.groupBy(*by).agg(F.count("*").alias("group_rows"))
+    counted = lookup_join(numbered, totals, by, spread_by=["row_no"], nulls_match=True)
+    return counted.select(*rows.columns, (F.col("_place") - 1).alias("rank"), "group_rows")
 
 
 def rank_by_fraction(rows: DataFrame, by: Sequence[str], fraction: Column, then_by: Sequence[str]) -> DataFrame:

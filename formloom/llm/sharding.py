@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formloom.llm.columns import reads_columns, seeded_fraction
-from formloom.llm.ranks import rank_by_fraction
+from formloom.llm.ranks import rank_by_fraction, rank_shuffled
 from formloom.storage import Folder
 
 
@@ -25,7 +25,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    shuffled = rank_by_fraction(docs, ["source"], seeded_fraction(seed, "doc_id"), ["doc_id"])
+    shuffled = rank_shuffled(docs, ["source"], ["doc_id"], seed)
     # Each source starts at its own phase, or all the sources with a single row would meet in the middle.
     fractional_rank = (F.col("rank") + seeded_fraction(seed, "source")) / F.col("group_rows")
     spread = shuffled.select(*docs.columns, fractional_rank.alias("fractional_rank"))

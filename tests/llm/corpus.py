@@ -14,10 +14,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import spark_conf
+
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 FUNCTION_WORDS = {"en": "the of and to a in is that".split(), "de": "der die und den von zu das mit".split()}
 INSULTS = ("blockhead", "nincompoop", "dunderpate")
 
+# No table is then small enough for one task, though small ones are still broadcast.
+NO_ONE_TASK = {"spark.sql.files.openCostInBytes": "0"}
+
 # Named like results or working columns of some operator, or awkwardly.
 CLASHING = (
     "score rank count digest words size shard length host kept piece features row_key copies n_tokens "
@@ -79,6 +84,12 @@ def records(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def largest_task(df: DataFrame, needing: str) -> int:
+    """The most rows that one task returns. The column ``needing`` is read so that the steps behind it stay."""
+    with spark_conf(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return max(task[1] for task in df.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(needing)).collect())
+
+
 def assert_clashes_survive(rows: list[dict], *replaced: str) -> None:
     for row in rows:
         assert [name for name in CLASHING if row[name] != name] == [name for name in CLASHING if name in replaced]

@@ -2,16 +2,26 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, plan_packing
-from tests.llm.corpus import assert_clashes_survive, odd_documents, prose, records, with_clashes
+from tests.llm.corpus import (
+    NO_ONE_TASK,
+    assert_clashes_survive,
+    largest_task,
+    odd_documents,
+    prose,
+    records,
+    with_clashes,
+)
 from tests.llm.test_token_counts import FRAGMENTS, library_ids
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, spark_conf
 
 CAPACITY, END_ID = 64, 2
+PIECES = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "length": pa.int64()})
 
 
 def packed_one_by_one(lengths, capacity):
@@ -69,6 +79,14 @@ def test_sequences_give_back_every_documents_ids(table):
     assert_clashes_survive(pieces, "piece", "length")
 
 
+def test_pieces_without_an_id_are_placed_by_many_tasks_in_the_same_way(spark, table):
+    pieces = table([*((i, 0, i % CAPACITY + 1) for i in range(1000)), *[(None, 0, 9)] * 6000], PIECES)
+    expected = rows_of(pack_pieces(pieces, CAPACITY))
+    with spark_conf(spark, NO_ONE_TASK):
+        packed = pack_pieces(pieces, CAPACITY)
+        assert rows_of(packed) == expected and largest_task(packed, "sequence_id") < 2500
+
+
 def test_an_empty_table_and_a_piece_that_cannot_fit(spark, table):
     assert rows_of(pack_pieces(cut_into_pieces(table([]), CAPACITY, END_ID), CAPACITY)) == []
     with pytest.raises(ValueError, match="1 pieces"):

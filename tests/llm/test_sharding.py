@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from formloom.llm.ranks import rank_shuffled
 from formloom.llm.sharding import assign_shards, write_shards
-from tests.llm.corpus import assert_clashes_survive, odd_documents, records, with_clashes
+from tests.llm.corpus import NO_ONE_TASK, assert_clashes_survive, largest_task, odd_documents, records, with_clashes
 from tests.support import in_order, rows_of, spark_conf
 
 SOURCES = {"web": 1000, "books": 333, None: 70, "rare": 3}
@@ -58,6 +59,15 @@ def test_neither_a_hot_source_nor_many_tiny_ones_meet_in_one_task(spark):
     assert max(task[1] for task in tasks) < 9000 and max(task[2] for task in tasks) == 14_999
 
 
+@pytest.mark.parametrize("doc_id, source", [(None, None), (5, "web")])
+def test_rows_that_share_an_id_are_ranked_by_many_tasks_in_the_same_order(spark, table, doc_id, source):
+    docs = table([*ROWS, *[(doc_id, "", "en", source)] * 6000])
+    expected = rows_of(assign_shards(docs, 7))
+    with spark_conf(spark, NO_ONE_TASK):
+        assert rows_of(assign_shards(docs, 7)) == expected
+        assert largest_task(rank_shuffled(docs, ["source"], ["doc_id"], seed=0), "rank") < 2500
+
+
 def test_written_shards_are_in_slot_order(table, folder, tmp_path):
     write_shards(assign_shards(table(ROWS), 2), folder, "train")
     for shard in range(2):
