@@ -11,18 +11,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formloom.llm import columns
 from formloom.llm.batches import ship_package
+from formloom.llm.ranks import with_row_numbers
+from formloom.operators import skew
 from formloom.operators.joins import equi_join, lookup_join
+from formloom.operators.ordered import number_rows, scan_in_order
 from formloom.operators.rows import stack
 from formloom.storage import materialize, materialize_observing
 
 BLOCK_DOCS = 256
 LANDING_DOCS = 12
 
+_KEY = ("doc_id", "source", "text_hash")
 _CONSTRAINTS = 2
 _TOLERANCE = 1e-9
 # In the landing, being one document off counts as much as being off by this share of a document's words.
@@ -43,33 +47,44 @@ def plan_mix(
 
     Sizes are in words, none for a null text. The targets are those of ``source_targets``. A document's ``copies`` are
     its source's rate rounded up or down, and depend only on the rows and the arguments. Rows that agree in id, source
-    and text each count towards the sizes, and get the same number of copies.
+    and text are rounded one by one like any others, so that however many they are, the target is met.
     """
     if block_docs < 4 * _CONSTRAINTS:
         raise ValueError("blocks this small would never shrink")
-    sized = docs.groupBy("doc_id", "source", _text_hash(), F.size(columns.words()).cast("long").alias("size"))
-    units = materialize(sized.agg(F.count("*").alias("rows")), "sizes")
-    totals = units.groupBy("source").agg(F.expr("sum(size * rows) AS source_size"), F.count("*").alias("units"))
+    size = F.size(columns.words()).cast("long").alias("size")
+    sized = with_row_numbers(docs.select("doc_id", "source", _text_hash(), size), "sizes")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("units"))
     sources = source_targets(totals, weights, scale, max_repeats)
-    expected = lookup_join(units, sources, ["source"], spread_by=["doc_id", "text_hash"], nulls_match=True).withColumns(
+    units = number_rows(sized, "repeat_no", ["row_no"], _KEY)
+    expected = lookup_join(units, sources, ["source"], spread_by=["row_no"], nulls_match=True).withColumns(
         {
             "copies": F.expr("coalesce(try_divide(target, source_size), 0D)"),
-            "draw": F.xxhash64(F.lit(seed), "doc_id", "text_hash"),
+            "draw": F.xxhash64(F.lit(seed), "doc_id", "text_hash", F.expr("nullif(repeat_no, 1)")),
             "blocks": F.ceil(F.col("units") / block_docs),
         }
     )
-    each_row = _round_balanced(expected, block_docs).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    copies = F.col("copies").cast("int")
-    return each_row.select("doc_id", "source", "text_hash", "size", "source_size", "target", copies)
+    rounded = _round_balanced(expected.drop("row_no", "repeat_no", "units"), block_docs)
+    return rounded.select(*_KEY, "size", "source_size", "target", F.col("copies").cast("int"))
 
 
 @columns.reads_columns("doc_id", "source", "text")
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs``, unchanged, as often as its ``plan_mix`` says."""
-    key = ["doc_id", "source", "text_hash"]
-    taken = plan.where("copies > 0").select(*key, "copies").distinct()
-    joined = equi_join(docs.select("*", _text_hash()), taken, key, nulls_match=True)
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """Each row of ``docs``, unchanged, as often as its ``plan_mix`` says.
+
+    Rows that agree in id, source and text share their planned copies evenly. The texts are shuffled once, and are
+    written down first only if such rows are too many for one task.
+    """
+    keyed = _with_key(docs.select("*", _text_hash())).drop("text_hash")
+    planned = _with_key(plan).select("key", "copies")
+    taken = planned.groupBy("key").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies")).where("copies > 0")
+    if skew.salts_per_key(planned, ["key"]) is None:
+        repeat_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        joined = keyed.withColumn("repeat_no", repeat_no).join(taken, "key")
+    else:
+        stored = with_row_numbers(keyed, "repeated-rows")
+        joined = scan_in_order(stored, ["row_no"], ["key"], number_into="repeat_no", inner_join=taken)
+    copies = F.expr("explode(array_repeat(true, int((copies + rows - repeat_no) DIV rows)))")
+    return joined.withColumn("copy", copies).select(*docs.columns)
 
 
 def source_targets(sources: DataFrame, weights: DataFrame, scale: float, max_repeats: int) -> DataFrame:
@@ -99,6 +114,12 @@ def _text_hash() -> Column:
     return F.xxhash64(columns.text()).alias("text_hash")
 
 
+def _with_key(rows: DataFrame) -> DataFrame:
+    """As a struct, the key matches on null fields too. Were only one side's nullable, a join would shuffle again."""
+    key = F.struct(*_KEY)
+    return rows.withColumn("key", key.cast(rows.select(key).schema[0].dataType.toNullable()))
+
+
 def _round_balanced(units: DataFrame, block_docs: int) -> DataFrame:
     """Make ``copies`` whole. A pass leaves two documents of each block open, so the next needs far fewer blocks."""
     ship_package(units.sparkSession)
@@ -114,23 +135,22 @@ def _round_balanced(units: DataFrame, block_docs: int) -> DataFrame:
 
 def _round_block(block: pa.Table) -> pa.Table:
     block = block.sort_by([("size", "descending"), ("draw", "ascending")])
-    rows, copies = block["rows"].to_numpy().astype(float), block["copies"].to_numpy()
-    words, chances = rows * block["size"].to_numpy(), copies % 1
-    n_blocks = block["blocks"][0].as_py()
+    words, copies = block["size"].to_numpy().astype(float), block["copies"].to_numpy()
+    chances, n_blocks = copies % 1, block["blocks"][0].as_py()
     random = np.random.default_rng([n_blocks, *block["draw"].to_numpy().view(np.uint64).tolist()])
-    _fly(chances, rows, words, random, until=LANDING_DOCS if n_blocks == 1 else _CONSTRAINTS)
+    _fly(chances, words, random, until=LANDING_DOCS if n_blocks == 1 else _CONSTRAINTS)
     if n_blocks == 1:
-        _land(chances, rows, words)
+        _land(chances, words)
     return block.set_column(block.schema.get_field_index("copies"), block.field("copies"), [copies // 1 + chances])
 
 
-def _fly(chances: np.ndarray, rows: np.ndarray, words: np.ndarray, random: np.random.Generator, until: int) -> None:
+def _fly(chances: np.ndarray, words: np.ndarray, random: np.random.Generator, until: int) -> None:
     """Make all ``chances`` but ``until`` 0 or 1, keeping each one's expectation and both totals.
 
     Each step pushes the first open document, the longest, so that short ones are left for the landing.
     """
     while len(open_ := np.flatnonzero(chances % 1)) > until:
-        chance, direction = chances[open_], _null_direction(rows[open_], words[open_])
+        chance, direction = chances[open_], _null_direction(words[open_])
         with np.errstate(divide="ignore"):
             to_one, to_zero = (1 - chance) / direction, -chance / direction
         ahead, back = np.maximum(to_one, to_zero).min(), np.minimum(to_one, to_zero).max()
@@ -138,9 +158,9 @@ def _fly(chances: np.ndarray, rows: np.ndarray, words: np.ndarray, random: np.ra
         chances[open_] = np.where(np.abs(chance - chance.round()) < _TOLERANCE, chance.round(), chance)
 
 
-def _null_direction(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+def _null_direction(words: np.ndarray) -> np.ndarray:
     """The first axis, projected onto the null space of the two constraints; or the next, if nothing of it is left."""
-    basis = [rows / np.sqrt(rows @ rows)]
+    basis = [np.full(len(words), 1 / np.sqrt(len(words)))]
     rest = words - (words @ basis[0]) * basis[0]
     if rest @ rest > _TOLERANCE**2 * (words @ words):
         basis.append(rest / np.sqrt(rest @ rest))
@@ -150,11 +170,11 @@ def _null_direction(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
     return direction
 
 
-def _land(chances: np.ndarray, rows: np.ndarray, words: np.ndarray) -> None:
+def _land(chances: np.ndarray, words: np.ndarray) -> None:
     """Try every rounding of the open ``chances`` and take the closest to the totals, to the words above all."""
     open_ = np.flatnonzero(chances % 1)
     roundings = np.arange(1 << len(open_))[:, None] >> np.arange(len(open_)) & 1
     errors = roundings - chances[open_]
-    words_per_document = max(words[open_].sum(), 1) / max(rows[open_].sum(), 1)
-    costs = np.abs(errors @ words[open_]) + _DOCUMENT_COST * words_per_document * np.abs(errors @ rows[open_])
+    words_per_document = max(words[open_].sum(), 1) / max(len(open_), 1)
+    costs = np.abs(errors @ words[open_]) + _DOCUMENT_COST * words_per_document * np.abs(errors.sum(axis=1))
     chances[open_] = roundings[costs.round(6).argmin()]

@@ -7,8 +7,17 @@ import pytest
 
 from formloom.llm import mixing
 from formloom.llm.mixing import apply_mix, plan_mix, source_targets
-from tests.llm.corpus import assert_clashes_survive, odd_documents, records, with_clashes, words_of
-from tests.support import in_order, rows_of
+from formloom.storage import materialize
+from tests.llm.corpus import (
+    NO_ONE_TASK,
+    assert_clashes_survive,
+    largest_task,
+    odd_documents,
+    records,
+    with_clashes,
+    words_of,
+)
+from tests.support import AS_IF_LARGE, in_order, plan_of, rows_of, spark_conf
 
 WEIGHTS = pa.schema({"source": pa.string(), "weight": pa.int32()})
 SIZES = pa.schema({"source": pa.string(), "source_size": pa.int64()})
@@ -46,10 +55,10 @@ def test_each_source_meets_its_words_and_documents_over_several_passes(table):
 
 
 def test_the_flight_keeps_every_chance_on_average_and_both_totals_exactly():
-    start, rows = np.linspace(0.1, 0.9, 8), np.ones(8)
+    start = np.linspace(0.1, 0.9, 8)
     words, outcomes = np.array([900.0, 400, 300, 300, 120, 50, 7, 0]), []
     for seed in range(1500):
-        mixing._fly(chances := start.copy(), rows, words, np.random.default_rng(seed), until=2)
+        mixing._fly(chances := start.copy(), words, np.random.default_rng(seed), until=2)
         assert np.count_nonzero(chances % 1) <= 2
         outcomes.append(chances)
     assert np.allclose(np.array(outcomes) @ words, start @ words) and np.allclose(np.sum(outcomes, axis=1), start.sum())
@@ -58,7 +67,7 @@ def test_the_flight_keeps_every_chance_on_average_and_both_totals_exactly():
 
 @pytest.mark.parametrize("words", [[5.0] * 6, [0.0] * 6, [99.0, 5, 5, 5, 5, 5]])
 def test_the_flight_copes_with_tied_sizes(words):
-    mixing._fly(chances := np.full(6, 0.5), np.ones(6), np.array(words), np.random.default_rng(0), until=2)
+    mixing._fly(chances := np.full(6, 0.5), np.array(words), np.random.default_rng(0), until=2)
     assert np.count_nonzero(chances % 1) <= 2 and chances @ words == pytest.approx(sum(words) / 2)
 
 
@@ -75,6 +84,29 @@ def test_odd_rows_are_planned_and_then_repeated_unchanged(table):
     assert_clashes_survive(mixed)
 
 
+def test_a_row_repeated_very_often_meets_the_target_and_is_spread_over_tasks(spark, table):
+    others = [(i, "w " * (i % 40), "en", None) for i in range(500)]
+    docs = table([*others, *others[:50], *[(None, "the same row again", "en", None)] * 6000])
+    weights = table([(None, 1)], WEIGHTS)
+    expected = rows_of(plan := plan_mix(docs, weights, 1.5, 2))
+    assert abs(plan.selectExpr("sum(size * copies) - max(target)").first()[0]) < 10
+    taken = +Counter(dict(rows_of(plan.groupBy("doc_id").sum("copies"))))
+    assert Counter(row[0] for row in rows_of(apply_mix(docs, plan))) == taken
+
+    for conf in (NO_ONE_TASK, AS_IF_LARGE):
+        with spark_conf(spark, conf):
+            assert rows_of(plan := plan_mix(docs.repartition(6), weights, 1.5, 2)) == expected
+            mixed = apply_mix(docs, plan)
+            assert Counter(row[0] for row in rows_of(mixed)) == taken and largest_task(mixed, "text") < 3500
+
+
+def test_a_plan_is_applied_with_one_shuffle_and_one_sort_of_each_side(table, as_if_large):
+    docs = table((i, "w " * i, "en", "web") for i in range(50))
+    plan = materialize(plan_mix(docs, table([("web", 1)], WEIGHTS), 1.5, 2), "plan")
+    steps = plan_of(apply_mix(docs, plan))
+    assert steps.count("Exchange hashpartitioning") == steps.count("Sort [") == 2, steps
+
+
 def test_an_empty_table(table):
     plan = plan_mix(table([]), table([("web", 1)], WEIGHTS))
     assert rows_of(plan) == rows_of(apply_mix(table([]), plan)) == []
