@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formloom.llm import columns
+from formloom.llm.ranks import with_row_numbers
 from formloom.operators import skew
 from formloom.storage import materialize
 
@@ -77,9 +78,7 @@ def _digest() -> Column:
 
 
 def _digests(docs: DataFrame) -> DataFrame:
-    # The numbers depend on row order, so they are written down before anything relies on them.
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    return materialize(docs.select("doc_id", _digest().alias("digest"), row_no), "digests")
+    return with_row_numbers(docs.select("doc_id", _digest().alias("digest")), "digests")
 
 
 def _is_beaten() -> Column:

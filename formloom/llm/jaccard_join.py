@@ -33,6 +33,7 @@ from formloom.llm import columns
 from formloom.llm.batches import from_texts, list_array, offsets_of, valid_text
 from formloom.llm.bloom import BloomFilter
 from formloom.llm.minhash import Similarity, band_hashes, gram_sets, majority_grams, similarities_to
+from formloom.llm.ranks import with_row_numbers
 from formloom.operators.components import connected_components
 from formloom.operators.joins import lookup_join
 from formloom.operators.rows import stack
@@ -53,7 +54,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_t
     """
     signed, vertices = _sign(docs, similarity)
     grouped = _classes(vertices, _all_links(docs, vertices, similarity, block_texts))
-    return lookup_join(signed.select("row_key", "digest"), grouped, ["digest"], spread_by=["row_key"]).selectExpr(
+    return lookup_join(signed, grouped, ["digest"], spread_by=["row_no"]).selectExpr(
         "row_key.doc_id",
         "coalesce(first_row, row_key).doc_id AS class_id",
         "coalesce(n_links, 0) AS n_links",
@@ -68,7 +69,7 @@ def drop_near_copies(
     """Exactly one row of each class of ``jaccard_join``, unchanged: the one with the least ``doc_id``."""
     signed, vertices = _sign(docs, similarity)
     grouped = _classes(vertices, _connecting_links(docs, vertices, similarity, block_texts))
-    members = lookup_join(signed.select("row_key", "digest"), grouped, ["digest"], "inner", spread_by=["row_key"])
+    members = lookup_join(signed, grouped, ["digest"], "inner", spread_by=["row_no"])
     members = materialize(members.selectExpr("row_key", "row_key = first_row AS stays").distinct(), "class-members")
 
     # Most documents are alone in their class, and needn't be shuffled to learn it.
@@ -88,7 +89,7 @@ def _once_each(rows: DataFrame) -> DataFrame:
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and the digest of its n-gram set; and a numbered vertex with band hashes for each digest."""
+    """Each row's key, number and the digest of its n-gram set; and a numbered vertex with band hashes for each digest."""
     bands, rows = similarity.banding()
 
     def sketch(texts: pa.Array) -> pa.Array:
@@ -102,15 +103,15 @@ def _sign(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
         F.octet_length(columns.text()).alias("bytes"),
         from_texts(docs.sparkSession, sketch, "STRUCT<digest: BINARY, bands: ARRAY<BIGINT>>").alias("sketch"),
     )
-    signed = materialize(sketched.select("row_key", "bytes", "sketch.*"), "signatures")
+    signed = with_row_numbers(sketched.select("row_key", "bytes", "sketch.*"), "signatures")
     distinct = signed.groupBy("digest").agg(
         F.min("row_key").alias("row_key"),
         F.count("*").alias("copies"),
         F.max("bytes").alias("bytes"),
         F.first("bands").alias("bands"),
     )
-    # The numbers depend on row order, so they are written down before anything relies on them.
-    return signed, materialize(distinct.withColumn("vertex", F.monotonically_increasing_id()), "vertices")
+    vertices = with_row_numbers(distinct, "vertices").withColumnRenamed("row_no", "vertex")
+    return signed.select("row_key", "row_no", "digest"), vertices
 
 
 def _candidates(vertices: DataFrame) -> DataFrame:
