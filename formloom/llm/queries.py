@@ -1,4 +1,4 @@
-"""The corpus operators, each applied to a folder with ``documents.parquet`` and ``labels.parquet``."""
+"""The corpus operators, each applied to a folder of Parquet tables: ``documents``, and others where it needs them."""
 
 from __future__ import annotations
 
@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from formloom.llm import columns, recipe
 from formloom.llm.exact_dedup import find_copies
 from formloom.llm.jaccard_join import jaccard_join
+from formloom.llm.lexical_search import build_index, search
+from formloom.llm.license_rules import BASE_SIGNATURES
+from formloom.llm.license_scan import labels_of, scan_licenses
 from formloom.llm.quality_classifier import fit_quality_model, score_quality
 from formloom.llm.quality_rules import apply_quality_rules, fit_references
 from formloom.llm.sharding import assign_shards
 from formloom.llm.token_counts import count_tokens
 from formloom.llm.toxicity import score_toxicity
+from formloom.llm.url_filter import judge_urls
 
 _ID_BYTES = 8
 
@@ -48,6 +52,13 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return _with_prediction(score_quality(recipe.spread(docs), model), "quality")
 
 
+def url_verdicts(spark: SparkSession, corpus_dir: str, blocklist: DataFrame | None = None) -> DataFrame:
+    """Each of the ``pages`` allowed or blocked, by the rules and a list of URLs: by default the table ``blocklist``."""
+    pages = columns.only(recipe.read_table(spark, corpus_dir, "pages"), "page_id", "url")
+    listed = recipe.read_table(spark, corpus_dir, "blocklist") if blocklist is None else blocklist
+    return judge_urls(pages, listed, recipe.URL_RULES).drop("url")
+
+
 def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one sequence."""
     return count_tokens(recipe.spread(_documents(spark, corpus_dir))).select(
@@ -80,6 +91,39 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return _with_prediction(score_toxicity(docs, recipe.toxicity_model(spark, corpus_dir)), "toxic")
 
 
+def license_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's licences, and where the base phrases stand, which count even within a longer statement.
+
+    ``labels`` has both, and ``licenses`` only what stands once overlaps are resolved. The ``score`` is the highest
+    confidence behind a label, 0 without any.
+    """
+    scanned = scan_licenses(recipe.spread(_documents(spark, corpus_dir)))
+    base = F.filter("detections", lambda found: found.rule < len(BASE_SIGNATURES))
+    counted = F.filter("detections", lambda found: (found.rule < len(BASE_SIGNATURES)) | ~found.suppressed)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(labels_of(counted), ",").alias("labels"),
+        F.coalesce(F.array_max(counted["confidence"]), F.lit(0.0)).alias("score"),
+        F.array_join("licenses", ",").alias("licenses"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten documents that match each item of the table ``benchmark`` best, by BM25."""
+    index = build_index(recipe.spread(_documents(spark, corpus_dir)))
+    return search(index, recipe.read_table(spark, corpus_dir, "benchmark"), recipe.MATCHES_PER_ITEM)
+
+
+def spelling_variants(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each long and recurring word of the documents, with the usual spelling of which it may be a variant."""
+    return recipe.variant_groups(recipe.word_uses(_documents(spark, corpus_dir)))
+
+
 def _documents(spark: SparkSession, corpus_dir: str, *more_columns: str) -> DataFrame:
     return columns.only(recipe.read_table(spark, corpus_dir, "documents"), "doc_id", "text", *more_columns)
 

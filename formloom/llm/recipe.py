@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formloom.llm import columns, mixing, packing, toxicity
+from formloom.llm import columns, mixing, packing, spelling, toxicity
 from formloom.llm.url_filter import ALLOW, BLOCK, Rule
 from formloom.operators import sizes
 from formloom.operators.ordered import number_rows
@@ -14,6 +14,12 @@ N_SHARDS = 24
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 DECISION_SCORE = 0.5
+MATCHES_PER_ITEM = 10
+
+# Short words are one edit from many that have nothing to do with them, and rare ones say little.
+MIN_WORD_LENGTH = 6
+MIN_WORD_COUNT = 5
+MIN_FORM_RATIO = 5
 
 # The sources, in order of name, take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -72,3 +78,11 @@ def packing_list(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
     digested = pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(digested, SEQUENCE_TOKENS)
+
+
+def word_uses(docs: DataFrame) -> DataFrame:
+    return spelling.letter_runs(spread(docs), MIN_WORD_LENGTH)
+
+
+def variant_groups(uses: DataFrame) -> DataFrame:
+    return spelling.group_variants(spelling.count_words(uses, MIN_WORD_LENGTH, MIN_WORD_COUNT), MIN_FORM_RATIO)

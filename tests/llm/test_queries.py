@@ -1,6 +1,7 @@
 """The corpus queries on the shared test tables."""
 
 import re
+from pathlib import Path
 from zlib import crc32
 
 import duckdb
@@ -24,19 +25,37 @@ def texts(corpus_dir):
     return {row["doc_id"]: row["text"] for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize(
-    "query, sql",
-    [(queries.exact_copies, statements.EXACT_COPIES), (queries.near_copy_classes, statements.NEAR_COPY_CLASSES)],
-    ids=["exact", "near"],
-)
-def test_query_matches_its_sql(spark, corpus_dir, query, sql):
+def assert_matches(found, sql, corpus_dir):
     with duckdb.connect() as database:
-        database.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
-        found, expected = query(spark, corpus_dir), database.sql(sql)
+        for path in Path(corpus_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
+        expected = database.sql(sql)
         assert found.columns == expected.columns
         assert_same_rows(rows_of(found), expected.fetchall())
 
 
+@pytest.mark.parametrize("name", ["exact_copies", "near_copy_classes", "benchmark_matches", "spelling_variants"])
+def test_query_matches_its_sql(spark, corpus_dir, name):
+    assert_matches(getattr(queries, name)(spark, corpus_dir), getattr(statements, name.upper()), corpus_dir)
+
+
+def test_url_verdicts_match_their_sql(spark, corpus_dir, tmp_path):
+    pages = pq.read_table(f"{corpus_dir}/pages.parquet")
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    pq.write_table(pages.select(["url"])[::3], tmp_path / "blocklist.parquet")
+    assert_matches(queries.url_verdicts(spark, str(tmp_path)), statements.URL_VERDICTS, tmp_path)
+
+
+def test_license_labels_keep_the_base_phrases_and_add_to_them(spark, data_dir):
+    labelled = queries.license_labels(spark, str(data_dir / "sf0.01"))
+    assert_matches(labelled.select(labelled.columns[:6]), statements.BASE_LICENSE_PHRASES, data_dir / "sf0.01")
+    rows = records(labelled)
+    for row in rows:
+        both = {label for name in ("base_labels", "licenses") for label in row[name].split(",") if label}
+        assert row["labels"] == ",".join(sorted(both)) and (0 < row["score"] <= 1 if both else row["score"] == 0)
+    assert {row["licenses"] for row in rows} >= {"", "apache-2.0", "cc-by-nc-4.0", "gpl-3.0", "mit", "reserved"}
+
+
 def test_shards_carry_sizes_and_checksums_and_need_no_python(spark, corpus_dir, texts):
     sharded = queries.stratified_shards(spark, corpus_dir)
     assert "Python" not in plan_of(sharded)
