@@ -8,8 +8,10 @@
 4. Each candidate pair lies in exactly one tile, where it is verified on the full n-gram sets. Pairs never become rows:
    a tile reports each text's number of links, and one edge per text for the connected components.
 
-No candidate is skipped, so the time spent on a bucket could grow with the square of the different texts in it. A flood
-of close copies takes linear time all the same, because the texts of a large group are first held against one centre:
+No link is given up, so the time spent on a bucket could grow with the square of the different texts in it. Two things
+prevent that. The texts of crowded buckets, such as pages of one template, are routed by their rarest n-grams instead,
+which parts most of those that aren't alike (see ``prefix_filter``). And a flood of close copies takes linear time,
+because the texts of a large group are first held against one centre:
 
 - Jaccard distance obeys the triangle inequality, so texts within half the allowed distance of the centre are all alike.
   Their links with each other are counted without being listed.
@@ -33,6 +35,7 @@ from formloom.llm import columns
 from formloom.llm.batches import from_texts, list_array, offsets_of, valid_text
 from formloom.llm.bloom import BloomFilter
 from formloom.llm.minhash import Similarity, band_hashes, gram_sets, majority_grams, similarities_to
+from formloom.llm.prefix_filter import EXTREMES, MAY_MEET, prefix_buckets
 from formloom.llm.ranks import with_row_numbers
 from formloom.operators.components import connected_components
 from formloom.operators.joins import lookup_join
@@ -89,7 +92,7 @@ def _once_each(rows: DataFrame) -> DataFrame:
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's key, number and the digest of its n-gram set; and a numbered vertex with band hashes for each digest."""
+    """Each row's key, number and the digest of its n-gram set; and a numbered vertex with band hashes per digest."""
     bands, rows = similarity.banding()
 
     def sketch(texts: pa.Array) -> pa.Array:
@@ -114,16 +117,26 @@ def _sign(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
     return signed.select("row_key", "row_no", "digest"), vertices
 
 
-def _candidates(vertices: DataFrame) -> DataFrame:
+def _candidates(docs: DataFrame, vertices: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """The vertices that share a bucket, with those ``buckets`` and a ``home``: the least vertex in any of them.
 
     A ``cohort`` is a set of vertices that needn't be compared with each other. So far there is none.
     """
     entries = vertices.select("vertex", "bytes", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("vertex").alias("home"), F.count("*").alias("members"))
-    shared = materialize(shared.where("members > 1").drop("members"), "shared-buckets")
-    sharing = lookup_join(entries, shared, ["bucket"], "inner", spread_by=["vertex"]).groupBy("vertex", "bytes")
-    candidates = sharing.agg(F.min("home").alias("home"), F.collect_list("bucket").alias("buckets"))
+    shared, fullest = materialize_observing(shared.where("members > 1"), "shared-buckets", F.max("members"))
+    sharing = lookup_join(entries, shared, ["bucket"], "inner", spread_by=["vertex"])
+    # A band says nothing of sizes, so all its entries may meet.
+    sharing = sharing.withColumns({"size": F.lit(0), "reach": F.lit(0)})
+    if (fullest or 0) > block_texts:
+        sharing = materialize(sharing, "bucket-entries")
+        crowded, roomy = sharing.where(F.col("members") > block_texts), sharing.where(F.col("members") <= block_texts)
+        crowd = vertices.join(crowded.select("vertex").distinct(), "vertex").select("row_key", "vertex", "bytes")
+        crowd = materialize(crowd, "crowd")
+        with_outsiders = roomy.join(roomy.join(crowd, "vertex", "anti"), "bucket", "semi")
+        sharing = stack([with_outsiders, prefix_buckets(_with_texts(crowd, docs), similarity)])
+    buckets = F.collect_list(F.struct("bucket", "size", "reach")).alias("buckets")
+    candidates = sharing.groupBy("vertex", "bytes").agg(F.min("home").alias("home"), buckets)
     return materialize(candidates.withColumn("cohort", F.lit(_NO_COHORT).cast("long")), "candidates")
 
 
@@ -137,22 +150,20 @@ def _in_blocks(candidates: DataFrame, block_texts: int) -> DataFrame:
 
 
 def _routes(blocked: DataFrame) -> DataFrame:
-    """Each ``vertex`` with its own ``block`` and its ``partners``: the blocks that hold candidates for it."""
-    entries = blocked.select("vertex", "cohort", "block", F.explode("buckets").alias("bucket"))
-    present = entries.groupBy("bucket").agg(F.expr("collect_set(struct(cohort, block)) AS present"))
-    foreign = present.where("size(present) > 1").withColumn("cohort", F.explode(F.array_distinct("present.cohort")))
-    foreign = foreign.selectExpr(
-        "bucket", "cohort", f"filter(present, other -> cohort = {_NO_COHORT} OR cohort != other.cohort).block AS blocks"
-    )
-    met = lookup_join(entries, materialize(foreign, "bucket-blocks"), ["bucket", "cohort"], spread_by=["vertex"])
-    own = f"IF(cohort = {_NO_COHORT}, array(block), array())"
-    partners = F.expr(f"array_union(flatten(collect_list(blocks)), {own}) AS partners")
-    return met.groupBy("vertex", "cohort", "block").agg(partners).where("size(partners) > 0").drop("cohort")
+    """A row for each ``vertex``, with its own ``block``, and each ``partner``: a block that holds candidates for it."""
+    entries = blocked.select("vertex", "cohort", "block", F.inline("buckets"))
+    present = materialize(entries.groupBy("bucket", "cohort", "block").agg(*map(F.expr, EXTREMES)), "bucket-blocks")
+    # Blocks are matched with cohorts first, so that the many blocks of a cohort never meet its many vertices.
+    offered = present.withColumnsRenamed({"cohort": "partner_cohort", "block": "partner"})
+    matched = lookup_join(offered, present.select("bucket", "cohort").distinct(), ["bucket"], spread_by=["partner"])
+    foreign = matched.where(f"cohort = {_NO_COHORT} OR cohort != partner_cohort").drop("partner_cohort")
+    met = lookup_join(entries, materialize(foreign, "partners"), ["bucket", "cohort"], "inner", spread_by=["vertex"])
+    return met.where(MAY_MEET).select("vertex", "block", "partner").distinct()
 
 
 def _all_links(docs: DataFrame, vertices: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Every link. The texts that are close to the centre of a crowded home become a cohort."""
-    candidates = _candidates(vertices)
+    candidates = _candidates(docs, vertices, similarity, block_texts)
     blocked = _in_blocks(candidates, block_texts)
     crowd = blocked.where("crowded").join(vertices, "vertex").select("row_key", "vertex", "copies", "home", "block")
     crowd, n_crowded = materialize_observing(crowd, "crowds", F.count("*"))
@@ -192,10 +203,10 @@ def _close_to_centre(crowd: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _connecting_links(docs: DataFrame, vertices: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Enough links to connect every class. The texts that are like a crowded home become its cohort."""
-    candidates = _candidates(vertices)
+    candidates = _candidates(docs, vertices, similarity, block_texts)
     crowd = _in_blocks(candidates, block_texts).where("crowded AND vertex != home")
-    visits = crowd.selectExpr("vertex", "block", "array(home) AS partners")
-    hosts = crowd.selectExpr("home AS vertex", "home AS block", "array(block) AS partners").distinct()
+    visits = crowd.selectExpr("vertex", "block", "home AS partner")
+    hosts = crowd.selectExpr("home AS vertex", "home AS block", "block AS partner").distinct()
     with_home = _verified_links(docs, vertices, visits.union(hosts), similarity)
     routes = _routes(_in_blocks(_in_cohorts(candidates, with_home), block_texts))
     return with_home.union(_verified_links(docs, vertices, routes, similarity))
@@ -220,8 +231,7 @@ def _verified_links(docs: DataFrame, vertices: DataFrame, routes: DataFrame, sim
     routed, n_routes = materialize_observing(vertices.join(routes, "vertex").drop("digest"), "routes", F.count("*"))
     if not n_routes:
         return routed.selectExpr("vertex", "0L AS links", "vertex AS root")
-    sent = _with_texts(routed, docs).withColumn("partner", F.explode("partners"))
-    tiles = sent.selectExpr(
+    tiles = _with_texts(routed, docs).selectExpr(
         "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "vertex", "copies", "bands", "text"
     )
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from functools import cache
 from itertools import combinations
 
@@ -80,7 +81,7 @@ def sent(monkeypatch):
     sent, verify = [], join_module._verified_links
 
     def counting(docs, vertices, routes, similarity):
-        sent.append(routes.selectExpr("explode(partners)").count())
+        sent.append(routes.count())
         return verify(docs, vertices, routes, similarity)
 
     monkeypatch.setattr(join_module, "_verified_links", counting)
@@ -113,6 +114,45 @@ def test_links_are_exact_where_a_flood_thins_out_beyond_the_threshold(table):
     assert rows_of(joined.select("doc_id", "n_links")) == list(enumerate(expected))
 
 
+def links_by_matrix(texts):
+    """Every pair's shared n-grams, as one matrix product over the n-grams that occur more than once."""
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(words_of, texts)]
+    recurring = [gram for gram, uses in Counter(gram for grams in sets for gram in grams).items() if uses > 1]
+    column_of, holds = dict(zip(recurring, range(len(recurring)))), np.zeros((len(sets), len(recurring)), np.float32)
+    for row, grams in zip(holds, sets):
+        row[[column_of[gram] for gram in grams if gram in column_of]] = 1
+    sizes = np.array([len(grams) for grams in sets], np.float32)
+    return (9 * (holds @ holds.T) >= 4 * (sizes[:, None] + sizes)) | np.eye(len(sets), dtype=bool)
+
+
+def assert_as_matrix(joined, texts):
+    ones, others = np.nonzero(links_by_matrix(texts))
+    classes, before = np.arange(len(texts)), None
+    while not np.array_equal(classes, before):
+        np.minimum.at(classes, ones, (before := classes.copy())[others])
+    expected = zip(range(len(texts)), classes.tolist(), (np.bincount(ones) - 1).tolist())
+    assert rows_of(joined.select("doc_id", "class_id", "n_links")) == list(expected)
+
+
+def test_pages_of_one_template_are_compared_only_with_their_near_copies(table, sent):
+    rng, totals = random.Random(4), []
+    template = prose(rng, 160)
+    for n_pages in 2000, 8000:
+        texts = [f"{template} {prose(rng, 40)}" for _ in range(n_pages)]
+        texts += [edited(rng, text, rng.randrange(1, 7)) for text in texts[::40]]
+        sent.clear()
+        assert_as_matrix(jaccard_join(table(enumerate(texts)), Similarity(recall=1 - 1e-6)), texts)
+        totals.append(sum(sent))
+    assert totals[1] <= 5 * totals[0] < 2000
+
+
+def test_links_are_exact_where_a_template_alone_makes_some_pages_alike(table):
+    rng = random.Random(5)
+    template = words_of(prose(rng, 170))
+    texts = [f"{' '.join(template[rng.randrange(25) :])} {prose(rng, rng.randrange(45))}" for _ in range(400)]
+    assert_as_matrix(jaccard_join(table(enumerate(texts)), Similarity(recall=1 - 1e-9), block_texts=40), texts)
+
+
 def test_an_empty_table(table):
     assert rows_of(jaccard_join(table([]))) == []
 
