@@ -24,6 +24,7 @@ CHUNK_BYTES = 128
 CHUNKS_PER_SCAN = 4096
 
 _LOOKBACK = 24
+_PLAIN_TURNS = 2
 _STATE_BITS = 32
 
 
@@ -75,12 +76,16 @@ class _StateMaps:
 
     @classmethod
     def of(cls, transducer: Transducer, chunks: np.ndarray, first_state: int) -> _StateMaps:
-        """Map only the states that matter: a guess for each chunk, and whatever its predecessor's map leads to."""
-        maps = cls(len(chunks), *np.zeros((3, 0), np.int64))
+        """Map only the states that matter: a guess for each chunk, and whatever its predecessor's map leads to.
+
+        In prose a wrong guess is forgotten within a chunk. In a periodic run it never is, so from then on a new state
+        is mapped for all equal chunks at once, and the turns depend on the run's period but not on its length.
+        """
+        maps, turns = cls(len(chunks), *np.zeros((3, 0), np.int64)), 0
         wanted = np.arange(len(chunks)) << _STATE_BITS | np.append(first_state, _likely_exits(transducer, chunks[:-1]))
         while len(wanted):
-            exits, counts = transducer.run(wanted % (1 << _STATE_BITS), chunks[wanted >> _STATE_BITS])
-            maps = cls(len(chunks), *np.hstack([[maps.keys, maps.exits, maps.counts], [wanted, exits, counts]]))
+            entries = (_entries if turns < _PLAIN_TURNS else _entries_of_equal_chunks)(transducer, chunks, wanted)
+            maps, turns = cls(len(chunks), *np.hstack([[maps.keys, maps.exits, maps.counts], entries])), turns + 1
             led_to = maps._next_keys()
             unmapped = led_to[maps.keys[maps._find(led_to)] != led_to]
             wanted = np.unique(unmapped[unmapped >> _STATE_BITS < len(chunks)])
@@ -102,6 +107,23 @@ class _StateMaps:
         return order.take(np.searchsorted(self.keys[order], keys), mode="clip")
 
 
+def _entries(transducer: Transducer, chunks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The ``keys``, their exits and their counts, as three rows."""
+    return np.array([keys, *transducer.run(keys % (1 << _STATE_BITS), chunks[keys >> _STATE_BITS])])
+
+
+def _entries_of_equal_chunks(transducer: Transducer, chunks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``_entries`` for each key's state in every chunk that equals the key's own. Only one of those is run."""
+    _, firsts, kinds, sizes = np.unique_all(chunks.view(f"V{CHUNK_BYTES}").ravel())
+    by_kind = np.unique(kinds[keys >> _STATE_BITS] << _STATE_BITS | keys % (1 << _STATE_BITS))
+    copies = sizes[by_kind >> _STATE_BITS]
+    shifts = offsets_of(sizes)[by_kind >> _STATE_BITS] - offsets_of(copies)[:-1]
+    equal_chunks = np.argsort(kinds)[np.arange(copies.sum()) + np.repeat(shifts, copies)]
+    entries = np.repeat(_entries(transducer, chunks[firsts], by_kind), copies, axis=1)
+    entries[0] = equal_chunks << _STATE_BITS | entries[0] % (1 << _STATE_BITS)
+    return entries
+
+
 def _likely_exits(transducer: Transducer, chunks: np.ndarray) -> np.ndarray:
     """In prose the state depends only on the current word, so run from each chunk's last blank."""
     tails = chunks[:, -_LOOKBACK:]

@@ -46,6 +46,14 @@ def test_long_runs_in_which_the_state_never_resets(unit):
     assert_counts_match([lead + unit * count for lead in ("", "x", " ") for count in (127, 128, 129, 1500)])
 
 
+@pytest.mark.parametrize("unit", ["0", "=", "ab", "thein", "中文"])
+def test_a_megabyte_of_one_unit_takes_a_few_runs_for_thousands_of_chunks(unit, monkeypatch):
+    runs, run = [], TRANSDUCER.run
+    monkeypatch.setattr(TRANSDUCER, "run", lambda states, chunks: runs.append(len(states)) or run(states, chunks))
+    assert_counts_match(["x " + unit * (1_000_000 // len(unit.encode()))])
+    assert len(runs) < 40
+
+
 def test_a_text_spans_scans_and_outlives_the_compiled_states(monkeypatch):
     monkeypatch.setattr(token_counts, "CHUNKS_PER_SCAN", 3)
     assert_counts_match([prose(random.Random(1), 600), "é" * 999], Transducer(DEFINITION, max_states=10))
