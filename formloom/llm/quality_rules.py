@@ -34,7 +34,11 @@ class QualityLimits:
     """``min_words`` and ``max_repeat_percent`` are the base rules. A shorter document shapes no reference.
 
     A short text strays from the reference by chance alone. So the squared distance may exceed the square of its limit
-    by ``noise_allowance`` times what sampling that many characters or words would add on average.
+    by ``noise_allowance`` times what sampling that many characters or words would add on average. For words the same
+    goes for the reference, so that a language with little text is judged more leniently.
+
+    A language's character shares are blended with those of the whole corpus, which count as ``prior_documents`` more of
+    its documents. So junk can't pass by being the only text in its language.
     """
 
     min_words: int = 50
@@ -43,15 +47,16 @@ class QualityLimits:
     max_word_distance: float = 0.25
     noise_allowance: float = 2.0
     common_words: int = 16
-    min_reference_words: int = 1000
+    prior_documents: float = 10.0
 
 
 def fit_references(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """One row per ``lang``: ``char_shares``, ``common_words`` and ``word_shares``, from all documents long enough.
 
     ``docs`` can be a trusted corpus or the one to be judged: character shares are medians over the documents, and
-    common words are the most frequent plain ones, so a minority of junk moves neither much. A language with fewer
-    than ``min_reference_words`` gets no row. Documents of unknown language, which may be any, get no common words.
+    common words are the most frequent plain ones, so a minority of junk moves neither much. Documents of unknown
+    language, which may be any, get no common words. Each row also has its ``reference_words``, and the character shares
+    of the whole corpus as ``corpus_shares``.
     """
     split = computed_once(columns.only(docs, "text", "lang"), words=columns.words())
     long_enough = split.where(F.size("words") >= max(limits.min_words, 1))
@@ -62,11 +67,15 @@ def fit_references(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
             "words": lambda: materialize(_usual_words(long_enough, limits.common_words), "usual-words"),
         },
     )
-    known = parts["characters"].where(F.col("n_words") >= limits.min_reference_words)
+    languages, n_docs = parts["characters"].withColumn("own", _shares(F.col("medians"))), F.col("n_docs")
+    overall = languages.agg(*(F.sum(F.col("own")[i] * n_docs) / F.sum(n_docs) for i in range(_N_CLASSES))).first()
+    corpus_shares, trust = F.lit(list(overall)).cast("array<double>"), n_docs / (n_docs + limits.prior_documents)
     return materialize(
-        known.join(parts["words"], "lang", "left").select(
+        languages.join(parts["words"], "lang", "left").select(
             "lang",
-            _shares(F.col("medians")).alias("char_shares"),
+            F.zip_with("own", corpus_shares, lambda own, usual: trust * own + (1 - trust) * usual).alias("char_shares"),
+            corpus_shares.alias("corpus_shares"),
+            F.col("n_words").alias("reference_words"),
             "common_words",
             _shares(_with_rest(F.col("uses"), F.col("n_words"))).alias("word_shares"),
         ),
@@ -80,11 +89,13 @@ def apply_quality_rules(docs: DataFrame, references: DataFrame, limits: QualityL
 
     The counts are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, of ``#*$%&|<>``;
     ``n_dup_lines``, the lines with a word that equal an earlier line; and ``n_repeat_words``, the words in any
-    three-word window that occurs more than once. A distance is null for a text without words and where the language has
-    no reference, and then counts against nobody. Null is a language like any other. The ``references`` must have been
-    fitted with the same number of ``common_words``.
+    three-word window that occurs more than once. A text without words has no distances. In a language without a
+    reference, characters are held against the whole corpus and the word distance is null, which counts against nobody.
+    Null is a language like any other. The ``references`` must have been fitted with as many ``common_words``.
     """
-    joined = lookup_join(docs, references, ["lang"], spread_by=["doc_id"], nulls_match=True)
+    overall = references.select("corpus_shares").first()
+    joined = lookup_join(docs, references.drop("corpus_shares"), ["lang"], spread_by=["doc_id"], nulls_match=True)
+    joined = joined.withColumn("char_shares", F.coalesce("char_shares", F.lit(overall and overall.corpus_shares)))
     split = _with_char_counts(computed_once(joined, words=columns.words()))
     hashed = computed_once(
         split,
@@ -123,7 +134,8 @@ def js_distance(counts: Column, shares: Column) -> Column:
 
 def _strays(kind: str, limit: float, limits: QualityLimits) -> Column:
     counts = F.col(f"{kind}_counts")
-    by_chance = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * _total(counts))
+    scarcity = F.try_divide(F.lit(1), _total(counts)) + (1 / F.col("reference_words") if kind == "word" else 0)
+    by_chance = (F.size(counts) - 1) * scarcity / (8 * math.log(2))
     return F.coalesce(F.col(f"{kind}_distance") ** 2 > limit**2 + limits.noise_allowance * by_chance, F.lit(False))
 
 
@@ -133,7 +145,8 @@ def _usual_characters(docs: DataFrame) -> DataFrame:
     medians = (F.median(F.expr(f"int(rint(1e3 * char_counts[{i}] / n_chars))")) for i in range(_N_CLASSES))
     # Half a thousandth is what rounding can hide.
     smoothed = F.array(*(median + 0.5 for median in medians))
-    return counted.groupBy("lang").agg(smoothed.alias("medians"), F.sum(F.size("words")).alias("n_words"))
+    sizes = F.count("*").alias("n_docs"), F.sum(F.size("words")).alias("n_words")
+    return counted.groupBy("lang").agg(smoothed.alias("medians"), *sizes)
 
 
 def _usual_words(docs: DataFrame, how_many: int) -> DataFrame:

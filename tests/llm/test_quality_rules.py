@@ -1,7 +1,9 @@
 import math
 import random
+import unicodedata
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from formloom.llm.quality_rules import apply_quality_rules, fit_references
@@ -75,15 +77,60 @@ def test_prose_stays_and_junk_that_passes_the_base_rules_goes(judged):
     assert [verdicts[doc_id] for doc_id in JUNK] == [(False, False)] * len(JUNK)
 
 
-def test_a_language_with_too_few_words_for_a_reference_is_not_judged(judged):
-    [rare] = (row for row in judged if row["lang"] == "rare")
-    assert (rare["char_distance"], rare["word_distance"], rare["kept"]) == (None, None, True)
+def entropy(shares):
+    return -sum(share * math.log2(share) for share in shares if share > 0)
 
 
-def test_the_word_distance_is_the_jensen_shannon_distance(judged, references):
-    def entropy(shares):
-        return -sum(share * math.log2(share) for share in shares if share > 0)
+def test_a_verdict_does_not_turn_on_how_small_the_language_is(table):
+    rng, rows = random.Random(4), [*CLEAN, (-1, prose(RNG, 1200).replace(" ", "$$$ "), "long")]
+    for company in 0, 1, 2, 7, 8:
+        rows += [(-1, JUNK[101], f"small{company}"), *((1, prose(rng, 100), f"small{company}") for _ in range(company))]
+    references = fit_references(table(rows))
+    unknown = [(-1, JUNK[101], "unknown"), (1, prose(rng, 100), "unknown")]
+    for row in records(apply_quality_rules(table(rows + unknown), references)):
+        assert row["char_distance"] > 0 and row["kept"] == (row["doc_id"] >= 0)
+
+
+def char_class(char):
+    category = unicodedata.category(char)
+    tests = [
+        category in ("Ll", "Lo", "Lm") or category[0] == "M",
+        char in " \t\n\v\f\r",
+        category in ("Lu", "Lt"),
+        category[0] == "N",
+        category in ("Pd", "Pi", "Pf") or char in ".,;:'\"()。、，",
+        True,
+    ]
+    return tests.index(True)
+
+
+def test_character_distances_and_verdicts_are_those_of_plain_loops(judged):
+    def shares(row):
+        return np.bincount(list(map(char_class, row["text"])), minlength=6) / len(row["text"])
 
+    shaping = {}
+    for row in (row for row in judged if row["n_words"] >= 50):
+        shaping.setdefault(row["lang"], []).append(row)
+    medians = {lang: np.median([np.rint(1e3 * shares(row)) for row in rows], 0) + 0.5 for lang, rows in shaping.items()}
+    weighted = {lang: len(shaping[lang]) * median / median.sum() for lang, median in medians.items()}
+    overall = sum(weighted.values()) / sum(map(len, shaping.values()))
+
+    for row in (row for row in judged if row["n_words"]):
+        peers = shaping.get(row["lang"], [])
+        own, usual = shares(row), (weighted.get(row["lang"], 0) + 10 * overall) / (len(peers) + 10)
+        divergence = entropy((own + usual) / 2) - (entropy(own) + entropy(usual)) / 2
+        assert row["char_distance"] == pytest.approx(math.sqrt(divergence))
+
+        strays = divergence > 0.2**2 + 2 * 5 / (8 * math.log(2) * len(row["text"]))
+        if row["word_distance"] is not None:
+            words = [word for peer in peers for word in words_of(peer["text"])]
+            bins = min(len({word for word in set(words) if word.isalpha() and word.islower()}), 16)
+            by_chance = bins * (1 / row["n_words"] + 1 / len(words)) / (8 * math.log(2))
+            strays |= row["word_distance"] ** 2 > 0.25**2 + 2 * by_chance
+        assert row["kept"] == (not row["base_failed"] and not strays)
+
+
+def test_the_word_distance_is_the_jensen_shannon_distance(judged, references):
     [german] = records(references.where("lang = 'de'"))
     corpus = [word for _, text, lang in CLEAN if lang == "de" for word in words_of(text)]
     assert german["word_shares"][:-1] == pytest.approx([corpus.count(w) / len(corpus) for w in german["common_words"]])
