@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import string
 from dataclasses import dataclass
 
@@ -12,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formloom.llm.batches import Words, from_texts, offsets_of
+from formloom.operators.joins import lookup_join
 from formloom.storage import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 MIN_RATIO = 10
-MAX_CANDIDATES = 50_000
-MAX_TERMS = 2000
 
 # Marks the end of a word, so that a whole word is a stem too.
 _WORD_END = "$"
@@ -97,7 +97,8 @@ class Evidence:
         """Choose greedily the terms that best explain the toxic examples that the terms so far leave unexplained.
 
         Each hit halves what is left to explain of an example. A word that merely happens to stand in some toxic texts,
-        or in the near copies of one, gains little once the real cause has been chosen, and stays out.
+        or in the near copies of one, gains little once the real cause has been chosen, and stays out. Gains only ever
+        fall, so a term's gain is worked out again only when it comes to the top of the queue.
         """
         counts = np.where(self.hit_fold == without_fold, 0, self.hit_count)
         toxic = np.bincount(self.hit_term, counts, len(self.terms))
@@ -106,15 +107,23 @@ class Evidence:
         recurs = np.bincount(self.hit_term, counts > 0, len(self.terms)) > 1
         trust = np.where(recurs & (ratios >= MIN_RATIO), (toxic / (toxic + clean + 0.5)) ** 2, 0.0)
 
-        explains, unexplained, chosen = 1 - 0.5**counts, np.ones(len(counts)), {}
-        while len(chosen) < MAX_TERMS and trust.any():
-            gains = trust * np.bincount(self.hit_term, explains * unexplained[self.hit_example], len(self.terms))
-            if gains[best := gains.argmax()] < _MIN_GAIN:
-                break
-            term, own = self.terms[best], self.hit_term == best
-            chosen[term] = float(ratios[best])
+        explains, unexplained = 1 - 0.5**counts, np.ones(len(counts))
+        gains = trust * np.bincount(self.hit_term, explains, len(self.terms))
+        queue = sorted((-gains.item(place), place) for place in np.flatnonzero(gains >= _MIN_GAIN).tolist())
+        first_hits, chosen, stems_chosen = offsets_of(np.bincount(self.hit_term)), {}, set()
+        while queue:
+            place = heapq.heappop(queue)[1]
+            term, own = self.terms[place], slice(first_hits[place], first_hits[place + 1])
+            stems = {term[:length] for length in STEM_LENGTHS}
+            gain = trust[place] * (explains[own] * unexplained[self.hit_example[own]]).sum()
+            if gain < _MIN_GAIN or term in stems_chosen or not chosen.keys().isdisjoint(stems):
+                continue
+            if queue and (-gain, place) > queue[0]:
+                heapq.heappush(queue, (-gain, place))
+                continue
+            chosen[term] = float(ratios[place])
+            stems_chosen |= stems
             unexplained[self.hit_example[own]] *= 1 - explains[own]
-            trust[np.strings.startswith(self.terms, term) | np.strings.startswith(term, self.terms)] = 0
         return Lexicon(chosen)
 
 
@@ -137,9 +146,8 @@ def _hits_of_leaning_terms(uses: DataFrame, folds: list[str], odds: float) -> Da
         *(F.expr(f"sum(IF(example IS NULL AND fold = {i}, count, 0)) AS {name}") for i, name in enumerate(folds)),
     )
     ratio = F.expr(f"toxic / ({' + '.join(folds)} + 0.5D)") * odds
-    leaning = totals.where(F.col("recurs") & (ratio >= MIN_RATIO / 2))
-    candidates = leaning.orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).select("term", *folds)
-    in_toxic = hits.where("example IS NOT NULL").join(F.broadcast(candidates), "term")
+    leaning = totals.where(F.col("recurs") & (ratio >= MIN_RATIO / 2)).select("term", *folds)
+    in_toxic = lookup_join(hits.where("example IS NOT NULL"), leaning, ["term"], "inner", spread_by=["example"])
     return in_toxic.groupBy("term", *folds, "example", "fold").count()
 
 

@@ -1,12 +1,14 @@
 """The insults here are made up for the tests."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from formloom.llm.lexicon import Lexicon
+from formloom.llm import toxicity
+from formloom.llm.lexicon import Evidence, Lexicon
 from formloom.llm.toxicity import FEATURES, dense_features, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import INSULTS, assert_clashes_survive, insulting, odd_documents, prose, records, with_clashes
 from tests.llm.test_quality_classifier import LABELS
@@ -37,6 +39,56 @@ def test_the_lexicon_holds_the_insults_and_no_bystanders(model):
     assert sorted(model.lexicon.ratios) == sorted(f"{word}$" for word in INSULTS)
 
 
+def test_a_lexicon_takes_all_clear_terms_however_many(table):
+    rng = random.Random(1)
+    terms = {"".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(2800)}
+    terms = sorted({term[:4]: term for term in sorted(terms)}.values())[:2600]
+    texts = [f"you {term}" for term in terms] * 4 + ["you are very welcome here indeed"] * 8000
+    examples = table(enumerate(texts)).selectExpr("*", "int(doc_id < 10400) AS label", "doc_id % 3 AS fold")
+    assert sorted(Evidence.of(examples, 3).lexicon().ratios) == [f"{term}$" for term in terms]
+
+
+def test_scores_are_the_pooled_label_rates_of_examples_that_the_trees_never_saw(table, monkeypatch):
+    rng, fit, given = random.Random(2), toxicity.IsotonicRegression.fit, []
+    labels = [(i, int(rng.random() < (0.8 if i % 5 == 0 else 0.1))) for i in range(500)]
+    monkeypatch.setattr(toxicity.IsotonicRegression, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
+    calibration = fit_toxicity_model(table(ROWS), table(labels, LABELS), n_trees=2).calibration
+
+    raw, labels = np.array(rows_of(given[0])).T
+    levels = np.unique(raw)
+    rates = {(a, b): labels[(raw >= a) & (raw <= b)].mean() for a in levels for b in levels[levels >= a]}
+    expected = [max(min(rates[a, b] for b in levels[levels >= x]) for a in levels[levels <= x]) for x in levels]
+    assert 150 < len(raw) < 250 and [calibration.predict(float(x)) for x in levels] == pytest.approx(expected)
+
+
+def test_the_features_are_those_of_plain_loops():
+    # For each way of writing a word: its ratio, whether it addresses someone, and whether it is disguised.
+    traits = {"oaf": (20, 0, 0), "OAFS,": (0, 0, 0), "(dund3rhead)!!": (500, 0, 1), "You": (0, 1, 0), "y0u!": (0, 1, 1)}
+    traits |= {"o.a.f": (20, 0, 1), "1984": (0, 0, 0), "plain": (0, 0, 0)}
+    rng = random.Random(3)
+    texts = [rng.choices(list(traits), k=rng.randrange(12)) for _ in range(300)]
+    found = dense_features(pa.array(map(" ".join, texts)), Lexicon({"dunder": 500.0, "oaf$": 20.0}))
+    for words, features in zip(texts, found):
+        ratios, addresses, disguised = ([traits[word][i] for word in words] for i in range(3))
+        hits = [place for place, ratio in enumerate(ratios) if ratio]
+        closeness = [1 / abs(hit - place) for hit in hits for place, you in enumerate(addresses) if you]
+        totals = {
+            "lexicon_density": len(hits),
+            "strong_lexicon_density": ratios.count(500),
+            "second_person_rate": sum(addresses),
+            "capitals_rate": sum(word.isupper() for word in words),
+            "punctuation_rate": sum(len(word) - len(word.strip(string.punctuation)) for word in words),
+            "exclamation_rate": sum(word.count("!") for word in words),
+            "obfuscation_rate": sum(disguised),
+        }
+        expected = {name: total / max(len(words), 1) for name, total in totals.items()} | {
+            "lexicon_hits": len(hits),
+            "highest_ratio": max(ratios, default=0),
+            "second_person_proximity": max(closeness, default=0),
+        }
+        assert dict(zip(FEATURES, features)) == pytest.approx(expected)
+
+
 def test_dropping_describes_each_text_once_and_changes_no_column(table, model):
     kept = drop_toxic(with_clashes(table(ROWS[350:])), model)
     assert plan_of(kept).count("ArrowEvalPython") == 1
