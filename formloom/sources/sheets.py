@@ -20,8 +20,6 @@ from formloom.functions.logic import without_tokens
 from formloom.operators.joins import lookup_join
 from formloom.storage import materialize
 
-MAX_ROW_BYTES = 1 << 20
-
 _LINES_PER_SPLIT = 65_536
 _QUOTED_CELL = r'(?<![^,])(?:"[^"]*+")++(?=,|\r?\z)'
 
@@ -40,14 +38,17 @@ def read_banner_csv(
     return named.withColumns({name: without_tokens(TEXT(name), *null_tokens) for name in columns})
 
 
-def read_csv_sheets(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
+def read_csv_sheets(
+    spark: SparkSession, path: str, width: int | None = None, *, max_row_bytes: int | None = None
+) -> DataFrame:
     """Every row of the UTF-8 files under ``path``: ``file_name``, ``row_no``, and ``width`` ``cells``.
 
     Without a ``width``, that of the widest row is taken, so that no cell is lost. Quoting must follow
-    RFC 4180, as spreadsheets write it. A stray or unclosed quote is an error that names the file and line,
-    and so is a row that runs over several lines and beyond ``MAX_ROW_BYTES``.
+    RFC 4180, as spreadsheets write it. A stray or unclosed quote is an error that names the file and line.
+    That is told by the grammar alone, so a cell may be of any length. Two lone quotes that happen to open and close a
+    cell look like a long one; to catch those too, give the ``max_row_bytes`` that a row of several lines may have.
     """
-    records = _records(spark, path)
+    records = _records(spark, path, max_row_bytes)
     schema = ", ".join(f"_{i} STRING" for i in range(width or _widest_row(records)))
     fields = F.from_csv(F.regexp_replace("text", r"\r\z", ""), schema, {"escape": '"'})
     parsed = records.withColumn("fields", fields)
@@ -59,7 +60,7 @@ def _widest_row(records: DataFrame) -> int:
     return (records.agg(F.max(F.length(separators))).first()[0] or 0) + 1
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
+def _records(spark: SparkSession, path: str, max_row_bytes: int | None) -> DataFrame:
     """``file_path``, ``record_no`` and the whole ``text`` of every row of the files."""
     lines = materialize(_counted_lines(spark, path), "lines")
     placed = lookup_join(lines, _split_starts(lines), ["file_path", "split"], spread_by=["line_no"]).selectExpr(
@@ -71,7 +72,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         "odd_before = starts_in_quotes AND NOT odd AS whole",
         "struct(split, line_no, text) AS piece",
     )
-    _check_quoting(placed)
+    _check_quoting(placed, max_row_bytes)
     joined = (
         placed.where("NOT whole")
         .groupBy("file_path", "record_no")
@@ -80,7 +81,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return placed.where("whole").select("file_path", "record_no", "piece.text").unionByName(joined)
 
 
-def _check_quoting(placed: DataFrame) -> None:
+def _check_quoting(placed: DataFrame, max_row_bytes: int | None) -> None:
     """Raise for the first line from which on the rows of a file can't be told apart."""
     opening, closing = (F.when(F.expr(open_end), '"') for open_end in ("continues", "continues != odd"))
     outside_cells = F.regexp_replace(F.concat_ws("", opening, "piece.text", closing), _QUOTED_CELL, "")
@@ -90,7 +91,7 @@ def _check_quoting(placed: DataFrame) -> None:
         F.expr("coalesce(min(IF(stray, line, NULL)), min(line)) AS line"),
         F.when(F.bool_or("stray"), "stray quote")
         .when(F.count_if("odd") % 2 == 1, "unclosed quote")
-        .when(F.sum(F.octet_length("piece.text") + 1) > MAX_ROW_BYTES, f"quoted cell beyond {MAX_ROW_BYTES} bytes")
+        .when(F.sum(F.octet_length("piece.text") + 1) > max_row_bytes, f"quoted cell beyond {max_row_bytes} bytes")
         .alias("fault"),
     )
     if first := summed.where(F.isnotnull("fault")).orderBy("file_path", "line").first():

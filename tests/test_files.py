@@ -12,7 +12,7 @@ from formloom.errors import RegistryError, SourceSchemaError
 from formloom.forms.files import write_in_record_order
 from formloom.session import run_together
 from formloom.sources.import_csv import read_import_csv, write_import_csv
-from formloom.sources.sheets import read_banner_csv
+from formloom.sources.sheets import read_banner_csv, read_csv_sheets
 from formloom.sources.snapshot import Snapshot
 from formloom.sources.tables import AppendTable, KeyedTable
 from formloom.storage import Folder, materialize, scratch_scope, shared_folder
@@ -90,11 +90,21 @@ def test_stray_quotes_are_named_instead_of_swallowing_the_rows_between_them(spar
             read_banner_csv(spark, str(tmp_path), ["a", "b"])
 
 
-def test_no_quoted_cell_gathers_a_whole_file(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["100k", "128m"])
+def test_a_cell_of_megabytes_with_line_breaks_and_quotes_reads_back_whole(spark, tmp_path, split_bytes):
+    notes = ["x" * 600_000 + "\n" + "y" * 600_000, 'a "line",\r\n' * 150_000 + "end", '"' * 300_000 + "\n."]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["A", "B"], *([note, "after"] for note in notes)])
+    with spark_conf(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = rows_of(read_banner_csv(spark, str(tmp_path), ["a", "b"]).drop("file_name"))
+    assert found == [(row_no, note, "after") for row_no, note in enumerate(notes, 1)]
+
+
+def test_a_limit_can_keep_two_lone_quotes_from_gathering_a_whole_file(spark, tmp_path):
     # A made-up file that is broken on purpose.
     (tmp_path / "far.csv").write_text('A,B\n1,"5 tube\n' + f"2,{'x' * 1000}\n" * 1100 + '3,tube 3"\n')
     with pytest.raises(SourceSchemaError, match="quoted cell beyond .*far.csv, line 2$"):
-        read_banner_csv(spark, str(tmp_path), ["a", "b"])
+        read_csv_sheets(spark, str(tmp_path), max_row_bytes=1 << 20)
 
 
 def test_a_missing_or_mistyped_column_is_reported(spark, tmp_path):
