@@ -3,12 +3,16 @@
 The headers of every sheet are checked on their own, because a missing column would land as nulls, and a null opt-out
 box reads as consent. A sheet that lacks one lands nothing: it is named in the log and its rows are set aside under
 ``<table>.parquet/_quarantine/sheets``, or it stops a strict run.
+
+The same goes for a whole workbook that lacks an expected sheet or can't be read. What could be read of it is set aside
+under ``_quarantine/workbooks``, and ``_audit`` accounts for every sheet of every workbook.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +27,20 @@ from formloom.operators.rows import stack
 from formloom.operators.sheets import cells_at_places, find_columns
 from formloom.plans import cohort
 from formloom.plans.biobank import LIST_CELLS, LIST_HEADER_ROW, list_rows
+from formloom.session import run_together
 from formloom.settings import RunSettings
+from formloom.sources.deliveries import FIRST_SHEET, Delivery
 from formloom.sources.schemas import RULE_TABLES, WORKBOOK_TABLES
-from formloom.sources.sheets import read_csv_sheets
 from formloom.sources.snapshot import Snapshot
-from formloom.sources.workbooks import WORKBOOK_NAMES, read_workbooks
+from formloom.sources.workbooks import WORKBOOK_NAMES
 from formloom.storage import Folder, materialize, materialize_observing
 
 SHEET_TABLES = WORKBOOK_TABLES | RULE_TABLES
-FIRST_SHEET = 0
 
 _NOT_FROM_CELLS = ("row_id", "file_name", "hoja")
 _SET_ASIDE = f"{QUARANTINE}/sheets"
+_INCOMPLETE = f"{QUARANTINE}/workbooks"
+_AUDIT = "_audit/sheets"
 _MAX_NAMED_SHEETS = 10
 
 
@@ -46,6 +52,8 @@ class Layout:
     normalised header under which a column is found where none has its own name; an empty one lets it be absent.
     A sheet lands under the name ``<file>#<sheet>``. For a log that is continued over several files, ``name_pattern``
     can pick out of the path a name that they share; they then follow each other in order of path.
+
+    Each workbook, or each folder of CSV sheets, must have all the ``sheets``, unless they are ``split`` over several.
     """
 
     sheets: Sequence[str | int] = (FIRST_SHEET,)
@@ -54,6 +62,7 @@ class Layout:
     csv: bool = False
     workbook_names: str = WORKBOOK_NAMES
     name_pattern: str | None = None
+    split: bool = False
 
 
 USUAL_LAYOUTS = dict.fromkeys(SHEET_TABLES, Layout()) | {
@@ -72,12 +81,19 @@ def land_files(
     """
     layout, settings = layout or USUAL_LAYOUTS[table], settings or RunSettings()
     settings = replace(settings, strict=settings.strict or table in RULE_TABLES)
-    rows = _chosen_rows(snapshot.spark, path, layout, settings)
+    delivery = _delivery(snapshot.spark, path, layout)
+    audit = materialize(delivery.audit(split=layout.split), "audit")
+    _report_faults(audit, path, layout, settings)
+    accepted = materialize(audit.where("accepted").select("file_name", "accepted"), "accepted-sheets")
+    judged = lookup_join(delivery.rows, accepted, ["file_name"], spread_by=["row_no"])
+    rows = judged.where("accepted").selectExpr("file_name", "sheet AS hoja", "row_no", "cells")
+    rows = number_rows(rows, "row_id", ["file_name", "row_no"])
     if table == "biobank_list":
         shifted = rows.withColumn("row_no", F.col("row_no") + LIST_HEADER_ROW - 1 - layout.banner_rows)
-        land_lists(shifted.where("row_no > 0"), snapshot, layout.aliases, settings)
+        parts = _as_lists(shifted.where("row_no > 0"), layout.aliases, settings)
     else:
-        _land_columns(rows, table, snapshot, layout, settings)
+        parts = _as_columns(rows, table, layout, settings)
+    _publish(*parts, table, snapshot, {_AUDIT: audit, _INCOMPLETE: judged.where("accepted IS NULL").drop("accepted")})
     landed = Snapshot(snapshot.spark, snapshot.path).read(table)
     return describe({table: landed.select(), "quarantine": set_aside(snapshot, table).select()})
 
@@ -86,17 +102,21 @@ def land_lists(
     sheet_rows: DataFrame, snapshot: Folder, aliases: Mapping[str, str], settings: RunSettings | None = None
 ) -> None:
     """Publish raw sample lists as ``biobank_list``. A header that needed an alias is stored with the proper names."""
-    fields = list(LIST_CELLS)
-    checked = _checked(sheet_rows, dict.fromkeys(fields, F.lit(True)), LIST_HEADER_ROW, aliases, settings)
-
-    def proper(name: Column, index: Column) -> Column:
-        return F.coalesce(*(F.when(F.col("places")[i] == index + 1, own) for i, own in enumerate(fields)), name)
-
-    proper_names = F.transform("names", proper)
-    is_header = F.col("row_id") == F.col("header_id")
-    landed = checked.where(F.isnull("missing_headers") & (is_header | (F.col("row_no") != LIST_HEADER_ROW)))
-    cells = F.when(is_header & (proper_names != F.col("names")), proper_names).otherwise(F.col("cells"))
-    _publish(landed.withColumn("cells", cells), checked, "biobank_list", snapshot)
+    _publish(*_as_lists(sheet_rows, aliases, settings), "biobank_list", snapshot, {})
+
+
+def sheet_outcomes(snapshot: Folder, table: str) -> DataFrame:
+    """``Delivery.audit`` of the table's last landing, with each sheet's ``missing_headers`` and if it ``landed``."""
+    refused = set_aside(snapshot, table).select("file_name", "missing_headers").distinct()
+    return _stored_with(snapshot, table, _AUDIT).join(refused, "file_name", "left").selectExpr(
+        "book",
+        "sheet_name",
+        "outcome",
+        "row_count",
+        "accepted AND missing_headers IS NULL AS landed",
+        "missing_headers",
+        "error",
+    )
 
 
 def list_outcomes(snapshot: Folder) -> DataFrame:
@@ -112,31 +132,54 @@ def list_outcomes(snapshot: Folder) -> DataFrame:
 
 def set_aside(snapshot: Folder, table: str) -> DataFrame:
     """The raw rows of the sheets that the table's last landing refused, with their ``missing_headers``."""
-    return snapshot.spark.read.parquet((snapshot / f"{table}.parquet" / _SET_ASIDE).path)
+    return _stored_with(snapshot, table, _SET_ASIDE)
 
 
-def csv_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files in the shape that ``read_workbooks`` gives. Each is a sheet named like the file."""
-    sheet = F.regexp_extract("file_name", r"([^/]*?)(\.[^./]*)?\z", 1)
-    return read_csv_sheets(spark, path).withColumn("sheet", sheet)
+def refused_workbooks(snapshot: Folder, table: str) -> DataFrame:
+    """The raw rows of the expected sheets in the workbooks that the table's last landing refused."""
+    return _stored_with(snapshot, table, _INCOMPLETE)
 
 
-def _chosen_rows(spark: SparkSession, path: str, layout: Layout, settings: RunSettings) -> DataFrame:
-    """The rows of the chosen sheets, with a ``row_id`` in file and row order."""
-    names = [sheet for sheet in layout.sheets if isinstance(sheet, str)]
+def _stored_with(snapshot: Folder, table: str, name: str) -> DataFrame:
+    return snapshot.spark.read.parquet((snapshot / f"{table}.parquet" / name).path)
+
+
+def _delivery(spark: SparkSession, path: str, layout: Layout) -> Delivery:
     if layout.csv:
-        rows = csv_sheet_rows(spark, path).where(F.lit(FIRST_SHEET in layout.sheets) | F.col("sheet").isin(names))
-    else:
-        rows = read_workbooks(spark, path, layout.sheets, layout.workbook_names)
-    rows = rows.selectExpr("concat(file_name, '#', sheet) AS file_name", "sheet AS hoja", "row_no", "cells")
-    rows = materialize(rows, "sheet-rows")
-    found = {row.hoja for row in rows.select("hoja").where(F.col("hoja").isin(names)).distinct().collect()}
-    absent = [name for name in names if name not in found]
+        return Delivery.of_csv(spark, path, layout.sheets, layout.banner_rows + 1)
+    return Delivery.of_workbooks(spark, path, layout.sheets, layout.banner_rows + 1, layout.workbook_names)
+
+
+def _report_faults(audit: DataFrame, path: str, layout: Layout, settings: RunSettings) -> None:
+    names = [sheet for sheet in layout.sheets if isinstance(sheet, str)]
+    is_fault = F.col("outcome").isin("missing", "unreadable")
+    named_and_present = F.when(~is_fault & F.col("sheet_name").isin(names), F.col("sheet_name"))
+    entries, faults, found = audit.agg(F.count("*"), F.count_if(is_fault), F.collect_set(named_and_present)).first()
+    if faults:
+        first = audit.where(is_fault).orderBy("book", "sheet_name").take(_MAX_NAMED_SHEETS)
+        named = "; ".join(f"{fault.book} ({fault.error or f'no sheet {fault.sheet_name}'})" for fault in first)
+        settings.check(faults, f"sheets are missing or files unreadable, such as {named}")
+    absent = [name for name in names if name not in found] if entries else list(map(str, layout.sheets))
     settings.check(len(absent), f"sheets are in no file under {path}: {', '.join(absent)}")
-    return number_rows(rows, "row_id", ["file_name", "row_no"])
 
 
-def _land_columns(rows: DataFrame, table: str, snapshot: Folder, layout: Layout, settings: RunSettings) -> None:
+def _as_lists(rows: DataFrame, aliases: Mapping[str, str], settings: RunSettings | None) -> tuple[DataFrame, DataFrame]:
+    """The rows that land, and all rows as ``_checked``."""
+    fields = list(LIST_CELLS)
+    checked = _checked(rows, dict.fromkeys(fields, F.lit(True)), LIST_HEADER_ROW, aliases, settings)
+
+    def proper(name: Column, index: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("places")[i] == index + 1, own) for i, own in enumerate(fields)), name)
+
+    proper_names = F.transform("names", proper)
+    is_header = F.col("row_id") == F.col("header_id")
+    landed = checked.where(F.isnull("missing_headers") & (is_header | (F.col("row_no") != LIST_HEADER_ROW)))
+    cells = F.when(is_header & (proper_names != F.col("names")), proper_names).otherwise(F.col("cells"))
+    return landed.withColumn("cells", cells), checked
+
+
+def _as_columns(rows: DataFrame, table: str, layout: Layout, settings: RunSettings) -> tuple[DataFrame, DataFrame]:
+    """The rows that land, in the table's own columns, and all rows as ``_checked``."""
     types = {column.name: column.dataType.simpleString() for column in SHEET_TABLES[table]}
     needed = {name: _is_needed(table, name) for name in types if name not in _NOT_FROM_CELLS}
     checked = _checked(rows, needed, layout.banner_rows + 1, layout.aliases, settings)
@@ -147,7 +190,7 @@ def _land_columns(rows: DataFrame, table: str, snapshot: Folder, layout: Layout,
     if layout.name_pattern:
         shared_name = F.nullif(F.regexp_extract("file_name", layout.name_pattern, 1), F.lit(""))
         landed = landed.withColumn("file_name", F.coalesce(shared_name, "file_name"))
-    _publish(landed, checked, table, snapshot)
+    return landed, checked
 
 
 def _is_needed(table: str, column: str) -> Column:
@@ -186,10 +229,10 @@ def _checked(
     return lookup_join(rows, layouts, ["file_name"], spread_by=["row_id"])
 
 
-def _publish(landed: DataFrame, checked: DataFrame, table: str, snapshot: Folder) -> None:
+def _publish(landed: DataFrame, checked: DataFrame, table: str, snapshot: Folder, more: dict[str, DataFrame]) -> None:
     refused = checked.where(F.isnotnull("missing_headers"))
+    beside = {_SET_ASIDE: refused.select("row_id", "file_name", "missing_headers", "row_no", "cells"), **more}
     with snapshot.publish(f"{table}.parquet") as staging:
         landed.select(*SHEET_TABLES[table].names).write.parquet(staging.path)
-        refused.select("row_id", "file_name", "missing_headers", "row_no", "cells").write.parquet(
-            (staging / _SET_ASIDE).path
-        )
+        writes = {name: partial(rows.write.parquet, (staging / name).path) for name, rows in beside.items()}
+        run_together(snapshot.spark, writes)

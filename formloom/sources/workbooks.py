@@ -10,22 +10,31 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Collection, Iterator
 from functools import reduce
 from itertools import islice
+from typing import IO
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from formloom.operators.rows import stack
+from formloom.storage import materialize_observing
 
 # Names that begin with a tilde are the lock files of workbooks that someone has open.
 WORKBOOK_NAMES = "[!~]*.xlsx"
 
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
-_SCHEMA = pa.schema(
-    {"file_name": pa.string(), "sheet": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
-)
+_ROWS = {"file_name": pa.string(), "sheet": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
+_SCHEMA = pa.schema(_ROWS | {"sheet_no": pa.int32(), "row_count": pa.int64(), "error": pa.string()})
+# What a cut, garbled, encrypted or foreign file makes the decoder raise.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
 
 def read_workbooks(
@@ -37,8 +46,38 @@ def read_workbooks(
     A row counts if something is stored in it, be it empty text, and not if it is merely formatted.
 
     Cells are the text that the file stores, so a date is its day number, a formula its last result, and
-    a merged cell shows in its top row only. An empty cell or an error value is null.
+    a merged cell shows in its top row only. An empty cell or an error value is null. An unreadable file is an error.
+    """
+    return _decoded(_files(spark, path, pattern), sheets, header_row=None).select(*_ROWS)
+
+
+def inspect_workbooks(
+    spark: SparkSession, path: str, sheets: Collection[str | int], header_row: int, pattern: str = WORKBOOK_NAMES
+) -> DataFrame:
+    """``read_workbooks``, stored, with an inventory from the same pass in further rows that have no ``row_no``.
+
+    Every sheet, chosen or not, has one with its ``sheet_no`` and its ``row_count`` below the ``header_row``. A file
+    that can't be read to its end has one with the ``error``, and whatever came from it before that mustn't be used.
     """
+    files = _files(spark, path, pattern)
+    ends_file = F.isnull("sheet")
+    inspected, n_read = materialize_observing(_decoded(files, sheets, header_row), "workbooks", F.count_if(ends_file))
+    found = inspected.where(~ends_file | F.isnotnull("error"))
+    # Spark lists a file without bytes, such as a failed upload, but gives it to no task.
+    if len(listed := files.inputFiles()) == n_read:
+        return found
+    names = spark.createDataFrame(pa.table({"file_name": [unquote(uri).replace(":///", ":/", 1) for uri in listed]}))
+    unread = names.join(inspected.where(ends_file), "file_name", "anti")
+    return stack([found, unread.withColumn("error", F.lit("the file is empty"))])
+
+
+def _files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
+
+
+def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row: int | None) -> DataFrame:
+    """With a ``header_row``, also a row that closes each sheet and one that closes each file, and no file raises."""
+    inspecting = header_row is not None
 
     # The helpers are nested so that they travel with the task and executors need not install this package.
     def text_of(item: ElementTree.Element) -> str:
@@ -60,35 +99,55 @@ def read_workbooks(
             cells += [None] * (column_no - 1 - len(cells)) + [value if value and kind != "e" else None]
         return cells
 
+    def stored_rows(sheet: IO[bytes]) -> Iterator[tuple[int, ElementTree.Element]]:
+        row_no = 0
+        for _, element in ElementTree.iterparse(sheet):
+            if element.tag.endswith("}row"):
+                row_no = int(element.get("r", row_no + 1))
+                if any(map(len, element)):
+                    yield row_no, element
+                element.clear()
+
     def rows_of(file_name: str, content: bytes) -> Iterator[tuple]:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             strings = "xl/sharedStrings.xml"
             items = ElementTree.fromstring(archive.read(strings)) if strings in archive.namelist() else []
             shared = [text_of(item) for item in items]
             links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-            parts = {link.get("Id"): posixpath.join("/xl", link.get("Target")).lstrip("/") for link in links}
+            parts = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"]).lstrip("/") for link in links}
             book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
             if any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr")):
                 raise ValueError(f"{file_name} counts days from 1904, which would put its dates four years early")
-            for place, sheet in enumerate(book.iterfind("{*}sheets/{*}sheet")):
-                if sheets is not None and place not in sheets and sheet.get("name") not in sheets:
+            if not (listed := book.findall("{*}sheets/{*}sheet")):
+                raise ValueError(f"{file_name} has no sheets")
+            for place, sheet in enumerate(listed):
+                name, row_count = sheet.attrib["name"], 0
+                chosen = sheets is None or place in sheets or name in sheets
+                if not chosen and not inspecting:
                     continue
-                row_no = 0
-                for _, element in ElementTree.iterparse(archive.open(parts[sheet.get(_RELATION_ID)])):
-                    if element.tag.endswith("}row"):
-                        row_no = int(element.get("r", row_no + 1))
-                        if any(map(len, element)):
-                            yield file_name, sheet.get("name"), row_no, cells_of(element, shared)
-                        element.clear()
+                for row_no, row in stored_rows(archive.open(parts[sheet.get(_RELATION_ID)])):
+                    row_count += inspecting and row_no > header_row
+                    if chosen:
+                        yield file_name, name, row_no, cells_of(row, shared), place, None, None
+                if inspecting:
+                    yield file_name, name, None, None, place, row_count, None
+
+    def rows_and_verdict(file_name: str, content: bytes) -> Iterator[tuple]:
+        error = None
+        try:
+            yield from rows_of(file_name, content)
+        except _DAMAGE as damage:
+            error = f"{type(damage).__name__}: {damage}"
+        yield file_name, None, None, None, None, None, error
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(batch["path"], batch["content"]))
-        rows = (row for name, content in files for row in rows_of(name.as_py(), content.as_py()))
+        read = rows_and_verdict if inspecting else rows_of
+        books = (book for batch in batches for book in zip(batch["path"], batch["content"]))
+        rows = (row for name, content in books for row in read(name.as_py(), content.as_py()))
         while chunk := list(islice(rows, 10_000)):
             yield pa.record_batch(list(zip(*chunk)), schema=_SCHEMA)
 
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
     # Spark packs the largest files into one task. Decoding costs far more than moving them, so deal them out anew.
+    spark = files.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    dealt = files.select("path", "content").repartition(tasks, "path")
-    return dealt.mapInArrow(decode, "file_name STRING, sheet STRING, row_no BIGINT, cells ARRAY<STRING>")
+    return files.select("path", "content").repartition(tasks, "path").mapInArrow(decode, from_arrow_schema(_SCHEMA))

@@ -14,10 +14,11 @@ from pyspark.errors import PythonException
 from formloom import Registry, cli
 from formloom.errors import CheckFailed, SourceSchemaError
 from formloom.jobs.extract import extract_clinic
-from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, csv_sheet_rows, land_files, list_outcomes, set_aside
+from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, land_files, list_outcomes, set_aside
 from formloom.plans.biobank import LIST_CELLS
 from formloom.sources import database as sqlite_source
 from formloom.sources.database import JdbcDatabase, SqliteDatabase, SqliteUploads
+from formloom.sources.deliveries import csv_sheet_rows
 from formloom.sources.schemas import CLINIC_TABLES
 from formloom.sources.snapshot import Snapshot
 from formloom.sources.workbooks import read_workbooks
@@ -229,6 +230,8 @@ def test_landed_workbooks_feed_the_cleaners(spark, folder, tmp_path):
     books = {
         "consents": {"Hoja1": sheet_of("consents", consent, fecha_ci="Fecha CI", subestudio="Side study")},
         "cohort_book": {
+            "Pacientes": sheet_of("cohort_book"),
+            "ALS-FTD-Q": sheet_of("cohort_book"),
             "ECAS": sheet_of("cohort_book", {"nhc": 7, "fecha": 45000, "escolaridad": 12, "total": "-"}),
             "EQ-5D-5L": [["EVA", "NHC", "Cohort id", "Fecha", *answers], [80, 7]],
         },
