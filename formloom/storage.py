@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from formloom.errors import RegistryError
 
-EARLIER = "_earlier"
+EARLIER, STAGING = "_earlier", "_staging"
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,12 @@ class Folder:
         """The path with its file system spelled out, which means the same on every machine."""
         return self._file_system().makeQualified(self._hadoop_path()).toUri().toString()
 
+    @property
+    def local_path(self) -> str | None:
+        """The absolute path by which the operating system knows this place; None if it is in another store."""
+        uri = self._file_system().makeQualified(self._hadoop_path()).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
@@ -45,6 +51,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system().listStatus(self._hadoop_path()))
 
+    def files(self) -> Iterator[str]:
+        """The paths of all files below this folder, at any depth; none if it does not exist."""
+        if self.exists():
+            listing = self._file_system().listFiles(self._hadoop_path(), True)
+            while listing.hasNext():
+                yield listing.next().getPath().toString()
+
     def write_bytes(self, content: bytes) -> None:
         """Make this path a small new file."""
         with closing(self._file_system().create(self._hadoop_path(), False)) as file:
@@ -64,7 +77,7 @@ class Folder:
         Readers never see a half-written child, and a failed run changes nothing. An earlier
         child of that name is kept under ``_earlier``, or is an error if ``replace`` is false.
         """
-        staging = self / "_staging" / f"{name}-{uuid.uuid4().hex}"
+        staging = self / STAGING / f"{name}-{uuid.uuid4().hex}"
         yield staging
         self.move_in(staging, name, replace=replace)
 
