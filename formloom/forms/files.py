@@ -36,7 +36,13 @@ def write_in_record_order(rows: DataFrame, folder: Folder, system_prefix: str =
 
 def write_form(form: Form, run_folder: Folder, name: str, system_prefix: str) -> None:
     """Write ``<name>`` as CSV and, if some entries are disputed, ``_quarantine/<name>`` as Parquet."""
-    writes = {"form": lambda: write_in_record_order(form.rows, run_folder / name, system_prefix)}
-    if form.disputed is not None:
-        writes["quarantine"] = lambda: form.disputed.write.parquet((run_folder / QUARANTINE / name).path)
+    writes = {
+        "form": lambda: write_in_record_order(form.rows, run_folder / name, system_prefix),
+        "quarantine": lambda: write_disputed(form, run_folder, name),
+    }
     run_together(run_folder.spark, writes)
+
+
+def write_disputed(form: Form, run_folder: Folder, name: str) -> None:
+    if form.disputed is not None:
+        form.disputed.write.parquet((run_folder / QUARANTINE / name).path)

@@ -10,8 +10,9 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from formloom.forms import baseline, laboratory, visits
-from formloom.forms.files import write_form
+from formloom.forms.files import write_disputed, write_form
 from formloom.forms.repeating import Form
+from formloom.forms.upload import MAX_FILE_BYTES, write_upload_files
 from formloom.jobs.account import describe, field_fill
 from formloom.jobs.clean_layer import CleanLayer
 from formloom.jobs.correct import quarantine_rejected
@@ -61,7 +62,21 @@ def export_registry(registry: Registry, output: Folder, ledger: LedgerStore | No
     stored there before any form that uses them appears. ``_run/manifest.json`` tells how the folder was made.
     """
     registry.snapshot.verify(SOURCE_TABLES)
-    return _export(registry, output, ledger, _row_counts, prepare=_clean_sources)
+    return _export(registry, output, ledger, _clean_sources, partial(_as_folders, _row_counts))
+
+
+def package_registry(
+    registry: Registry, output: Folder, ledger: LedgerStore | None = None, max_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
+    """``export_registry`` as plain files of limited size (see ``write_upload_files``); return each record's file."""
+
+    def as_files(registry: Registry, folder: Folder) -> tuple[dict[str, Form], DataFrame]:
+        forms = _build_outputs(registry, lambda name, form: write_disputed(form, folder, name))
+        outputs = {name: form.rows for name, form in forms.items()}
+        return forms, write_upload_files(outputs, folder, max_bytes, registry.settings.system_prefix)
+
+    registry.snapshot.verify(SOURCE_TABLES)
+    return _export(registry, output, ledger, _clean_sources, as_files)
 
 
 def export_clean_layer(
@@ -77,21 +92,21 @@ def export_clean_layer(
     """
     registry = layer.registry(rules_dir, settings)
     registry.snapshot.verify(["study_ids", "code_lists"])
-    return _export(registry, output, ledger, field_fill, prepare=lambda registry, _: registry.keep("records"))
+    deliver = partial(_as_folders, field_fill)
+    return _export(registry, output, ledger, lambda registry, _: registry.keep("records"), deliver)
 
 
 def _export(
     registry: Registry,
     output: Folder,
     ledger: LedgerStore | None,
-    summarise: Callable[[Mapping[str, DataFrame]], DataFrame],
     prepare: Callable[[Registry, Folder], object],
+    deliver: Callable[[Registry, Folder], tuple[dict[str, Form], DataFrame]],
 ) -> DataFrame:
     registry, ledger_run = ledger.latest_for(registry) if ledger else (registry, None)
     with output.publish(registry.settings.run_name) as staging:
         prepare(registry, staging)
-        forms = _write_outputs(registry, staging)
-        summary = summarise({name: form.rows for name, form in forms.items()})
+        forms, summary = deliver(registry, staging)
         summary.write.parquet((staging / _SUMMARY).path)
         (staging / "_run" / "manifest.json").write_text(_manifest(registry, forms, ledger_run))
         if ledger:
@@ -128,7 +143,14 @@ def _manifest(registry: Registry, forms: Mapping[str, Form], ledger_run: int | N
     return json.dumps(facts, indent=2, default=str)
 
 
-def _write_outputs(registry: Registry, folder: Folder) -> dict[str, Form]:
+def _as_folders(
+    summarise: Callable[[Mapping[str, DataFrame]], DataFrame], registry: Registry, folder: Folder
+) -> tuple[dict[str, Form], DataFrame]:
+    forms = _build_outputs(registry, lambda name, form: write_form(form, folder, name, registry.settings.system_prefix))
+    return forms, summarise({name: form.rows for name, form in forms.items()})
+
+
+def _build_outputs(registry: Registry, store: Callable[[str, Form], None]) -> dict[str, Form]:
     spark = registry.spark
     builders = {name: cache(partial(build, registry)) for name, build in OUTPUTS.items()}
     if registry.settings.strict:
@@ -137,7 +159,7 @@ def _write_outputs(registry: Registry, folder: Folder) -> dict[str, Form]:
 
     def write(name: str) -> Form:
         form = builders[name]()
-        write_form(form, folder, name, registry.settings.system_prefix)
+        store(name, form)
         return form
 
     return run_together(spark, {name: partial(write, name) for name in OUTPUTS})

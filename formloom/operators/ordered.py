@@ -51,6 +51,11 @@ def _number_whole_table(df: DataFrame, into: str, order_by: Sequence[str]) -> Da
     return placed.withColumn(into, F.expr(number)).drop("_place")
 
 
+def running_total(df: DataFrame, into: str, amount: str, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``into``: the sum of the integer column ``amount`` over the group's rows up to this one. A null adds 0."""
+    return scan_in_order(df, order_by, by, number_into=into, step=amount)
+
+
 def fill_down(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """In each of ``columns``, give a null the nearest non-null value above it in its group."""
     return scan_in_order(df, order_by, by, fill=columns)
@@ -63,6 +68,7 @@ def scan_in_order(
     *,
     number_into: str | None = None,
     number_where: Column | None = None,
+    step: str | None = None,
     fill: Sequence[str] = (),
     where: Column | None = None,
     inner_join: DataFrame | None = None,
@@ -71,6 +77,7 @@ def scan_in_order(
 
     Giving the condition here rather than filtering first spares the sampling passes from evaluating it.
     With ``number_where``, the other rows only hand on their values: they are neither numbered nor returned.
+    With a ``step``, each row raises the number by that column's value instead of by one.
     An ``inner_join`` to a table with one row per group drops rows before the shuffle if that table is small,
     and otherwise shares the shuffle, with the slices as its salt.
     """
@@ -83,24 +90,26 @@ def scan_in_order(
         if sizes.fits_broadcast(groups):
             rows, groups = rows.join(F.broadcast(groups), list(by)), None
 
+    tally = "count_if(_counts)" if step is None else f"sum(coalesce(IF(_counts, {quoted(step)}, 0), 0))"
     if slices is None:
-        scanned = _scan_windows(rows, by, order_by, number_into, fill)
+        scanned = _scan_windows(rows, by, order_by, number_into, tally, fill)
     else:
-        scanned = _scan_slices(rows, slices, number_into, fill)
+        scanned = _scan_slices(rows, slices, number_into, tally, fill)
     if groups is not None:
         groups, on = (groups, list(by)) if slices is None else (slices.copy_to_each(groups), [*by, "_slice"])
         scanned = scanned.join(sizes.as_join_side(groups), on)
     return scanned.where("_counts").drop("_slice", "_counts")
 
 
-def _scan_slices(df: DataFrame, slices: Slices, number_into: str | None, fill: Sequence[str]) -> DataFrame:
+def _scan_slices(df: DataFrame, slices: Slices, number_into: str | None, tally: str, fill: Sequence[str]) -> DataFrame:
     in_cut_groups = df.where(slices.may_be_cut())
-    inherited = _inherited(in_cut_groups if number_into else _with_values(in_cut_groups, fill), slices, fill)
+    inherited = _inherited(in_cut_groups if number_into else _with_values(in_cut_groups, fill), slices, tally, fill)
     merged = {name: F.expr(f"coalesce({quoted(name)}, _last_{i})") for i, name in enumerate(fill)}
     if number_into:
         merged[number_into] = F.expr(f"{quoted(number_into)} + coalesce(_rows, 0L)")
+    sliced = slices.assign(df).drop("_position")
     return (
-        _scan_windows(slices.assign(df).drop("_position"), [*slices.by, "_slice"], slices.order_by, number_into, fill)
+        _scan_windows(sliced, [*slices.by, "_slice"], slices.order_by, number_into, tally, fill)
         .join(F.broadcast(inherited), "_slice", "left")
         .withColumns(merged)
         .drop(*inherited.columns[1:])
@@ -108,14 +117,14 @@ def _scan_slices(df: DataFrame, slices: Slices, number_into: str | None, fill: S
 
 
 def _scan_windows(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[str], number_into: str | None, fill: Sequence[str]
+    df: DataFrame, by: Sequence[str], order_by: Sequence[str], number_into: str | None, tally: str, fill: Sequence[str]
 ) -> DataFrame:
     groups = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
     order = ", ".join(f"{quoted(name)} NULLS LAST" for name in order_by)
     so_far = f"OVER ({groups} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
     columns = {name: F.expr(f"last({quoted(name)}, true) {so_far}") for name in fill}
     if number_into:
-        columns[number_into] = F.expr(f"count_if(_counts) {so_far}")
+        columns[number_into] = F.expr(f"{tally} {so_far}")
     return df.withColumns(columns)
 
 
@@ -125,7 +134,7 @@ def _with_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(has_value) if len(columns) == 1 else keep_rows(df, has_value)
 
 
-def _inherited(rows: DataFrame, slices: Slices, fill: Sequence[str]) -> DataFrame:
+def _inherited(rows: DataFrame, slices: Slices, tally: str, fill: Sequence[str]) -> DataFrame:
     """What its group's earlier slices hand on to each slice. With one row per slice, it is safe to broadcast."""
     last_values = (f"max_by({cell}, IF({cell} IS NULL, NULL, _position))" for cell in map(quoted, fill))
     # A slice with nothing of its own to hand on still inherits, so each gets a row that counts for nothing.
@@ -134,7 +143,7 @@ def _inherited(rows: DataFrame, slices: Slices, fill: Sequence[str]) -> DataFram
         stack([slices.assign(rows), every_slice])
         .groupBy("_slice")
         .agg(
-            F.expr("count_if(_counts) AS _rows"),
+            F.expr(f"{tally} AS _rows"),
             *(F.expr(f"{value} AS _last_{i}") for i, value in enumerate(last_values)),
         )
     )

@@ -7,6 +7,8 @@ backslashes and outer spaces are ordinary characters.
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,12 +64,36 @@ _FORMATS = (
 )
 
 
+def _formatted(df: DataFrame) -> dict[str, Column]:
+    return {name: to_text(name) for chosen, to_text in _FORMATS for name in chosen(df)}
+
+
+def import_line(df: DataFrame) -> Column:
+    """A row of ``df`` as a line of the file, without the line end, for callers that must know its size in advance."""
+    formatted = _formatted(df)
+
+    def field(name: str, kind: str) -> Column:
+        cell = F.col(quoted(name))
+        if kind != "string":
+            return formatted.get(name, cell.cast("string"))
+        in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike('[",\r\n]'), in_quotes).otherwise(cell)
+
+    return F.array_join(F.array(*(field(name, kind) for name, kind in df.dtypes)), ",", "")
+
+
+def header_line(columns: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line).writerow(columns)
+    return line.getvalue().removesuffix("\r\n")
+
+
 def write_import_csv(df: DataFrame, folder: Folder, order_by: Sequence[Column | str] = ()) -> None:
     """Write ``df`` into a new folder. Read by name, its files are in the order ``order_by``, with nulls last."""
     # A computed sort key is made a column first, or Spark would compute it again at every comparison.
     keys = {f"_key_{i}": as_column(key) for i, key in enumerate(order_by)}
     ordered = df.withColumns(keys).orderBy(*map(F.asc_nulls_last, keys)).drop(*keys) if keys else df
-    as_text = ordered.withColumns({name: to_text(name) for chosen, to_text in _FORMATS for name in chosen(df)})
+    as_text = ordered.withColumns(_formatted(df))
     as_text.write.options(**_DIALECT, nullValue="", emptyValue="").csv(folder.path)
 
 

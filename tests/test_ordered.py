@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from formloom.operators.ordered import fill_down, number_rows, scan_in_order
+from formloom.operators.ordered import fill_down, number_rows, running_total, scan_in_order
 from formloom.storage import materialize
 from tests.support import in_order, plan_of, rows_of, spark_conf
 
@@ -115,3 +115,14 @@ def test_numbers_stay_the_same_when_shuffle_output_is_lost(spark, rows, by):
 def test_tiny_tables(spark, rows, by, count):
     numbered = number_rows(spark.createDataFrame(rows[:count], SCHEMA), "n", ["id"], by)
     assert rows_of(numbered.select("n")) == [(1,)] * count
+
+
+@pytest.mark.parametrize("by", [[], ["grp"]])
+def test_running_totals_equal_a_loop(spark, rows, by):
+    totals, expected = {}, []
+    for _, row_id, group, amount in in_order((at, row_id, group, amount) for group, at, row_id, _, amount in rows):
+        key = group if by else None
+        totals[key] = totals.get(key, 0) + (amount or 0)
+        expected.append((row_id, totals[key]))
+    summed = running_total(spark.createDataFrame(rows, SCHEMA), "total", "common", ["at", "id"], by)
+    assert "_slice" in plan_of(summed) and rows_of(summed.select("id", "total")) == in_order(expected)
