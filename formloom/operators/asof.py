@@ -7,11 +7,12 @@ the left side's rows. The cost is one sort, however many rows a key has on eithe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType, TimestampType
 
 from formloom.functions.logic import all_known
 from formloom.operators.fan_out import fan_out_join
@@ -32,53 +33,81 @@ def asof_join(
     right_id: str,
     direction: Literal["backward", "forward"] = "backward",
     ties: Literal["first", "all"] = "first",
+    inclusive: bool = True,
+    tolerance: int | timedelta | None = None,
+    null_times: Literal["never", "match"] = "never",
 ) -> DataFrame:
     """Add to each left row the right row with the same key that is closest in time, or nulls.
 
     ``backward`` looks at or before ``left_time``, ``forward`` at or after it. Of right rows tied on
     that time, ``first`` takes the one with the lowest ``right_id``, an integer; ``all`` takes each, in a
-    row of its own. A null key or time matches nothing. The ids tell apart rows with one key and time,
-    so that those need not share a task. Only ``by`` may name a column of both sides.
+    row of its own. The ids tell apart rows with one key and time, so that those need not share a task.
+    Only ``by`` may name a column of both sides.
+
+    Unless ``inclusive``, a right row at the very same time is passed over. One further away than the ``tolerance``
+    is no match; an integer counts days for dates, and timestamps need a ``timedelta``. A null key matches nothing.
+    Nor does a null time, unless ``null_times`` is ``match``: then two null times are the same time, and no other.
     """
-    if direction not in ("backward", "forward") or ties not in ("first", "all"):
-        raise ValueError(f"unknown direction {direction!r} or tie rule {ties!r}")
+    if direction not in ("backward", "forward") or ties not in ("first", "all") or null_times not in ("never", "match"):
+        raise ValueError(f"unknown direction {direction!r}, tie rule {ties!r} or rule for null times {null_times!r}")
     if left.schema[left_time].dataType != right.schema[right_time].dataType:
         raise TypeError(f"{left_time} and {right_time} must have one type")
 
-    def clock(side: DataFrame, time: str) -> Column:
-        return _ticks(side, time) if direction == "backward" else F.bitwise_not(_ticks(side, time))
+    def clock(side: DataFrame, time: str, value: str | None = None) -> Column:
+        ticks = _ticks(side.schema[time].dataType, value or time)
+        return ticks if direction == "backward" else F.bitwise_not(ticks)
 
+    match_untimed = null_times == "match"
+    own_columns = [name for name in right.columns if name not in by]
+    right = right.withColumn("_match", F.struct(*(own_columns if ties == "first" else [right_time])))
     if ties == "all":
-        right = sized_up(complete_rows(right, *by, right_time))
-    carried = [name for name in right.columns if name not in by] if ties == "first" else [right_time]
-    # At one time, right rows come before the left rows that ask for them, and the preferred one comes last.
+        right = sized_up(complete_rows(right, *by, "_match" if match_untimed else right_time))
+    # At one time, the right rows that count come before the left rows, and the preferred one comes last.
+    asking = {"_clock": clock(left, left_time), "_later": F.lit(inclusive), "_tie": F.xxhash64(left_id)}
     timeline = stack(
         [
-            left.withColumns({"_clock": clock(left, left_time), "_asks": F.lit(True), "_tie": F.xxhash64(left_id)}),
+            left.withColumns(asking),
             right.select(
                 *by,
                 clock(right, right_time).alias("_clock"),
-                F.lit(False).alias("_asks"),
+                F.lit(not inclusive).alias("_later"),
                 F.bitwise_not(right_id).alias("_tie"),
-                F.struct(*carried).alias("_match"),
+                "_match",
             ),
         ]
     )
+
+    # Null times come last, so what an untimed row inherits is untimed if its key has any such right row.
+    offered = clock(right, right_time, f"_match.{right_time}")
+    usable = F.isnotnull("_clock")
+    if tolerance is not None:
+        usable = F.try_subtract("_clock", offered) <= _tolerated_ticks(left.schema[left_time].dataType, tolerance)
+    if match_untimed:
+        usable |= F.isnull("_clock") & F.isnull(offered)
     matched = (
-        fill_down(timeline, ["_match"], ["_clock", "_asks", "_tie"], by)
-        .where("_asks")
-        .withColumn("_match", F.when(all_known([*by, "_clock"]), F.col("_match")))
-        .select(*left.columns, "_match.*")
+        fill_down(timeline, ["_match"], ["_clock", "_later", "_tie"], by)
+        .where(F.col("_later") == inclusive)
+        .withColumn("_match", F.when(all_known([*by, "_match"]) & usable, F.col("_match")))
     )
     if ties == "first":
-        return matched
-    with_ties = fan_out_join(materialize(matched, "closest-times"), right, [*by, right_time])
-    return with_ties.select(*left.columns, *(name for name in right.columns if name not in by))
+        return matched.select(*left.columns, "_match.*")
+    # As a struct, a null time joins a null time, while a row without a match joins nothing.
+    closest = materialize(matched.select(*left.columns, "_match"), "closest-times")
+    return fan_out_join(closest, right, [*by, "_match"]).select(*left.columns, *own_columns)
+
+
+def _tolerated_ticks(data_type: DataType, tolerance: int | timedelta) -> int:
+    if isinstance(tolerance, timedelta) and not isinstance(data_type, IntegralType):
+        tolerance //= timedelta(days=1) if isinstance(data_type, DateType) else timedelta(microseconds=1)
+    elif isinstance(tolerance, timedelta) or not isinstance(data_type, (DateType, IntegralType)):
+        raise TypeError(f"a tolerance of {tolerance!r} doesn't suit times of type {data_type.simpleString()}")
+    if tolerance < 0:
+        raise ValueError("a tolerance can't be negative")
+    return tolerance
 
 
-def _ticks(df: DataFrame, time: str) -> Column:
+def _ticks(data_type: DataType, time: str) -> Column:
     """A time as a bigint, whose order can be reversed."""
-    data_type = df.schema[time].dataType
     if isinstance(data_type, DateType):
         return F.unix_date(time).cast("bigint")
     if isinstance(data_type, TimestampType):

@@ -172,6 +172,40 @@ def test_asof_join(spark, direction, ties, sql_type, to_time):
     assert rows_of(joined) == in_order(row + match for row in left for match in closest(*row[:2]))
 
 
+@pytest.mark.parametrize("direction", ["backward", "forward"])
+@pytest.mark.parametrize(
+    "sql_type, options",
+    [
+        ("DATE", {"tolerance": 2, "null_times": "match"}),
+        ("DATE", {"tolerance": timedelta(days=3, hours=5), "inclusive": False, "null_times": "match"}),
+        ("TIMESTAMP_NTZ", {"tolerance": timedelta(0)}),
+        ("DATE", {"null_times": "match", "ties": "all"}),
+    ],
+)
+def test_asof_join_with_a_tolerance_null_times_and_open_bounds(spark, direction, sql_type, options):
+    rng, start = random.Random(4), date(2020, 1, 1) if sql_type == "DATE" else datetime(2020, 1, 1)
+    left, right = (timed_rows(rng, count, lambda tick: start + timedelta(tick)) for count in (1500, 60))
+    right += [(key, None, 100 + i) for i, key in enumerate(["hot", "hot", "a", None])]
+    limit = options.get("tolerance", 99)
+
+    def distance(asked, offered):
+        if None in (asked, offered):
+            return 0 if asked == offered and "null_times" in options else -1
+        return (asked - offered).days * (1 if direction == "backward" else -1)
+
+    def closest(key, time):
+        allowed = range(0 if options.get("inclusive", True) else 1, getattr(limit, "days", limit) + 1)
+        near = [row[1:] for row in right if key and row[0] == key and distance(time, row[1]) in allowed]
+        tied = [row for row in near if distance(time, row[0]) == min(distance(time, other[0]) for other in near)]
+        return in_order(tied)[: None if "ties" in options else 1] or [(None, None)]
+
+    asking = spark.createDataFrame(left, f"k STRING, asked {sql_type}, a INT")
+    offers = spark.createDataFrame(right, f"k STRING, offered {sql_type}, b INT")
+    ids = {"left_id": "a", "right_id": "b"}
+    joined = asof_join(asking, offers, ["k"], "asked", "offered", direction=direction, **ids, **options)
+    assert rows_of(joined) == in_order(row + match for row in left for match in closest(*row[:2]))
+
+
 def test_nearest_day_prefers_the_earlier_of_two_and_respects_the_limit(spark):
     def days(rows, name):
         table = spark.createDataFrame(rows, f"k STRING, {name}_no INT")
