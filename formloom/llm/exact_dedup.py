@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formloom.llm import columns
+from formloom.llm.bloom import BloomFilter
 from formloom.llm.ranks import with_row_numbers
 from formloom.operators import skew
 from formloom.storage import materialize
@@ -47,9 +48,17 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 @columns.reads_columns("doc_id", "text")
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, unchanged."""
-    marked = docs.withColumn("digest", _digest()).join(F.broadcast(heavy_groups(_digests(docs))), "digest", "left")
-    return marked.where(~_is_beaten()).withColumn("place", _place_in_group()).where("place = 1").select(*docs.columns)
+    """The rows of ``docs`` that stay, unchanged.
+
+    Which digests repeat is settled on the digests alone. Only the texts that a Bloom filter of those passes are
+    shuffled, so a text without a copy mostly stays where it is.
+    """
+    digests = _digests(docs)
+    repeated = materialize(digests.groupBy("digest").count().where("count > 1").drop("count"), "repeated-digests")
+    marked = docs.withColumn("digest", _digest()).join(F.broadcast(heavy_groups(digests)), "digest", "left")
+    probed = BloomFilter.of(repeated).probe(marked.where(~_is_beaten()), "suspect")
+    winners = probed.where("suspect").withColumn("place", _place_in_group()).where("place = 1")
+    return probed.where("NOT suspect").select(*docs.columns).union(winners.select(*docs.columns))
 
 
 def heavy_groups(digests: DataFrame) -> DataFrame:
