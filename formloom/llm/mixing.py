@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from formloom.llm import columns
 from formloom.llm.batches import ship_package
 from formloom.llm.ranks import with_row_numbers
-from formloom.operators import skew
+from formloom.operators import sizes, skew
 from formloom.operators.joins import equi_join, lookup_join
 from formloom.operators.ordered import number_rows, scan_in_order
 from formloom.operators.rows import stack
@@ -71,9 +71,23 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as its ``plan_mix`` says.
 
-    Rows that agree in id, source and text share their planned copies evenly. The texts are shuffled once, and are
-    written down first only if such rows are too many for one task.
+    Rows that agree in id, source and text share their planned copies evenly. A source whose documents are all taken
+    equally often is repeated where it lies. The other texts are shuffled once, and are written down first only if such
+    rows are too many for one task.
     """
+    rates = plan.groupBy("source").agg(F.min("copies").alias("rate"), F.max("copies").alias("most"))
+    whole, n_whole = materialize_observing(rates.where("rate = most").drop("most"), "whole-rates", F.count("*"))
+    if not n_whole or not sizes.fits_broadcast(whole):
+        return _join_plan(docs, plan)
+
+    def by_rate(rows: DataFrame, how: str) -> DataFrame:
+        return equi_join(rows, F.broadcast(whole), ["source"], how, nulls_match=True)
+
+    repeated = by_rate(docs, "inner").withColumn("copy", F.expr("explode(array_repeat(true, rate))"))
+    return repeated.select(*docs.columns).unionByName(_join_plan(by_rate(docs, "anti"), by_rate(plan, "anti")))
+
+
+def _join_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     keyed = _with_key(docs.select("*", _text_hash())).drop("text_hash")
     planned = _with_key(plan).select("key", "copies")
     taken = planned.groupBy("key").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies")).where("copies > 0")
