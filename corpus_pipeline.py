@@ -13,7 +13,7 @@ from formloom.llm.exact_dedup import drop_copies
 from formloom.llm.jaccard_join import drop_near_copies
 from formloom.llm.mixing import apply_mix
 from formloom.llm.toxicity import drop_toxic
-from formloom.storage import materialize
+from formloom.storage import new_folder, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read from there."""
-    docs = recipe.read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read from there.
+
+    A stage's working tables, and the result before its own, are removed as soon as it has written that.
+    """
+    docs, previous = recipe.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with scratch_scope():
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(folder.path)
+        folder.discard_at_exit()
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(kept.schema).parquet(folder.path), folder
     return docs

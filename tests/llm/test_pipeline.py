@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow as pa
 
 import corpus_pipeline
-from formloom.storage import materialize
+from formloom.storage import materialize, shared_folder
 from tests.llm.corpus import insulting, odd_documents, prose, records, with_clashes, words_of, write_rows
 from tests.llm.test_token_counts import library_ids
 from tests.support import rows_of
@@ -17,16 +17,18 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     clean = [(i, prose(rng, rng.randrange(80, 300)), "en", "abc"[i % 3]) for i in range(150)]
     toxic = [(200 + i, insulting(rng, prose(rng, 100)), "en", "a") for i in range(60)]
     copies, near_copies = [(300, *clean[0][1:]), (301, *clean[0][1:])], [(400, clean[1][1] + " more", "en", "b")]
-    odd = [row for row in odd_documents() if row[3] != "books"]
+    # With a word per line and a source that is taken whole, the very long text doesn't outweigh the mix.
+    odd = [(row[0], row[1].replace(" ", "-"), "en", "A") if row[3] == "books" else row for row in odd_documents()]
     path = write_rows(tmp_path / "documents.parquet", clean + toxic + copies + near_copies + odd)
     write_rows(tmp_path / "labels.parquet", [(row[0], int(row in toxic)) for row in clean[:120] + toxic[:45]], LABELS)
 
     docs, outputs = with_clashes(spark.read.parquet(path)), {}
-    docs = docs.toDF(*docs.columns[:-1], "prediction")
+    docs = docs.selectExpr("*", "0 AS prediction")
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
-        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+        kept = stage(spark, docs, str(tmp_path))
+        docs = materialize(kept.toDF(*map(str, range(len(kept.columns)))), name).toDF(*kept.columns)
         outputs[name] = records(docs)
 
     def ids(name):
@@ -44,7 +46,10 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert sum(piece["length"] for piece in outputs["best_fit_packing"]) == tokens
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_and_that_only_the_last_result_is_kept(spark, tmp_path):
     write_rows(tmp_path / "documents.parquet", [])
     write_rows(tmp_path / "labels.parquet", [], LABELS)
+    tables = shared_folder(spark) / "formloom"
+    before = set(tables.children())
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+    assert {name.rpartition("-")[0] for name in set(tables.children()) - before} - {"code"} == {"best_fit_packing"}
