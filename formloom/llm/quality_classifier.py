@@ -8,6 +8,7 @@ in bad ones, and the vector is given unit length. The hinge loss is minimised by
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,8 @@ from formloom.llm.labelled import training_sample
 from formloom.llm.minhash import sorted_distinct
 from formloom.storage import materialize
 
+log = logging.getLogger("formloom")
+
 MAX_TRAINING_ROWS = 10_000
 MAX_TRAINING_BYTES = 48 << 20
 FEATURE_BITS = 22
@@ -152,4 +155,6 @@ def _descend(
                 bias, duals[i], worst = bias + step, dual, max(worst, abs(gradient))
         if worst < _GRADIENT_TOLERANCE:
             break
+    else:
+        log.warning("the quality model is still %.3g from its optimum after %d epochs", worst, _MAX_EPOCHS)
     return weights, float(bias)

@@ -44,6 +44,33 @@ def test_coordinate_descent_finds_the_widest_margin():
     assert [*weights, bias] == pytest.approx([1, 1, 0], abs=0.05)
 
 
+def test_the_ratios_and_the_objective_are_those_of_dense_arithmetic(table):
+    rng = np.random.default_rng(5)
+    labels = rng.integers(2, size=120)
+    present = rng.random((120, 40)) < np.outer(1 + labels * 0.8, np.linspace(0.01, 0.4, 40))
+    schema = pa.schema({"label": pa.int32(), "ngrams": pa.list_(pa.int32())})
+    ngrams, ratios = quality_classifier._log_count_ratios(table(zip(labels, map(np.flatnonzero, present)), schema))
+    assert ngrams.tolist() == np.flatnonzero(present.sum(axis=0) >= quality_classifier.MIN_TEXTS_PER_NGRAM).tolist()
+    good, bad = (1 + present[labels == label][:, ngrams].sum(axis=0) for label in (1, 0))
+    assert ratios == pytest.approx(np.log(good / good.sum() / (bad / bad.sum())))
+
+    scaled, signs = present[:, ngrams] * ratios, 2.0 * labels - 1
+    signed = signs[:, None] * np.column_stack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(120)])
+    gram, duals = signed @ signed.T, np.zeros(120)
+    step = 1 / np.linalg.norm(gram, 2)
+    for _ in range(20_000):
+        duals = np.clip(duals + step * (1 - gram @ duals), 0, 1)
+    fitted = np.append(*quality_classifier._descend(list(map(np.flatnonzero, present[:, ngrams])), signs, ratios, 1, 0))
+    objective = fitted @ fitted / 2 + np.maximum(1 - signed @ fitted, 0).sum()
+    assert objective == pytest.approx(duals.sum() - duals @ gram @ duals / 2, rel=0.01)
+
+
+def test_a_fit_that_is_cut_short_says_so(monkeypatch, caplog):
+    monkeypatch.setattr(quality_classifier, "_MAX_EPOCHS", 1)
+    quality_classifier._descend([np.array([0])], np.array([1.0]), np.array([2.0]), cost=10, seed=0)
+    assert "from its optimum after 1 epochs" in caplog.text
+
+
 def test_the_sample_keeps_to_its_bounds_and_counts_copies_once(table):
     docs = table([(i, f"{min(i, 49):010d}") for i in range(100)])
     labels = table([(i, 1) for i in range(100)] * 2, LABELS)

@@ -1,6 +1,9 @@
 """The corpus queries on the shared test tables."""
 
 import re
+import struct
+from collections import Counter
+from itertools import cycle, pairwise
 from pathlib import Path
 from zlib import crc32
 
@@ -10,7 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from formloom.llm import queries, recipe, statements
-from tests.llm.corpus import records
+from tests.llm.corpus import records, words_of
+from tests.llm.test_quality_rules import counts_by_loops
 from tests.llm.test_token_counts import library_ids
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -71,6 +75,42 @@ def test_token_counts_flag_what_exceeds_a_sequence(spark, corpus_dir, texts):
     assert_same_rows(rows_of(queries.token_counts(spark, corpus_dir)), expected)
 
 
+def test_quality_verdicts_carry_the_counts_of_plain_loops(spark, corpus_dir, texts):
+    rows = records(queries.quality_verdicts(spark, corpus_dir))
+    assert len(rows) == len(texts) and all(counts_by_loops(texts[row["doc_id"]]).items() <= row.items() for row in rows)
+    assert {(row["base_failed"], row["kept"]) for row in rows} == {(True, False), (False, False), (False, True)}
+
+
+def test_the_mix_meets_the_targets_of_weights_given_in_turn(spark, corpus_dir, texts):
+    sizes, taken = Counter(), Counter()
+    for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist():
+        sizes[row["source"]] += len(words_of(row["text"]))
+    weights, targets = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while weights:
+        level = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {source: 2 * sizes[source] for source, weight in weights.items() if weight * level > 2 * sizes[source]}
+        targets |= full or {source: weight * level for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+
+    for row in records(queries.source_mix(spark, corpus_dir)):
+        assert (row["size"], row["source_size"]) == (len(words_of(texts[row["doc_id"]])), sizes[row["source"]])
+        assert row["target"] == pytest.approx(targets[row["source"]]) and row["taken"] <= 2 * row["size"]
+        taken[row["source"]] += row["taken"]
+    longest = max(len(words_of(text)) for text in texts.values())
+    assert all(abs(taken[source] - target) <= longest / 2 for source, target in targets.items())
+
+
+def test_packed_pieces_carry_the_checksums_of_their_token_ids(spark, corpus_dir, texts):
+    expected = []
+    for doc_id, text in texts.items():
+        ids = [*library_ids(text), 2]
+        for piece, (start, end) in enumerate(pairwise([0, *reversed(range(len(ids), 0, -1024))])):
+            checksum = crc32(struct.pack(f"<{end - start}I", *ids[start:end]))
+            expected.append((doc_id, piece, start, end - start, checksum))
+    packed = queries.packed_pieces(spark, corpus_dir)
+    assert_same_rows(rows_of(packed.select("doc_id", "piece", "start", "length", "ids_crc32")), expected)
+
+
 @pytest.mark.parametrize("label, divisor, remainder", [("quality", 3, 1), ("toxic", 5, 0)])
 def test_held_out_labels_never_reach_a_model(spark, corpus_dir, label, divisor, remainder):
     labels = pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()

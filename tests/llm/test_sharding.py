@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from formloom.llm.columns import seeded_fraction
 from formloom.llm.ranks import rank_shuffled
 from formloom.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import NO_ONE_TASK, assert_clashes_survive, largest_task, odd_documents, records, with_clashes
@@ -28,6 +29,17 @@ def test_every_shard_and_its_first_half_match_the_mixture(table):
             assert all(abs(found[source] - n * found.total() / len(ROWS)) < 2 for source, n in SOURCES.items())
 
 
+def test_the_order_is_that_of_sorting_by_fractional_rank(table):
+    drawn = rows_of(table(ROWS).select(seeded_fraction(3, "doc_id"), seeded_fraction(3, "source"), "source", "doc_id"))
+    ranks, places = Counter(), []
+    for _, phase, source, doc_id in sorted(drawn, key=lambda row: row[0]):
+        places.append(((ranks[source] + phase) / SOURCES[source], doc_id))
+        ranks[source] += 1
+    expected = [(place * 7 // len(ROWS), doc_id) for place, (_, doc_id) in enumerate(sorted(places))]
+    sharded = rows_of(assign_shards(table(ROWS), 7, seed=3).select("shard", "slot", "doc_id"))
+    assert [(shard, doc_id) for shard, _, doc_id in sharded] == expected
+
+
 def test_only_the_seed_decides_the_order(table):
     docs = table(ROWS)
     first, again, other = (

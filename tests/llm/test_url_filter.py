@@ -1,5 +1,8 @@
 """All hosts and pages here are made up."""
 
+import random
+from urllib.parse import urlsplit
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +72,33 @@ def test_no_pages_or_no_list(table):
     assert rows_of(judge_urls(one, none).select("verdict")) == [("allow",)]
     with pytest.raises(ValueError):
         Rule("deny", "example")
+
+
+def test_random_urls_are_judged_as_by_plain_loops(table):
+    rng = random.Random(5)
+    pieces = [
+        ["http://", "https://"],
+        ["", "www.", "m.", "me@"],
+        ["example.net", "Example.COM", "example.org", "other.net", "org"],
+        ["", "", ":80", ":8080"],
+        ["", "/", "/en/", "/en//a", "/de/a/", "/fr/index.html", "/fr"],
+        ["", "?", "?a=1&b=2", "?b=2&utm_source=x&a=1", "?ref"],
+        ["", "#top"],
+    ]
+    urls, listed = (["".join(map(rng.choice, pieces)) for _ in range(count)] for count in (1500, 120))
+
+    def canonical(url):
+        parts = urlsplit(url)
+        steps = [step for step in parts.path.split("/") if step not in ("", "index.html")]
+        asked = sorted(pair for pair in parts.query.split("&") if pair.partition("=")[0] in ("a", "b"))
+        return parts.hostname.removeprefix("www."), parts.port or 80, tuple(steps), tuple(asked)
+
+    blocked, expected = set(map(canonical, listed)), []
+    for url in urls:
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        by_list = "block" if canonical(url) in blocked else "allow"
+        expected.append((url, host, path, rule and rule.name, rule.verdict if rule else by_list))
+    judged = judge_urls(table(zip(urls), PAGES), table(zip(listed), PAGES), URL_RULES, bits_per_url=2)
+    assert rows_of(judged.select("url", "host", "path", "rule", "verdict")) == in_order(expected)
