@@ -2,53 +2,81 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from formloom.forms.files import QUARANTINE
+from formloom.functions.cells import TEXT, WHOLE
 from formloom.jobs.account import describe
 from formloom.jobs.clean_layer import PARTS, CleanLayer
 from formloom.operators.joins import lookup_join
+from formloom.operators.rows import stack_labelled
 from formloom.quality.keys import same_person
 from formloom.session import run_together
-from formloom.storage import Folder, materialize
+from formloom.storage import EARLIER, STAGING, Folder, materialize
 
 _PENDING = "_erasure"
+_COUNTS = "erased_rows.json"
+_REJECTED = f"clinic/{QUARANTINE}/corrections"
+# The raw visit tables, each with its clean table and the key by which a correction names its rows.
+_VISIT_KEYS = {
+    "esc_val_ela": ("scale", "row_id"),
+    "fun_res": ("respiratory", "id"),
+    "datos_antro": ("nutrition", "row_id"),
+}
 
 
 def erase_withdrawn(layer: CleanLayer, run_date: date) -> DataFrame:
     """Replace every table by one without those people; return how many rows each has lost and how many it keeps.
 
     Who is erased can't be worked out from a half-erased layer. So all thirteen tables are written aside before the
-    first is moved in, and a run that stops after that is finished by the next. The replaced tables go to the layer's
-    ``_earlier`` folder like those of any load: the erasure is complete only once that has been destroyed.
+    first is moved in, together with their counts, and a run that stops after that is finished and reported by the next.
+    The rejected corrections stay with the layer, but for those that name an erased person or visit.
+
+    The replaced tables go to the layer's ``_earlier`` folder like those of any load. The erasure is complete only once
+    the ``files_to_destroy`` are gone.
     """
-    _move_in_pending(layer)
+    spark, lost = layer.folder.spark, _finish_pending(layer)
     tables = layer.read()
     erased = _erased_keys(tables["patients"], tables["consents"], run_date)
 
     def rewrite(part: str, name: str, staging: Folder) -> int:
-        rows, key = tables[name], _key_of(part, name)
-        kept = lookup_join(rows, erased[part].toDF(key), [key], "anti", spread_by=rows.columns)
-        kept.select(*rows.columns).write.parquet((staging / part / name).path)
-        return rows.count()
+        rows, key, written = tables[name], _key_of(part, name), Observation()
+        kept = lookup_join(rows, erased[part].toDF(key), [key], "anti", spread_by=rows.columns).select(*rows.columns)
+        kept.observe(written, F.count("*").alias("rows")).write.parquet((staging / part / name).path)
+        return rows.count() - written.get["rows"]
 
     places = [(part, name) for part, names in PARTS.items() for name in names]
     with layer.folder.publish(_PENDING) as staging:
-        rewrites = {name: partial(rewrite, part, name, staging) for part, name in places}
-        rows_before = run_together(layer.folder.spark, rewrites)
-    _move_in_pending(layer)
+        counts = run_together(spark, {name: partial(rewrite, part, name, staging) for part, name in places})
+        (staging / _COUNTS).write_text(json.dumps(counts))
+        if (rejected := layer.folder / _REJECTED).exists():
+            _about_others(spark.read.parquet(rejected.path), tables, erased).write.parquet((staging / _REJECTED).path)
+    lost.update(_finish_pending(layer))
 
     after = layer.read()
     people = {name: after[name].selectExpr(f"string({_key_of(part, name)}) AS person") for part, name in places}
-    before = " ".join(f"WHEN '{name}' THEN {rows}L" for name, rows in rows_before.items())
+    by_table = " ".join(f"WHEN '{name}' THEN {rows}L" for name, rows in lost.items())
     return describe(people, "count(DISTINCT person) AS patient_count").selectExpr(
-        "output_name", f"CASE output_name {before} END - row_count AS erased_count", "row_count", "patient_count"
+        "output_name", f"CASE output_name {by_table} END AS erased_count", "row_count", "patient_count"
     )
 
 
+def files_to_destroy(layer: CleanLayer) -> Iterator[str]:
+    """The files of the layer's replaced and abandoned tables, which may still hold erased people.
+
+    They are for the operator to destroy: this library never deletes what an earlier run has written.
+    """
+    leftovers = (file for name in (EARLIER, STAGING) for file in (layer.folder / name).files())
+    return (file for file in leftovers if file.endswith(".parquet"))
+
+
 def _key_of(part: str, name: str) -> str:
     return "pid" if part == "clinic" else "nhc_dni" if name == "biobank_log" else "nhc"
 
@@ -68,7 +96,25 @@ def _erased_keys(patients: DataFrame, consents: DataFrame, run_date: date) -> di
     return {"clinic": registrations.select("pid"), "workbooks": numbers}
 
 
-def _move_in_pending(layer: CleanLayer) -> None:
-    for part in PARTS:
-        if (pending := layer.folder / _PENDING / part).exists():
-            layer.folder.move_in(pending, part)
+def _about_others(rejected: DataFrame, tables: Mapping[str, DataFrame], erased: Mapping[str, DataFrame]) -> DataFrame:
+    """A correction is often rejected for naming the wrong table or kind of key, so any erased key in it counts."""
+
+    def erased_visits(name: str, key: str) -> DataFrame:
+        visits = lookup_join(tables[name].select("pid", key), erased["clinic"], ["pid"], "semi", spread_by=[key])
+        return visits.selectExpr(f"string({key}) AS _key")
+
+    visits = stack_labelled({table: erased_visits(*place) for table, place in _VISIT_KEYS.items()}, "target_table")
+    number = F.when(~F.col("target_table").isin(*_VISIT_KEYS), WHOLE("target_key"))
+    kept = rejected.withColumns({"_key": TEXT("target_key"), "_number": number})
+    for keys in erased["clinic"].toDF("_key"), erased["workbooks"].toDF("_number"), visits:
+        kept = lookup_join(kept, keys, keys.columns, "anti", spread_by=["row_id"])
+    return kept.select(*rejected.columns)
+
+
+def _finish_pending(layer: CleanLayer) -> Counter[str]:
+    """Move in what an erasure has written aside; give the rows that it removes, or none if nothing was waiting."""
+    pending = layer.folder / _PENDING
+    waiting = [part for part in PARTS if (pending / part).exists()]
+    for part in waiting:
+        layer.folder.move_in(pending / part, part)
+    return Counter(json.loads((pending / _COUNTS).read_text()) if waiting else {})

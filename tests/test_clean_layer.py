@@ -2,6 +2,8 @@
 
 import shutil
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from formloom import RunSettings, cli, sql_twins
 from formloom.jobs import queries
 from formloom.jobs.clean_layer import CleanLayer
-from formloom.jobs.erase import erase_withdrawn
+from formloom.jobs.erase import erase_withdrawn, files_to_destroy
 from formloom.jobs.export import OUTPUTS
 from formloom.storage import Folder
 from tests.support import connect, csv_rows, rows_of, write_snapshot
@@ -60,11 +62,16 @@ def test_an_incomplete_layer_stops_the_export_before_it_writes(layer, messy_dir,
     assert not (tmp_path / "out").exists()
 
 
-def test_an_erasure_that_is_stopped_halfway_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def sources(tmp_path):
     early, late, future = date(2020, 1, 1), date(2021, 1, 1), date(2030, 1, 1)
     numbers = {"gone": "1", "gone again": "2", "signed anew": "3", "not yet": "4", "no number": None}
-    sources = write_snapshot(
+    aimed_at = [("pacientes", "gone"), ("pacientes", "not yet"), ("consents", "09"), ("fun_res", "visit of gone")]
+    aimed_at += [("esc_val_ela", "2"), ("esc_val_ela", "9")]
+    return write_snapshot(
         tmp_path / "in",
+        corrections=[{"target_table": table, "target_key": key, "target_column": "typo"} for table, key in aimed_at],
+        fun_res=[{"id": "visit of gone", "pid": "gone"}],
         pacientes=[{"pid": pid, "nhc": nhc, "cip": pid[:4]} for pid, nhc in numbers.items()],
         esc_val_ela=[{"pid": pid, "fecha_visita_esc_val_ela": "1-1-2015"} for pid in [*numbers, None]],
         cohort_book=[{"hoja": "ECAS", "nhc": nhc} for nhc in [*numbers.values(), "9"]],
@@ -76,6 +83,19 @@ def test_an_erasure_that_is_stopped_halfway_is_finished_by_the_next(spark, tmp_p
             {"fecha_retirada_ci": early},
         ],
     )
+
+
+def files_that_name(person, folder):
+    return {str(file) for file in folder.rglob("part-*.parquet") if person in str(pq.read_table(file).to_pylist())}
+
+
+def test_no_file_of_an_erased_copy_names_an_erased_person(spark, sources):
+    account = queries.erase_withdrawn_people(spark, sources)
+    own_layer = Path(urlparse(account.inputFiles()[0]).path).parents[2]
+    assert files_that_name("not yet", own_layer) and not files_that_name("gone", own_layer)
+
+
+def test_an_erasure_that_is_stopped_halfway_is_finished_by_the_next(spark, sources, tmp_path, monkeypatch):
     layer, move_in = CleanLayer(Folder(spark, str(loaded(spark, sources, tmp_path / "layer")))), Folder.move_in
 
     def stop_at_the_workbooks(self, staging, name, **options):
@@ -86,8 +106,16 @@ def test_an_erasure_that_is_stopped_halfway_is_finished_by_the_next(spark, tmp_p
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Folder, "move_in", stop_at_the_workbooks)
         cli.main(["erase", layer.folder.path, "--run-date", "2026-01-01"])
+    lost = {name: rows for name, rows, *_ in rows_of(erase_withdrawn(layer, date(2026, 1, 1))) if rows}
+    twice = dict.fromkeys(["patients", "scale", "visits", "follow_up", "consents"], 2)
+    assert lost == twice | {"respiratory": 1, "cognitive_screens": 3}
     assert {row[1] for row in rows_of(erase_withdrawn(layer, date(2026, 1, 1)))} == {0}
 
+    rejected = spark.read.parquet(f"{tmp_path}/layer/clinic/_quarantine/corrections")
+    assert rows_of(rejected.select("target_table", "target_key")) == [("esc_val_ela", "9"), ("pacientes", "not yet")]
+    holders = files_that_name("gone", tmp_path / "layer")
+    assert holders and holders <= {urlparse(file).path for file in files_to_destroy(layer)}
+
     tables, staying = layer.read(), [("no number",), ("not yet",), ("signed anew",)]
     assert rows_of(tables["patients"].select("pid")) == rows_of(tables["follow_up"].select("pid")) == staying
     assert rows_of(tables["scale"].select("pid")) == [*staying, (None,)]
