@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formloom.analysis import hazards, models, panel, profiles, progression, samples
+from formloom.analysis import census, hazards, models, panel, profiles, progression, samples, treatments
 from formloom.plans import clinic, phenotypes
 from formloom.plans.registry import Registry
 from formloom.settings import RunSettings
@@ -47,6 +47,23 @@ def quarterly_measure_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return panel.quarterly_panel(registry.visit_tables, registry.histories)
 
 
+def scores_around_treatment(
+    spark: SparkSession, source_dir: str, max_days: int = treatments.MAX_DAYS, undated_match: bool = True
+) -> DataFrame:
+    """Each patient's change in functional score across the start of riluzole, ventilation and tube feeding."""
+    tables = Registry(spark, source_dir).several("scale_visits", "histories", "respiratory_visits", "nutrition_visits")
+    starts = treatments.treatment_starts(*tables[1:])
+    return treatments.scores_around(starts, tables[0], max_days, undated_match=undated_match)
+
+
+def yearly_registry_census(spark: SparkSession, source_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """New cases, deaths, patients followed, person-years and the death rate, by year and initial diagnosis."""
+    registry = Registry(spark, source_dir, settings)
+    coded = phenotypes.with_phenotype_codes(registry.histories, registry.code_lists, final=False)
+    spans = census.follow_up_spans(registry.patients, coded, registry.dated_visits, registry.settings.run_date)
+    return census.yearly_census(spans)
+
+
 def scale_visit_near_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sample draw with the donor's nearest functional score, for biomarker studies."""
     return samples.draws_with_scores(Registry(spark, source_dir))

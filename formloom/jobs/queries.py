@@ -9,12 +9,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formloom.forms.upload import MAX_FILE_BYTES
 from formloom.jobs.clean_layer import CleanLayer
 from formloom.jobs.correct import store_corrected
 from formloom.jobs.erase import erase_withdrawn
-from formloom.jobs.export import export_clean_layer, export_registry
+from formloom.jobs.export import export_clean_layer, export_registry, package_registry
 from formloom.jobs.ledger import LedgerStore
 from formloom.jobs.loads import load_clinic, load_workbooks
+from formloom.jobs.merge import merge_patients
 from formloom.jobs.share import write_research_extract
 from formloom.plans.registry import Registry
 from formloom.session import run_together
@@ -37,6 +39,29 @@ def registry_export_run(
         return export_registry(registry, output_folder(spark, output_dir, "export"), ledger)
 
 
+def package_upload_files(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings | None = None,
+    ledger_dir: str | None = None,
+    max_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
+    """Run the whole export into named CSV files of limited size that never split a record, ready to upload."""
+    ledger = LedgerStore(Folder(spark, ledger_dir)) if ledger_dir else None
+    with scratch_scope():
+        registry = Registry(spark, source_dir, settings)
+        return package_registry(registry, output_folder(spark, output_dir, "upload"), ledger, max_bytes)
+
+
+def merge_duplicate_patients(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
+    """Store one record per person with all their visits, and name the fields on which their registrations differ."""
+    with scratch_scope():
+        return merge_patients(Registry(spark, source_dir, settings), output_folder(spark, output_dir, "merged"))
+
+
 def clinic_database_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
 ) -> DataFrame:
