@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formloom.analysis import queries as analysis_queries
+from formloom.analysis.treatments import MAX_DAYS
 from formloom.errors import RegistryError
 from formloom.forms import queries as form_queries
+from formloom.forms.upload import MAX_FILE_BYTES
 from formloom.jobs import queries as job_queries
 from formloom.jobs.clean_layer import CleanLayer
 from formloom.jobs.delta import export_changes
-from formloom.jobs.erase import erase_withdrawn
+from formloom.jobs.erase import erase_withdrawn, files_to_destroy
 from formloom.jobs.export import OUTPUTS, export_clean_layer
-from formloom.jobs.extract import extract_clinic
-from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, land_files
+from formloom.jobs.extract import KEY_RANGES, extract_clinic, refresh_clinic
+from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, land_files, sheet_outcomes
 from formloom.jobs.ledger import LedgerStore
+from formloom.jobs.undeclared import NULL_TOKENS, land_undeclared
 from formloom.plans import queries as table_queries
 from formloom.plans.corrections import TARGET_KEYS
 from formloom.plans.registry import Registry
@@ -33,7 +36,8 @@ from formloom.session import build_session
 from formloom.settings import RunSettings
 from formloom.sources.database import JdbcDatabase, SqliteDatabase, SqliteUploads
 from formloom.sources.import_csv import write_import_csv
-from formloom.storage import EARLIER, Folder, materialize_observing
+from formloom.sources.snapshot import Snapshot
+from formloom.storage import Folder, materialize_observing
 from formloom.streaming.corrections import CorrectedTable
 from formloom.streaming.intake import ScaleIntake
 from formloom.streaming.runtime import read_arrivals
@@ -45,6 +49,7 @@ _JOBS = {
     "load-workbooks": job_queries.workbook_sources_load,
     "correct": job_queries.apply_corrections,
     "allocate": job_queries.allocate_study_ids,
+    "merge-patients": job_queries.merge_duplicate_patients,
     "share": job_queries.shared_research_extract,
 }
 _STREAMS = ("intake", "follow-up", "ventilation", "monthly", "corrections", "study-ids")
@@ -97,6 +102,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job_queries.registry_export_run(spark, args.sources, args.output, _settings(args), args.ledger)
 
 
+def _package(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = (_settings(args), args.ledger, args.max_bytes)
+    files = job_queries.package_upload_files(spark, args.sources, args.output, *options).groupBy("file_name")
+    return files.agg(*map(F.expr, ("count(*) AS records", "sum(row_count) AS rows", "sum(byte_count) AS bytes")))
+
+
 def _export_clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the thirteen import files from a stored clean layer, and tell how well each field is filled."""
     layer, ledger = CleanLayer(Folder(spark, args.layer)), args.ledger and LedgerStore(Folder(spark, args.ledger))
@@ -107,7 +118,9 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Erase from a stored clean layer everyone who has withdrawn consent, under all their registrations."""
     layer = CleanLayer(Folder(spark, args.layer))
     account = erase_withdrawn(layer, args.run_date)
-    print(f"The replaced tables still hold these people. To complete the erasure, destroy {args.layer}/{EARLIER}.")
+    print("The replaced tables still hold these people. To complete the erasure, destroy these files:")
+    for file in files_to_destroy(layer):
+        print(file)
     return account
 
 
@@ -127,6 +140,23 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return extract_clinic(database, Folder(spark, args.snapshots), args.day)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take the next dated snapshot of the clinic database, and record which rows have changed since the last."""
+    database, previous = args.jdbc or SqliteDatabase([args.sqlite]), Snapshot(spark, args.previous)
+    comparison = refresh_clinic(database, previous, Folder(spark, args.snapshots), args.day, args.ranges)
+    return comparison.groupBy("source_table", "change_kind").count().orderBy("source_table", "change_kind")
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what became of every sheet of every workbook when a table was last landed."""
+    return sheet_outcomes(Folder(spark, args.snapshot), args.table).orderBy("landed", "book", "sheet_name")
+
+
+def _land_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store CSV files that have no declared schema, with each column in the narrowest type that fits all its rows."""
+    return land_undeclared(args.files, args.table, Folder(spark, args.output), args.null or NULL_TOKENS)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add workbooks or CSV files to a snapshot as one of its tables."""
     given = {"sheets": args.sheet, "banner_rows": args.banner_rows, "name_pattern": args.name_pattern}
@@ -134,6 +164,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         USUAL_LAYOUTS[args.table],
         aliases=dict(pair.split("=", 1) for pair in args.header),
         csv=args.csv,
+        split=args.split,
         **{option: value for option, value in given.items() if value is not None},
     )
     return land_files(args.files, args.table, Folder(spark, args.snapshot), layout, RunSettings(strict=args.strict))
@@ -142,7 +173,8 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Show one table, form, report or analysis, or write it as CSV."""
     query = named_queries()[args.name]
-    options = {"settings": _settings(args)} if "settings" in inspect.signature(query).parameters else {}
+    given = {"settings": _settings(args), "max_days": args.max_days, "undated_match": args.undated_match}
+    options = {name: value for name, value in given.items() if name in inspect.signature(query).parameters}
     result = query(spark, args.sources, **options)
     return write_import_csv(result, Folder(spark, args.csv)) if args.csv else result
 
@@ -170,6 +202,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     starts[args.job]().awaitTermination()
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _add_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--site", type=int, default=RunSettings.site, help="prefix of new study ids")
     command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
@@ -199,6 +237,9 @@ def _parser() -> argparse.ArgumentParser:
 
     export = storing_job("export", _export, job_queries.registry_export_run)
     export.add_argument("--ledger", help="folder that carries the study ids from run to run")
+    package = storing_job("package", _package, job_queries.package_upload_files)
+    package.add_argument("--ledger", help="folder that carries the study ids from run to run")
+    package.add_argument("--max-bytes", type=_positive, default=MAX_FILE_BYTES, help="of a file; default: %(default)s")
     export_clean = storing_job("export-clean", _export_clean)
     export_clean.add_argument("--layer", required=True, help="the output folder of load-clinic and load-workbooks")
     export_clean.add_argument("--ledger", help="folder that carries the study ids from run to run")
@@ -220,6 +261,15 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--sqlite-uploads", type=SqliteUploads, metavar="FOLDER", help="many files in any store")
     database.add_argument("--jdbc", type=JdbcDatabase, metavar="URL")
 
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("previous", help="the last snapshot's folder")
+    refresh.add_argument("snapshots", help="folder in which the dated snapshot is made")
+    refresh.add_argument("--day", type=date.fromisoformat, default=date.today(), help="default: today")
+    refresh.add_argument("--ranges", type=_positive, default=KEY_RANGES, help="of each table; default: %(default)s")
+    database = refresh.add_mutually_exclusive_group(required=True)
+    database.add_argument("--sqlite", metavar="FILE", help="on a mount that all executors share, or in another store")
+    database.add_argument("--jdbc", type=JdbcDatabase, metavar="URL")
+
     land = command("land", _land)
     land.add_argument("table", choices=SHEET_TABLES)
     land.add_argument("files", help="an .xlsx file, or a folder of them")
@@ -229,13 +279,26 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--sheet", action="append", help="a sheet to take; default: the first, or the cohort's four")
     land.add_argument("--banner-rows", type=int, metavar="N", help="rows above the header; default: as usual")
     land.add_argument("--name-pattern", metavar="REGEX", help="its group names a log that spans several files")
-    land.add_argument("--strict", action="store_true", help="stop at a sheet that lacks a header")
+    land.add_argument("--split", action="store_true", help="a workbook may hold only some of the sheets")
+    land.add_argument("--strict", action="store_true", help="stop at a missing sheet or header, or an unreadable file")
+
+    audit = command("audit", _audit)
+    audit.add_argument("table", choices=SHEET_TABLES)
+    audit.add_argument("snapshot", help="snapshot folder")
+
+    land_csv = command("land-csv", _land_csv)
+    land_csv.add_argument("table", help="the name to store it under")
+    land_csv.add_argument("files", help="a CSV file with a header, or a folder of them")
+    land_csv.add_argument("output", help="folder to write to")
+    land_csv.add_argument("--null", action="append", metavar="TEXT", help="stands for a missing value; default: NA")
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("sources", help="snapshot folder")
     query.add_argument("--rows", type=int, default=100, metavar="N", help="how many to show; default: 100")
     query.add_argument("--csv", metavar="FOLDER", help="a new folder for the whole result")
+    query.add_argument("--max-days", type=_positive, default=MAX_DAYS, help="from a treatment's start to a score")
+    query.add_argument("--no-undated", dest="undated_match", action="store_false", help="undated starts get no score")
     _add_settings(query)
 
     stream = command("stream", _stream)
