@@ -26,15 +26,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from formloom.operators.rows import stack
 from formloom.storage import materialize_observing
 
-# Names that begin with a tilde are the lock files of workbooks that someone has open.
-WORKBOOK_NAMES = "[!~]*.xlsx"
+# Names that begin with a tilde are the lock files of workbooks that someone has open. The binary formats are included
+# so that they are refused by name and not passed over.
+WORKBOOK_NAMES = "[!~]*.[xX][lL]{[sS],[sS][xXmMbB]}"
 
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _ROWS = {"file_name": pa.string(), "sheet": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
 _SCHEMA = pa.schema(_ROWS | {"sheet_no": pa.int32(), "row_count": pa.int64(), "error": pa.string()})
 # What a cut, garbled, encrypted or foreign file makes the decoder raise.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+_FORMAT_ERRORS = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError)
+_DAMAGE = (*_FORMAT_ERRORS, EOFError, OSError, LookupError, ValueError, OverflowError, RuntimeError)
+_LAST_COLUMN = 16_384
 
 
 def read_workbooks(
@@ -91,6 +94,8 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
         for cell in row.findall(f"{namespace}c"):
             letters = cell.get("r", "").rstrip("0123456789")
             column_no = reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
+            if column_no > _LAST_COLUMN:
+                raise ValueError(f"no sheet has a column {letters}")
             kind, value = cell.get("t"), cell.findtext(f"{namespace}v")
             if kind == "inlineStr":
                 value = "".join(map(text_of, cell.findall(f"{namespace}is")))

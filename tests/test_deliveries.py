@@ -1,5 +1,6 @@
 """Judging each delivered workbook on its own. The files are made up, and some are damaged on purpose."""
 
+import random
 import zipfile
 from dataclasses import replace
 from pathlib import Path
@@ -79,6 +80,26 @@ def test_damage_late_in_a_workbook_takes_back_the_rows_before_it(spark, folder,
     assert Snapshot(spark, folder.path).read("cohort_book").count() == 4
 
 
+def test_a_garbled_file_is_refused_or_reads_as_before_and_never_stops_the_others(spark, tmp_path):
+    rng, books = random.Random(1), write_workbook(tmp_path / "books" / "a.XLSX", cohort_sheets(1, *LAYOUT.sheets))
+    with zipfile.ZipFile(f"{books}/a.XLSX") as plain, zipfile.ZipFile(f"{books}/b.xlsm", "w") as packed:
+        for part in plain.namelist():
+            packed.writestr(part, plain.read(part), zipfile.ZIP_DEFLATED)
+    for number in range(300):
+        content = bytearray(Path(books, ["a.XLSX", "b.xlsm"][number % 2]).read_bytes())
+        content[-rng.randrange(1, rng.choice([400, len(content)]))] ^= rng.randrange(1, 256)
+        Path(books, f"{number}.xlsx").write_bytes(content)
+    Path(books, "binary.xls").write_bytes(b"\xd0\xcf\x11\xe0")
+    Path(books, "a.xlsx.bak").write_text("a backup")
+
+    delivery = Delivery.of_workbooks(spark, books, LAYOUT.sheets)
+    accepted = dict(by_file(delivery.audit().select("book", "accepted").distinct()))
+    assert len(accepted) == 303 and accepted["a"] and accepted["b"] and not accepted["binary"]
+    rows = by_file(delivery.rows.drop("file_name"))
+    contents = {str([row[1:] for row in rows if row[0] == book]) for book in accepted if accepted[book]}
+    assert len(contents) == 1 and sum(accepted.values()) < 150
+
+
 def test_each_folder_of_csv_sheets_must_have_them_all(folder, tmp_path):
     for site, names in {"north": ("Pacientes", "ECAS"), "south": ("Pacientes", "Ecas")}.items():
         (tmp_path / "in" / site).mkdir(parents=True)
