@@ -136,7 +136,10 @@ def _delta(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the clinic database's five tables into a dated snapshot."""
-    database = SqliteDatabase(args.sqlite) if args.sqlite else args.jdbc or args.sqlite_uploads
+    if args.sqlite:
+        database = SqliteDatabase(args.sqlite, split=args.split)
+    else:
+        database = args.jdbc or SqliteUploads(args.sqlite_uploads, split=args.split)
     return extract_clinic(database, Folder(spark, args.snapshots), args.day)
 
 
@@ -258,8 +261,9 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--day", type=date.fromisoformat, default=date.today(), help="default: today")
     database = extract.add_mutually_exclusive_group(required=True)
     database.add_argument("--sqlite", nargs="+", metavar="FILE", help="on a mount that all executors share")
-    database.add_argument("--sqlite-uploads", type=SqliteUploads, metavar="FOLDER", help="many files in any store")
+    database.add_argument("--sqlite-uploads", metavar="FOLDER", help="many files in any store")
     database.add_argument("--jdbc", type=JdbcDatabase, metavar="URL")
+    extract.add_argument("--split", action="store_true", help="a SQLite file may hold only some of the tables")
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("previous", help="the last snapshot's folder")

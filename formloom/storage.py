@@ -9,6 +9,7 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -42,6 +43,16 @@ class Folder:
         uri = self._file_system().makeQualified(self._hadoop_path()).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    @property
+    def size(self) -> int:
+        """The bytes of the file at this path."""
+        return self._file_system().getFileStatus(self._hadoop_path()).getLen()
+
+    @property
+    def modified(self) -> int:
+        """When it was last written to, in milliseconds since 1970."""
+        return self._file_system().getFileStatus(self._hadoop_path()).getModificationTime()
+
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
@@ -66,6 +77,10 @@ class Folder:
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
+    def read_bytes(self, limit: int) -> bytes:
+        with closing(self._file_system().open(self._hadoop_path())) as file:
+            return bytes(file.readNBytes(limit))
+
     def read_text(self) -> str:
         with closing(self._file_system().open(self._hadoop_path())) as file:
             return bytes(file.readAllBytes()).decode()
@@ -147,6 +162,11 @@ def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
     return Folder(spark, path) if path else new_folder(spark, label)
 
 
+def listed_paths(files: DataFrame) -> list[str]:
+    """The ``path`` of every file under a scan of binary files. One without bytes is listed here but has no row."""
+    return [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+
+
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
