@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from formloom.operators.joins import lookup_join
 from formloom.operators.rows import stack
-from formloom.sources.sheets import read_csv_sheets
+from formloom.sources.sheets import inspect_csv_sheets
 from formloom.sources.workbooks import WORKBOOK_NAMES, inspect_workbooks
 from formloom.storage import materialize
 
@@ -52,14 +52,20 @@ class Delivery:
 
     @classmethod
     def of_csv(cls, spark: SparkSession, path: str, expected: Sequence[str | int], header_row: int = 1) -> Delivery:
-        """Each file is a sheet named like it. Sheets expected by name make a book of each folder that has files."""
+        """Each file is a sheet named like it. Sheets expected by name make a book of each folder that has files.
+
+        A book with a file that ``inspect_csv_sheets`` refuses is unreadable.
+        """
         book = F.col("file_name") if FIRST_SHEET in expected else F.regexp_replace("file_name", r"/[^/]*\z", "")
-        named = csv_sheet_rows(spark, path).withColumns({"book": book, "file_name": _sheet_path()})
-        rows = materialize(named.withColumn("sheet_no", F.lit(FIRST_SHEET)), "sheet-rows")
-        inventory = rows.groupBy("book", "file_name", "sheet", "sheet_no").agg(
-            F.count_if(F.col("row_no") > header_row).alias("row_count"), F.expr("string(NULL) AS error")
+        sound, faulty = (part.withColumn("sheet", _file_stem()) for part in inspect_csv_sheets(spark, path))
+        named = sound.withColumns({"book": book, "file_name": _sheet_path(), "sheet_no": F.lit(FIRST_SHEET)})
+        rows = materialize(named, "sheet-rows")
+        sheets = rows.groupBy("book", "file_name", "sheet", "sheet_no").agg(
+            F.count_if(F.col("row_no") > header_row).alias("row_count")
         )
-        return cls(expected, rows.where(_is_among(expected)).drop("sheet_no"), materialize(inventory, "inventory"))
+        unreadable = faulty.select(book.alias("book"), F.concat_ws(": ", "sheet", "error").alias("error"))
+        inventory = materialize(stack([sheets, unreadable]), "inventory")
+        return cls(expected, rows.where(_is_among(expected)).drop("sheet_no"), inventory)
 
     def audit(self, *, split: bool = False) -> DataFrame:
         """One row per ``book`` and ``sheet_name`` that is expected or present, and one for each unreadable book.
@@ -91,10 +97,9 @@ class Delivery:
         return stack(outcomes).fillna({"accepted": False})
 
 
-def csv_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files in the shape that ``read_workbooks`` gives. Each is a sheet named like the file."""
+def _file_stem() -> Column:
     file = F.url_decode(F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B")))
-    return read_csv_sheets(spark, path).withColumn("sheet", F.regexp_replace(file, r"\.[^.]*\z", ""))
+    return F.regexp_replace(file, r"\.[^.]*\z", "")
 
 
 def _sheet_path() -> Column:

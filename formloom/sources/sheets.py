@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from formloom.errors import SourceSchemaError
 from formloom.functions.cells import TEXT, quoted
 from formloom.functions.logic import without_tokens
 from formloom.operators.joins import lookup_join
+from formloom.operators.rows import stack
 from formloom.storage import materialize
 
 _LINES_PER_SPLIT = 65_536
@@ -48,7 +50,35 @@ def read_csv_sheets(
     That is told by the grammar alone, so a cell may be of any length. Two lone quotes that happen to open and close a
     cell look like a long one; to catch those too, give the ``max_row_bytes`` that a row of several lines may have.
     """
-    records = _records(spark, path, max_row_bytes)
+    lines = materialize(_counted_lines(_text_files(spark, path)), "lines")
+    placed = _placed(lines, _split_starts(lines))
+    if first := _quoting_faults(placed, max_row_bytes).orderBy("file_path", "line").first():
+        raise SourceSchemaError(f"{first.fault} in {first.file_path}, line {first.line}")
+    return _parsed(_records(placed), width)
+
+
+def inspect_csv_sheets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``read_csv_sheets`` for the sound files, and the ``file_name`` and first ``error`` of each of the others.
+
+    Those are the files with faulty quoting, the empty ones, and those in another encoding, whose accented labels and
+    answers would match nothing.
+    """
+    files = _text_files(spark, path)
+    lines = materialize(_counted_lines(files), "lines")
+    placed = _placed(lines, splits := _split_starts(lines))
+    undecodable = placed.where("NOT is_valid_utf8(piece.text)").withColumn("fault", F.lit("not UTF-8"))
+    faults = stack([_quoting_faults(placed), undecodable.select("file_path", "line", "fault")])
+    first = faults.groupBy("file_path").agg(F.min(F.struct("line", "fault")).alias("first"))
+    faulty = first.selectExpr("file_path", "concat(first.fault, ', line ', string(first.line)) AS error")
+
+    uris = pa.array([uri.replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_path": uris})).join(splits, "file_path", "anti")
+    errors = materialize(faulty.union(empty.withColumn("error", F.lit("the file is empty"))), "faulty-files")
+    sound = lookup_join(placed, errors, ["file_path"], "anti", spread_by=["line"])
+    return _parsed(_records(sound)), errors.toDF("file_name", "error")
+
+
+def _parsed(records: DataFrame, width: int | None = None) -> DataFrame:
     schema = ", ".join(f"_{i} STRING" for i in range(width or _widest_row(records)))
     fields = F.from_csv(F.regexp_replace("text", r"\r\z", ""), schema, {"escape": '"'})
     parsed = records.withColumn("fields", fields)
@@ -60,10 +90,9 @@ def _widest_row(records: DataFrame) -> int:
     return (records.agg(F.max(F.length(separators))).first()[0] or 0) + 1
 
 
-def _records(spark: SparkSession, path: str, max_row_bytes: int | None) -> DataFrame:
-    """``file_path``, ``record_no`` and the whole ``text`` of every row of the files."""
-    lines = materialize(_counted_lines(spark, path), "lines")
-    placed = lookup_join(lines, _split_starts(lines), ["file_path", "split"], spread_by=["line_no"]).selectExpr(
+def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each line as a ``piece`` of the row ``record_no`` of its file, of which it may be the ``whole``."""
+    return lookup_join(lines, splits, ["file_path", "split"], spread_by=["line_no"]).selectExpr(
         "file_path",
         "lines_before + line_no AS line",
         "odd_before != starts_in_quotes AS continues",
@@ -72,7 +101,10 @@ def _records(spark: SparkSession, path: str, max_row_bytes: int | None) -> DataF
         "odd_before = starts_in_quotes AND NOT odd AS whole",
         "struct(split, line_no, text) AS piece",
     )
-    _check_quoting(placed, max_row_bytes)
+
+
+def _records(placed: DataFrame) -> DataFrame:
+    """``file_path``, ``record_no`` and the whole ``text`` of every row."""
     joined = (
         placed.where("NOT whole")
         .groupBy("file_path", "record_no")
@@ -81,8 +113,8 @@ def _records(spark: SparkSession, path: str, max_row_bytes: int | None) -> DataF
     return placed.where("whole").select("file_path", "record_no", "piece.text").unionByName(joined)
 
 
-def _check_quoting(placed: DataFrame, max_row_bytes: int | None) -> None:
-    """Raise for the first line from which on the rows of a file can't be told apart."""
+def _quoting_faults(placed: DataFrame, max_row_bytes: int | None = None) -> DataFrame:
+    """``file_path``, ``line`` and ``fault``. From the first on, the rows of a file can't be told apart."""
     opening, closing = (F.when(F.expr(open_end), '"') for open_end in ("continues", "continues != odd"))
     outside_cells = F.regexp_replace(F.concat_ws("", opening, "piece.text", closing), _QUOTED_CELL, "")
     quoting = placed.where(F.col("continues") | F.col("piece.text").contains('"'))
@@ -94,19 +126,21 @@ def _check_quoting(placed: DataFrame, max_row_bytes: int | None) -> None:
         .when(F.sum(F.octet_length("piece.text") + 1) > max_row_bytes, f"quoted cell beyond {max_row_bytes} bytes")
         .alias("fault"),
     )
-    if first := summed.where(F.isnotnull("fault")).orderBy("file_path", "line").first():
-        raise SourceSchemaError(f"{first.fault} in {first.file_path}, line {first.line}")
+    return summed.where(F.isnotnull("fault")).drop("record_no")
+
 
+def _text_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
 
-def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
+
+def _counted_lines(files: DataFrame) -> DataFrame:
     """Each line with the parity of its own quotes and of those before it in its split.
 
     ``even_lines`` counts the split's lines so far that had an even number of quotes before them.
     """
     so_far = "OVER (PARTITION BY file_path, split ORDER BY read_order ROWS UNBOUNDED PRECEDING)"
     return (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .selectExpr(
+        files.selectExpr(
             "_metadata.file_path",
             "_metadata.file_block_start",
             "monotonically_increasing_id() AS read_order",

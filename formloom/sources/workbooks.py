@@ -12,10 +12,10 @@ import re
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
+from datetime import datetime, timedelta
 from functools import reduce
 from itertools import islice
 from typing import IO
-from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formloom.operators.rows import stack
-from formloom.storage import materialize_observing
+from formloom.storage import listed_paths, materialize_observing
 
 # Names that begin with a tilde are the lock files of workbooks that someone has open. The binary formats are included
 # so that they are refused by name and not passed over.
 WORKBOOK_NAMES = "[!~]*.[xX][lL]{[sS],[sS][xXmMbB]}"
 
-_RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_DAY_ZERO = datetime(1899, 12, 30)
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _ROWS = {"file_name": pa.string(), "sheet": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
 _SCHEMA = pa.schema(_ROWS | {"sheet_no": pa.int32(), "row_count": pa.int64(), "error": pa.string()})
@@ -48,8 +48,9 @@ def read_workbooks(
     ``sheets`` are chosen by name or by their place from 0, and the others aren't decoded; by default all are read.
     A row counts if something is stored in it, be it empty text, and not if it is merely formatted.
 
-    Cells are the text that the file stores, so a date is its day number, a formula its last result, and
-    a merged cell shows in its top row only. An empty cell or an error value is null. An unreadable file is an error.
+    Cells are the text that the file stores, so a formula is its last result and a merged cell shows in its top row
+    only. A date is its day number, even where the file spells it out, as strict Open XML does. An empty cell or an
+    error value is null. An unreadable file is an error.
     """
     return _decoded(_files(spark, path, pattern), sheets, header_row=None).select(*_ROWS)
 
@@ -67,9 +68,9 @@ def inspect_workbooks(
     inspected, n_read = materialize_observing(_decoded(files, sheets, header_row), "workbooks", F.count_if(ends_file))
     found = inspected.where(~ends_file | F.isnotnull("error"))
     # Spark lists a file without bytes, such as a failed upload, but gives it to no task.
-    if len(listed := files.inputFiles()) == n_read:
+    if len(listed := listed_paths(files)) == n_read:
         return found
-    names = spark.createDataFrame(pa.table({"file_name": [unquote(uri).replace(":///", ":/", 1) for uri in listed]}))
+    names = spark.createDataFrame(pa.table({"file_name": listed}))
     unread = names.join(inspected.where(ends_file), "file_name", "anti")
     return stack([found, unread.withColumn("error", F.lit("the file is empty"))])
 
@@ -88,6 +89,11 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
         text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
         return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
+    def day_number(stamp: str) -> str:
+        dated = stamp if stamp[4:5] == "-" else f"{_DAY_ZERO.date()}T{stamp.removeprefix('T')}"
+        elapsed = datetime.fromisoformat(dated).replace(tzinfo=None) - _DAY_ZERO
+        return str(elapsed / timedelta(days=1)).removesuffix(".0")
+
     def cells_of(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
         cells: list[str | None] = []
         namespace = row.tag.removesuffix("row")
@@ -101,23 +107,28 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
                 value = "".join(map(text_of, cell.findall(f"{namespace}is")))
             elif kind == "s" and value:
                 value = shared[int(value)]
+            elif kind == "d" and value:
+                value = day_number(value)
             cells += [None] * (column_no - 1 - len(cells)) + [value if value and kind != "e" else None]
         return cells
 
+    def streamed(part: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
+        for _, element in ElementTree.iterparse(part):
+            if element.tag.endswith(tag):
+                yield element
+                element.clear()
+
     def stored_rows(sheet: IO[bytes]) -> Iterator[tuple[int, ElementTree.Element]]:
         row_no = 0
-        for _, element in ElementTree.iterparse(sheet):
-            if element.tag.endswith("}row"):
-                row_no = int(element.get("r", row_no + 1))
-                if any(map(len, element)):
-                    yield row_no, element
-                element.clear()
+        for row in streamed(sheet, "}row"):
+            row_no = int(row.get("r", row_no + 1))
+            if any(map(len, row)):
+                yield row_no, row
 
     def rows_of(file_name: str, content: bytes) -> Iterator[tuple]:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            strings = "xl/sharedStrings.xml"
-            items = ElementTree.fromstring(archive.read(strings)) if strings in archive.namelist() else []
-            shared = [text_of(item) for item in items]
+            strings = (archive.open(part) for part in archive.namelist() if part.lower() == "xl/sharedstrings.xml")
+            shared = [text_of(item) for part in strings for item in streamed(part, "}si")]
             links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
             parts = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"]).lstrip("/") for link in links}
             book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
@@ -130,7 +141,8 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
                 chosen = sheets is None or place in sheets or name in sheets
                 if not chosen and not inspecting:
                     continue
-                for row_no, row in stored_rows(archive.open(parts[sheet.get(_RELATION_ID)])):
+                [link_id] = (value for key, value in sheet.items() if key.endswith("relationships}id"))
+                for row_no, row in stored_rows(archive.open(parts[link_id])):
                     row_count += inspecting and row_no > header_row
                     if chosen:
                         yield file_name, name, row_no, cells_of(row, shared), place, None, None

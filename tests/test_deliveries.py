@@ -109,6 +109,53 @@ def test_each_folder_of_csv_sheets_must_have_them_all(folder, tmp_path):
         land_files(f"{tmp_path}/in", "cohort_book", folder, replace(LAYOUT, csv=True), RunSettings(strict=True))
 
 
+def test_a_faulty_csv_file_is_named_and_keeps_only_its_own_folder_from_landing(spark, folder, tmp_path, as_if_large):
+    header = ",".join(sheet_of("cohort_book")[0]).encode()
+    screens = {
+        "sound": header + '\n1,"Sí,\nsegún"\n'.encode(),
+        "stray": header + b'\n2\n2,5" tall\n',
+        "unclosed": header + b'\n3,"open\n3\n',
+        "latin": header + "\n4,Sí\n".encode("latin-1"),
+        "no bytes 100%": b"",
+    }
+    for site, content in screens.items():
+        (tmp_path / "in" / site).mkdir(parents=True)
+        (tmp_path / "in" / site / "Pacientes.csv").write_bytes(header + f"\n0,{site}\n".encode())
+        (tmp_path / "in" / site / "ECAS.csv").write_bytes(content)
+    layout = replace(LAYOUT, csv=True)
+
+    with pytest.raises(CheckFailed, match=r"^4 .*stray \(ECAS: stray quote, line 3\)"):
+        land_files(f"{tmp_path}/in", "cohort_book", folder, layout, RunSettings(strict=True))
+    land_files(f"{tmp_path}/in", "cohort_book", folder, layout)
+    refused = sheet_outcomes(folder, "cohort_book").where("NOT landed")
+    assert by_file(refused.selectExpr("url_decode(book)", "error")) == [
+        ("latin", "ECAS: not UTF-8, line 2"),
+        ("no bytes 100%", "ECAS: the file is empty"),
+        ("stray", "ECAS: stray quote, line 3"),
+        ("unclosed", "ECAS: unclosed quote, line 2"),
+    ]
+    landed = Snapshot(spark, folder.path).read("cohort_book").select("nhc", "cohort_id")
+    assert rows_of(landed) == [("0", "sound"), ("1", "Sí,\nsegún")]
+
+
+def test_a_strict_open_xml_workbook_reads_like_an_ordinary_one(spark, tmp_path):
+    main, links = "http://purl.oclc.org/ooxml/spreadsheetml/main", "http://purl.oclc.org/ooxml/officeDocument"
+    stamps = ("2023-03-15", "2023-03-15T18:00:00.000Z", "06:00:00")
+    cells = '<c t="s"><v>1</v></c>' + "".join(f'<c t="d"><v>{stamp}</v></c>' for stamp in stamps)
+    sheets = f'<sheets xmlns:r="{links}/relationships"><sheet name="Log" r:id="one"/></sheets>'
+    parts = {
+        "workbook.xml": f'<workbook xmlns="{main}">{sheets}</workbook>',
+        "_rels/workbook.xml.rels": '<Relationships><Relationship Id="one" Target="log.xml"/></Relationships>',
+        "SharedStrings.xml": f'<sst xmlns="{main}"><si><t/></si><si><r><t>S</t></r><r><t>í</t></r></si></sst>',
+        "log.xml": f'<worksheet xmlns="{main}"><sheetData><row>{cells}</row></sheetData></worksheet>',
+    }
+    with zipfile.ZipFile(tmp_path / "strict.xlsx", "w") as book:
+        for name, content in parts.items():
+            book.writestr(f"xl/{name}", content)
+    rows = Delivery.of_workbooks(spark, str(tmp_path), ["Log"]).rows
+    assert rows.first().cells == ["Sí", "45000", "45000.75", "0.25"]
+
+
 def test_split_sheets_may_be_in_any_workbook_but_each_must_have_one(spark, tmp_path):
     for number, name in enumerate(["Pacientes", "ECAS", "Ecas"]):
         books = write_workbook(tmp_path / "books" / f"{number}.xlsx", cohort_sheets(1, name))

@@ -18,8 +18,8 @@ from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, land_files, list_out
 from formloom.plans.biobank import LIST_CELLS
 from formloom.sources import database as sqlite_source
 from formloom.sources.database import JdbcDatabase, SqliteDatabase, SqliteUploads
-from formloom.sources.deliveries import csv_sheet_rows
 from formloom.sources.schemas import CLINIC_TABLES
+from formloom.sources.sheets import read_csv_sheets
 from formloom.sources.snapshot import Snapshot
 from formloom.sources.workbooks import read_workbooks
 from tests.support import rows_of
@@ -265,5 +265,5 @@ def test_a_csv_ledger_lands_by_its_headers(spark, tmp_path, capsys):
 def test_a_csv_row_keeps_all_its_cells_however_wide(spark, tmp_path):
     numbers = [str(number) for number in range(130)]
     (tmp_path / "wide.csv").write_text('banner\n"a,""b"",\nc",' + ",".join(numbers) + "\n")
-    rows = rows_of(csv_sheet_rows(spark, str(tmp_path)).select("row_no", "cells"))
+    rows = rows_of(read_csv_sheets(spark, str(tmp_path)).select("row_no", "cells"))
     assert rows == [(1, ["banner", *[None] * 130]), (2, ['a,"b",\nc', *numbers])]
