@@ -8,35 +8,25 @@ piece finds its place from its rank within its length. The packing is thus that
 
 from __future__ import annotations
 
-import re
 import struct
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from formloom.llm.batches import from_texts
 from formloom.llm.columns import reads_columns
 from formloom.llm.ranks import rank_shuffled
-from formloom.llm.vocabulary import in_byte_alphabet, share_tokenizer
+from formloom.llm.token_ids import packed_ids
+from formloom.llm.vocabulary import share_tokenizer
 from formloom.storage import materialize
 
 ID_BYTES = 4
 
-# Unicode's white space and Latin letters. No token reaches from a word into the white space after it, nor from a letter
-# into a full stop or comma.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_SPACED_WORD = re.compile(f"{_PLAIN_WORD.pattern}(?=[{_SPACE}.,])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_LENGTH = 40
-
 
 class Placement(NamedTuple):
     """``per_sequence`` pieces of ``length`` go into each of some consecutive sequences, from ``first_offset`` on."""
@@ -59,8 +49,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
     definition, full = share_tokenizer(docs.sparkSession, tokenizer_path), capacity * ID_BYTES
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids_of, ending = _word_ids(definition.value).__getitem__, struct.pack("<I", end_id)
-        documents = (b"".join(map(ids_of, _SPACED_WORD.findall(text))) + ending for text in texts.to_pylist())
+        documents = (ids + struct.pack("<I", end_id) for ids in packed_ids(texts, definition.value))
         pieces = [[ids[max(end - full, 0) : end] for end in range(len(ids), 0, -full)][::-1] for ids in documents]
         return pa.array(pieces, pa.list_(pa.binary()))
 
@@ -158,32 +147,3 @@ def _match_large(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
                 yield (length, partner), pairs
         if left[length]:
             yield (length,), left[length]
-
-
-class _WordIds(dict):
-    """The packed ids of words with the white space before them. Most words recur, so few reach the tokenizer."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._merged = self._tokenizer.model.tokenize
-
-    def __missing__(self, word: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            # This is a single piece, so it can skip the splitting, which is most of the tokenizer's work.
-            ids = [token.id for token in self._merged(in_byte_alphabet(word))]
-        else:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_CACHED_LENGTH:
-            self[word] = packed
-        return packed
-
-
-@lru_cache(maxsize=1)
-def _word_ids(definition: str) -> _WordIds:
-    """A Python worker keeps its words from one task to the next."""
-    return _WordIds(definition)
