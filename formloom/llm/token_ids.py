@@ -1,7 +1,8 @@
 """The token ids of batches of texts, exactly as a byte-level BPE tokenizer gives them.
 
-No token reaches from a visible character into the white space after it, nor from a letter into a full stop or comma.
-Cut at those places, texts fall into words that can be tokenised on their own, and most of those recur.
+No token reaches from a visible character into the white space after it, and only an added one such as ``<|endoftext|>``
+from a letter into punctuation. Cut at those places, texts fall into words that can be tokenised on their own, and most
+of those recur.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import re
 import struct
 from functools import lru_cache
+from string import punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,9 @@ from formloom.llm.vocabulary import in_byte_alphabet
 # Unicode's white space and Latin letters.
 _SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]")
-_PLAIN_WORD = re.compile(f" ?{_LETTER.pattern}+")
+_PLAIN_WORD = f"^ ?{_LETTER.pattern}+$"
 _MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_LENGTH = 40
+_MAX_CACHED_BYTES = 48
 
 
 def _endings(characters: re.Pattern) -> np.ndarray:
@@ -39,52 +41,66 @@ _ENDS_SPACE, _ENDS_LETTER = _endings(_SPACE), _endings(_LETTER)
 
 def packed_ids(texts: pa.Array, definition: str) -> list[bytes]:
     """Each text's ids as little-endian unsigned 32-bit integers, without special ones added."""
+    tokenizer = _word_tokenizer(definition)
     content = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
     text_edges = offsets_of(pc.binary_length(texts).to_numpy())
     is_edge = np.zeros(len(content) + 1, bool)
-    is_edge[text_edges] = is_edge[_safe_cuts(content)] = True
+    is_edge[text_edges] = is_edge[tokenizer.safe_cuts(content)] = True
     edges = np.flatnonzero(is_edge)
     words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
 
-    encoded, known = words.dictionary_encode(), _word_ids(definition)
-    ids = pa.array([known[word] for word in encoded.dictionary.to_numpy(zero_copy_only=False)], pa.large_binary())
-    by_text = pa.LargeListArray.from_arrays(np.searchsorted(edges, text_edges), ids.take(encoded.indices))
+    encoded = words.dictionary_encode()
+    ids = tokenizer.ids_of(encoded.dictionary).take(encoded.indices)
+    by_text = pa.LargeListArray.from_arrays(np.searchsorted(edges, text_edges), ids)
     return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
-def _safe_cuts(content: np.ndarray) -> np.ndarray:
-    """Places at which a token must begin. Missing one would only make a word longer."""
-    places = np.flatnonzero(content[2:] <= ord(".")) + 2
-    following, ending = content[places], (content[places - 2], content[places - 1])
-    into_space = _ENDS_SPACE[0][following] & ~_ENDS_SPACE[ending]
-    into_stop = ((following == ord(".")) | (following == ord(","))) & _ENDS_LETTER[ending]
-    return places[into_space | into_stop]
-
-
-class _WordIds(dict):
-    """The packed ids of words with the white space before them."""
+class _WordTokenizer:
+    """Tokenises words with the white space before them, and remembers a bounded number of them."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merged = self._tokenizer.model.tokenize
-
-    def __missing__(self, word: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            # This is a single piece, so it can skip the splitting, which is most of the tokenizer's work.
-            ids = [token.id for token in self._merged(in_byte_alphabet(word))]
-        else:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_CACHED_LENGTH:
-            self[word] = packed
-        return packed
+        self._known: dict[str, bytes] = {}
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._opens_word = np.isin(range(256), [*map(ord, set(whitespace + punctuation) - set(added))])
+
+    def safe_cuts(self, content: np.ndarray) -> np.ndarray:
+        """Places in some bytes at which a token must begin. Missing one only makes a word longer."""
+        places = np.flatnonzero(self._opens_word.take(content[2:])) + 2
+        ending = content[places - 2], content[places - 1]
+        return places[_ENDS_LETTER[ending] | _ENDS_SPACE[0][content[places]] & ~_ENDS_SPACE[ending]]
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
+        ids = pa.array(map(self._known.get, words.to_numpy(zero_copy_only=False)), pa.large_binary(), size=len(words))
+        new = words.filter(ids.is_null())
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        spelled, found = new.to_numpy(zero_copy_only=False), np.empty(len(new), object)
+        found[is_plain] = self._merged(spelled[is_plain])
+        found[~is_plain] = self._split_and_merged(spelled[~is_plain])
+
+        if len(self._known) + len(new) > _MAX_CACHED_WORDS:
+            self._known.clear()
+        is_short = pc.binary_length(new).to_numpy() <= _MAX_CACHED_BYTES
+        self._known.update(zip(spelled[is_short], found[is_short]))
+        return pc.replace_with_mask(ids, ids.is_null(), pa.array(found, pa.large_binary()))
+
+    def _split_and_merged(self, words: np.ndarray) -> list[bytes]:
+        return [_packed(self._tokenizer.encode(word, add_special_tokens=False).ids) for word in words]
+
+    def _merged(self, plain_words: np.ndarray) -> list[bytes]:
+        """Each is a single piece, so it can skip the splitting, which is most of the tokenizer's work."""
+        pieces = in_byte_alphabet("\n".join([*plain_words, ""])).split(in_byte_alphabet("\n"))[:-1]
+        return [_packed([token.id for token in tokens]) for tokens in map(self._tokenizer.model.tokenize, pieces)]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
-def _word_ids(definition: str) -> _WordIds:
+def _word_tokenizer(definition: str) -> _WordTokenizer:
     """A Python worker keeps its words from one task to the next."""
-    return _WordIds(definition)
+    return _WordTokenizer(definition)

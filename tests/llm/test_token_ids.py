@@ -1,5 +1,6 @@
 import random
 import sys
+from string import printable
 
 import numpy as np
 import pyarrow as pa
@@ -33,5 +34,9 @@ def test_every_character_before_a_blank_or_a_stop():
     assert_ids_match([f"a{c} b{c}  c{c}.{c},,{c}\n\n{c} " for c in characters])
 
 
+def test_every_ascii_character_after_a_letter_and_around_an_added_token():
+    assert_ids_match([f"it{c}s we{c}re{c}{c} é{c}<|endoftext|>{c}x<|endoftext{c}>" for c in printable])
+
+
 def test_long_texts_with_and_without_places_to_cut():
     assert_ids_match(["слово " * 50_000, "中文" * 20_000, " " * 5000, "a." * 30_000])
