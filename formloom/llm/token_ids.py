@@ -24,7 +24,7 @@ from formloom.llm.vocabulary import in_byte_alphabet
 _SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]")
 _PLAIN_WORD = f"^ ?{_LETTER.pattern}+$"
-_MAX_CACHED_WORDS = 600_000
+_MAX_CACHED_WORDS = 170_000
 _MAX_CACHED_BYTES = 48
 
 
@@ -42,7 +42,7 @@ _ENDS_SPACE, _ENDS_LETTER = _endings(_SPACE), _endings(_LETTER)
 def packed_ids(texts: pa.Array, definition: str) -> list[bytes]:
     """Each text's ids as little-endian unsigned 32-bit integers, without special ones added."""
     tokenizer = _word_tokenizer(definition)
-    content = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    content = b"".join(texts.cast(pa.binary()).to_pylist())
     text_edges = offsets_of(pc.binary_length(texts).to_numpy())
     is_edge = np.zeros(len(content) + 1, bool)
     is_edge[text_edges] = is_edge[tokenizer.safe_cuts(content)] = True
@@ -50,13 +50,17 @@ def packed_ids(texts: pa.Array, definition: str) -> list[bytes]:
     words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
 
     encoded = words.dictionary_encode()
-    ids = tokenizer.ids_of(encoded.dictionary).take(encoded.indices)
+    ids = tokenizer.ids_of(encoded.dictionary, np.bincount(encoded.indices.to_numpy())).take(encoded.indices)
     by_text = pa.LargeListArray.from_arrays(np.searchsorted(edges, text_edges), ids)
     return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 class _WordTokenizer:
-    """Tokenises words with the white space before them, and remembers a bounded number of them."""
+    """Tokenises words with the white space before them.
+
+    It remembers only words that recur within a batch, and a bounded number of them. The others are far more numerous,
+    and would take up memory that a worker keeps through all later stages.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -64,28 +68,30 @@ class _WordTokenizer:
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
         added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self._opens_word = np.isin(range(256), [*map(ord, set(whitespace + punctuation) - set(added))])
+        self._opens_word = np.isin(range(256), [*map(ord, set(whitespace + punctuation) - set(added))]).tobytes()
 
-    def safe_cuts(self, content: np.ndarray) -> np.ndarray:
-        """Places in some bytes at which a token must begin. Missing one only makes a word longer."""
-        places = np.flatnonzero(self._opens_word.take(content[2:])) + 2
-        ending = content[places - 2], content[places - 1]
-        return places[_ENDS_LETTER[ending] | _ENDS_SPACE[0][content[places]] & ~_ENDS_SPACE[ending]]
+    def safe_cuts(self, content: bytes) -> np.ndarray:
+        """Places at which a token must begin. Missing one only makes a word longer."""
+        places = np.flatnonzero(np.frombuffer(content.translate(self._opens_word), bool)[2:]) + 2
+        codes = np.frombuffer(content, np.uint8)
+        ending = codes[places - 2], codes[places - 1]
+        return places[_ENDS_LETTER[ending] | (_ENDS_SPACE[0][codes[places]] & ~_ENDS_SPACE[ending])]
 
-    def ids_of(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words."""
+    def ids_of(self, words: pa.Array, uses: np.ndarray) -> pa.Array:
+        """The packed ids of distinct words, which have so many ``uses`` in their batch."""
         ids = pa.array(map(self._known.get, words.to_numpy(zero_copy_only=False)), pa.large_binary(), size=len(words))
-        new = words.filter(ids.is_null())
+        is_new = ids.is_null().to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
         is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         spelled, found = new.to_numpy(zero_copy_only=False), np.empty(len(new), object)
         found[is_plain] = self._merged(spelled[is_plain])
         found[~is_plain] = self._split_and_merged(spelled[~is_plain])
 
-        if len(self._known) + len(new) > _MAX_CACHED_WORDS:
+        is_worth_keeping = (uses[is_new] > 1) & (pc.binary_length(new).to_numpy() <= _MAX_CACHED_BYTES)
+        if len(self._known) + is_worth_keeping.sum() > _MAX_CACHED_WORDS:
             self._known.clear()
-        is_short = pc.binary_length(new).to_numpy() <= _MAX_CACHED_BYTES
-        self._known.update(zip(spelled[is_short], found[is_short]))
-        return pc.replace_with_mask(ids, ids.is_null(), pa.array(found, pa.large_binary()))
+        self._known.update(zip(spelled[is_worth_keeping], found[is_worth_keeping]))
+        return pc.replace_with_mask(ids, is_new, pa.array(found, pa.large_binary()))
 
     def _split_and_merged(self, words: np.ndarray) -> list[bytes]:
         return [_packed(self._tokenizer.encode(word, add_special_tokens=False).ids) for word in words]

@@ -7,7 +7,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from formloom.llm import token_ids
 from formloom.llm.token_ids import packed_ids
+from tests.llm.corpus import prose
 from tests.llm.test_token_counts import DEFINITION, FRAGMENTS, TEXTS, library_ids
 
 
@@ -38,5 +40,12 @@ def test_every_ascii_character_after_a_letter_and_around_an_added_token():
     assert_ids_match([f"it{c}s we{c}re{c}{c} é{c}<|endoftext|>{c}x<|endoftext{c}>" for c in printable])
 
 
+def test_ids_stay_the_same_while_words_are_remembered_and_forgotten(monkeypatch):
+    monkeypatch.setattr(token_ids, "_MAX_CACHED_WORDS", 50)
+    rng = random.Random(9)
+    for _ in range(20):
+        assert_ids_match([prose(rng, 300) for _ in range(3)])
+
+
 def test_long_texts_with_and_without_places_to_cut():
     assert_ids_match(["слово " * 50_000, "中文" * 20_000, " " * 5000, "a." * 30_000])
