@@ -4,18 +4,26 @@ Put every text's n-grams in one order, the rarest in the crowd first. Two texts
 from their first common n-gram on. So that n-gram must come early in both, and the later it comes, the smaller the other
 text must be. Pages that have only a template in common thus never meet. See Xiao et al., "Efficient similarity joins
 for near duplicate detection".
+
+A crowd has most of its n-grams in common. So its texts are taken in parts of bounded size, and an n-gram is counted and
+looked up once for each part, not for each text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from formloom.llm.batches import from_texts, list_array
+from formloom.llm.batches import list_array, ship_package, small_batches
 from formloom.llm.minhash import Similarity, gram_sets
 from formloom.operators.joins import lookup_join
+from formloom.operators.rows import stack
 from formloom.storage import materialize
 
 # Whether an entry could be like one of some others, which have these ``EXTREMES``.
@@ -23,6 +31,9 @@ MAY_MEET = "smallest <= reach AND size <= furthest"
 EXTREMES = ("min(size) AS smallest", "max(reach) AS furthest")
 
 _ROUNDING = 1e-6
+_PART_TEXTS = 256
+_TEXT_FIELDS = {"vertex": pa.int64(), "bytes": pa.int32(), "grams": pa.list_(pa.int64())}
+_PART_ROWS = pa.schema({"part": pa.int64(), **_TEXT_FIELDS, "bucket": pa.int64(), "uses": pa.int64()})
 
 
 def prefix_buckets(crowd: DataFrame, similarity: Similarity) -> DataFrame:
@@ -32,24 +43,58 @@ def prefix_buckets(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     bucket can have, and the bucket's least vertex as ``home``. Entries that can't have a partner are left out.
     """
 
-    def shingle(texts: pa.Array) -> pa.Array:
-        sets = gram_sets(texts, similarity.n)
-        return list_array(np.concatenate(sets).view(np.int64), np.array([len(grams) for grams in sets]))
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in (batch.slice(i, _PART_TEXTS) for batch in batches for i in range(0, len(batch), _PART_TEXTS)):
+            for part in small_batches(run["text"]):
+                yield from _shingled(run[part], similarity.n)
 
-    sets = crowd.select("vertex", "bytes", from_texts(crowd.sparkSession, shingle, "ARRAY<BIGINT>").alias("grams"))
-    sets = materialize(sets.withColumn("size", F.size("grams")), "crowd-grams")
-    uses = sets.selectExpr("vertex", "bytes", "size", "explode(grams) AS bucket")
-    recurring = materialize(uses.groupBy("bucket").count().where("count > 1"), "recurring-grams")
-    shared = lookup_join(uses, recurring, ["bucket"], "inner", spread_by=["vertex"]).groupBy("vertex", "bytes", "size")
+    def take_prefixes(part: pa.Table) -> pa.Table:
+        return _prefixes(part, similarity.threshold)
 
-    # Counted from the commonest, an n-gram's place is how many are left from it on.
-    ordered = shared.agg(F.expr("sort_array(collect_list(struct(count, bucket)), false).bucket AS commonest_first"))
-    least_overlap = F.greatest(F.ceil(F.col("size") * similarity.threshold - _ROUNDING), F.lit(1)).cast("int")
-    prefixes = ordered.select("*", F.posexplode(F.slice("commonest_first", least_overlap, F.col("size"))))
-    both_sizes = (least_overlap + F.col("pos")) * (1 + 1 / similarity.threshold)
-    reach = F.floor(both_sizes - F.col("size") + _ROUNDING).alias("reach")
-    entries = materialize(prefixes.select("vertex", "bytes", F.col("col").alias("bucket"), "size", reach), "prefixes")
+    ship_package(crowd.sparkSession)
+    shingled = crowd.select("vertex", "bytes", "text").mapInArrow(shingle, from_arrow_schema(_PART_ROWS))
+    shingled = materialize(shingled, "crowd-grams")
+    sets = shingled.where("vertex IS NOT NULL").select("part", *_TEXT_FIELDS)
+    held = shingled.where("vertex IS NULL").select("part", "bucket", "uses")
+    counted = held.groupBy("bucket").agg(F.sum("uses").alias("count"))
+    recurring = materialize(counted.where("count > 1"), "recurring-grams")
+    parts = stack([sets, lookup_join(held.drop("uses"), recurring, ["bucket"], "inner", spread_by=["part"])])
+    schema = "vertex LONG, bytes INT, bucket LONG, size INT, reach LONG"
+    entries = materialize(parts.groupBy("part").applyInArrow(take_prefixes, schema), "prefixes")
 
     buckets = entries.groupBy("bucket").agg(*map(F.expr, ("min(vertex) AS home", "count(*) AS members", *EXTREMES)))
     met = lookup_join(entries, buckets.where("members > 1"), ["bucket"], "inner", spread_by=["vertex"])
     return met.where(MAY_MEET).select(*entries.columns, "home")
+
+
+def _shingled(part: pa.RecordBatch, n: int) -> Iterator[pa.RecordBatch]:
+    """A row for each text with its n-grams, and one for each distinct n-gram with its uses in the part."""
+    sets = gram_sets(part["text"], n)
+    grams = np.concatenate(sets).view(np.int64)
+    texts = {"vertex": part["vertex"], "bytes": part["bytes"], "grams": list_array(grams, np.array([*map(len, sets)]))}
+    distinct, uses = np.unique(grams, return_counts=True)
+    for own, n_rows in (texts, len(part)), ({"bucket": distinct, "uses": uses}, len(distinct)):
+        named = own | {"part": pa.repeat(part["vertex"][0], n_rows)}
+        yield pa.record_batch([named.get(field.name, pa.nulls(n_rows, field.type)) for field in _PART_ROWS], _PART_ROWS)
+
+
+def _prefixes(part: pa.Table, threshold: float) -> pa.Table:
+    """The entries of a part's texts, given the crowd's ``count`` for each of their n-grams that recurs."""
+    texts, counted = (part.filter(part[name].is_valid()) for name in ("vertex", "count"))
+    commonest_first = counted.sort_by([("count", "descending"), ("bucket", "descending")])["bucket"].combine_chunks()
+    grams = texts["grams"].combine_chunks()
+    shared = pa.table({"text": pc.list_parent_indices(grams), "rank": pc.index_in(grams.flatten(), commonest_first)})
+    shared = shared.drop_null().sort_by([("text", "ascending"), ("rank", "ascending")])
+
+    # Counted from the commonest, an n-gram's place in its text is how many are left from it on.
+    text_no = shared["text"].to_numpy()
+    left = np.arange(len(text_no)) - np.searchsorted(text_no, text_no) + 1
+    size = pc.list_value_length(grams).to_numpy()[text_no]
+    entries = {
+        "vertex": texts["vertex"].take(text_no),
+        "bytes": texts["bytes"].take(text_no),
+        "bucket": commonest_first.take(shared["rank"]),
+        "size": size,
+        "reach": np.floor(left * (1 + 1 / threshold) - size + _ROUNDING).astype(np.int64),
+    }
+    return pa.table(entries).filter(left >= size * threshold - _ROUNDING)
