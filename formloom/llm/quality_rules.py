@@ -27,6 +27,7 @@ _LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _N_CLASSES = 6
 _WORDS_PER_STEP = 4
 _SYMBOLS = "#*$%&|<>"
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -58,20 +59,66 @@ def fit_references(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     language, which may be any, get no common words. Each row also has its ``reference_words``, and the character shares
     of the whole corpus as ``corpus_shares``.
     """
-    split = computed_once(columns.only(docs, "text", "lang"), words=columns.words())
-    long_enough = split.where(F.size("words") >= max(limits.min_words, 1))
+    long_enough = _long_enough(docs, limits)
     parts = run_together(
         docs.sparkSession,
         {
-            "characters": lambda: materialize(_usual_characters(long_enough), "usual-characters"),
-            "words": lambda: materialize(_usual_words(long_enough, limits.common_words), "usual-words"),
+            "characters": lambda: _usual_characters(_with_char_counts(long_enough)),
+            "words": lambda: _usual_words(long_enough, limits.common_words),
         },
     )
-    languages, n_docs = parts["characters"].withColumn("own", _shares(F.col("medians"))), F.col("n_docs")
+    return _references(parts["characters"], parts["words"], limits)
+
+
+@columns.reads_columns("doc_id", "text", "lang")
+def apply_quality_rules(docs: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """Add each document's counts, ``base_failed``, ``kept``, ``char_distance`` and ``word_distance``.
+
+    The counts are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, of ``#*$%&|<>``;
+    ``n_dup_lines``, the lines with a word that equal an earlier line; and ``n_repeat_words``, the words in any
+    three-word window that occurs more than once. A text without words has no distances. In a language without a
+    reference, characters are held against the whole corpus and the word distance is null, which counts against nobody.
+    Null is a language like any other. The ``references`` must have been fitted with as many ``common_words``.
+    """
+    return _judged(_measured(docs, references, limits), docs.columns, references, limits)
+
+
+@columns.reads_columns("doc_id", "text", "lang")
+def judge_corpus(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """``apply_quality_rules`` against the corpus's own references, without the ``text``.
+
+    Each document's counts are stored and serve both the references and its verdict, which saves a pass over the texts.
+    """
+    words = _usual_words(_long_enough(docs, limits), limits.common_words)
+    measured = materialize(_measured(docs, words, limits).drop("text"), "document-counts")
+    characters = _usual_characters(measured.where(F.col("n_words") >= max(limits.min_words, 1)))
+    return _judged(measured, docs.drop("text").columns, _references(characters, words, limits), limits)
+
+
+def js_distance(counts: Column, shares: Column) -> Column:
+    """The Jensen-Shannon distance between a histogram of counts and one of shares."""
+
+    def towards_middle(own: Column, other: Column) -> Column:
+        return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(0.0)
+
+    terms = F.zip_with(_shares(counts), shares, lambda p, q: towards_middle(p, q) + towards_middle(q, p))
+    return F.sqrt(F.abs(_total(terms)) / 2)
+
+
+def _long_enough(docs: DataFrame, limits: QualityLimits) -> DataFrame:
+    return _with_words(columns.only(docs, "text", "lang")).where(F.col("n_words") >= max(limits.min_words, 1))
+
+
+def _with_words(docs: DataFrame) -> DataFrame:
+    return computed_once(docs, words=columns.words()).withColumn("n_words", F.size("words").cast("long"))
+
+
+def _references(characters: DataFrame, words: DataFrame, limits: QualityLimits) -> DataFrame:
+    languages, n_docs = characters.withColumn("own", _shares(F.col("medians"))), F.col("n_docs")
     overall = languages.agg(*(F.sum(F.col("own")[i] * n_docs) / F.sum(n_docs) for i in range(_N_CLASSES))).first()
     corpus_shares, trust = F.lit(list(overall)).cast("array<double>"), n_docs / (n_docs + limits.prior_documents)
     return materialize(
-        languages.join(parts["words"], "lang", "left").select(
+        languages.join(words, "lang", "left").select(
             "lang",
             F.zip_with("own", corpus_shares, lambda own, usual: trust * own + (1 - trust) * usual).alias("char_shares"),
             corpus_shares.alias("corpus_shares"),
@@ -83,38 +130,31 @@ def fit_references(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     )
 
 
-@columns.reads_columns("doc_id", "text", "lang")
-def apply_quality_rules(docs: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """Add each document's counts, ``base_failed``, ``kept``, ``char_distance`` and ``word_distance``.
-
-    The counts are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, of ``#*$%&|<>``;
-    ``n_dup_lines``, the lines with a word that equal an earlier line; and ``n_repeat_words``, the words in any
-    three-word window that occurs more than once. A text without words has no distances. In a language without a
-    reference, characters are held against the whole corpus and the word distance is null, which counts against nobody.
-    Null is a language like any other. The ``references`` must have been fitted with as many ``common_words``.
-    """
-    overall = references.select("corpus_shares").first()
-    joined = lookup_join(docs, references.drop("corpus_shares"), ["lang"], spread_by=["doc_id"], nulls_match=True)
-    joined = joined.withColumn("char_shares", F.coalesce("char_shares", F.lit(overall and overall.corpus_shares)))
-    split = _with_char_counts(computed_once(joined, words=columns.words()))
+def _measured(docs: DataFrame, languages: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Add all that a verdict needs from the text, given the ``common_words`` of the ``languages``."""
+    common = languages.select("lang", "common_words")
+    split = _with_char_counts(_with_words(lookup_join(docs, common, ["lang"], spread_by=["doc_id"], nulls_match=True)))
     hashed = computed_once(
-        split,
-        hashes=F.expr("transform(words, word -> xxhash64(word))"),
-        n_words=F.size("words").cast("long"),
-        n_symbols=_count_unusual(_SYMBOLS),
+        split, hashes=F.expr("transform(words, word -> xxhash64(word))"), n_symbols=_count_unusual(_SYMBOLS)
     )
-    measured = computed_once(
-        _with_repeats(_with_word_counts(hashed, limits.common_words)),
+    counted = _with_repeats(_with_word_counts(hashed, limits.common_words))
+    return counted.select(*docs.columns, *(F.col(name).cast("long") for name in _COUNTS), "char_counts", "word_counts")
+
+
+def _judged(measured: DataFrame, carried: list[str], references: DataFrame, limits: QualityLimits) -> DataFrame:
+    overall = references.select("corpus_shares").first()
+    joined = lookup_join(measured, references.drop("corpus_shares"), ["lang"], spread_by=["doc_id"], nulls_match=True)
+    compared = computed_once(
+        joined.withColumn("char_shares", F.coalesce("char_shares", F.lit(overall and overall.corpus_shares))),
         char_distance=F.when(F.col("n_words") > 0, js_distance(F.col("char_counts"), F.col("char_shares"))),
         word_distance=F.when(F.col("n_words") > 0, js_distance(F.col("word_counts"), F.col("word_shares"))),
     )
     repetitive = 100 * F.col("n_repeat_words").cast("long") > limits.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < limits.min_words) | repetitive
     strays = _strays("char", limits.max_char_distance, limits) | _strays("word", limits.max_word_distance, limits)
-    return measured.select(
-        *docs.columns,
-        "n_words",
-        *(F.col(name).cast("long") for name in ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+    return compared.select(
+        *carried,
+        *_COUNTS,
         base_failed.alias("base_failed"),
         (~base_failed & ~strays).alias("kept"),
         "char_distance",
@@ -122,16 +162,6 @@ def apply_quality_rules(docs: DataFrame, references: DataFrame, limits: QualityL
     )
 
 
-def js_distance(counts: Column, shares: Column) -> Column:
-    """The Jensen-Shannon distance between a histogram of counts and one of shares."""
-
-    def towards_middle(own: Column, other: Column) -> Column:
-        return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(0.0)
-
-    terms = F.zip_with(_shares(counts), shares, lambda p, q: towards_middle(p, q) + towards_middle(q, p))
-    return F.sqrt(F.abs(_total(terms)) / 2)
-
-
 def _strays(kind: str, limit: float, limits: QualityLimits) -> Column:
     counts = F.col(f"{kind}_counts")
     scarcity = F.try_divide(F.lit(1), _total(counts)) + (1 / F.col("reference_words") if kind == "word" else 0)
@@ -140,13 +170,13 @@ def _strays(kind: str, limit: float, limits: QualityLimits) -> Column:
 
 
 def _usual_characters(docs: DataFrame) -> DataFrame:
-    counted = _with_char_counts(docs)
+    counted = docs.select("lang", "n_words", "char_counts", _total(F.col("char_counts")).alias("n_chars"))
     # In whole thousandths, the exact median needs a bounded number of counters.
     medians = (F.median(F.expr(f"int(rint(1e3 * char_counts[{i}] / n_chars))")) for i in range(_N_CLASSES))
     # Half a thousandth is what rounding can hide.
     smoothed = F.array(*(median + 0.5 for median in medians))
-    sizes = F.count("*").alias("n_docs"), F.sum(F.size("words")).alias("n_words")
-    return counted.groupBy("lang").agg(smoothed.alias("medians"), *sizes)
+    sizes = F.count("*").alias("n_docs"), F.sum("n_words").alias("n_words")
+    return materialize(counted.groupBy("lang").agg(smoothed.alias("medians"), *sizes), "usual-characters")
 
 
 def _usual_words(docs: DataFrame, how_many: int) -> DataFrame:
@@ -156,7 +186,7 @@ def _usual_words(docs: DataFrame, how_many: int) -> DataFrame:
     plain = uses.where(F.when(F.col("count") > 0, F.col("word").rlike(rf"^[{_LETTERS}]+\z")))
     common = plain.withColumn("place", place).where(F.col("place") <= how_many)
     ranked = common.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(place, word, count))) AS ranked"))
-    return ranked.selectExpr("lang", "ranked.word AS common_words", "ranked.count AS uses")
+    return materialize(ranked.selectExpr("lang", "ranked.word AS common_words", "ranked.count AS uses"), "usual-words")
 
 
 def _with_char_counts(docs: DataFrame) -> DataFrame:

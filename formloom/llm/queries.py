@@ -12,7 +12,7 @@ from formloom.llm.lexical_search import build_index, search
 from formloom.llm.license_rules import BASE_SIGNATURES
 from formloom.llm.license_scan import labels_of, scan_licenses
 from formloom.llm.quality_classifier import fit_quality_model, score_quality
-from formloom.llm.quality_rules import apply_quality_rules, fit_references
+from formloom.llm.quality_rules import judge_corpus
 from formloom.llm.sharding import assign_shards
 from formloom.llm.token_counts import count_tokens
 from formloom.llm.toxicity import score_toxicity
@@ -41,8 +41,7 @@ def stratified_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's counts, its distances from what is usual in its language, and whether it is kept."""
-    docs = recipe.spread(_documents(spark, corpus_dir, "lang"))
-    return apply_quality_rules(docs, fit_references(docs)).drop("text", "lang")
+    return judge_corpus(recipe.spread(_documents(spark, corpus_dir, "lang"))).drop("lang")
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from formloom.llm.quality_rules import apply_quality_rules, fit_references
+from formloom.llm.quality_rules import apply_quality_rules, fit_references, judge_corpus
 from tests.llm.corpus import assert_clashes_survive, odd_documents, prose, records, with_clashes, words_of
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, written_plans
 
 RNG = random.Random(3)
 CLEAN = [(i, prose(RNG, RNG.randrange(50, 400), lang), lang) for i, lang in enumerate(["en", "de"] * 40)]
@@ -146,5 +146,16 @@ def test_filtering_on_the_verdict_neither_splits_the_text_again_nor_shuffles_it(
     assert plan.count("array_remove(split(") == 1 and "hashpartitioning" not in plan
 
 
+def test_a_corpus_is_judged_by_its_own_references_in_two_passes_over_its_texts(table):
+    docs = table([*CLEAN, *((i, text, "en") for i, text in JUNK.items()), *odd_documents()])
+    with written_plans() as plans:
+        judged = judge_corpus(with_clashes(docs))
+    assert sum(plan.count("array_remove(split(") for plan in [*plans, plan_of(judged)]) == 2
+    assert_clashes_survive(records(judged), "n_words", "kept")
+    expected = apply_quality_rules(docs, fit_references(docs)).drop("text")
+    assert_same_rows(rows_of(judged.select(*expected.columns)), rows_of(expected))
+
+
 def test_an_empty_table(table):
+    assert rows_of(judge_corpus(table([]))) == []
     assert rows_of(apply_quality_rules(table([]), fit_references(table([])))) == []
