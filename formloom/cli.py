@@ -24,7 +24,7 @@ from formloom.jobs.clean_layer import CleanLayer
 from formloom.jobs.delta import export_changes
 from formloom.jobs.erase import erase_withdrawn, files_to_destroy
 from formloom.jobs.export import OUTPUTS, export_clean_layer
-from formloom.jobs.extract import KEY_RANGES, extract_clinic, refresh_clinic
+from formloom.jobs.extract import KEY_RANGES, extract_clinic, extract_sound_uploads, refresh_clinic
 from formloom.jobs.land import SHEET_TABLES, USUAL_LAYOUTS, land_files, sheet_outcomes
 from formloom.jobs.ledger import LedgerStore
 from formloom.jobs.undeclared import NULL_TOKENS, land_undeclared
@@ -143,6 +143,13 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return extract_clinic(database, Folder(spark, args.snapshots), args.day)
 
 
+def _extract_uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Make a dated snapshot of the sites' sound SQLite uploads, and show why the others were rejected."""
+    uploads = SqliteUploads(args.uploads, split=args.split)
+    audit = extract_sound_uploads(uploads, Folder(spark, args.snapshots), args.day)
+    return audit.orderBy("accepted", "upload", "source_table")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take the next dated snapshot of the clinic database, and record which rows have changed since the last."""
     database, previous = args.jdbc or SqliteDatabase([args.sqlite]), Snapshot(spark, args.previous)
@@ -265,6 +272,12 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--jdbc", type=JdbcDatabase, metavar="URL")
     extract.add_argument("--split", action="store_true", help="a SQLite file may hold only some of the tables")
 
+    uploads = command("extract-uploads", _extract_uploads)
+    uploads.add_argument("uploads", help="folder of the sites' SQLite files")
+    uploads.add_argument("snapshots", help="folder in which the dated snapshot is made")
+    uploads.add_argument("--day", type=date.fromisoformat, default=date.today(), help="default: today")
+    uploads.add_argument("--split", action="store_true", help="a file may hold only some of the tables")
+
     refresh = command("refresh", _refresh)
     refresh.add_argument("previous", help="the last snapshot's folder")
     refresh.add_argument("snapshots", help="folder in which the dated snapshot is made")
