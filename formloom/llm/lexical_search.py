@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formloom.llm.batches import from_texts, hash_strings, list_array, offsets_of
 from formloom.llm.columns import only
 from formloom.llm.max_sketch import CELLS_PER_TERM, MAX_IMPACT, Documents, QueryBlock, best_documents, fold
 from formloom.llm.terms import count_terms, terms_of
+from formloom.operators import sizes
 from formloom.operators.ordered import number_rows
 from formloom.operators.rows import stack
 from formloom.storage import materialize
@@ -62,8 +63,13 @@ class SearchIndex:
     n_docs: int
 
 
-def build_index(docs: DataFrame, scoring: Bm25 = Bm25(), cells_per_term: float = CELLS_PER_TERM) -> SearchIndex:
-    """Index every whole text, in the shared folder. The texts are read twice and never shuffled.
+def build_index(
+    docs: DataFrame, scoring: Bm25 = Bm25(), cells_per_term: float = CELLS_PER_TERM, path: str | None = None
+) -> SearchIndex:
+    """Index every whole text. The texts are read twice and never shuffled.
+
+    The index is kept at ``path``, which must not exist yet, for ``open_index``. Without one it lies in the shared
+    folder until the application ends.
 
     A text without terms, such as a null one, can't be found and counts in no statistic. Rows that repeat an id, or have
     none, are documents of their own. Fewer ``cells_per_term`` make searches slower, but never change their result.
@@ -81,7 +87,21 @@ def build_index(docs: DataFrame, scoring: Bm25 = Bm25(), cells_per_term: float =
 
     entry = from_texts(spark, describe, "STRUCT<terms: ARRAY<BIGINT>, impacts: ARRAY<INT>, sketch: BINARY>")
     rows = docs.select("doc_id", entry.alias("entry")).select("doc_id", "entry.*").where("size(terms) > 0")
-    return SearchIndex(materialize(rows, "search-index"), n_docs)
+    if path is None:
+        return SearchIndex(materialize(rows, "search-index"), n_docs)
+    rows.withMetadata("sketch", {"n_docs": n_docs}).write.parquet(path)
+    return open_index(spark, path)
+
+
+def open_index(spark: SparkSession, path: str) -> SearchIndex:
+    """An index that ``build_index`` has kept. One that has lost or gained a file would rank wrongly, and is refused."""
+    rows = spark.read.parquet(path)
+    n_docs = rows.schema[-1].metadata.get("n_docs")
+    if n_docs is None:
+        raise ValueError(f"{path} is not a search index")
+    if (found := rows.count()) != n_docs:
+        raise ValueError(f"{path} holds {found} documents, but {n_docs} were indexed")
+    return SearchIndex(rows, n_docs)
 
 
 def search(index: SearchIndex, queries: DataFrame, k: int = 10, block_queries: int = BLOCK_QUERIES) -> DataFrame:
@@ -90,7 +110,8 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10, block_queries: i
     These are exactly each query's ``k`` highest scores above 0, equal ones by ascending id with nulls last. A score
     sums weight times impact over the query's terms, repeats included. A term that ``df`` of ``N`` documents have weighs
     ``floor(1000 * ln((2N + 2) / (2df + 1)))``. Every row is a query, even if it repeats an id or has none; one without
-    a known term finds nothing. The index is read twice for each block of at most ``block_queries``.
+    a known term finds nothing. The index's terms are read once for the weights of all queries, and the index itself
+    once for each block of at most ``block_queries``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -101,14 +122,16 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10, block_queries: i
     n_queries, n_terms = numbered.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     n_blocks = math.ceil(max(n_queries / block_queries, min(n_terms / BLOCK_TERMS, n_queries), 1))
     dealt = numbered.withColumn("query_no", F.expr(f"place DIV {n_blocks}"))
+    rarities = _rarities(index, numbered)
     return stack(
-        _search_block(index, dealt.where(F.col("place") % n_blocks == block), n_queries // n_blocks + 1, k)
+        _search_block(index, rarities, dealt.where(F.col("place") % n_blocks == block), n_queries // n_blocks + 1, k)
         for block in range(n_blocks)
     )
 
 
-def _search_block(index: SearchIndex, queries: DataFrame, n_queries: int, k: int) -> DataFrame:
-    weighted = _weighted_terms(index, queries).toArrow().sort_by("query_no")
+def _search_block(index: SearchIndex, rarities: DataFrame, queries: DataFrame, n_queries: int, k: int) -> DataFrame:
+    known = rarities.join(F.broadcast(queries.select("query_no", F.inline("entries"))), "term")
+    weighted = known.selectExpr("query_no", "term", "rarity * repeats AS weight").toArrow().sort_by("query_no")
     block = QueryBlock(n_queries, *(column.to_numpy() for column in weighted.columns))
     shared = queries.sparkSession.sparkContext.broadcast(block)
 
@@ -125,13 +148,19 @@ def _search_block(index: SearchIndex, queries: DataFrame, n_queries: int, k: int
     return found
 
 
-def _weighted_terms(index: SearchIndex, block: DataFrame) -> DataFrame:
-    """``query_no``, ``term`` and ``weight`` for the terms of one block that some document has, counted over all."""
-    entries = block.select("query_no", F.inline("entries"))
-    held = index.rows.select(F.explode("terms").alias("term")).join(F.broadcast(entries), "term", "semi")
+def _rarities(index: SearchIndex, queries: DataFrame) -> DataFrame:
+    """The ``rarity`` of each ``term`` of the queries that some document has.
+
+    If the queries are too large to broadcast, all terms are counted before the join, which so meets no hot key.
+    """
+    asked = queries.select(F.explode("entries.term").alias("term"))
+    held = index.rows.select(F.explode("terms").alias("term"))
+    if sizes.fits_broadcast(asked):
+        counted = held.join(F.broadcast(asked), "term", "semi").groupBy("term").count()
+    else:
+        counted = held.groupBy("term").count().join(asked.distinct(), "term")
     rarity = F.floor(1000 * F.ln(float(2 * index.n_docs + 2) / (2 * F.col("count") + 1)))
-    weighted = held.groupBy("term").count().join(F.broadcast(entries), "term")
-    return weighted.select("query_no", "term", (rarity * F.col("repeats")).alias("weight"))
+    return materialize(counted.select("term", rarity.alias("rarity")), "term-rarities")
 
 
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

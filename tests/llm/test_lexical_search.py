@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from formloom.llm.lexical_search import Bm25, build_index, search
+from formloom.llm.lexical_search import Bm25, build_index, open_index, search
 from formloom.llm.max_sketch import Documents, QueryBlock, best_documents
 from tests.llm.corpus import odd_documents, prose, with_clashes
 from tests.support import in_order, rows_of, written_plans
@@ -92,6 +92,28 @@ def test_only_counts_and_winners_are_shuffled(table):
     assert "Exchange" not in plans[0] and plans[-1].count("Exchange hashpartitioning") == 1
 
 
+def test_terms_are_counted_once_however_many_blocks_there_are(table, index):
+    with written_plans() as plans:
+        found = search(index, table(QUERIES[:6], ITEMS), block_queries=2)
+    assert rows_of(found) == by_brute_force(DOCS, QUERIES[:6], 10)
+    assert [sum(step in plan for plan in plans) for step in ("explode(terms", "MapInArrow")] == [1, 3]
+
+
+def test_a_kept_index_serves_later_searches_unless_it_has_lost_a_file(spark, table, tmp_path):
+    path = tmp_path / "index"
+    build_index(table(DOCS[:300]).repartition(3), Bm25(12, 40), path=str(path))
+    found = search(open_index(spark, str(path)), table(QUERIES, ITEMS))
+    assert rows_of(found) == by_brute_force(DOCS[:300], QUERIES, 10, k1=12, b=40)
+    with pytest.raises(ValueError, match="but 300 were indexed"):
+        open_index(spark, str(min(path.glob("part-*"))))
+
+
+def test_an_empty_index_can_be_kept_and_another_table_is_no_index(spark, table, tmp_path):
+    assert rows_of(search(build_index(table([]), path=str(tmp_path / "index")), table(QUERIES[:1], ITEMS))) == []
+    with pytest.raises(ValueError, match="not a search index"):
+        open_index(spark, table(DOCS[:1]).inputFiles()[0])
+
+
 @pytest.mark.parametrize("docs, queries", [([], QUERIES[:3]), (DOCS[:3], []), ([(1, None), (2, "...")], QUERIES[:3])])
 def test_nothing_to_find_or_nothing_asked(table, docs, queries):
     found = search(build_index(table(docs)), table(queries, ITEMS))
