@@ -31,6 +31,11 @@ from formloom.storage import listed_paths, materialize_observing
 WORKBOOK_NAMES = "[!~]*.[xX][lL]{[sS],[sS][xXmMbB]}"
 
 _DAY_ZERO = datetime(1899, 12, 30)
+_DAYS_TO_1904 = (datetime(1904, 1, 1) - _DAY_ZERO).days
+# The built-in number formats of Open XML that show a calendar date, and not just a time.
+_DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
+# In the code of a number format, what is no placeholder: quoted or escaped text, colours and locales, and AM/PM.
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?![hs]+\])[^]]*\]|am/pm')
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _ROWS = {"file_name": pa.string(), "sheet": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
 _SCHEMA = pa.schema(_ROWS | {"sheet_no": pa.int32(), "row_count": pa.int64(), "error": pa.string()})
@@ -49,7 +54,8 @@ def read_workbooks(
     A row counts if something is stored in it, be it empty text, and not if it is merely formatted.
 
     Cells are the text that the file stores, so a formula is its last result and a merged cell shows in its top row
-    only. A date is its day number, even where the file spells it out, as strict Open XML does. An empty cell or an
+    only. A date is its day number since 1899-12-30, even where the file spells it out, as strict Open XML does, or
+    counts from 1904, as those from older Macs do; there, dates are told by their cells' formats. An empty cell or an
     error value is null. An unreadable file is an error.
     """
     return _decoded(_files(spark, path, pattern), sheets, header_row=None).select(*_ROWS)
@@ -94,7 +100,24 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
         elapsed = datetime.fromisoformat(dated).replace(tzinfo=None) - _DAY_ZERO
         return str(elapsed / timedelta(days=1)).removesuffix(".0")
 
-    def cells_of(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    def shows_date(format_id: str, codes: dict[str, str]) -> bool:
+        if format_id not in codes:
+            return int(format_id) in _DATE_FORMAT_IDS
+        letters = set(_FORMAT_LITERAL.sub("", codes[format_id].lower()))
+        # Beside hours or seconds, an m stands for minutes.
+        return bool(letters & {"d", "y"}) or ("m" in letters and not letters & {"h", "s"})
+
+    def styles_from_1904(archive: zipfile.ZipFile, book: ElementTree.Element, file_name: str) -> set[str]:
+        if not any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr")):
+            return set()
+        if "xl/styles.xml" not in archive.namelist():
+            raise ValueError(f"{file_name} counts days from 1904, but has no formats that tell its dates from numbers")
+        styles = ElementTree.fromstring(archive.read("xl/styles.xml"))
+        codes = {own.attrib["numFmtId"]: own.attrib["formatCode"] for own in styles.iterfind("{*}numFmts/{*}numFmt")}
+        format_ids = (style.get("numFmtId", "0") for style in styles.iterfind("{*}cellXfs/{*}xf"))
+        return {str(place) for place, format_id in enumerate(format_ids) if shows_date(format_id, codes)}
+
+    def cells_of(row: ElementTree.Element, shared: list[str], from_1904: set[str]) -> list[str | None]:
         cells: list[str | None] = []
         namespace = row.tag.removesuffix("row")
         for cell in row.findall(f"{namespace}c"):
@@ -109,6 +132,8 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
                 value = shared[int(value)]
             elif kind == "d" and value:
                 value = day_number(value)
+            elif kind in (None, "n") and value and cell.get("s", "0") in from_1904:
+                value = str(float(value) + _DAYS_TO_1904).removesuffix(".0")
             cells += [None] * (column_no - 1 - len(cells)) + [value if value and kind != "e" else None]
         return cells
 
@@ -132,8 +157,7 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
             links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
             parts = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"]).lstrip("/") for link in links}
             book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-            if any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr")):
-                raise ValueError(f"{file_name} counts days from 1904, which would put its dates four years early")
+            from_1904 = styles_from_1904(archive, book, file_name)
             if not (listed := book.findall("{*}sheets/{*}sheet")):
                 raise ValueError(f"{file_name} has no sheets")
             for place, sheet in enumerate(listed):
@@ -145,7 +169,7 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
                 for row_no, row in stored_rows(archive.open(parts[link_id])):
                     row_count += inspecting and row_no > header_row
                     if chosen:
-                        yield file_name, name, row_no, cells_of(row, shared), place, None, None
+                        yield file_name, name, row_no, cells_of(row, shared, from_1904), place, None, None
                 if inspecting:
                     yield file_name, name, None, None, place, row_count, None
 

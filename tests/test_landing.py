@@ -83,8 +83,8 @@ def test_sqlite_cells_land_as_text_in_the_order_of_insertion(spark, tmp_path):
 def test_only_tasks_scan_sqlite_tables(spark, tmp_path, monkeypatch):
     names = CLINIC_TABLES["pacientes"].names
     files = [write_sqlite(tmp_path / f"{n}.sqlite", "pacientes", names, [names] * n) for n in (0, 2, 5)]
-    asked, ask = [], sqlite_source._ask
-    monkeypatch.setattr(sqlite_source, "_ask", lambda uri, sql: asked.append(sql) or ask(uri, sql))
+    asked, ask = [], sqlite_source.ask
+    monkeypatch.setattr(sqlite_source, "ask", lambda uri, sql: asked.append(sql) or ask(uri, sql))
     database = SqliteDatabase(files, rows_per_task=2)
     assert database.count(spark, "pacientes") == database.read(spark, "pacientes").count() == 7
     assert all(sql.startswith(("PRAGMA", "SELECT min(rowid)", "SELECT max(rowid)")) for sql in asked)
@@ -122,14 +122,19 @@ def test_jdbc_ranges_cover_a_table_once(spark, messy_dir, tmp_path, table):
     assert JdbcDatabase(url).count(spark, table) == rows.count()
 
 
-def write_workbook(path, sheets, options=""):
-    """A minimal workbook. Text is shared, a tuple is inline rich text, and an exception is an error value."""
+def write_workbook(path, sheets, options="", styles=None):
+    """A minimal workbook. Text is shared, a tuple is inline rich text, and an exception is an error value.
+
+    A list is a number and its place among the ``styles``.
+    """
     main, strings = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"', []
 
     def cell(place, value):
         if isinstance(value, str):
             strings.append(f'<si><t xml:space="preserve">{escape(value)}</t></si>')
             return f'<c r="{place}" t="s"><v>{len(strings) - 1}</v></c>'
+        if isinstance(value, list):
+            return f'<c r="{place}" s="{value[1]}"><v>{value[0]}</v></c>'
         if isinstance(value, tuple):
             return f'<c r="{place}" t="inlineStr"><is>{"".join(f"<r><t>{run}</t></r>" for run in value)}</is></c>'
         return f'<c r="{place}" t="{"e" if isinstance(value, Exception) else "n"}"><v>{value}</v></c>'
@@ -150,6 +155,8 @@ def write_workbook(path, sheets, options=""):
         links = "".join(f'<Relationship Id="id{i}" Target="worksheets/s{i}.xml"/>' for i in range(len(sheets)))
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{''.join(strings)}</sst>")
+        if styles:
+            archive.writestr("xl/styles.xml", f"<styleSheet {main}>{styles}</styleSheet>")
     return str(path.parent)
 
 
@@ -166,7 +173,22 @@ def test_workbook_cells_keep_their_places(spark, tmp_path):
     ]
 
 
-def test_a_workbook_with_another_epoch_is_refused(spark, tmp_path):
+def test_dates_counted_from_1904_read_as_the_same_days_and_other_numbers_stay(spark, tmp_path):
+    dates = [14, 22, "dd/mm/yyyy;@", r"[$-C0A]D\ &quot;de&quot;\ MMMM", "mmm", "yy-mm-dd h:mm"]
+    others = [0, 2, 20, "General", "h:mm AM/PM", "[h]:mm", "[mm]", "0 &quot;days&quot;", r"0.0\ \m\l", "[Red]0"]
+    formats = dict(enumerate([*dates, *others], 164))
+    own = {number: code for number, code in formats.items() if isinstance(code, str)}
+    codes = "".join(f'<numFmt numFmtId="{number}" formatCode="{code}"/>' for number, code in own.items())
+    uses = "".join(f'<xf numFmtId="{number if number in own else code}"/>' for number, code in formats.items())
+    styles = f"<numFmts>{codes}</numFmts><cellXfs><xf/>{uses}</cellXfs>"
+    for options, day in (('date1904="1"', 43538.25), ("", 45000.25)):
+        cells = [[day if code in dates else 0.5, place] for place, code in enumerate(formats.values(), 1)]
+        books = write_workbook(tmp_path / "books" / f"{day}.xlsx", {"One": [[*cells, 7]]}, options, styles)
+    expected = ["45000.25"] * len(dates) + ["0.5"] * len(others) + ["7"]
+    assert rows_of(read_workbooks(spark, books).select("cells")) == [(expected,), (expected,)]
+
+
+def test_a_workbook_with_another_epoch_and_no_formats_is_refused(spark, tmp_path):
     books = write_workbook(tmp_path / "books" / "a.xlsx", {"One": [[45000]]}, options='date1904="1"')
     with pytest.raises(PythonException, match="counts days from 1904"):
         read_workbooks(spark, books).collect()
