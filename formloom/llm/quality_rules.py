@@ -12,11 +12,13 @@ import math
 from dataclasses import dataclass
 from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formloom.llm import columns
 from formloom.llm.columns import computed_once
+from formloom.llm.frequent_words import leading_words, most_frequent_words
+from formloom.operators import sizes
 from formloom.operators.joins import lookup_join
 from formloom.session import run_together
 from formloom.storage import materialize
@@ -26,6 +28,8 @@ _CAPITALS, _DIGITS, _PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\"()\p{Pd}\
 _LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _N_CLASSES = 6
 _WORDS_PER_STEP = 4
+# So many documents suggest which words to count by name. The counts themselves cover all and don't depend on it.
+_SCOUTED_DOCUMENTS = 1000
 _SYMBOLS = "#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -59,12 +63,11 @@ def fit_references(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     language, which may be any, get no common words. Each row also has its ``reference_words``, and the character shares
     of the whole corpus as ``corpus_shares``.
     """
-    long_enough = _long_enough(docs, limits)
     parts = run_together(
         docs.sparkSession,
         {
-            "characters": lambda: _usual_characters(_with_char_counts(long_enough)),
-            "words": lambda: _usual_words(long_enough, limits.common_words),
+            "characters": lambda: _usual_characters(_with_char_counts(_long_enough(docs, limits))),
+            "words": lambda: _usual_words(docs, limits),
         },
     )
     return _references(parts["characters"], parts["words"], limits)
@@ -89,7 +92,7 @@ def judge_corpus(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> Da
 
     Each document's counts are stored and serve both the references and its verdict, which saves a pass over the texts.
     """
-    words = _usual_words(_long_enough(docs, limits), limits.common_words)
+    words = _usual_words(docs, limits)
     measured = materialize(_measured(docs, words, limits).drop("text"), "document-counts")
     characters = _usual_characters(measured.where(F.col("n_words") >= max(limits.min_words, 1)))
     return _judged(measured, docs.drop("text").columns, _references(characters, words, limits), limits)
@@ -179,12 +182,16 @@ def _usual_characters(docs: DataFrame) -> DataFrame:
     return materialize(counted.groupBy("lang").agg(smoothed.alias("medians"), *sizes), "usual-characters")
 
 
-def _usual_words(docs: DataFrame, how_many: int) -> DataFrame:
-    uses = docs.where("lang IS NOT NULL").selectExpr("lang", "explode(words) AS word").groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    # Testing the count too keeps Spark from running the pattern on every use of a word.
-    plain = uses.where(F.when(F.col("count") > 0, F.col("word").rlike(rf"^[{_LETTERS}]+\z")))
-    common = plain.withColumn("place", place).where(F.col("place") <= how_many)
+def _usual_words(docs: DataFrame, limits: QualityLimits) -> DataFrame:
+    def uses_in(texts: DataFrame) -> DataFrame:
+        return _long_enough(texts, limits).where("lang IS NOT NULL").selectExpr("lang", "explode(words) AS word")
+
+    texts, plain = columns.only(docs, "text", "lang"), rf"^[{_LETTERS}]+\z"
+    if (n_docs := sizes.row_count(texts)) > _SCOUTED_DOCUMENTS:
+        scouted = texts.sample(_SCOUTED_DOCUMENTS / n_docs, seed=0)
+        common = most_frequent_words(uses_in(texts), uses_in(scouted), limits.common_words, plain)
+    else:
+        common = leading_words(uses_in(texts).groupBy("lang", "word").count(), limits.common_words, plain)
     ranked = common.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(place, word, count))) AS ranked"))
     return materialize(ranked.selectExpr("lang", "ranked.word AS common_words", "ranked.count AS uses"), "usual-words")
 

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from formloom.llm import quality_rules
 from formloom.llm.quality_rules import apply_quality_rules, fit_references, judge_corpus
 from tests.llm.corpus import assert_clashes_survive, odd_documents, prose, records, with_clashes, words_of
 from tests.support import assert_same_rows, plan_of, rows_of, written_plans
@@ -156,6 +157,12 @@ def test_a_corpus_is_judged_by_its_own_references_in_two_passes_over_its_texts(t
     assert_same_rows(rows_of(judged.select(*expected.columns)), rows_of(expected))
 
 
+def test_the_references_do_not_depend_on_how_many_documents_are_scouted(table, references, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_SCOUTED_DOCUMENTS", 20)
+    words = "lang", "common_words", "word_shares"
+    assert rows_of(fit_references(with_clashes(table(ROWS))).select(*words)) == rows_of(references.select(*words))
+
+
 def test_an_empty_table(table):
     assert rows_of(judge_corpus(table([]))) == []
     assert rows_of(apply_quality_rules(table([]), fit_references(table([])))) == []
