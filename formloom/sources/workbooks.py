@@ -16,6 +16,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 from itertools import islice
 from typing import IO
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -107,12 +108,12 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
         # Beside hours or seconds, an m stands for minutes.
         return bool(letters & {"d", "y"}) or ("m" in letters and not letters & {"h", "s"})
 
-    def styles_from_1904(archive: zipfile.ZipFile, book: ElementTree.Element, file_name: str) -> set[str]:
+    def styles_from_1904(book: ElementTree.Element, style_part: IO[bytes] | None, file_name: str) -> set[str]:
         if not any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr")):
             return set()
-        if "xl/styles.xml" not in archive.namelist():
+        if style_part is None:
             raise ValueError(f"{file_name} counts days from 1904, but has no formats that tell its dates from numbers")
-        styles = ElementTree.fromstring(archive.read("xl/styles.xml"))
+        styles = ElementTree.parse(style_part)
         codes = {own.attrib["numFmtId"]: own.attrib["formatCode"] for own in styles.iterfind("{*}numFmts/{*}numFmt")}
         format_ids = (style.get("numFmtId", "0") for style in styles.iterfind("{*}cellXfs/{*}xf"))
         return {str(place) for place, format_id in enumerate(format_ids) if shows_date(format_id, codes)}
@@ -150,14 +151,41 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
             if any(map(len, row)):
                 yield row_no, row
 
+    class Package(zipfile.ZipFile):
+        """Writers are free to name a workbook's parts, and in any case of letters. Links tell which part is which."""
+
+        def __init__(self, content: bytes) -> None:
+            super().__init__(io.BytesIO(content))
+            self._stored = {self._normal(name): name for name in self.namelist()}
+
+        def part(self, name: str, required: bool = True) -> IO[bytes] | None:
+            stored = self._stored.get(self._normal(name))
+            return self.open(stored or name) if stored or required else None
+
+        def links(self, source: str) -> dict[str, str]:
+            """The parts to which ``source`` refers, by the link's id and by a slash and the last word of its type."""
+            folder, name = posixpath.split(source)
+            listing = self.part(f"{folder}/_rels/{name}.rels", required=False)
+            return {
+                key: posixpath.join(folder, link.attrib["Target"])
+                for link in (ElementTree.parse(listing).getroot() if listing else ())
+                for key in (link.get("Id"), "/" + posixpath.basename(link.get("Type", "")))
+            }
+
+        @staticmethod
+        def _normal(name: str) -> str:
+            return posixpath.normpath(unquote(name).replace("\\", "/")).lstrip("/").lower()
+
     def rows_of(file_name: str, content: bytes) -> Iterator[tuple]:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            strings = (archive.open(part) for part in archive.namelist() if part.lower() == "xl/sharedstrings.xml")
-            shared = [text_of(item) for part in strings for item in streamed(part, "}si")]
-            links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-            parts = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"]).lstrip("/") for link in links}
-            book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-            from_1904 = styles_from_1904(archive, book, file_name)
+        with Package(content) as package:
+            main = package.links("/").get("/officeDocument", "xl/workbook.xml")
+            book, parts = ElementTree.parse(package.part(main)).getroot(), package.links(main)
+            strings, styles = (
+                package.part(parts.get(f"/{kind}", f"xl/{kind}.xml"), required=False)
+                for kind in ("sharedStrings", "styles")
+            )
+            shared = [text_of(item) for item in streamed(strings, "}si")] if strings else []
+            from_1904 = styles_from_1904(book, styles, file_name)
             if not (listed := book.findall("{*}sheets/{*}sheet")):
                 raise ValueError(f"{file_name} has no sheets")
             for place, sheet in enumerate(listed):
@@ -166,7 +194,7 @@ def _decoded(files: DataFrame, sheets: Collection[str | int] | None, header_row:
                 if not chosen and not inspecting:
                     continue
                 [link_id] = (value for key, value in sheet.items() if key.endswith("relationships}id"))
-                for row_no, row in stored_rows(archive.open(parts[link_id])):
+                for row_no, row in stored_rows(package.part(parts[link_id])):
                     row_count += inspecting and row_no > header_row
                     if chosen:
                         yield file_name, name, row_no, cells_of(row, shared, from_1904), place, None, None

@@ -188,6 +188,30 @@ def test_dates_counted_from_1904_read_as_the_same_days_and_other_numbers_stay(sp
     assert rows_of(read_workbooks(spark, books).select("cells")) == [(expected,), (expected,)]
 
 
+def test_the_parts_of_a_workbook_are_found_by_their_links_whatever_their_names(spark, tmp_path):
+    sheets, styles = {"One": [["shared", [43538, 1]]]}, '<cellXfs><xf/><xf numFmtId="14"/></cellXfs>'
+    books = write_workbook(tmp_path / "books" / "usual.xlsx", sheets, 'date1904="1"', styles)
+    moved = {
+        "xl/workbook.xml": "book/Workbook2.xml",
+        "xl/worksheets/s0.xml": "book\\sheets\\first sheet.xml",
+        "xl/sharedStrings.xml": "strings2.xml",
+        "xl/styles.xml": "book/styles2.xml",
+    }
+
+    def links(**targets):
+        kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+        each = (f'Id="id{i}" Type="{kinds}/{kind}" Target="{to}"' for i, (kind, to) in enumerate(targets.items()))
+        return f"<Relationships>{''.join(f'<Relationship {link}/>' for link in each)}</Relationships>"
+
+    with zipfile.ZipFile(f"{books}/usual.xlsx") as usual, zipfile.ZipFile(f"{books}/unusual.xlsx", "w") as unusual:
+        for name, new_name in moved.items():
+            unusual.writestr(new_name, usual.read(name))
+        unusual.writestr("_rels/.rels", links(officeDocument="/book/workbook2.xml"))
+        parts = {"worksheet": "sheets/first%20sheet.xml", "sharedStrings": "../strings2.xml"}
+        unusual.writestr("book/_rels/workbook2.xml.rels", links(**parts, styles="/book/styles2.xml"))
+    assert rows_of(read_workbooks(spark, books).drop("file_name")) == [("One", 1, ["shared", "45000"])] * 2
+
+
 def test_a_workbook_with_another_epoch_and_no_formats_is_refused(spark, tmp_path):
     books = write_workbook(tmp_path / "books" / "a.xlsx", {"One": [[45000]]}, options='date1904="1"')
     with pytest.raises(PythonException, match="counts days from 1904"):
