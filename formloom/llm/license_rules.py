@@ -319,7 +319,8 @@ _IDENTIFIERS = tuple(
     )
 )
 
-_ANY_NAME = rf"({_within(3)} {_LICENSE}|( gnu)? [al]?gpl(v[0-9])?| cc by( nc| nd| sa)*)( version| v)?( v?[0-9]){{0,2}}"
+_ANY_VERSION = "( version| v)?( v?[0-9]){0,2}"
+_ANY_NAME = f"({_within(3)} {_LICENSE}|( gnu)? [al]?gpl(v[0-9])?| cc by( nc| nd| sa){{0,3}}){_ANY_VERSION}"
 _DENIALS = (
     _denial(f"(not|never|no longer) ({_LICENSE}d|released|distributed|available)< under>( the| an?)?{_ANY_NAME}"),
     _denial(f"<not covered by>( the| an?)?{_ANY_NAME}"),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +13,12 @@ import ahocorasick
 
 _KEYWORD = re.compile(r"<([\w ©]+)>(?![?*{])")
 _INNERMOST_GROUP = re.compile(r"\([^()]*\)")
+_REPEATED_GROUP = re.compile(_INNERMOST_GROUP.pattern + r"(?:([*+]|\{\d*,\})|\{(?:\d*,)?(\d+)\})?")
+_WITHIN_A_TERM = re.compile(r"\\[Swd]|\[(\w(-\w)?)+\]")
+# What might match a blank, or depends on where the text begins or ends.
+_OF_UNKNOWN_REACH = re.compile(r"[\\.[^$]|\(\?[^:=!]")
+# Keywords closer than so many characters are searched as one stretch.
+_NEARBY = 256
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,20 @@ class Signature:
     def keyword(self) -> str:
         return _KEYWORD.search(self.pattern)[1]
 
+    @property
+    def reach(self) -> float:
+        """No match has more blanks, those that it looks ahead at included. Infinite if the pattern shows no bound."""
+        plain = _WITHIN_A_TERM.sub("_", self.pattern)
+        if _OF_UNKNOWN_REACH.search(plain):
+            return math.inf
+        plain = plain.replace(" ", "( )")
+        while group := _REPEATED_GROUP.search(plain):
+            blanks, (endless, most) = group[0].count(" "), group.groups()
+            if blanks and endless:
+                return math.inf
+            plain = plain[: group.start()] + " " * blanks * int(most or 1) + plain[group.end() :]
+        return plain.count(" ")
+
     def compile(self) -> re.Pattern:
         """For terms with a blank at both ends. A match takes in the blank before it but not the one after it."""
         return re.compile(" (?:" + _KEYWORD.sub(r"\1", self.pattern) + ")(?= )")
@@ -55,7 +76,10 @@ class Detection(NamedTuple):
 
 
 class Matcher:
-    """One Aho-Corasick pass finds the keywords of all signatures, so a text without any meets no pattern."""
+    """One Aho-Corasick pass finds the keywords of all signatures, and a pattern is tried only within reach of its own.
+
+    So a text without a keyword meets no pattern, and a notice costs the same below a long text as below a short one.
+    """
 
     def __init__(self, signatures: Sequence[Signature]) -> None:
         self._signatures = signatures
@@ -66,13 +90,19 @@ class Matcher:
             self._gated[signature.keyword].append(rule)
             self._keywords.add_word(signature.keyword, signature.keyword)
         self._keywords.make_automaton()
+        self._reach = {keyword: max(signatures[rule].reach for rule in rules) for keyword, rules in self._gated.items()}
 
     def detect(self, terms: str) -> list[Detection]:
         """Every match in ``terms``, which have one blank between them, in order of place."""
         padded = f" {terms} "
-        present = {keyword for _, keyword in self._keywords.iter(padded)} if self._gated else ()
-        rules = (rule for keyword in present for rule in self._gated[keyword])
-        return sorted(detection for rule in rules for detection in self._matches(rule, padded))
+        places: dict[str, list[int]] = defaultdict(list)
+        for place, keyword in self._keywords.iter(padded) if self._gated else ():
+            places[keyword].append(place)
+        detections = []
+        for keyword, own in places.items():
+            stretches = _stretches(padded, own, self._reach[keyword])
+            detections += (found for rule in self._gated[keyword] for found in self._matches(rule, padded, stretches))
+        return sorted(detections)
 
     def resolve(self, detections: Sequence[Detection]) -> set[Detection]:
         """Those that stand, no two of which share a term.
@@ -95,9 +125,33 @@ class Matcher:
     def _precedence(self, found: Detection) -> tuple[int, int, int]:
         return -self._signatures[found.rule].priority, found.rule, found.first
 
-    def _matches(self, rule: int, padded: str) -> Iterator[Detection]:
+    def _matches(self, rule: int, padded: str, stretches: Sequence[Sequence[int]]) -> Iterator[Detection]:
         first, counted_to = 0, 0
-        for match in self._patterns[rule].finditer(padded):
+        for match in (match for stretch in stretches for match in self._patterns[rule].finditer(padded, *stretch)):
             first += padded.count(" ", counted_to, match.start())
             counted_to = match.start()
             yield Detection(first, first + match[0].count(" "), rule)
+
+
+def _stretches(padded: str, places: Sequence[int], reach: float) -> list[list[int]]:
+    """Disjoint stretches, in order, that go on for more than ``reach`` blanks on both sides of all the ``places``."""
+    if reach == math.inf:
+        return [[0, len(padded)]]
+
+    def edge(place: int, width: int) -> int:
+        while 0 < place + width < len(padded) and padded.count(" ", *sorted((place, place + width))) <= reach + 1:
+            width *= 2
+        return max(place + width, 0)
+
+    clusters = _merged(((place, place) for place in places), _NEARBY)
+    return _merged(sorted((edge(first, -_NEARBY), edge(last, _NEARBY)) for first, last in clusters))
+
+
+def _merged(spans: Iterable[tuple[int, int]], gap: int = 0) -> list[list[int]]:
+    merged: list[list[int]] = []
+    for start, end in spans:
+        if merged and start <= merged[-1][1] + gap:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged

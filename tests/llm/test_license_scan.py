@@ -1,11 +1,13 @@
 """The notices here are made up for the tests, and apply to nothing."""
 
+import math
 import random
 import re
 
 import pyarrow as pa
 import pytest
 
+from formloom.llm import signatures as matching
 from formloom.llm.license_rules import SIGNATURES
 from formloom.llm.license_scan import scan_licenses, scan_texts
 from formloom.llm.signatures import Signature
@@ -86,6 +88,45 @@ def test_overlaps_are_resolved_by_containment_then_priority_then_order():
     assert_as_brute_force([", ".join(rng.choices("abCd", k=40)) for _ in range(100)], signatures)
 
 
+REACHES = {
+    "<a>": 0,
+    "(b |c )?<a b>": 3,
+    r"(\S+ ){2,4}<a>( [b-c]+)?": 5,
+    r"<a>(( b){2} c){,3}?(?! d d)": 11,
+    r"(\w+ ){6}<c c>": 7,
+    "<a>( [bcd])+": math.inf,
+    "<b>( d){2,}": math.inf,
+    "<a a>.* e": math.inf,
+    "c c[^a]+<a>": math.inf,
+    r"<b>\sb": math.inf,
+    "(?<=d d d )<a>": math.inf,
+}
+
+
+def test_a_pattern_has_a_finite_reach_only_if_its_blanks_are_bounded():
+    assert {pattern: Signature("label", pattern).reach for pattern in REACHES} == REACHES
+    assert all(signature.reach < math.inf for signature in SIGNATURES)
+
+
+@pytest.mark.parametrize("nearby", [1, 256])
+def test_searching_only_near_keywords_finds_what_searching_everywhere_does(monkeypatch, nearby):
+    monkeypatch.setattr(matching, "_NEARBY", nearby)
+    rng = random.Random(13)
+    terms = [*"abcdddd", "b" * 700, "e"]
+    signatures = tuple(Signature(pattern, pattern) for pattern in REACHES)
+    for signature in signatures:
+        assert_as_brute_force([" ".join(rng.choices(terms, k=120)) for _ in range(30)], (signature,))
+    pieces = [*STATEMENTS, *(prose(rng, n_words) for n_words in (1, 5, 40, 400)), "x" * 3000]
+    assert_as_brute_force([" ".join(rng.choices(pieces, k=12)) for _ in range(40)], SIGNATURES)
+
+
+def test_a_notice_below_a_long_text_is_searched_in_a_short_stretch(monkeypatch):
+    searched, stretches = [], matching._stretches
+    monkeypatch.setattr(matching, "_stretches", lambda *given: searched.extend(stretches(*given)) or stretches(*given))
+    [scan] = scan_texts(pa.array(["some words " * 50_000 + "Creative Commons Attribution 4.0"])).to_pylist()
+    assert standing(scan) == ["cc-by-4.0"] and 0 < sum(end - start for start, end in searched) < 5000
+
+
 @pytest.mark.parametrize("pattern", ["gpl", "(<gnu> )?gpl", "<gnu>|gpl", "<gnu>? gpl", "<gnu> <gpl>", "(<a>)? <b>"])
 def test_a_keyword_that_a_match_could_lack_is_refused(pattern):
     with pytest.raises(ValueError, match="keyword"):
