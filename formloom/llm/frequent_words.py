@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from formloom.operators.joins import lookup_join
 from formloom.storage import materialize, materialize_observing
 
-N_NAMED = 1024
+# Up to this limit on a rank, Spark trims each partition before it brings a language's words together.
+N_NAMED = 1000
 N_BUCKETS = 1024
 
 _UNNAMED = ""
