@@ -80,6 +80,16 @@ def test_repeated_rows_in_a_tiny_file_are_neither_broadcast_nor_left_to_one_task
     assert "_slice" in plan_of(number_rows(repeated, "n", ["k"], by=["k"]))
 
 
+def test_the_key_column_of_a_large_wide_table_is_not_broadcast(spark):
+    cells = (f"'x' AS cell_{i}" for i in range(20))
+    keys = materialize(spark.range(20_000).selectExpr("md5(string(id)) AS k", *cells), "test").select("k")
+    rows = spark.range(19_998, 20_002).selectExpr("md5(string(id)) AS k", "id")
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "128k"}):
+        known = lookup_join(rows, keys, ["k"], "semi", spread_by=["id"]).select("id")
+        assert "Broadcast" not in plan_of(known)
+        assert rows_of(known) == [(19_998,), (19_999,)]
+
+
 def test_several_lookups_on_one_key_shuffle_the_rows_once(spark, as_if_large):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 1, id) AS k")
     lookups = [spark.range(3).selectExpr("id AS k", f"id + {n} AS v{n}") for n in (10, 20, 30)]
