@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 import struct
-from functools import lru_cache
 from string import punctuation, whitespace
 
 import numpy as np
@@ -19,6 +18,7 @@ from tokenizers import Tokenizer
 
 from formloom.llm.batches import offsets_of
 from formloom.llm.vocabulary import in_byte_alphabet
+from formloom.llm.worker_memory import kept_while_used
 
 # Unicode's white space and Latin letters.
 _SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -59,7 +59,7 @@ class _WordTokenizer:
     """Tokenises words with the white space before them.
 
     It remembers only words that recur within a batch, and a bounded number of them. The others are far more numerous,
-    and would take up memory that a worker keeps through all later stages.
+    and would take up memory that a worker keeps from task to task.
     """
 
     def __init__(self, definition: str) -> None:
@@ -106,7 +106,6 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
 def _word_tokenizer(definition: str) -> _WordTokenizer:
-    """A Python worker keeps its words from one task to the next."""
-    return _WordTokenizer(definition)
+    """A Python worker keeps its words from one task to the next, until it moves on to other work."""
+    return kept_while_used(_WordTokenizer, definition)
