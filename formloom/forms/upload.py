@@ -5,6 +5,9 @@ bytes, and the records that start within the same stride of bytes share a file.
 a file to itself. With a stride of the whole limit that happens at nearly every cut, but there are never more than
 ``1 + 2 * bytes / limit`` files. A slightly shorter stride mostly halves that, so each output takes the one that gives
 it the fewest.
+
+A file holds consecutive records, so a line finds its file in a short table of number ranges. While that table is small
+enough to broadcast, the lines are shuffled only once, to their writers.
 """
 
 from __future__ import annotations
@@ -22,12 +25,13 @@ from formloom.operators.joins import lookup_join
 from formloom.operators.ordered import number_rows, running_total
 from formloom.operators.rows import stack, stack_labelled
 from formloom.session import run_together
-from formloom.sources.import_csv import header_line, import_line
+from formloom.sources.import_csv import header_line, import_line, import_line_bytes
 from formloom.storage import Folder, materialize
 
 MAX_FILE_BYTES = 500_000
 
 _STRIDE_PERCENTS = (100, 99, 97, 90, 75, 50)
+_NUMBERS_PER_STRETCH = 1024
 _RECORD = ("output_name", "record_id")
 _RECORD_ORDER = ("site", "number", "record_id")
 
@@ -41,19 +45,21 @@ def write_upload_files(
     with a single record can be larger. Returns ``assign_files`` for what was written.
     """
     storing = {name: partial(_stored_lines, rows) for name, rows in outputs.items()}
-    lines = stack_labelled(run_together(folder.spark, storing), "output_name")
-    records = lines.groupBy(*_RECORD).agg(
-        F.count("*").alias("row_count"), F.sum(F.octet_length("line") + 1).alias("byte_count")
+    lines = run_together(folder.spark, storing)
+    records = stack_labelled(lines, "output_name").groupBy(*_RECORD).agg(
+        F.count("*").alias("row_count"), F.sum("line_bytes").alias("byte_count")
     )
     placed = assign_files(records, max_bytes)
-    headers = {name: header_line(file_header(rows, system_prefix)) for name, rows in outputs.items()}
-
-    files = materialize(placed.select("output_name", "file_name").distinct(), "upload-files")
-    filed = lookup_join(lines, placed.select(*_RECORD, "file_name"), _RECORD, spread_by=["line"], nulls_match=True)
-    tops = files.select("file_name", F.lit(True).alias("is_header"), _by_output(headers, "string").alias("line"))
-    _write_named_files(stack([filed.drop("output_name"), tops]), folder)
-    for name in headers.keys() - {name for (name,) in files.select("output_name").distinct().collect()}:
-        (folder / f"{name}.csv").write_text(headers[name] + "\n")
+    parts = folder / "_parts"
+
+    def write(name: str) -> None:
+        header = header_line(file_header(outputs[name], system_prefix))
+        _write_parts(lines[name], placed.where(F.col("output_name") == name), header, parts / name)
+        if not folder.gather(parts / name, lambda partition: _file_name(name, partition)):
+            (folder / f"{name}.csv").write_text(header + "\n")
+
+    run_together(folder.spark, {name: partial(write, name) for name in outputs})
+    parts.discard()
     return placed
 
 
@@ -86,7 +92,21 @@ def assign_files(records: DataFrame, max_bytes: int) -> DataFrame:
 def _stored_lines(rows: DataFrame) -> DataFrame:
     instance = F.col("repeat_instance") if "repeat_instance" in rows.columns else F.lit(None)
     order = [site_of().alias("site"), number_of().alias("number"), "record_id", instance.cast("int").alias("instance")]
-    return materialize(rows.select(*order, import_line(rows).alias("line")), "lines")
+    line = [import_line(rows).alias("line"), import_line_bytes(rows).alias("line_bytes")]
+    return materialize(rows.select(*order, *line), "lines")
+
+
+def _in_stretches(records: DataFrame) -> DataFrame:
+    """Add each record's ``stretch`` of its site's numbers, and its ``step`` within that.
+
+    An id that its site and number don't spell, being malformed or padded with zeros, is a stretch of its own.
+    """
+    stretch = (
+        f"IF(record_id = concat(site, '-', number), concat(site, '-', number DIV {_NUMBERS_PER_STRETCH}),"
+        " concat_ws(':', 'id', record_id))"
+    )
+    step = f"int(coalesce(number % {_NUMBERS_PER_STRETCH}, 0))"
+    return records.withColumns({"stretch": F.expr(stretch), "step": F.expr(step)})
 
 
 def _by_output(values: Mapping[str, object], sql_type: str) -> Column:
@@ -94,17 +114,20 @@ def _by_output(values: Mapping[str, object], sql_type: str) -> Column:
     return entries[F.col("output_name")]
 
 
-def _write_named_files(lines: DataFrame, folder: Folder) -> None:
-    """Spark writes each file into a folder of its own, from where it is renamed. No line passes through the caller."""
-    parts = folder / "_parts"
-    order = ["file_name", F.desc("is_header"), *map(F.asc_nulls_last, [*_RECORD_ORDER, "instance", "line"])]
-    in_order = lines.repartition("file_name").sortWithinPartitions(*order).select("file_name", "line")
-    in_order.write.options(maxRecordsPerFile=0, compression="none").partitionBy("file_name").text(parts.path)
+def _write_parts(lines: DataFrame, placed: DataFrame, header: str, parts: Folder) -> None:
+    """Spark writes each file of one output into a folder named by its ``part``: its number, or 0 if it needs none."""
+    part = F.expr("IF(file_name = concat(output_name, '.csv'), 0, file_no)")
+    records = _in_stretches(placed.withColumns({"site": site_of(), "number": number_of(), "part": part}))
+    ranges = records.groupBy("stretch", "part").agg(F.min("step").alias("first"), F.max("step").alias("last"))
+    ranges = materialize(ranges, "file-ranges")
+    nearby = lookup_join(_in_stretches(lines), ranges, ["stretch"], "inner", spread_by=["line"])
+    filed = nearby.where("step >= first AND step <= last").select("part", *_RECORD_ORDER, "instance", "line")
+    tops = ranges.select("part").distinct().withColumns({"is_header": F.lit(True), "line": F.lit(header)})
+    order = ["part", F.desc("is_header"), *map(F.asc_nulls_last, [*_RECORD_ORDER, "instance", "line"])]
+    in_order = stack([filed, tops]).repartition("part").sortWithinPartitions(*order).select("part", "line")
+    in_order.write.options(maxRecordsPerFile=0, compression="none").partitionBy("part").text(parts.path)
 
-    def move_out(partition: Folder) -> None:
-        [file] = (name for name in partition.children() if name.startswith("part-"))
-        folder.move_in(partition / file, partition.name.removeprefix("file_name="), replace=False)
 
-    written = (name for name in parts.children() if name.startswith("file_name="))
-    run_together(folder.spark, {name: partial(move_out, parts / name) for name in written})
-    parts.discard()
+def _file_name(output_name: str, partition: str) -> str:
+    part = int(partition.removeprefix("part="))
+    return f"{output_name}-{part}.csv" if part else f"{output_name}.csv"

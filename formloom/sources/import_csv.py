@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 )
 
 from formloom.functions.cells import quoted
-from formloom.functions.logic import as_column
+from formloom.functions.logic import as_column, total
 from formloom.functions.selectors import of_type
 from formloom.storage import Folder
 
@@ -38,6 +38,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FIELDS_PER_PIECE = 16
 
 
 def _day_text(column: str) -> Column:
@@ -70,6 +71,19 @@ def _formatted(df: DataFrame) -> dict[str, Column]:
 
 def import_line(df: DataFrame) -> Column:
     """A row of ``df`` as a line of the file, without the line end, for callers that must know its size in advance."""
+    return F.concat_ws(",", *_line_pieces(df))
+
+
+def import_line_bytes(df: DataFrame) -> Column:
+    """The size of ``import_line`` with its line end.
+
+    Select the two together. Spark then computes each piece that they share once, in a method of its own, where a
+    single method for a wide row would be too long for the JVM to compile.
+    """
+    return total(F.octet_length(piece) + 1 for piece in _line_pieces(df))
+
+
+def _line_pieces(df: DataFrame) -> list[Column]:
     formatted = _formatted(df)
 
     def field(name: str, kind: str) -> Column:
@@ -79,7 +93,9 @@ def import_line(df: DataFrame) -> Column:
         in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(cell.rlike('[",\r\n]'), in_quotes).otherwise(cell)
 
-    return F.array_join(F.array(*(field(name, kind) for name, kind in df.dtypes)), ",", "")
+    fields = [field(name, kind) for name, kind in df.dtypes]
+    pieces = (fields[i : i + _FIELDS_PER_PIECE] for i in range(0, len(fields), _FIELDS_PER_PIECE))
+    return [F.array_join(F.array(*piece), ",", "") for piece in pieces]
 
 
 def header_line(columns: Sequence[str]) -> str:

@@ -132,6 +132,7 @@ def _noting_plans(write: Callable[..., None]) -> Callable[..., None]:
 
 
 DataFrameWriter.parquet, DataFrameWriter.csv = map(_noting_plans, (DataFrameWriter.parquet, DataFrameWriter.csv))
+DataFrameWriter.text = _noting_plans(DataFrameWriter.text)
 
 
 @contextlib.contextmanager

@@ -3,18 +3,20 @@
 import csv
 import io
 import random
+import re
 from collections import Counter
 from datetime import date
 from itertools import groupby
 
 import pyarrow.parquet as pq
+import pytest
 
 from formloom import RunSettings, cli, sql_twins
 from formloom.forms.files import write_in_record_order
 from formloom.forms.upload import assign_files, write_upload_files
 from formloom.jobs.export import OUTPUTS
 from tests.messy import ODD_TEXTS
-from tests.support import connect, csv_rows, rows_of
+from tests.support import AS_IF_LARGE, connect, csv_rows, rows_of, spark_conf, written_plans
 
 LIMIT = 1000
 
@@ -94,3 +96,21 @@ def test_outputs_without_any_row_are_headers_alone(spark, folder, tmp_path):
     nothing = spark.createDataFrame([], "record_id STRING, nhc BIGINT")
     assert rows_of(write_upload_files({"ids": nothing}, folder / "upload")) == []
     assert [file.read_text() for file in (tmp_path / "upload").glob("[!.]*")] == ["record_id,nhc\n"]
+
+
+def test_lines_are_shuffled_once_though_the_records_are_too_many_to_broadcast(spark, folder):
+    form = spark.range(60_000).selectExpr("concat('7-', id DIV 2) AS record_id", "int(id % 2 + 1) AS repeat_instance")
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}), written_plans("formatted") as plans:
+        write_upload_files({"visits": form}, folder / "upload", 100_000)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert sum("line#" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("conf", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_ids_that_share_a_number_or_have_none_each_reach_their_own_file(spark, folder, tmp_path, conf):
+    ids = ["7-0", "07-1", "7-01", "7-1", "7-1023", "7-1024", "7-1025", "8-1", "", "7-", "id", None]
+    form = spark.createDataFrame([(record, place) for place, record in enumerate(ids)], "record_id STRING, place INT")
+    with spark_conf(spark, conf):
+        write_upload_files({"ids": form}, folder / "upload", 1)
+    files = {file.name: file.read_text() for file in (tmp_path / "upload").glob("[!.]*")}
+    assert files == {f"ids-{i + 1}.csv": f"record_id,place\n{record or ''},{i}\n" for i, record in enumerate(ids)}
