@@ -12,6 +12,7 @@ from formloom.operators.rows import stack, stack_labelled
 
 # Besides null, an import file shows nothing for empty text and for NaN.
 _IS_FILLED = {"string": "{} != ''", "double": "nanvl({}, NULL) IS NOT NULL"}
+_FIELDS_PER_MASK = 32
 
 
 def describe(outputs: Mapping[str, DataFrame], *aggregates: str) -> DataFrame:
@@ -31,15 +32,26 @@ def field_fill(outputs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _fill_of(rows: DataFrame) -> DataFrame:
-    tests = (_IS_FILLED.get(kind, "{} IS NOT NULL").format(quoted(name)) for name, kind in rows.dtypes)
-    counts = f"array({', '.join(f'count_if({test})' for test in tests)}) AS counts"
-    per_record = rows.groupBy("record_id").agg(F.expr("count(*) AS rows"), F.expr(counts)).drop("record_id")
-    nothing = rows.sparkSession.range(1, numPartitions=1).selectExpr("0L", f"array_repeat(0L, {len(rows.columns)})")
-    fields = per_record.union(nothing).selectExpr("rows", "posexplode(counts) AS (place, filled)")
+    """Rows and records are counted by their pattern of filled fields, as bits. Only the patterns are taken apart."""
+    tests = [_IS_FILLED.get(kind, "{} IS NOT NULL").format(quoted(name)) for name, kind in rows.dtypes]
+    bits = [f"IF({test}, {1 << place % _FIELDS_PER_MASK}L, 0L)" for place, test in enumerate(tests)]
+    masks = {f"mask_{i}": " | ".join(bits[i : i + _FIELDS_PER_MASK]) for i in range(0, len(bits), _FIELDS_PER_MASK)}
+    # Spark computes a repeated mask once, in a method of its own. One method for all would be too long to compile.
+    marked = rows.selectExpr("record_id", *(f"({mask}) | ({mask}) AS {name}" for name, mask in masks.items()))
+    groups = marked.groupingSets([["record_id"], list(masks)], "record_id", *masks).agg(
+        F.expr("count(*) * grouping(record_id) AS rows"),
+        F.expr("1L - grouping(record_id) AS records"),
+        *(F.expr(f"bit_or({name}) AS any_{name}") for name in masks),
+    )
+    pattern = [f"any_{name}" for name in masks]
+    patterns = groups.groupBy(*pattern).agg(F.sum("rows").alias("rows"), F.sum("records").alias("records"))
+    nothing = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["0L"] * len(patterns.columns))
+    fields = patterns.union(nothing).selectExpr("*", f"explode(sequence(0, {len(bits) - 1})) AS place")
+    filled = f"getbit(array({', '.join(pattern)})[int(place DIV {_FIELDS_PER_MASK})], place % {_FIELDS_PER_MASK})"
     column = [F.get(F.lit(rows.columns), "place").alias("column_name"), F.expr("place + 1 AS column_no")]
     totals = fields.groupBy("place").agg(
         F.expr("sum(rows) AS row_count"),
-        F.expr("sum(filled) AS filled_count"),
-        F.expr("count_if(filled > 0) AS filled_records"),
+        F.expr(f"sum(rows * {filled}) AS filled_count"),
+        F.expr(f"sum(records * {filled}) AS filled_records"),
     )
     return totals.select(*column, *totals.columns[1:])
