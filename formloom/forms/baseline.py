@@ -13,15 +13,26 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.forms.fields import BASELINE_EVENT, COMPLETE, UNKNOWN, UNVERIFIED, blank, copied, lay_out
+from formloom.forms.fields import (
+    BASELINE_EVENT,
+    COMPLETE,
+    UNKNOWN,
+    UNVERIFIED,
+    Fields,
+    blank,
+    copied,
+    lay_out,
+    restored,
+    varying,
+)
 from formloom.forms.repeating import Form
-from formloom.functions.aggregates import ever, ever_known, first_time
+from formloom.functions.aggregates import ever
 from formloom.functions.logic import answer, any_known, band, tick
 from formloom.operators.codes import label_in, with_codes
 from formloom.operators.fan_out import fan_out_join, join_all
 from formloom.operators.joins import lookup_join, with_lookups
 from formloom.operators.rows import stack
-from formloom.plans import cohort, course, phenotypes
+from formloom.plans import cohort, phenotypes
 from formloom.plans.phenotypes import ALS, FACIAL_ONSET, LOWER_MOTOR_NEURON, UPPER_MOTOR_NEURON
 from formloom.plans.registry import Registry
 from formloom.session import run_together
@@ -38,6 +49,16 @@ EARLY_DEATH_DAYS = 1461
 CONSENT_VERSION = 6
 
 
+class Section:
+    """A section of the form, made from a function that gives its rows and fields. Calling it lays them out."""
+
+    def __init__(self, parts: Callable[[Registry], tuple[DataFrame, Fields]]) -> None:
+        self.parts, self.name, self.__doc__ = parts, parts.__name__, parts.__doc__
+
+    def __call__(self, registry: Registry) -> DataFrame:
+        return lay_out(*self.parts(registry))
+
+
 def _records_with(registry: Registry, **facts: Sequence[DataFrame]) -> DataFrame:
     """The study records with the columns of tables that have one row per ``pid``, or per ``nhc``."""
     return with_lookups(registry.records, facts, spread_by=["record_id"])
@@ -51,15 +72,8 @@ def _is_dated(column: str) -> Column:
     return tick(F.isnotnull(column))
 
 
-def _consents_and_registrations(registry: Registry) -> DataFrame:
-    consents = registry.consents.select(
-        "nhc", "fecha_ci", "email", "subestudio", "fecha_perdida_seguimiento", "fecha_retirada_ci"
-    )
-    registrations = registry.patients.select("nhc", "fecha_nacimiento", "exitus", "fecha_exitus")
-    return join_all([registry.records.select("record_id", "nhc", "cip"), consents, registrations], ["nhc"], "left")
-
-
-def status(registry: Registry) -> DataFrame:
+@Section
+def status(registry: Registry) -> tuple[DataFrame, Fields]:
     """Vital and follow-up status. Anyone not known to be alive needs checking, as the place of death is missing."""
     state = (
         F.when(F.col("exitus") | F.isnotnull("fecha_exitus"), DECEASED)
@@ -78,10 +92,11 @@ def status(registry: Registry) -> DataFrame:
         "substudy": tick(F.isnotnull("subestudio")),
         "status_complete": answer("exitus", yes=UNVERIFIED, no=COMPLETE, unknown=UNVERIFIED),
     }
-    return lay_out(_consents_and_registrations(registry), fields)
+    return registry.enrolments, fields
 
 
-def consent(registry: Registry) -> DataFrame:
+@Section
+def consent(registry: Registry) -> tuple[DataFrame, Fields]:
     """Each signed consent with its option boxes. A record without one has no row here."""
     signed = registry.consents.where(F.isnotnull("fecha_ci"))
     may_contact, has_email = F.col("consiente_contacto"), F.isnotnull("email")
@@ -104,10 +119,11 @@ def consent(registry: Registry) -> DataFrame:
         "ci_update": registry.settings.run_date,
         "consent_complete": COMPLETE,
     }
-    return lay_out(fan_out_join(registry.records.select("record_id", "nhc"), signed, ["nhc"], "inner"), fields)
+    return fan_out_join(registry.records.select("record_id", "nhc"), signed, ["nhc"], "inner"), fields
 
 
-def personal_information(registry: Registry) -> DataFrame:
+@Section
+def personal_information(registry: Registry) -> tuple[DataFrame, Fields]:
     """Contact details. The form's ``nhc`` field takes the health card code, which is valid across hospitals."""
     fields = {
         **copied(pat_mail="email", nhc="cip"),
@@ -115,7 +131,7 @@ def personal_information(registry: Registry) -> DataFrame:
         "personal_update": registry.settings.run_date,
         "personal_information_complete": COMPLETE,
     }
-    return lay_out(_consents_and_registrations(registry), fields)
+    return registry.enrolments, fields
 
 
 def demographics_to_verify() -> Column:
@@ -124,7 +140,8 @@ def demographics_to_verify() -> Column:
     return F.col("in_cohort") | other_work | F.col("historia_familiar_motoneurona")
 
 
-def demographics(registry: Registry) -> DataFrame:
+@Section
+def demographics(registry: Registry) -> tuple[DataFrame, Fields]:
     """Coded sex, smoking, education, work and family history. Years at school outrank the clinic's label."""
     labels = {
         "sex": label_in("sex", "sexo"),
@@ -181,17 +198,18 @@ def demographics(registry: Registry) -> DataFrame:
         "demo_update": registry.settings.run_date,
         "demographics_complete": answer(demographics_to_verify(), yes=UNVERIFIED, no=COMPLETE, unknown=COMPLETE),
     }
-    return lay_out(rows, fields)
+    return rows, fields
 
 
-def clinical_data(registry: Registry) -> DataFrame:
+@Section
+def clinical_data(registry: Registry) -> tuple[DataFrame, Fields]:
     """Onset, weight at diagnosis, milestones, and which repeating forms the record has data for."""
     coded = phenotypes.with_phenotype_codes(registry.histories, registry.code_lists, final=False)
     per_patient = [
         coded.select("pid", "fecha_inicio_clinica", phenotypes.AT_DIAGNOSIS, "initial_code"),
         registry.milestones,
-        _summary(registry.respiratory_visits, "pid", niv_indicated_date=F.min("fecha_indicacion_vmni")),
-        _summary(registry.nutrition_visits, "pid", gast_ind_date=F.min("fecha_indicacion_peg")),
+        registry.respiratory_summary.select("pid", "niv_indicated_date"),
+        registry.nutrition_summary.select("pid", "gast_ind_date"),
     ]
     tests_taken = _summary(
         registry.cohort_rows.where(F.isnotnull("fecha")),
@@ -235,7 +253,7 @@ def clinical_data(registry: Registry) -> DataFrame:
         "clinical_update": registry.settings.run_date,
         "clinical_data_complete": COMPLETE,
     }
-    return lay_out(rows, fields)
+    return rows, fields
 
 
 def _died_early() -> Column:
@@ -247,14 +265,15 @@ def diagnosis_is_settled() -> Column:
     return F.col("initial_code").isin(ALS, FACIAL_ONSET) | _died_early()
 
 
-def diagnosis(registry: Registry) -> DataFrame:
+@Section
+def diagnosis(registry: Registry) -> tuple[DataFrame, Fields]:
     """Initial and final diagnosis, and which tests and samples exist. Always one row per record."""
     coded = phenotypes.with_phenotype_codes(registry.histories, registry.code_lists)
     has_gene_result = any_known(["resultado_estudio_c9", "resultado_estudio_sod1"]).alias("has_gene_result")
     histories = coded.select(
         "pid", "fecha_inicio_clinica", "fecha_diagnostico_ela", "initial_code", "final_code", has_gene_result
     )
-    breathing = _summary(registry.respiratory_visits, "pid", has_capacity=ever_known("fvc_sentado"))
+    breathing = registry.respiratory_summary.select("pid", "has_capacity")
     donors = stack([registry.listed_samples.select("nhc"), registry.logged_samples.selectExpr("nhc_dni AS nhc")])
     rows = _records_with(
         registry,
@@ -281,18 +300,17 @@ def diagnosis(registry: Registry) -> DataFrame:
         "diagnosis_update": registry.settings.run_date,
         "diagnosis_complete": answer(diagnosis_is_settled(), yes=COMPLETE, no=UNVERIFIED, unknown=UNVERIFIED),
     }
-    return lay_out(rows, fields)
+    return rows, fields
 
 
-def treatment(registry: Registry) -> DataFrame:
+@Section
+def treatment(registry: Registry) -> tuple[DataFrame, Fields]:
     """Drug, ventilation, tracheostomy, feeding tube and supplements."""
-    supplemented = F.col("suplementacion_nutricional_oral") | F.col("suplementacion_nutricional_entera")
-    invasive = F.col(course.BREATHING) == 0
     per_patient = [
         registry.histories.select("pid", "riluzol"),
-        _summary(registry.scale_visits, "pid", first_invasive=first_time(invasive, "fecha_visita")),
-        _summary(registry.respiratory_visits, "pid", ventilated=ever("portador_vmni")),
-        _summary(registry.nutrition_visits, "pid", supplemented=ever(supplemented)),
+        registry.milestones.selectExpr("pid", "first_invasive_date AS first_invasive"),
+        registry.respiratory_summary.select("pid", "ventilated"),
+        registry.nutrition_summary.select("pid", "supplemented"),
     ]
     tubes = registry.first_tube_visits.select("pid", "fecha_colocacion_peg")
     rows = fan_out_join(_records_with(registry, pid=per_patient), tubes, ["pid"], keys_like=registry.records)
@@ -311,22 +329,33 @@ def treatment(registry: Registry) -> DataFrame:
         "trmt_update": registry.settings.run_date,
         "treatment_complete": COMPLETE,
     }
-    return lay_out(rows, fields)
+    return rows, fields
 
 
 SECTIONS = (status, consent, personal_information, demographics, clinical_data, diagnosis, treatment)
 
 
 def baseline(registry: Registry) -> Form:
-    """All sections side by side, without the withheld records. The sections' repeated rows multiply."""
+    """All sections side by side, without the withheld records. The sections' repeated rows multiply.
+
+    A section passes through the joins as one struct of its varying fields, which Spark copies in one piece.
+    """
 
-    def stored(section: Callable[[Registry], DataFrame]) -> DataFrame:
-        return materialize(section(registry), section.__name__)
+    def stored(section: Section) -> tuple[DataFrame, Fields]:
+        rows, fields = section.parts(registry)
+        own = varying(fields)
+        packed = lay_out(rows, own).select("record_id", F.struct(*own).alias(f"_{section.name}"))
+        return materialize(packed, section.name), fields
 
-    sections = run_together(registry.spark, {section.__name__: partial(stored, section) for section in SECTIONS})
+    registry.keep_when_built("enrolments", "milestones", "respiratory_summary", "nutrition_summary")
+    sections = run_together(registry.spark, {f"_{section.name}": partial(stored, section) for section in SECTIONS})
     # The status section has every record, so left joins lose nothing.
-    first, *others = sections.values()
+    first, *others = (rows for rows, _ in sections.values())
     released = lookup_join(first, registry.withheld, ["record_id"], "anti", spread_by=first.columns)
     joined = join_all([released, *others], ["record_id"], "left", keys_like=first)
-    form = joined.selectExpr("record_id", f"'{BASELINE_EVENT}' AS event_name", "* EXCEPT (record_id)")
-    return Form(materialize(form, "baseline"))
+    marks = (F.isnotnull(name).alias(name) for name in sections)
+    form = materialize(joined.select("record_id", *marks, *(f"{name}.*" for name in sections)), "baseline")
+    layout = {"event_name": BASELINE_EVENT}
+    for name, (_, fields) in sections.items():
+        layout |= restored(fields, present=F.col(name))
+    return Form(lay_out(form, layout))

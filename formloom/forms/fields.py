@@ -35,3 +35,19 @@ def lay_out(rows: DataFrame, fields: Fields, keep: tuple[str, ...] = ("record_id
     empty = F.expr("CAST(NULL AS STRING)")
     values = {name: empty if value is None else F.lit(value) for name, value in fields.items()}
     return rows.select(*keep, *values.values()).toDF(*keep, *values)
+
+
+def varying(fields: Fields) -> dict[str, Column]:
+    """The fields that differ between rows. Only these are worth storing or shuffling."""
+    return {name: value for name, value in fields.items() if isinstance(value, Column)}
+
+
+def restored(fields: Fields, present: Column | None = None) -> Fields:
+    """All ``fields``, for rows that hold the ``varying`` ones. The constants show only where they are ``present``."""
+
+    def field(name: str, value: Column | int | str | date | None) -> Column | int | str | date | None:
+        if isinstance(value, Column):
+            return F.col(name)
+        return value if value is None or present is None else F.when(present, value)
+
+    return {name: field(name, value) for name, value in fields.items()}

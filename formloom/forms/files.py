@@ -16,6 +16,7 @@ QUARANTINE = "_quarantine"
 
 # The columns that tell the data capture system where a row goes, as opposed to the study's own fields.
 _SYSTEM_COLUMNS = ("event_name", "repeat_instrument", "repeat_instance")
+_ROWS_PER_WRITER = 20_000
 
 
 def file_header(rows: DataFrame, system_prefix: str) -> list[str]:
@@ -27,11 +28,15 @@ def write_in_record_order(rows: DataFrame, folder: Folder, system_prefix: str =
 
     Otherwise a stored form's rows keep their stored order, so that a record with very many can span several writers.
     """
+    within_record, writers = [], None
     if "repeat_instance" in rows.columns:
         within_record = [f"{system_prefix}repeat_instance"]
-    else:
-        within_record = [F.monotonically_increasing_id()] if sizes.is_stored(rows) else []
-    write_import_csv(rows.toDF(*file_header(rows, system_prefix)), folder, [*natural_order(), *within_record])
+    elif sizes.is_stored(rows, any_columns=True):
+        within_record = [F.monotonically_increasing_id()]
+        # A record's rows are much alike. Adaptive execution would merge their writers by their compressed size.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writers = min(sizes.row_count(rows) // _ROWS_PER_WRITER + 1, tasks)
+    write_import_csv(rows.toDF(*file_header(rows, system_prefix)), folder, [*natural_order(), *within_record], writers)
 
 
 def write_form(form: Form, run_folder: Folder, name: str, system_prefix: str) -> None:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formloom.forms.fields import Fields, lay_out
+from formloom.forms.fields import Fields, lay_out, restored, varying
 from formloom.functions.selectors import ends_with, matches
 from formloom.operators.joins import lookup_join
 from formloom.operators.ordered import scan_in_order
@@ -66,9 +66,6 @@ def form_from_entries(
     if facts is not None:
         carried, numbered = facts.drop(key, *order_by).columns, F.isnull("_is_fact")
         entries, counted = stack([entries, facts.withColumn("_is_fact", F.lit(True))]), counted | ~numbered
-    claims = registry.records.groupBy(key).agg(
-        F.expr("min(record_id) AS record_id"), F.expr("max(record_id) AS last_claimant"), F.expr("count(*) AS claims")
-    )
     claimed = scan_in_order(
         entries,
         order_by,
@@ -77,17 +74,20 @@ def form_from_entries(
         number_where=numbered,
         fill=carried,
         where=counted,
-        inner_join=claims,
+        inner_join=registry.claims(key),
     )
 
-    trace = (key, *source_ids, "claims", "last_claimant")
-    laid_out = lay_out(claimed, instrument.fields(fields), keep=(*trace, "record_id"))
-    stored, disputed = materialize_observing(laid_out, instrument.name, F.expr("count_if(claims > 1)"))
+    fields, trace = instrument.fields(fields), (key, *source_ids, "claims", "last_claimant")
+    # Only a disputed entry is ever traced, so the others are stored without their keys.
+    traced = claimed.withColumns({name: F.when(F.col("claims") > 1, F.col(name)) for name in trace})
+    laid_out = lay_out(traced, varying(fields), keep=(*trace, "record_id"))
+    stored, disputed = materialize_observing(laid_out, instrument.name, F.count("claims"))
     registry.settings.check(disputed, f"entries of {instrument.name} belong to several study records")
-    return Form(
-        stored.where("claims = 1").drop(*trace),
-        stored.where("claims > 1").withColumnRenamed("record_id", "first_claimant") if disputed else None,
-    )
+    rows = lay_out(stored.where(F.isnull("claims")), restored(fields))
+    if not disputed:
+        return Form(rows)
+    set_aside = lay_out(stored.where(F.isnotnull("claims")), restored(fields), keep=(*trace, "record_id"))
+    return Form(rows, set_aside.withColumnRenamed("record_id", "first_claimant"))
 
 
 def form_from_history(
@@ -102,4 +102,5 @@ def form_from_history(
     entries = due.selectExpr("pid", "place + 1 AS repeat_instance", "entry.*")
     released = registry.records.select("record_id", "pid").join(registry.withheld, "record_id", "anti")
     rows = lookup_join(released, entries, ["pid"], "inner", spread_by=["record_id"])
-    return Form(materialize(lay_out(rows, instrument.fields(fields)), instrument.name))
+    fields = instrument.fields(fields)
+    return Form(lay_out(materialize(lay_out(rows, varying(fields)), instrument.name), restored(fields)))

@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formloom.operators.joins import sized_up
 from formloom.plans import biobank, clinic, cohort, corrections, course, genetics, study_ids
 from formloom.session import run_together
 from formloom.settings import RunSettings
@@ -62,9 +63,13 @@ class Registry:
 
         Datasets that are built later use the stored copies. Ones that have been built already stay as they are.
         """
+        self.keep_when_built(*names).several(*names)
+        return self
+
+    def keep_when_built(self, *names: str) -> Registry:
+        """``keep``, with each dataset computed at its first use."""
         self._require_datasets(*names)
         self._kept.update(names)
-        self.several(*names)
         return self
 
     def several(self, *names: str) -> list[DataFrame]:
@@ -149,6 +154,14 @@ class Registry:
     def milestones(self) -> DataFrame:
         return course.milestones(self.scale_visits)
 
+    @dataset
+    def respiratory_summary(self) -> DataFrame:
+        return course.respiratory_summary(self.respiratory_visits)
+
+    @dataset
+    def nutrition_summary(self) -> DataFrame:
+        return course.nutrition_summary(self.nutrition_visits)
+
     @dataset
     def weight_at_diagnosis(self) -> DataFrame:
         return course.weight_at_diagnosis(self.histories, self.nutrition_visits)
@@ -208,5 +221,13 @@ class Registry:
         """All study records: the ledger and this run's newcomers."""
         return self.allocate().records
 
+    @dataset
+    def enrolments(self) -> DataFrame:
+        return study_ids.enrolments(self.records, self.consents, self.patients)
+
+    def claims(self, key: str) -> DataFrame:
+        """The records that claim each ``pid`` or ``nhc``, counted once for all the forms that go by that key."""
+        return self._once(f"claims by {key}", lambda: sized_up(study_ids.claims(self.records, key)))
+
     def allocate(self) -> study_ids.Allocation:
         return study_ids.allocate(*self.several("ledger", "patients", "histories", "consents"), self.settings)

@@ -104,11 +104,20 @@ def header_line(columns: Sequence[str]) -> str:
     return line.getvalue().removesuffix("\r\n")
 
 
-def write_import_csv(df: DataFrame, folder: Folder, order_by: Sequence[Column | str] = ()) -> None:
-    """Write ``df`` into a new folder. Read by name, its files are in the order ``order_by``, with nulls last."""
+def write_import_csv(
+    df: DataFrame, folder: Folder, order_by: Sequence[Column | str] = (), writers: int | None = None
+) -> None:
+    """Write ``df`` into a new folder. Read by name, its files are in the order ``order_by``, with nulls last.
+
+    That order is shared out among so many ``writers``, or else as Spark sees fit.
+    """
     # A computed sort key is made a column first, or Spark would compute it again at every comparison.
     keys = {f"_key_{i}": as_column(key) for i, key in enumerate(order_by)}
-    ordered = df.withColumns(keys).orderBy(*map(F.asc_nulls_last, keys)).drop(*keys) if keys else df
+    order = [F.asc_nulls_last(key) for key in keys]
+    if keys and writers:
+        ordered = df.withColumns(keys).repartitionByRange(writers, *order).sortWithinPartitions(*order).drop(*keys)
+    else:
+        ordered = df.withColumns(keys).orderBy(*order).drop(*keys) if keys else df
     as_text = ordered.withColumns(_formatted(df))
     as_text.write.options(**_DIALECT, nullValue="", emptyValue="").csv(folder.path)
 
